@@ -1,5 +1,7 @@
 """Splitting CSV lines whose number of fields is not known in advance."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ def split_fields(line: Column, separator: str = ",") -> Column:
     A field in double quotes may hold the separator, and quotes that are escaped by a backslash
     or doubled. Unlike ``from_csv`` this needs no schema, so one plan serves every layout.
     """
-    between = rf"\x{{{ord(separator):x}}}"
-    quoted = rf'"((?:[^"\\]++|\\.|"")*+)"(?={between}|\z)'
-    field = rf"(?s){between}(?:{quoted}|([^{between}]*+))"
-    # A line holds no line feed, so one can mark the separators that stand outside quotes.
-    marked = F.substr(F.regexp_replace(F.concat(F.lit(separator), line), field, "\n$1$2"), F.lit(2))
-    unescaped = F.regexp_replace(marked, r'["\\]"', '"')
-    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, between))
+    between = re.escape(separator)
+    inside = r'(?:[^"\\]++|\\.|"")*+'
+    opening_quote = rf'"(?={inside}"(?:{between}|\z))'
+    field = rf'(?s){between}(?:{opening_quote})?((?<="){inside}|[^{between}]*+)'
+    escaped = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
+    # A line holds no line feed. Joined by one, its fields can be unescaped all at once.
+    joined = F.array_join(escaped, "\n")
+    plain = F.replace(F.replace(joined, F.lit('""'), F.lit('"')), F.lit('\\"'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(plain, "\n")).otherwise(F.split(line, between))

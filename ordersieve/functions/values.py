@@ -6,14 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_filled(name: str) -> Column:
-    """Whether a text column is neither null nor empty."""
-    return F.col(name).isNotNull() & (F.col(name) != "")
-
-
 def if_filled(name: str, otherwise: str | None = None) -> Column:
     """A text column, with ``otherwise`` in place of null and of empty text."""
-    return F.when(F.col(name) != "", F.col(name)).otherwise(otherwise)
+    text = F.col(name)
+    filled = F.when(text != "", text)
+    return filled if otherwise is None else filled.otherwise(otherwise)
 
 
 def is_finite(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.csv_text import split_fields
 from ordersieve.operators.frames import distinct_values
-from ordersieve.operators.records import file_headers, record_lines
+from ordersieve.operators.records import file_headers, pick_fields, record_lines
 from ordersieve.schema import ORDER_FIELDS
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import InputFolder, input_files
@@ -44,19 +44,16 @@ def load_order_files(folder: InputFolder, table: SnapshotTable) -> DataFrame:
     wanted = F.lit(names).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
     layouts = new.withColumn("places", places.cast("array<int>"))
-    records = record_lines(lines, layouts, "places").select(
-        "source_file", "places", split_fields(F.col("line_text")).alias("values")
-    )
-    values = [F.get("values", F.get("places", index)) for index in range(len(names))]
-    rows = records.select("source_file", *[F.when(value != "", value) for value in values])
+    records = record_lines(lines, layouts, "places")
+    columns = _plain_names(len(names))
+    rows = pick_fields(records, split_fields(F.col("line_text")), columns).drop("line_no", "line_text")
     table.append(rows.toDF("source_file", *map(_stored_name, names)))
     return headers
 
 
 def describe_columns(stored: DataFrame, headers: DataFrame) -> DataFrame:
     """Per delivered column of the table: how full it is, and which file brought it first."""
-    # Delivered names may hold dots or backticks, so columns are addressed by position.
-    plain = stored.toDF(*[f"c{index}" for index in range(len(stored.columns))])
+    plain = stored.toDF(*_plain_names(len(stored.columns)))
     filled = [
         F.struct(F.lit(_delivered_name(name)), F.count_if(F.trim(column) != ""))
         for name, column in zip(stored.columns, plain.columns, strict=True)
@@ -79,6 +76,11 @@ def describe_columns(stored: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _plain_names(count: int) -> list[str]:
+    # Delivered names may hold dots or backticks, so columns are addressed by position.
+    return [f"c{index}" for index in range(count)]
+
+
 def _stored_name(name: str) -> str:
     return f"_{name}" if _LINEAGE_NAME.fullmatch(name) else name
 

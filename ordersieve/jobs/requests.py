@@ -10,7 +10,8 @@ from ordersieve.operators.counts import count_judged, run_totals
 from ordersieve.operators.layouts import conform_records
 from ordersieve.operators.selection import requested_files, selection_problem
 from ordersieve.operators.validation import judge_rows
-from ordersieve.sinks.datasets import read_dataset, write_folders
+from ordersieve.sinks.datasets import read_dataset
+from ordersieve.sinks.folders import write_folders
 from ordersieve.sources.folder import InputFolder
 from ordersieve.workspace import checkpoint
 

@@ -17,7 +17,8 @@ def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expression into every
     place that names it. It does not push through a generator, so the columns go through one
-    that yields exactly one row.
+    that yields exactly one row. That also ends the generated method, which the JVM would not
+    compile to machine code if it grew too long.
     """
     if not columns:
         return rows

@@ -46,7 +46,7 @@ UNKNOWN_SOURCE = "unknown.csv"
 
 def expand_compact(rows: DataFrame) -> DataFrame:
     """Replace ``id``, ``name`` and ``amount`` by the 20 order fields; other columns stay."""
-    fields = _compact_fields(F.col)
+    fields = _compact_fields(lambda column: column)
     replaced = (*COMPACT_COLUMNS.values(), *ORDER_FIELDS)
     others = [name for name in rows.columns if name.lower() not in replaced]
     return rows.select(*others, *[fields[field].alias(field) for field in ORDER_FIELDS])
@@ -151,24 +151,20 @@ def split_record(line: Column, semicolons: Column) -> Column:
     return F.when(semicolons, split_fields(line, ";")).otherwise(split_fields(line))
 
 
-def _read_fields(records: DataFrame, layout_column: str, lenient: bool) -> DataFrame:
-    layout = F.col(layout_column)
-    values = split_record(F.col("line_text"), layout["semicolons"] if lenient else F.lit(False))
-    places = layout["places"]
-    picked = evaluate_once(records.withColumn("_values", values), ["_values"]).withColumns(
-        {field: F.get("_values", F.get(places, index)) for index, field in enumerate(ORDER_FIELDS)}
-    )
-    supplied = picked.withColumns({field: if_filled(field) for field in ORDER_FIELDS})
+def _read_fields(records: DataFrame, layout: str, lenient: bool) -> DataFrame:
+    line = F.col("line_text")
+    values = split_record(line, F.col("semicolons")) if lenient else split_fields(line)
+    supplied = pick_fields(records.select("*", f"{layout}.*"), values, ORDER_FIELDS)
     field_of = {column: field for field, column in COMPACT_COLUMNS.items()}
-    expanded = _compact_fields(lambda column: F.col(field_of[column]))
-    compact = layout["compact"]
+    expanded = _compact_fields(field_of.get)
+    compact = F.col("compact")
     return supplied.withColumns(
-        {field: F.when(compact, expanded[field]).otherwise(F.col(field)) for field in ORDER_FIELDS}
-    ).drop("_values", layout_column)
+        {field: F.when(compact, expanded[field]).otherwise(supplied[field]) for field in ORDER_FIELDS}
+    ).drop(layout, "semicolons", "compact")
 
 
-def _compact_fields(value_of: Callable[[str], Column]) -> dict[str, Column]:
-    trimmed = {column: F.trim(value_of(column)) for column in COMPACT_COLUMNS.values()}
+def _compact_fields(found_in: Callable[[str], str]) -> dict[str, Column]:
+    trimmed = {column: F.trim(found_in(column)) for column in COMPACT_COLUMNS.values()}
     return {
         **{field: trimmed[column] for field, column in COMPACT_COLUMNS.items()},
         **{

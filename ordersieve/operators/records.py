@@ -4,7 +4,9 @@
 in ``file_name``. Lines without content are skipped; a file's first other line is its header.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.csv_text import has_content, split_fields
@@ -36,6 +38,16 @@ def _by_file(lines: DataFrame) -> Groups:
     return Groups(lines.where(has_content(F.col("line_text"))), ["source_file"])
 
 
+def pick_fields(records: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
+    """Add the named columns, taking each from ``values`` at its index in the ``places`` array.
+
+    Empty values are null, and so are those whose index is -1 or beyond the end of the record.
+    """
+    picks = {name: F.get("_values", F.get("places", index)) for index, name in enumerate(names)}
+    picked = records.withColumn("_values", values).withColumns(picks).drop("_values", "places")
+    return evaluate_once(picked, names).withColumns({name: if_filled(name) for name in names})
+
+
 def with_header_names(headers: DataFrame) -> DataFrame:
     """Add ``header``, the column names in ``header_line`` as written."""
     return headers.withColumn("header", split_fields(F.col("header_line")))

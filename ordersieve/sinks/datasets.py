@@ -1,8 +1,6 @@
 """CSV and JSON datasets, written so that reading them back gives the same values."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordersieve.session import setting
@@ -10,9 +8,12 @@ from ordersieve.storage import literal_path
 
 # Spark's CSV writer would otherwise strip tabs and other white space from the ends of values.
 _CSV_DIALECT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}}
+WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}}
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True}}
 
+# Spark's name for the subfolder of null and empty partition values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -26,31 +27,7 @@ def write_dataset(
     """
     if part_files is not None:
         rows = rows.repartition(part_files)
-    rows.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
-
-
-def write_folders(
-    rows: DataFrame,
-    path: str,
-    folder: str,
-    columns: Sequence[str],
-    file_format: str = "csv",
-    spread_by: Column | None = None,
-    **options,
-) -> None:
-    """Replace the content of ``path`` by one subfolder of ``columns`` per value of ``folder``.
-
-    A subfolder's rows are brought together so that it gets few files; ``spread_by`` lets several
-    tasks share a large one. The number of tasks is fixed because the cost lies in creating
-    folders, which Spark's size-based merging of partitions does not see.
-    """
-    spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    clustered = rows.repartition(tasks, folder, *([] if spread_by is None else [spread_by]))
-    options = {**_WRITE_OPTIONS.get(file_format, {}), **options}
-    clustered.select(*columns, folder).write.save(path, file_format, "overwrite", folder, **options)
+    rows.write.save(path, file_format, "overwrite", **WRITE_OPTIONS.get(file_format, {}))
 
 
 def read_dataset(

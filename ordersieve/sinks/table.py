@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersieve.sinks.datasets import NULL_PARTITION
 from ordersieve.sources.tables import no_rows
 from ordersieve.storage import Storage, literal_path
 from ordersieve.workspace import checkpoint_measured
 
-# Spark's name for the partition of null and empty values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -97,7 +95,7 @@ class SnapshotTable:
         if self.partition_by is None:
             return F.lit("")
         value = F.col(self.partition_by).cast("string")
-        return F.when(value != "", value).otherwise(_NULL_PARTITION)
+        return F.when(value != "", value).otherwise(NULL_PARTITION)
 
     def _partition_of(self, folder: str) -> str:
         return "" if self.partition_by is None else unquote(folder.rpartition("=")[2])

@@ -34,6 +34,12 @@ class Storage:
         file_system, location = self._locate(path)
         return file_system.exists(location)
 
+    def mounted_path(self, path: str) -> str | None:
+        """The operating system's name for the path, or None if it is on a remote file system."""
+        file_system, location = self._locate(path)
+        uri = file_system.makeQualified(location).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def glob(self, folder: str, pattern: str) -> list[Entry]:
         """The folder's entries that match; meant for patterns that match few."""
         return [
