@@ -5,6 +5,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What may stand between double quotes: plain text, an escaped character or a doubled quote.
+_QUOTED_TEXT = r'(?:[^"\\]++|\\.|"")*+'
+
 
 def has_content(line: Column) -> Column:
     """Whether a line holds anything but ASCII white space."""
@@ -17,12 +20,20 @@ def split_fields(line: Column, separator: str = ",") -> Column:
     A field in double quotes may hold the separator, and quotes that are escaped by a backslash
     or doubled. Unlike ``from_csv`` this needs no schema, so one plan serves every layout.
     """
+    plain_split = F.split(line, re.escape(separator))
+    return F.when(line.contains('"'), _split_with_quotes(line, separator)).otherwise(plain_split)
+
+
+def _split_with_quotes(line: Column, separator: str) -> Column:
     between = re.escape(separator)
-    inside = r'(?:[^"\\]++|\\.|"")*+'
-    opening_quote = rf'"(?={inside}"(?:{between}|\z))'
-    field = rf'(?s){between}(?:{opening_quote})?((?<="){inside}|[^{between}]*+)'
+    # A quote opens a field only if another one closes it before a separator or the line's end.
+    opening_quote = rf'"(?={_QUOTED_TEXT}"(?:{between}|\z))'
+    # The group captures quoted text if a quote was opened, and else all up to the next separator.
+    field = rf'(?s){between}(?:{opening_quote})?((?<="){_QUOTED_TEXT}|[^{between}]*+)'
     escaped = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
+
     # A line holds no line feed. Joined by one, its fields can be unescaped all at once.
-    joined = F.array_join(escaped, "\n")
-    plain = F.replace(F.replace(joined, F.lit('""'), F.lit('"')), F.lit('\\"'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(plain, "\n")).otherwise(F.split(line, between))
+    text = F.array_join(escaped, "\n")
+    for escaped_quote in ('""', '\\"'):
+        text = F.replace(text, F.lit(escaped_quote), F.lit('"'))
+    return F.split(text, "\n")

@@ -37,7 +37,8 @@ def load_order_files(folder: InputFolder, table: SnapshotTable) -> DataFrame:
     )
     new = headers
     if table.exists():
-        new = headers.join(table.read().select("source_file").distinct(), "source_file", "left_anti")
+        loaded = table.read().select("source_file").distinct()
+        new = headers.join(loaded, "source_file", "left_anti")
 
     brought = new.select(F.explode(F.array_remove("names", "")).alias("name"))
     names = distinct_values(brought, "name", MAX_COLUMNS)
@@ -46,8 +47,9 @@ def load_order_files(folder: InputFolder, table: SnapshotTable) -> DataFrame:
     layouts = new.withColumn("places", places.cast("array<int>"))
     records = record_lines(lines, layouts, "places")
     columns = _plain_names(len(names))
-    rows = pick_fields(records, split_fields(F.col("line_text")), columns).drop("line_no", "line_text")
-    table.append(rows.toDF("source_file", *map(_stored_name, names)))
+    rows = pick_fields(records, split_fields(F.col("line_text")), columns)
+    stored_names = [_stored_name(name) for name in names]
+    table.append(rows.select("source_file", *columns).toDF("source_file", *stored_names))
     return headers
 
 
@@ -66,7 +68,8 @@ def describe_columns(stored: DataFrame, headers: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(F.count("*").alias("files"), F.min(F.struct("mtime", "source_file")).alias("first"))
     )
-    return fullness.select(F.inline("columns"), "table_rows").join(origins, "column_name", "left").select(
+    columns = fullness.select(F.inline("columns"), "table_rows")
+    return columns.join(origins, "column_name", "left").select(
         "column_name",
         F.col("column_name").isin(*ORDER_FIELDS).alias("is_order_field"),
         F.coalesce("files", F.lit(0)).alias("files"),

@@ -85,8 +85,11 @@ class CleanFileStore:
         sides = pool(_side(before, -1), _side(after, 1))
         sizes = sides.groupBy("source_file").agg(*_count_sides("rows_before", "rows_after"))
         flagged = sizes.join(removed.withColumn("removed", F.lit(True)), "source_file", "left")
-        report = flagged.join(lost, "source_file", "left").fillna({"removed": False, "keys_lost": 0})
-        return report.select("source_file", "removed", "rows_before", "rows_after", "keys_lost")
+        return (
+            flagged.join(lost, "source_file", "left")
+            .fillna({"removed": False, "keys_lost": 0})
+            .select("source_file", "removed", "rows_before", "rows_after", "keys_lost")
+        )
 
     def _swap(self, files: DataFrame, *fresh: DataFrame) -> None:
         """Take the files' rows out of their buckets and put ``fresh`` rows of these files in."""

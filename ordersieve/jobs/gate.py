@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.dedup import clean_rows
-from ordersieve.operators.skew import Groups
-from ordersieve.operators.validation import flag_valid, type_rows
+from ordersieve.operators.skew import lookup
+from ordersieve.operators.validation import flag_valid, valid_rows
 from ordersieve.session import in_parallel
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.workspace import checkpoint
 
 
+def decide_files(raw: DataFrame, max_invalid_share: float) -> DataFrame:
+    """Per file, its share of invalid rows and the ``decision``: ``held`` or ``published``."""
+    counts = flag_valid(raw).groupBy("source_file").agg(
+        F.count("*").alias("raw_rows"), F.count_if(~F.col("is_valid")).alias("invalid_rows")
+    )
+    share = F.col("invalid_rows") / F.col("raw_rows")
+    decision = F.when(share > max_invalid_share, "held").otherwise("published")
+    return counts.withColumns({"invalid_share": share, "decision": decision})
+
+
 def gate_files(raw: DataFrame, output_dir: str, max_invalid_share: float = 0.25) -> DataFrame:
     """Fill the ``published`` and ``held`` tables, and report per file what each now holds.
 
@@ -18,26 +28,23 @@ def gate_files(raw: DataFrame, output_dir: str, max_invalid_share: float = 0.25)
     invalid ones held. Held rows keep their original text, so they can be mended and sent again.
     """
     spark = raw.sparkSession
-    by_file = Groups(flag_valid(raw), ["source_file"])
-    counts = by_file.agg(
-        F.count("*").alias("raw_rows"), F.count_if(~F.col("is_valid")).alias("invalid_rows")
-    )
-    share = F.col("invalid_rows") / F.col("raw_rows")
-    decision = F.when(share > max_invalid_share, "held").otherwise("published")
-    files = checkpoint(counts.withColumns({"invalid_share": share, "decision": decision}))
-
-    rows = by_file.join(files.where(F.col("decision") == "held"), "left")
-    passing = F.col("is_valid") & F.col("decision").isNull()
+    files = checkpoint(decide_files(raw, max_invalid_share))
+    held_files = files.where(F.col("decision") == "held").select("source_file", "decision")
+    rows = lookup(raw, held_files, ["source_file"], "left")
+    is_held = F.col("decision").isNotNull()
+    published = clean_rows(valid_rows(rows.where(~is_held).select(*raw.columns)))
+    held = flag_valid(rows).where(is_held | ~F.col("is_valid")).select(*raw.columns)
 
     def store(name: str, content: DataFrame) -> DataFrame:
         table = SnapshotTable(spark, f"{output_dir}/{name}")
         table.overwrite(content)
         return table.read().groupBy("source_file").agg(F.count("*").alias(f"{name}_rows"))
 
-    published, held = in_parallel(
-        spark,
-        lambda: store("published", clean_rows(type_rows(rows.where(passing).select(*raw.columns)))),
-        lambda: store("held", rows.where(~passing).select(*raw.columns)),
+    published_counts, held_counts = in_parallel(
+        spark, lambda: store("published", published), lambda: store("held", held)
+    )
+    return (
+        files.join(published_counts, "source_file", "left")
+        .join(held_counts, "source_file", "left")
+        .fillna(0)
     )
-    report = files.join(published, "source_file", "left").join(held, "source_file", "left")
-    return report.drop("_salts").fillna(0)

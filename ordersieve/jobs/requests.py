@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import run_id_of
-from ordersieve.jobs.cleaning import RunOptions, clean_files
+from ordersieve.jobs.cleaning import RunOptions, clean_files, count_files
 from ordersieve.jobs.run import Run, now
-from ordersieve.operators.counts import count_judged, run_totals
-from ordersieve.operators.layouts import conform_records
+from ordersieve.operators.counts import run_totals
 from ordersieve.operators.selection import requested_files, selection_problem
-from ordersieve.operators.validation import judge_rows
 from ordersieve.sinks.datasets import read_dataset
 from ordersieve.sinks.folders import write_folders
 from ordersieve.sources.folder import InputFolder
@@ -45,8 +43,7 @@ def summarise_requests(folder: InputFolder, requests: DataFrame, path: str) -> D
     other files. The summaries repeat ``file_list`` and ``file_glob``, to show what was asked for.
     """
     entries = checkpoint(requested_files(requests, folder.listing()))
-    files = entries.where("listed").select("file_name").distinct()
-    counts = count_judged(judge_rows(conform_records(folder.lines(files), files)))
+    counts = count_files(folder, entries.where("listed").select("file_name").distinct())
     # The requests themselves join as empty entries, so those that select nothing get a row too.
     counted = entries.join(counts, F.col("file_name") == F.col("input_file"), "left").unionByName(
         requests.select("request_id"), allowMissingColumns=True

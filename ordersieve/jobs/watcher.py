@@ -1,6 +1,6 @@
-"""One poll of the folder watcher; a scheduler calls it as often as the folder should be checked."""
+"""One poll of the folder watcher; a scheduler calls it whenever the folder should be checked."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,34 @@ from ordersieve.workspace import checkpoint_measured
 
 @dataclass(frozen=True)
 class Poll:
-    """What a poll did: its ``action``, the ``files`` it cleaned and why, and the run's summary."""
+    """What a poll found and what it does about it.
+
+    Attributes:
+        action: ``baseline``, ``skip``, ``incremental`` or ``full``.
+        listing: the input files as the poll saw them.
+        files: the ``file_name``, ``cause`` and ``size`` of each file to clean.
+        summary: the summary of the cleaning run, once there has been one.
+    """
 
     action: str
+    listing: DataFrame
     files: DataFrame
     summary: dict | None = None
 
 
+def plan_poll(listing: DataFrame, state: WatchState | None) -> Poll:
+    """Compare a listing with the saved state and decide what to clean, without doing it."""
+    current = input_files(listing)
+    if state is None:
+        nothing = no_rows(listing.sparkSession, "file_name string, cause string, size bigint")
+        return Poll("baseline", current, nothing)
+    changes, decided = checkpoint_measured(
+        diff_manifest(current, state.manifest, state.seen), action=poll_action()
+    )
+    still_there = changes.where(F.col("change") != "removed")
+    return Poll(decided["action"], still_there, work_set(changes, decided["action"]))
+
+
 def poll_folder(
     folder: InputFolder,
     run: Run,
@@ -36,26 +57,17 @@ def poll_folder(
     listing is saved as a baseline and nothing is cleaned. The state is saved only after a
     successful run, so the next poll picks up whatever a stopped one left undone.
     """
-    listing = input_files(folder.listing())
+    listing = folder.listing()
     spark = listing.sparkSession
     state_dir = f"{run.output_dir}/watch_state"
-    state = load_state(spark, state_dir) or inherited
-    if state is None:
-        save_state(state_dir, listing)
-        return Poll("baseline", no_rows(spark, "file_name string, cause string"))
-
-    changes = diff_manifest(listing, state.manifest, state.seen)
-    changes, decided = checkpoint_measured(changes, action=poll_action())
-    action = decided["action"]
-    files = work_set(changes, action)
-    if action == "skip":
-        return Poll(action, files)
-
-    check_cluster(spark)
-    remaining = changes.where(F.col("change") != "removed")
-    summary = None
-    # When the last file has been removed there is nothing to clean, only a state to save.
-    if action == "incremental" or not remaining.isEmpty():
-        summary = clean_files(folder, files.select("file_name"), run, options)
-    save_state(state_dir, remaining)
-    return Poll(action, files, summary)
+    poll = plan_poll(listing, load_state(spark, state_dir) or inherited)
+    if poll.action == "skip":
+        return poll
+
+    # After a baseline, or the removal of the last file, there is only a state to save.
+    if not poll.files.isEmpty():
+        check_cluster(spark)
+        summary = clean_files(folder, poll.files.select("file_name"), run, options)
+        poll = replace(poll, summary=summary)
+    save_state(state_dir, poll.listing)
+    return poll

@@ -24,7 +24,7 @@ _LEAST_SPREAD = 0.02
 
 
 def describe_files(judged: DataFrame) -> DataFrame:
-    """Per file, each trait as a struct of its ``value`` and the ``rows`` and ``variance`` behind it.
+    """Per file, each trait's ``value`` with the ``rows`` and the ``variance`` behind it.
 
     Size, sales and quantity are on a logarithmic scale.
     """
@@ -46,7 +46,7 @@ def describe_files(judged: DataFrame) -> DataFrame:
 
 
 def fit(files: DataFrame) -> dict[str, dict[str, float]]:
-    """For each trait: its ``centre``, its ``spread`` among files and its ``variance`` within one."""
+    """Per trait: its ``centre``, its ``spread`` among files and its ``variance`` within one."""
 
     def norm(trait: Column) -> Column:
         quartiles = F.percentile_approx(trait["value"], [0.25, 0.5, 0.75])
@@ -62,20 +62,20 @@ def fit(files: DataFrame) -> dict[str, dict[str, float]]:
 
 
 def score(model: dict[str, dict[str, float]], files: DataFrame) -> DataFrame:
-    """Each file's deviations in standard units, their combined ``score`` and the largest of them."""
+    """Each file's deviations in standard units, their combined ``score`` and the largest one."""
     deviations = {}
     for name, norm in model.items():
         trait = F.col(name)
         by_chance = norm["variance"] / F.greatest(trait["rows"], F.lit(1))
         deviation = (trait["value"] - norm["centre"]) / F.sqrt(norm["spread"] ** 2 + by_chance)
         deviations[name] = F.coalesce(deviation, F.lit(0.0))
-    largest = F.greatest(
-        *[F.struct(F.abs(z).alias("by"), F.lit(name).alias("trait")) for name, z in deviations.items()]
-    )
+    reasons = [
+        F.struct(F.abs(z).alias("by"), F.lit(name).alias("trait")) for name, z in deviations.items()
+    ]
     return files.select(
         "source_file",
         F.sqrt(sum(z * z for z in deviations.values())).alias("score"),
-        largest["trait"].alias("main_reason"),
+        F.greatest(*reasons)["trait"].alias("main_reason"),
         F.col("size.rows").alias("raw_rows"),
         F.col("rejections.value").alias("invalid_share"),
         F.coalesce("duplicates.value", F.lit(0.0)).alias("repeat_share"),

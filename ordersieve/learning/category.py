@@ -49,7 +49,8 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
         .groupBy("product_name")
         .agg(most_frequent("choice", "votes").alias("predicted_category"))
     )
-    return lookup(rows, winners, ["product_name"], "left").select(*rows.columns, "predicted_category")
+    predicted = lookup(rows, winners, ["product_name"], "left")
+    return predicted.select(*rows.columns, "predicted_category")
 
 
 def learn_categories(valid: DataFrame, train_before: date, model_dir: str) -> DataFrame:
@@ -59,8 +60,11 @@ def learn_categories(valid: DataFrame, train_before: date, model_dir: str) -> Da
     """
     spark = valid.sparkSession
     fields = [if_filled(name).alias(name) for name in ("product_name", "category")]
-    current = current_rows(valid, ["product_name", "category"])
-    named = checkpoint(current.select(*LINE_ID, *fields, "order_date").dropna(subset="product_name"))
+    named = checkpoint(
+        current_rows(valid, ["product_name", "category"])
+        .select(*LINE_ID, *fields, "order_date")
+        .dropna(subset="product_name")
+    )
     trains = (F.col("order_date") < train_before) & F.col("category").isNotNull()
 
     model = SnapshotTable(spark, model_dir)

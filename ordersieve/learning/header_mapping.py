@@ -54,7 +54,8 @@ def propose_mappings(
 
 def fit(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """From files with a known ``layout``: each ``field``'s ``expected`` share of each ``mark``."""
-    cells = _cells(lines, headers).withColumn("number", F.array_position("layout.places", F.col("index")))
+    field_number = F.array_position("layout.places", F.col("index"))
+    cells = _cells(lines, headers).withColumn("number", field_number)
     shares = _mark_shares(cells.where(F.col("number") > 0), ["number"])
     field = F.element_at(F.lit(list(ORDER_FIELDS)), F.col("number").cast("int"))
     return shares.select(field.alias("field"), "mark", F.col("share").alias("expected"))

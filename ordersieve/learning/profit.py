@@ -21,6 +21,7 @@ from ordersieve.workspace import checkpoint_measured
 
 _CATEGORIES = ["category", "sub_category"]
 _INPUTS = ["sales", "quantity", "discount", *_CATEGORIES]
+_FEATURES = ["slots", "discount", "discount_squared", "log_quantity"]
 
 # Categories are hashed, so unseen ones need no special care and the model's size is fixed.
 _CATEGORY_SLOTS = 256
@@ -31,18 +32,17 @@ _DOUBTFUL_WEIGHT = 1e-6
 
 def fit(examples: DataFrame) -> PipelineModel:
     """Learn from at least one order line with finite ``sales`` and ``profit``."""
-    plausible = F.abs("profit") < F.col("sales")
+    profit, sales = F.col("profit"), F.col("sales")
+    plausible = F.abs(profit) < sales
     labelled = _with_features(examples).withColumns(
         {
-            "margin": F.when(plausible, F.col("profit") / F.col("sales")).otherwise(F.sign("profit")),
+            "margin": F.when(plausible, profit / sales).otherwise(F.sign(profit)),
             "weight": F.when(plausible, 1.0).otherwise(_DOUBTFUL_WEIGHT),
         }
     )
     stages = [
         FeatureHasher(inputCols=_CATEGORIES, outputCol="slots", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(
-            inputCols=["slots", "discount", "discount_squared", "log_quantity"], outputCol="features"
-        ),
+        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
         LinearRegression(labelCol="margin", weightCol="weight", regParam=1e-4, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(labelled)

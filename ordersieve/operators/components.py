@@ -9,7 +9,7 @@ about log n steps where passing labels along it would take n.
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.skew import Groups, lookup
@@ -60,6 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _simplify(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links without loops and repeats, and how many these are."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     distinct = links.where("a != b").select(*ends).distinct()
     distinct, measured = checkpoint_measured(distinct, links=F.count("*"))
@@ -67,10 +68,14 @@ def _simplify(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str):
+    """Each ``node`` with the ``label`` it merges into: itself or the neighbour of least hash."""
+
+    def lot(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("best"))
+    ends = links.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("best")
+    )
     return ends.groupBy("node").agg(F.min("best")["node"].alias("label"))
 
 
@@ -82,6 +87,8 @@ def _rename(rows: DataFrame, column: str, other: str, labels: DataFrame) -> Data
 
 
 def _label_in_one_task(links: DataFrame) -> DataFrame:
+    """A ``label`` per ``node``, equal within a component, for links that were counted as few."""
+
     def union_find(batches):
         parent = {}
 

@@ -19,8 +19,9 @@ def fill_customer_fields(valid: DataFrame) -> DataFrame:
     order = ["order_date", *LINE_ID]
     blanks = sum(F.col(field).isNull().cast("int") for field in CUSTOMER_FIELDS)
     details = [if_filled(field).alias(field) for field in CUSTOMER_FIELDS]
-    rows = valid.select(*LINE_ID, "customer_id", "order_date", *details).withColumn("blanks", blanks)
-    filled = carry_forward(rows, ["customer_id"], order, CUSTOMER_FIELDS)
+    rows = valid.select(*LINE_ID, "customer_id", "order_date", *details)
+    counted = rows.withColumn("blanks", blanks)
+    filled = carry_forward(counted, ["customer_id"], order, CUSTOMER_FIELDS)
     return filled.withColumn("filled_fields", F.col("blanks") - blanks).drop("blanks")
 
 
@@ -71,7 +72,9 @@ def similar_names(valid: DataFrame) -> DataFrame:
     whole = names.select("id", F.xxhash64("postal_code", "name").alias("slot"))
 
     def meeting(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.toDF("a", "slot").join(right.toDF("b", "slot").hint("merge"), "slot").drop("slot")
+        # Spark's size estimates ignore explode, and might have a large index broadcast.
+        other = right.toDF("b", "slot").hint("merge")
+        return left.toDF("a", "slot").join(other, "slot").drop("slot")
 
     pairs = meeting(by_gap, by_gap).where("a < b").union(meeting(shortened, whole)).distinct()
     entry = F.struct("name", "postal_code", "count")
@@ -91,4 +94,5 @@ def similar_names(valid: DataFrame) -> DataFrame:
 
 
 def _name_and_place() -> list[Column]:
-    return [F.lower(if_filled("customer_name")).alias("name"), if_filled("postal_code").alias("postal_code")]
+    name = F.lower(if_filled("customer_name"))
+    return [name.alias("name"), if_filled("postal_code").alias("postal_code")]

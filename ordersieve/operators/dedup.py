@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.values import is_finite, names_where
+from ordersieve.functions.values import if_finite, is_finite, names_where, total
 from ordersieve.operators.skew import Groups
 from ordersieve.schema import BUSINESS_KEY, DELIVERY_ORDER, DETAIL_FIELDS, FILE_KEY
 
@@ -109,6 +109,28 @@ def key_conflicts(valid: DataFrame) -> DataFrame:
     )
 
 
+def deduplication_losses(valid: DataFrame) -> DataFrame:
+    """Per file with duplicates, the rows and sales that ``clean_rows`` drops.
+
+    A dropped row with another amount than its survivor was probably a purchase of its own, so
+    these are also counted apart.
+    """
+    groups = Groups(valid, FILE_KEY)
+    survivors = groups.agg(
+        F.count("*").alias("copies"),
+        F.min("line_no").alias("kept_line"),
+        F.min_by("sales", "line_no").alias("kept_sales"),
+    ).where(F.col("copies") > 1)
+    dropped = groups.join(survivors).where(F.col("line_no") > F.col("kept_line"))
+    other_amount = ~F.col("sales").eqNullSafe(F.col("kept_sales"))
+    return dropped.groupBy("source_file").agg(
+        F.count("*").alias("dropped_rows"),
+        total(if_finite("sales")).alias("dropped_sales"),
+        F.count_if(other_amount).alias("other_amount_rows"),
+        total(F.when(other_amount, if_finite("sales"))).alias("other_amount_sales"),
+    )
+
+
 def double_orders(valid: DataFrame) -> DataFrame:
     """Purchases that agree in buyer, product, day, quantity and amount but not in order id."""
     # The group fixes the rest of the business key, so each of its rows has another order id.

@@ -24,7 +24,7 @@ _MERGE_GROUPS = 256
 
 
 def distinct_counts_by_month(valid: DataFrame) -> DataFrame:
-    """Estimated distinct keys, orders, customers and products per arrival month and over ``all``."""
+    """Estimated distinct keys, orders, customers and products per arrival month and in all."""
     counted = {
         "business_keys": F.xxhash64(*BUSINESS_KEY),
         "orders": F.xxhash64("order_id"),

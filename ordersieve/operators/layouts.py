@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.csv_text import split_fields
-from ordersieve.functions.values import if_filled
 from ordersieve.operators.frames import evaluate_once
-from ordersieve.operators.records import file_headers, record_lines, with_header_names
+from ordersieve.operators.records import file_headers, pick_fields, record_lines, with_header_names
 from ordersieve.operators.validation import flag_valid, valid_rows
 from ordersieve.schema import LINE_ID, ORDER_FIELDS
 
@@ -62,8 +61,10 @@ def conform_table(rows: DataFrame) -> DataFrame:
     names = {name.lower() for name in rows.columns}
     if names.issuperset(COMPACT_COLUMNS.values()) and "order_id" not in names:
         rows = expand_compact(rows.select("source_file", *COMPACT_COLUMNS.values()))
-    values = {field: F.col(field) if field in rows.columns else F.lit(None) for field in ORDER_FIELDS}
-    fields = [value.cast("string").alias(field) for field, value in values.items()]
+    fields = [
+        (F.col(field) if field in rows.columns else F.lit(None)).cast("string").alias(field)
+        for field in ORDER_FIELDS
+    ]
     return rows.select(*fields, "source_file")
 
 
@@ -86,8 +87,8 @@ def recover_misread(lines: DataFrame, files: DataFrame) -> DataFrame:
     records = record_lines(lines, misread, "strict", "lenient")
     strictly_read = _read_fields(records, "strict", lenient=False)
     rejected = flag_valid(strictly_read).where(~F.col("is_valid"))
-    reread = _read_fields(rejected.select(*LINE_ID, "line_text", "lenient"), "lenient", lenient=True)
-    return valid_rows(reread.drop("line_text"))
+    unread = rejected.select(*LINE_ID, "line_text", "lenient")
+    return valid_rows(_read_fields(unread, "lenient", lenient=True).drop("line_text"))
 
 
 def inventory_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def with_layout(headers: DataFrame, column: str, lenient: bool) -> DataFrame:
     semicolons = line.contains(";") & ~line.contains(",") if lenient else F.lit(False)
     written = split_record(line, semicolons)
     lowered = F.transform(written, lambda name: F.lower(F.trim(name) if lenient else name))
-    named = headers.withColumns({"_exact": lowered if lenient else written, "_lowered": lowered})
+    names = {"_exact": lowered if lenient else written, "_lowered": lowered}
+    named = evaluate_once(headers.withColumns(names), list(names))
 
     def held_once(name: Column | str) -> Column:
         return F.size("_lowered") - F.size(F.array_remove("_lowered", name)) == 1
@@ -141,8 +143,9 @@ def with_layout(headers: DataFrame, column: str, lenient: bool) -> DataFrame:
     compact = held_once("id") & held_once("name") & held_once("amount") & ~held_once("order_id")
     compact_places = places_of([COMPACT_COLUMNS.get(field) for field in ORDER_FIELDS], "_lowered")
     places = F.when(compact, compact_places).otherwise(places_of(list(ORDER_FIELDS), "_exact"))
-    layout = F.struct(semicolons.alias("semicolons"), compact.alias("compact"), places.alias("places"))
-    named = evaluate_once(named, ["_exact", "_lowered"])
+    layout = F.struct(
+        semicolons.alias("semicolons"), compact.alias("compact"), places.alias("places")
+    )
     return named.withColumn(column, layout).drop("_exact", "_lowered")
 
 
@@ -152,18 +155,19 @@ def split_record(line: Column, semicolons: Column) -> Column:
 
 
 def _read_fields(records: DataFrame, layout: str, lenient: bool) -> DataFrame:
+    """Add the order fields to records, by the struct of ``with_layout`` in column ``layout``."""
     line = F.col("line_text")
     values = split_record(line, F.col("semicolons")) if lenient else split_fields(line)
     supplied = pick_fields(records.select("*", f"{layout}.*"), values, ORDER_FIELDS)
     field_of = {column: field for field, column in COMPACT_COLUMNS.items()}
     expanded = _compact_fields(field_of.get)
     compact = F.col("compact")
-    return supplied.withColumns(
-        {field: F.when(compact, expanded[field]).otherwise(supplied[field]) for field in ORDER_FIELDS}
-    ).drop(layout, "semicolons", "compact")
+    fields = {name: F.when(compact, expanded[name]).otherwise(F.col(name)) for name in ORDER_FIELDS}
+    return supplied.withColumns(fields).drop(layout, "semicolons", "compact")
 
 
 def _compact_fields(found_in: Callable[[str], str]) -> dict[str, Column]:
+    """The order fields of a compact row, given the column in which each of its values is."""
     trimmed = {column: F.trim(found_in(column)) for column in COMPACT_COLUMNS.values()}
     return {
         **{field: trimmed[column] for field, column in COMPACT_COLUMNS.items()},

@@ -15,9 +15,9 @@ def diff_manifest(files: DataFrame, manifest: DataFrame, seen: DataFrame) -> Dat
     differs from any current one.
     """
     current = files.select("file_name", *SIGNATURE, F.lit(True).alias("is_current"))
-    saved = manifest.select("file_name", *[F.col(name).alias(f"saved_{name}") for name in SIGNATURE])
+    saved_values = [f"saved_{name}" for name in SIGNATURE]
+    saved = manifest.select("file_name", *SIGNATURE).toDF("file_name", *saved_values)
     names = seen.select("file_name", F.lit(True).alias("was_seen")).distinct()
-    saved_values = saved.columns[1:]
     change = (
         F.when(F.col("is_current").isNull(), "removed")
         .when(F.col("was_seen").isNull(), "added")
@@ -50,12 +50,12 @@ def poll_action() -> Column:
 
 
 def work_set(changes: DataFrame, action: str) -> DataFrame:
-    """The files that an action cleans, each with its ``cause``."""
+    """The files that an action cleans, each with its ``cause`` and ``size``."""
     if action == "full":
         remaining = changes.where(F.col("change") != "removed")
-        return remaining.select("file_name", F.lit("reprocessed").alias("cause"))
+        return remaining.select("file_name", F.lit("reprocessed").alias("cause"), "size")
     chosen = changes.where(needs_cleaning() & F.lit(action == "incremental"))
-    return chosen.select("file_name", F.col("change").alias("cause"))
+    return chosen.select("file_name", F.col("change").alias("cause"), "size")
 
 
 def change_events(listings: DataFrame) -> DataFrame:
@@ -79,7 +79,9 @@ def poll_decisions(listings: DataFrame) -> DataFrame:
     return _compare_polls(listings).groupBy("polled_at").agg(
         action.alias("action"),
         F.count_if(change != "removed").alias("listed_files"),
-        *[F.count_if(change == kind).alias(f"{kind}_files") for kind in ("added", "changed", "removed")],
+        F.count_if(change == "added").alias("added_files"),
+        F.count_if(change == "changed").alias("changed_files"),
+        F.count_if(change == "removed").alias("removed_files"),
         over_work_set(F.lit(1)).alias("work_files"),
         over_work_set(F.col("new_size")).alias("work_bytes"),
     )

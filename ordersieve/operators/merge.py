@@ -27,7 +27,8 @@ def upsert(
     old, new = F.col("old"), F.col("new")
     replaces = old.isNotNull() & new.isNotNull()
     if order:
-        replaces &= F.struct(*[new[name] for name in order]) > F.struct(*[old[name] for name in order])
+        old_place, new_place = (F.struct(*[side[name] for name in order]) for side in (old, new))
+        replaces &= new_place > old_place
     winner = F.when(replaces | old.isNull(), new).otherwise(old)
     merged = pairs.select(*keys, winner.alias("row"), replaces.alias("replaced"))
     columns = {name: F.col("row")[name] for name in values}

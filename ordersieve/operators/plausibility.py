@@ -1,17 +1,32 @@
-"""Checks on rows that pass validation one by one but look wrong beside the others."""
+"""Checks on rows that pass validation but look wrong, by themselves or beside the others."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import is_finite
 from ordersieve.operators.ordered import number_rows
 from ordersieve.operators.skew import lookup
+from ordersieve.operators.validation import judge_rows
 from ordersieve.schema import LINE_ID
 from ordersieve.workspace import checkpoint
 
+# Pairs of fields in which the first ought to fix the second.
+DEPENDENCIES = (
+    ("order_id", "customer_id"),
+    ("customer_id", "segment"),
+    ("postal_code", "city"),
+    ("city", "state"),
+    ("state", "country"),
+    ("product_id", "product_name"),
+    ("product_id", "category"),
+    ("sub_category", "category"),
+)
+
 
 def inconsistent_orders(valid: DataFrame) -> DataFrame:
-    """Orders with several customers or order dates, or with a line shipped before it was ordered."""
+    """Orders with several customers or order dates, or with a line shipped before its order."""
     early = F.col("ship_date") < F.col("order_date")
     variants = valid.groupBy("order_id", "customer_id", "order_date", "source_file").agg(
         F.count("*").alias("rows"), F.count_if(early).alias("early")
@@ -50,3 +65,73 @@ def price_outliers(valid: DataFrame, factor: float = 10.0, min_rows: int = 5) ->
         .select(*priced.columns, median, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
+
+
+def conversion_losses(raw: DataFrame) -> DataFrame:
+    """The amounts in valid rows that typing let through but probably misread or lost.
+
+    One row per line and field. ``loss`` is ``decimal_comma`` (``12,50`` was read as 1250),
+    ``fraction_cut`` (a quantity of 2.5 as 2), ``not_finite`` or ``unreadable`` (a profit).
+    """
+
+    def money_loss(field: str) -> Column:
+        text = F.trim(f"raw_{field}")
+        without_thousands = F.regexp_replace(text, r",\d{3}\b", "")
+        return (
+            F.when(F.col(field).isNull(), F.when(text != "", "unreadable"))
+            .when(~is_finite(field), "not_finite")
+            .when(without_thousands.contains(","), "decimal_comma")
+        )
+
+    losses = {
+        "sales": money_loss("sales"),
+        "quantity": F.when(F.col("raw_quantity").rlike(r"\.\d*[1-9]"), "fraction_cut"),
+        "profit": money_loss("profit"),
+    }
+    checks = [
+        F.struct(
+            F.lit(field).alias("field"),
+            loss.alias("loss"),
+            F.col(f"raw_{field}").alias("raw_value"),
+            F.col(field).cast("double").alias("typed_value"),
+        )
+        for field, loss in losses.items()
+    ]
+    judged = judge_rows(raw.withColumns({f"raw_{field}": F.col(field) for field in losses}))
+    per_field = judged.where("is_valid").select(*LINE_ID, F.inline(F.array(*checks)))
+    return per_field.where(F.col("loss").isNotNull())
+
+
+def check_dependencies(
+    valid: DataFrame, dependencies: Sequence[tuple[str, str]] = DEPENDENCIES
+) -> DataFrame:
+    """How well one text field fixes another, to tell which further rules a feed could bear.
+
+    Rows in which either field is blank are left out. ``conflicting_rows`` is the least number of
+    rows that would have to change for the dependency to hold.
+    """
+    pair = ["determinant", "dependent"]
+    observations = [
+        F.struct(
+            F.lit(first).alias("determinant"),
+            F.lit(second).alias("dependent"),
+            F.col(first).alias("key"),
+            F.col(second).alias("value"),
+        )
+        for first, second in dependencies
+    ]
+    keys = (
+        valid.select(F.inline(F.array(*observations)))
+        .where((F.col("key") != "") & (F.col("value") != ""))
+        .groupBy(*pair, "key", "value")
+        .count()
+        .groupBy(*pair, "key")
+        .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("dissenting"))
+    )
+    return keys.groupBy(*pair).agg(
+        F.sum("rows").alias("checked_rows"),
+        F.count("*").alias("checked_keys"),
+        F.count_if(F.col("dissenting") > 0).alias("conflicting_keys"),
+        F.sum("dissenting").alias("conflicting_rows"),
+        (F.sum("dissenting") / F.sum("rows")).alias("conflict_share"),
+    )

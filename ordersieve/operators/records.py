@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.csv_text import has_content, split_fields
+from ordersieve.functions.values import if_filled
 from ordersieve.operators.frames import evaluate_once
 from ordersieve.operators.skew import Groups
 
@@ -34,10 +35,6 @@ def record_lines(lines: DataFrame, headers: DataFrame, *facts: str) -> DataFrame
     return joined.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
 
-def _by_file(lines: DataFrame) -> Groups:
-    return Groups(lines.where(has_content(F.col("line_text"))), ["source_file"])
-
-
 def pick_fields(records: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
     """Add the named columns, taking each from ``values`` at its index in the ``places`` array.
 
@@ -65,8 +62,9 @@ def find_malformed(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The records that a run would silently pad, cut or misread, with their original text."""
     headers = with_header_names(file_headers(lines, files))
     headers = headers.withColumn("expected_fields", F.size("header"))
+    values = split_fields(F.col("line_text"))
     records = record_lines(lines, headers, "header_line", "expected_fields")
-    records = evaluate_once(records.withColumn("values", split_fields(F.col("line_text"))), ["values"])
+    records = evaluate_once(records.withColumn("values", values), ["values"])
     found, expected = F.size("values"), F.col("expected_fields")
     problem = (
         F.when(F.col("line_text") == F.col("header_line"), "repeated_header")
@@ -82,3 +80,7 @@ def find_malformed(lines: DataFrame, files: DataFrame) -> DataFrame:
         found.alias("found_fields"),
         "line_text",
     ).where(F.col("problem").isNotNull())
+
+
+def _by_file(lines: DataFrame) -> Groups:
+    return Groups(lines.where(has_content(F.col("line_text"))), ["source_file"])

@@ -25,7 +25,8 @@ def copied_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     content = lines.where(has_content(F.col("line_text")))
     ages = files.select(F.col("file_name").alias("source_file"), "mtime")
     size = F.count("*").alias("lines")
-    checksums = content.groupBy("source_file").agg(size, F.bit_xor(F.xxhash64("line_text")).alias("digest"))
+    checksum = F.bit_xor(F.xxhash64("line_text"))
+    checksums = content.groupBy("source_file").agg(size, checksum.alias("digest"))
     candidates = _sharing_a_digest(checksums.where(F.col("lines") > 1).join(ages, "source_file"))
 
     suspect = lookup(content, candidates.select("source_file"), ["source_file"], "left_semi")

@@ -113,4 +113,4 @@ def repair_rejects(raw: DataFrame) -> DataFrame:
             **{field: F.coalesce(field, f"_{field}") for field in LENIENT_PARSERS},
         }
     )
-    return repaired.where(passes(ORDER_RULES)).select(*raw.columns, "repaired_fields")
+    return repaired.where(passes(*ORDER_RULES)).select(*raw.columns, "repaired_fields")

@@ -59,7 +59,7 @@ def follow_up_rejects(first: DataFrame, resends: DataFrame) -> DataFrame:
 
     ``resolution`` is ``no_key``, ``covered`` (one had come by then), ``mended`` or ``open``.
     """
-    has_key = passes([rule for rule in ORDER_RULES if rule.field in BUSINESS_KEY])
+    has_key = passes(*[rule for rule in ORDER_RULES if rule.field in BUSINESS_KEY])
     valid = F.col("is_valid")
     keyed = judge_rows(all_deliveries(first, resends)).where(has_key)
     arrival = F.when(valid, F.struct("arrived_at", "source_file"))
@@ -73,7 +73,10 @@ def follow_up_rejects(first: DataFrame, resends: DataFrame) -> DataFrame:
     match = F.col("match")
     mended = match["arrived_at"] > F.col("arrived_at")
     resolution = (
-        F.when(~has_key, "no_key").when(match.isNull(), "open").when(mended, "mended").otherwise("covered")
+        F.when(~has_key, "no_key")
+        .when(match.isNull(), "open")
+        .when(mended, "mended")
+        .otherwise("covered")
     )
     return rejected.join(matches, "left").select(
         *LINE_ID,

@@ -17,9 +17,9 @@ def open_failures(run_log: DataFrame) -> DataFrame:
     """
     succeeded = F.lower("status").eqNullSafe("success")
     attempts = (
-        run_log.select("run_id", succeeded.alias("succeeded"), F.explode("input_paths").alias("path"))
+        run_log.withColumn("path", F.explode("input_paths"))
         .where(F.col("path").isNotNull())
-        .select("run_id", "succeeded", base_name("path").alias("input_file"))
+        .select("run_id", succeeded.alias("succeeded"), base_name("path").alias("input_file"))
     )
     run_id, failed = F.col("run_id"), ~F.col("succeeded")
     by_file = Groups(attempts, ["input_file"], spread_by=F.hash("run_id"))

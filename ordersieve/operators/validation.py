@@ -7,7 +7,7 @@ They work on streams as well as on batches.
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,15 +54,19 @@ ORDER_RULES = (
 )
 
 
+# Building these expressions takes hundreds of calls into the JVM, so each is built only once.
+@cache
 def typed_value(field: str) -> Column:
     """A text field without surrounding spaces, converted if it is a date or a number."""
     text = F.trim(field)
     return PARSERS[field](text) if field in PARSERS else text
 
 
-def passes(rules: Sequence[Rule], value_of: Callable[[str], Column] = F.col) -> Column:
+@cache
+def passes(*rules: Rule, value_of: Callable[[str], Column] = F.col) -> Column:
     """Whether all rules accept a row, given where to find each field's typed value."""
-    return reduce(operator.and_, [rule.accepts(value_of(rule.field)) for rule in rules], F.lit(True))
+    verdicts = [rule.accepts(value_of(rule.field)) for rule in rules]
+    return reduce(operator.and_, verdicts, F.lit(True))
 
 
 def type_rows(raw: DataFrame) -> DataFrame:
@@ -74,12 +78,13 @@ def judge_rows(raw: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame
     """Type the rows and add ``is_valid``."""
     judged = [field for field in PARSERS if any(rule.field == field for rule in rules)]
     typed = evaluate_once(type_rows(raw), judged)
-    return typed.withColumn("is_valid", passes(rules))
+    return typed.withColumn("is_valid", passes(*rules))
 
 
 def flag_valid(raw: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
     """Add ``is_valid`` but keep the original text of the fields."""
-    return evaluate_once(raw.withColumn("is_valid", passes(rules, typed_value)), ["is_valid"])
+    flagged = raw.withColumn("is_valid", passes(*rules, value_of=typed_value))
+    return evaluate_once(flagged, ["is_valid"])
 
 
 def valid_rows(raw: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:

@@ -34,7 +34,7 @@ def customer_address_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each customer's addresses with their periods of validity, and read the table back."""
-    table = SnapshotTable(spark, f"{output_dir or new_work_dir(spark, 'customers')}/address_history")
+    table = SnapshotTable(spark, f"{output_dir or new_work_dir(spark, 'history')}/address_history")
     table.overwrite(address_history(valid_rows(read_table(spark, data_dir, "order_rows"))))
     return table.read()
 

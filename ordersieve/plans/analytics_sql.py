@@ -56,7 +56,8 @@ daily AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id, order_date ORDER BY {LATEST_FIRST}) = 1),
 moves AS (
     SELECT * FROM daily
-    QUALIFY address IS DISTINCT FROM lag(address) OVER (PARTITION BY customer_id ORDER BY order_date))
+    QUALIFY address IS DISTINCT FROM
+        lag(address) OVER (PARTITION BY customer_id ORDER BY order_date))
 SELECT customer_id, CAST(row_number() OVER history AS INTEGER) AS version, city, state, postal_code,
     order_date AS valid_from, lead(order_date) OVER history AS valid_to
 FROM moves

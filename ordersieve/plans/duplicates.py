@@ -10,12 +10,15 @@ from ordersieve.jobs.run import Run
 from ordersieve.operators.dedup import (
     clean_rows,
     current_rows,
+    deduplication_losses,
     double_orders,
     duplicate_rows,
     key_conflicts,
     repeated_keys,
 )
+from ordersieve.operators.layouts import expand_compact
 from ordersieve.operators.redeliveries import copied_files, file_families, overlapping_files
+from ordersieve.operators.spellings import id_variants
 from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.plans.runs import DAILY_START
 from ordersieve.schema import DETAIL_FIELDS, FILE_KEY, LINE_ID, ORDER_FIELDS
@@ -63,6 +66,17 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_conflicts(valid_rows(read_table(spark, data_dir, "order_rows")))
 
 
+def compact_dedup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What deduplication drops from three-column files, whose key is nothing but their id."""
+    compact = expand_compact(read_table(spark, data_dir, "compact_rows"))
+    return deduplication_losses(valid_rows(compact))
+
+
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that escape deduplication through their case or an invisible character."""
+    return id_variants(valid_rows(read_table(spark, data_dir, "order_rows")))
+
+
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid delivery of each order line, across all files."""
     current = current_rows(valid_rows(read_table(spark, data_dir, "order_rows")))

@@ -7,6 +7,8 @@ from ordersieve.plans.shared_sql import (
     KEY,
     ORDERS,
     each,
+    expanded,
+    judged,
     least_connected,
     stamped_survivors,
 )
@@ -45,6 +47,32 @@ SELECT source_file, {KEY}, count(*) AS copies, count(DISTINCT ({DETAILS})) AS va
         lambda name: name IS NOT NULL) AS differing_fields
 FROM duplicates GROUP BY source_file, {KEY}"""
 
+COMPACT_DEDUP_LOSSES = f"""
+WITH judged AS ({judged("(" + expanded("compact_rows") + ")")}),
+dropped AS (
+    SELECT source_file, if(isfinite(sales), sales, 0) AS amount,
+        sales IS DISTINCT FROM first_value(sales) OVER same_key AS is_other
+    FROM judged WHERE is_valid
+    WINDOW same_key AS (PARTITION BY source_file, {KEY} ORDER BY line_no)
+    QUALIFY row_number() OVER same_key > 1)
+SELECT source_file, count(*) AS dropped_rows, sum(amount) AS dropped_sales,
+    count(*) FILTER (is_other) AS other_amount_rows,
+    sum(if(is_other, amount, 0)) AS other_amount_sales
+FROM dropped GROUP BY source_file"""
+
+ID_SPELLING_VARIANTS = rf"""
+WITH {ORDERS},
+spellings AS (
+    SELECT field, written_id, count(*) AS written_rows,
+        lower(regexp_replace(written_id, '[\s\v\x{{a0}}]', '', 'g')) AS plain
+    FROM (UNPIVOT valid ON order_id, customer_id, product_id INTO NAME field VALUE written_id)
+    GROUP BY field, written_id),
+usual AS (
+    SELECT field, plain, written_id AS usual_id, written_rows AS usual_rows FROM spellings
+    QUALIFY row_number() OVER (PARTITION BY field, plain ORDER BY usual_rows DESC, usual_id) = 1)
+SELECT field, written_id, written_rows, usual_id, usual_rows
+FROM spellings JOIN usual USING (field, plain) WHERE written_id <> usual_id"""
+
 CURRENT_ORDERS = f"""
 WITH {ORDERS}
 SELECT {FIELDS}, source_file, line_no, arrived_at, valid_rows FROM latest"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.jobs.current_table import current_table, load_current_orders, merge_resends
 from ordersieve.jobs.file_store import CleanFileStore
+from ordersieve.jobs.run import Run
 from ordersieve.operators.resends import follow_up_rejects, version_changes
 from ordersieve.schema import ORDER_FIELDS
 from ordersieve.sources.folder import input_files
@@ -19,8 +20,7 @@ def upsert_resent_orders(
     table = current_table(spark, f"{output_dir}/current_orders")
     if not table.exists():
         load_current_orders(table, read_table(spark, data_dir, "order_rows"))
-    resends = read_table(spark, data_dir, "order_resends")
-    merged = merge_resends(table, resends, f"{output_dir}/invalid_resends")
+    merged = merge_resends(table, read_table(spark, data_dir, "order_resends"), Run(output_dir))
     return merged.select(*ORDER_FIELDS, "source_file", "arrived_at", "outcome")
 
 

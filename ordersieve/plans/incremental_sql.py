@@ -21,7 +21,8 @@ SELECT {FIELDS}, source_file, arrived_at,
     CASE WHEN NOT resent THEN 'kept' WHEN bool_and(resent) OVER (PARTITION BY {KEY}) THEN 'inserted'
         ELSE 'updated' END AS outcome
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY arrived_at DESC, resent, {LATEST_FIRST}) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY {KEY} ORDER BY arrived_at DESC, resent, {LATEST_FIRST}) = 1"""
 
 REPLACE_RESENT_FILES = f"""
 WITH {ORDERS}, {RESENDS},
@@ -70,7 +71,8 @@ contents AS (
     SELECT * FROM (
         SELECT * FROM valid ANTI JOIN order_resends USING (source_file, arrived_at)
         UNION ALL SELECT * FROM valid_resends)
-    QUALIFY row_number() OVER (PARTITION BY source_file, arrived_at, {KEY} ORDER BY line_no DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY source_file, arrived_at, {KEY} ORDER BY line_no DESC) = 1),
 a AS (SELECT * FROM contents JOIN steps USING (source_file) WHERE arrived_at = earlier_at),
 b AS (SELECT * FROM contents JOIN steps USING (source_file) WHERE arrived_at = later_at)
 SELECT source_file, later_at AS arrived_at, {KEY},

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.jobs.evolution import describe_columns, load_order_files
+from ordersieve.operators.frames import pool
 from ordersieve.operators.layouts import (
     conform_records,
+    conform_table,
     expand_compact,
     inventory_layouts,
     recover_misread,
@@ -33,6 +35,12 @@ def adapt_compact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_compact(read_table(spark, data_dir, "compact_rows").drop("arrived_at"))
 
 
+def pooled_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full and compact deliveries as one text table in the order layout, repeats included."""
+    tables = [read_table(spark, data_dir, name) for name in ("order_rows", "compact_rows")]
+    return pool(*map(conform_table, tables))
+
+
 def type_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order rows trimmed and typed, with null for what cannot be read."""
     return type_rows(read_table(spark, data_dir, "order_rows").drop("arrived_at"))

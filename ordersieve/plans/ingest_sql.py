@@ -23,6 +23,11 @@ CONFORM_MIXED_LAYOUTS = f"WITH {FOLDER} SELECT * FROM conformed"
 
 ADAPT_COMPACT_ROWS = expanded("compact_rows")
 
+POOLED_ORDER_ROWS = f"""
+SELECT {FIELDS}, source_file FROM order_rows
+UNION ALL
+SELECT {FIELDS}, source_file FROM ({ADAPT_COMPACT_ROWS})"""
+
 TYPE_ORDER_ROWS = f"WITH {ORDERS} SELECT source_file, line_no, {FIELDS} FROM judged"
 
 RECOVER_MISREAD_FILES = f"""
@@ -109,7 +114,8 @@ cells AS (
     FROM (SELECT *, unnest(list_distinct(names)) AS column_name FROM loaded)
     WHERE column_name <> '')
 SELECT column_name, list_contains({_FIELD_NAMES}, column_name) AS is_order_field,
-    count(DISTINCT source_file) AS files, first(source_file ORDER BY mtime, source_file) AS first_file,
+    count(DISTINCT source_file) AS files,
+    first(source_file ORDER BY mtime, source_file) AS first_file,
     count(*) FILTER (trim(cell, ' ') <> '') AS filled_values,
     (SELECT count(*) FROM loaded) AS table_rows
 FROM cells JOIN inputs ON file_name = source_file

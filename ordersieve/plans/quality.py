@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.jobs.gate import gate_files
-from ordersieve.operators.plausibility import inconsistent_orders, price_outliers
+from ordersieve.operators.plausibility import (
+    check_dependencies,
+    conversion_losses,
+    inconsistent_orders,
+    price_outliers,
+)
 from ordersieve.operators.profiling import profile_columns, sample_for_audit
 from ordersieve.operators.rejects import (
     count_rule_failures,
@@ -11,6 +16,7 @@ from ordersieve.operators.rejects import (
     repair_rejects,
     unreadable_shapes,
 )
+from ordersieve.operators.spellings import shortened_postal_codes
 from ordersieve.operators.validation import invalid_rows, valid_rows
 from ordersieve.schema import ORDER_FIELDS
 from ordersieve.sinks.datasets import read_dataset, write_dataset
@@ -75,6 +81,21 @@ def order_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inconsistent_orders(valid_rows(read_table(spark, data_dir, "order_rows")))
 
 
+def field_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well fields agree that ought to, such as a postal code and its city."""
+    return check_dependencies(valid_rows(read_table(spark, data_dir, "order_rows")))
+
+
+def lossy_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts in valid rows that were misread or lost in typing, such as ``12,50``."""
+    return conversion_losses(read_table(spark, data_dir, "order_rows"))
+
+
+def restore_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postal codes that lost their leading zeros, and what they should be."""
+    return shortened_postal_codes(valid_rows(read_table(spark, data_dir, "order_rows")))
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows priced more than ten times above or below their product's median."""
     return price_outliers(valid_rows(read_table(spark, data_dir, "order_rows")))

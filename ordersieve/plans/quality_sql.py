@@ -20,7 +20,8 @@ def _lenient_date(text: str) -> str:
         WHEN regexp_full_match({text}, '\d{{4}}/\d\d/\d\d') THEN try_strptime({text}, '%Y/%m/%d')
         WHEN regexp_full_match({text}, '\d{{8}}') THEN try_strptime({text}, '%Y%m%d')
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d?-\d\d?') THEN try_strptime({text}, '%Y-%m-%d')
-        WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d ') THEN try_strptime({text}[:10], '%Y-%m-%d')
+        WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d ')
+            THEN try_strptime({text}[:10], '%Y-%m-%d')
         END AS DATE)"""
 
 
@@ -68,9 +69,10 @@ FROM (SELECT *, trim(raw_value, ' ') AS written FROM cells)
 WHERE is_null AND written <> ''
 GROUP BY field, shape"""
 
+_FIELD_CELLS = "SELECT '@' AS field, @ AS raw, trim(@, ' ') AS cell FROM order_rows"
+
 COLUMN_PROFILE = f"""
-WITH cells AS (
-    {each(FIELDS, "SELECT '@' AS field, @ AS raw, trim(@, ' ') AS cell FROM order_rows", " UNION ALL ")}),
+WITH cells AS ({each(FIELDS, _FIELD_CELLS, " UNION ALL ")}),
 commonest AS (
     SELECT field, cell AS top_value, count(*) AS top_count FROM cells WHERE cell <> ''
     GROUP BY field, cell
@@ -120,10 +122,60 @@ ORDER_CONSISTENCY_CHECK = f"""
 WITH {ORDERS}
 SELECT order_id, count(*) AS valid_rows, count(DISTINCT customer_id) AS customers,
     count(DISTINCT order_date) AS order_dates,
-    count(*) FILTER (ship_date < order_date) AS early_shipments, count(DISTINCT source_file) AS files
+    count(*) FILTER (ship_date < order_date) AS early_shipments,
+    count(DISTINCT source_file) AS files
 FROM valid GROUP BY order_id
 HAVING customers > 1 OR order_dates > 1 OR early_shipments > 0"""
 
+FIELD_DEPENDENCY_CHECK = f"""
+WITH {ORDERS},
+cells AS (UNPIVOT (SELECT source_file, line_no, COLUMNS(* EXCLUDE (
+    source_file, line_no, arrived_at, {CONVERTED})) FROM valid)
+    ON COLUMNS(* EXCLUDE (source_file, line_no)) INTO NAME field VALUE cell),
+pairs(determinant, dependent) AS (VALUES
+    ('order_id', 'customer_id'), ('customer_id', 'segment'), ('postal_code', 'city'),
+    ('city', 'state'), ('state', 'country'), ('product_id', 'product_name'),
+    ('product_id', 'category'), ('sub_category', 'category')),
+observed AS (
+    SELECT determinant, dependent, a.cell AS fixing,
+        b.cell <> mode(b.cell) OVER (PARTITION BY determinant, dependent, a.cell) AS dissents
+    FROM pairs
+    JOIN cells a ON a.field = determinant
+    JOIN cells b ON b.field = dependent AND b.source_file = a.source_file AND b.line_no = a.line_no
+    WHERE a.cell <> '' AND b.cell <> '')
+SELECT determinant, dependent, count(*) AS checked_rows, count(DISTINCT fixing) AS checked_keys,
+    count(DISTINCT fixing) FILTER (dissents) AS conflicting_keys,
+    count(*) FILTER (dissents) AS conflicting_rows,
+    conflicting_rows / checked_rows AS conflict_share
+FROM observed GROUP BY determinant, dependent"""
+
+_AMOUNT_CELLS = """
+    SELECT source_file, line_no, '@' AS field, raw.@ AS raw_value,
+        CAST(valid.@ AS DOUBLE) AS typed_value
+    FROM order_rows raw JOIN valid USING (source_file, line_no)"""
+
+LOSSY_CONVERSIONS = rf"""
+WITH {ORDERS}, amounts AS ({each("sales, quantity, profit", _AMOUNT_CELLS, " UNION ALL")})
+SELECT source_file, line_no, field,
+    CASE WHEN typed_value IS NULL THEN if(trim(raw_value, ' ') <> '', 'unreadable', NULL)
+        WHEN NOT isfinite(typed_value) THEN 'not_finite'
+        WHEN regexp_replace(raw_value, ',\d\d\d\b', '', 'g') LIKE '%,%' THEN 'decimal_comma'
+        WHEN field = 'quantity' AND regexp_matches(raw_value, '\.0*[1-9]') THEN 'fraction_cut'
+    END AS loss,
+    raw_value, typed_value
+FROM amounts WHERE loss IS NOT NULL"""
+
+RESTORE_POSTAL_CODES = rf"""
+WITH {ORDERS},
+codes AS (
+    SELECT state, city, postal_code, count(*) AS affected_rows FROM valid
+    WHERE state <> '' AND city <> '' AND regexp_full_match(postal_code, '\d+')
+    GROUP BY state, city, postal_code)
+SELECT short.*, arg_max(long.postal_code, length(long.postal_code)) AS restored_code
+FROM codes short JOIN codes long USING (state, city)
+WHERE regexp_full_match(long.postal_code, '0+' || short.postal_code)
+GROUP BY ALL"""
+
 UNIT_PRICE_OUTLIERS = f"""
 WITH {ORDERS},
 priced AS (SELECT *, sales / quantity AS unit_price FROM valid WHERE isfinite(sales) AND sales > 0),

@@ -12,6 +12,7 @@ from ordersieve.jobs.cleaning import (
     RunStopped,
     clean_folder,
     clean_pattern,
+    count_files,
     read_clean_rows,
 )
 from ordersieve.jobs.publish import curated_table, monthly_census, publish_folder
@@ -19,11 +20,11 @@ from ordersieve.jobs.requests import summarise_requests
 from ordersieve.jobs.retry import retry_failures
 from ordersieve.jobs.run import Run, read_all_file_reports, read_file_reports, read_latest_summary
 from ordersieve.jobs.watcher import poll_folder
-from ordersieve.operators.counts import FILE_COUNTS
+from ordersieve.operators.counts import FILE_COUNTS, summarise_counts
 from ordersieve.operators.selection import reading_order
-from ordersieve.sources.folder import CapturedFolder
+from ordersieve.sources.folder import CapturedFolder, input_files
 from ordersieve.sources.tables import read_table
-from ordersieve.sources.watch_state import inherit_state
+from ordersieve.sources.watch_state import inherit_tables
 from ordersieve.workspace import new_work_dir
 
 # The starts that these queries assume unless given another, so that their results are repeatable.
@@ -44,6 +45,12 @@ def daily_full_run(
     return read_file_reports(spark, run).drop("generated_at_utc")
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the totals that the daily run would report, without writing anything."""
+    folder = CapturedFolder.load(spark, data_dir)
+    return summarise_counts(count_files(folder, input_files(folder.listing()).select("file_name")))
+
+
 def watcher_triggered_run(
     spark: SparkSession,
     data_dir: str,
@@ -52,10 +59,7 @@ def watcher_triggered_run(
 ) -> DataFrame:
     """Poll the folder once, and return the reports of the files that had to be cleaned and why."""
     run = Run(output_dir or new_work_dir(spark, "watcher"), started_at)
-    state = inherit_state(
-        read_table(spark, data_dir, "watch_state"), read_table(spark, data_dir, "seen_files")
-    )
-    poll = poll_folder(CapturedFolder.load(spark, data_dir), run, state)
+    poll = poll_folder(CapturedFolder.load(spark, data_dir), run, inherit_tables(spark, data_dir))
     causes = poll.files.withColumnRenamed("file_name", "input_file")
     reports = read_all_file_reports(spark, run.output_dir, run.run_id).join(causes, "input_file")
     return reports.select("run_id", "input_file", "cause", *FILE_COUNTS, "status")

@@ -6,6 +6,7 @@ from ordersieve.plans.shared_sql import (
     IS_INPUT,
     KEY,
     MANIFEST,
+    WORK_SET,
     each,
     file_counts,
     folder,
@@ -15,7 +16,8 @@ from ordersieve.plans.shared_sql import (
 _SELECTION = r"""
 modes AS (
     SELECT request_id, paths,
-        CASE WHEN paths <> '' THEN 'list' WHEN asked <> '' THEN 'glob' ELSE 'default' END AS chosen_by,
+        CASE WHEN paths <> '' THEN 'list' WHEN asked <> '' THEN 'glob' ELSE 'default' END
+            AS chosen_by,
         CASE WHEN asked <> '' THEN string_split(asked, '/')[-1] ELSE '*.csv' END AS pattern
     FROM (
         SELECT request_id,
@@ -27,7 +29,8 @@ selection AS (
         SELECT request_id, generate_subscripts(kept, 1) AS position,
             string_split(unnest(kept), '/')[-1] AS file_name
         FROM (
-            SELECT *, list_filter(string_split(paths, ':'), lambda p: regexp_matches(p, '\S')) AS kept
+            SELECT *, list_filter(string_split(paths, ':'), lambda p: regexp_matches(p, '\S'))
+                AS kept
             FROM modes WHERE chosen_by = 'list')
         UNION ALL
         SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY file_name), file_name
@@ -46,17 +49,12 @@ DAILY_FULL_RUN = f"""
 WITH {FOLDER}
 SELECT '20260401_050000' AS run_id, *, 'SUCCESS' AS status FROM counts"""
 
+RUN_SUMMARY = f"WITH {FOLDER} SELECT count(*) AS reported_files, {_TOTALS} FROM counts"
+
 WATCHER_TRIGGERED_RUN = f"""
-WITH {FOLDER}, {MANIFEST},
-fresh AS (SELECT file_name, change AS cause FROM changes WHERE change IN ('added', 'changed')),
-chosen AS (
-    SELECT * FROM fresh
-    UNION ALL
-    SELECT file_name, 'reprocessed' FROM inputs
-    WHERE NOT EXISTS (FROM fresh) AND EXISTS (FROM changes WHERE change = 'removed'))
+WITH {FOLDER}, {MANIFEST}, {WORK_SET}
 SELECT '20260331_000100' AS run_id, input_file, cause, {COUNTS}, 'SUCCESS' AS status
-FROM counts JOIN chosen ON file_name = input_file
-WHERE EXISTS (FROM watch_state)"""
+FROM counts JOIN work_set ON file_name = input_file"""
 
 MANUAL_GLOB_RUN = f"""
 WITH {folder("file_name GLOB 'web_*.csv'")},

@@ -101,7 +101,7 @@ FROM (SELECT source_file, line_no, {each("id, name, amount", "trim(@, ' ') AS @"
 
 
 def with_usable_names(source: str) -> str:
-    """A query that adds the ``usable`` names of ``header``, also ``lowered``, and ``is_compact``."""
+    """A query that adds ``header``'s ``usable`` names, these ``lowered``, and ``is_compact``."""
     return f"""SELECT *,
     list_has_all(lowered, ['id', 'name', 'amount'])
         AND NOT list_contains(lowered, 'order_id') AS is_compact
@@ -184,6 +184,15 @@ changes AS (
         saved.mtime AS saved_mtime, saved.ctime AS saved_ctime, saved.size AS saved_size
     FROM (SELECT * FROM input_files WHERE {IS_INPUT}) now FULL JOIN saved USING (file_name))"""
 
+WORK_SET = """
+fresh AS (
+    SELECT file_name, change AS cause, size FROM changes WHERE change IN ('added', 'changed')),
+remaining AS (
+    SELECT file_name, 'reprocessed' AS cause, size FROM changes
+    WHERE change <> 'removed'
+        AND NOT EXISTS (FROM fresh) AND EXISTS (FROM changes WHERE change = 'removed')),
+work_set AS (FROM (FROM fresh UNION ALL FROM remaining) WHERE EXISTS (FROM watch_state))"""
+
 
 def through_csv(source: str) -> str:
     """A query for the typed rows in ``source`` as CSV gives them back: empty text is null."""

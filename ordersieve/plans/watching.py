@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.jobs.watcher import plan_poll
 from ordersieve.operators.manifest import change_events, diff_manifest, poll_decisions
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import input_files
 from ordersieve.sources.tables import read_table
-from ordersieve.sources.watch_state import parse_entries
+from ordersieve.sources.watch_state import inherit_tables, parse_entries
 from ordersieve.workspace import new_work_dir
 
 
@@ -28,6 +29,12 @@ def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def watcher_work_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry poll: the files that the watcher would clean now, why, and how large they are."""
+    listing = read_table(spark, data_dir, "input_files")
+    return plan_poll(listing, inherit_tables(spark, data_dir)).files
+
+
 def file_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of folder listings as a log of additions, changes and removals."""
     return change_events(read_table(spark, data_dir, "folder_polls"))

@@ -1,6 +1,6 @@
 """The results of ``watching`` in DuckDB SQL."""
 
-from ordersieve.plans.shared_sql import MANIFEST
+from ordersieve.plans.shared_sql import MANIFEST, WORK_SET
 
 _EVENTS = """
 polls AS (
@@ -23,6 +23,8 @@ LOAD_WATCH_STATE = f"WITH {MANIFEST} SELECT * FROM saved"
 
 MANIFEST_DIFF = f"WITH {MANIFEST} SELECT * FROM changes"
 
+WATCHER_WORK_SET = f"WITH {MANIFEST}, {WORK_SET} SELECT * FROM work_set"
+
 FILE_CHANGE_EVENTS = f"WITH {_EVENTS} SELECT * FROM poll_events"
 
 WATCHER_POLL_DECISIONS = f"""

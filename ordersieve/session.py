@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Lets Spark remove a checkpoint once nothing refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where in Python each expression was built doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -51,3 +53,9 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, previous)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, readers list many paths with a few tasks per core, not one per path."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)

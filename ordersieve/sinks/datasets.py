@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ordersieve.session import setting
+from ordersieve.session import batched_listing
 from ordersieve.storage import literal_path
 
 # Spark's CSV writer would otherwise strip tabs and other white space from the ends of values.
-_CSV_DIALECT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}}
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True}}
 
 # Spark's name for the subfolder of null and empty partition values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def write_dataset(
     rows: DataFrame, path: str, file_format: str = "csv", part_files: int | None = None
@@ -35,6 +37,5 @@ def read_dataset(
 ) -> DataFrame:
     """Read a dataset back with its types; in CSV, empty text comes back as null."""
     options = _READ_OPTIONS.get(file_format, {})
-    # By default Spark lists subfolders with one task each, which is slow for thousands.
-    with setting(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
+    with batched_listing(spark):
         return spark.read.load(literal_path(path), file_format, schema, **options)

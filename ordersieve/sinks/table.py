@@ -3,7 +3,8 @@
 Spark's overwrite mode removes the old files before the new ones are complete. Here every write
 goes to a new folder, and only then does a small numbered JSON document name the folders that
 make up the table. Readers follow the newest document, so a write that stops changes nothing,
-and of two concurrent writers the second fails instead of undoing the first.
+and of two concurrent writers the second fails instead of undoing the first. Nothing is ever
+deleted: the folders of older versions stay until an operator removes them.
 """
 
 import uuid
@@ -41,6 +42,7 @@ class SnapshotTable:
         self._storage = Storage(spark)
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return self._storage.exists(self._commit_path(1))
 
     def snapshot(self) -> Snapshot:
@@ -76,7 +78,9 @@ class SnapshotTable:
         schema = T.StructType([*before.schema, *new_columns])
         self._commit(before, schema=schema, folders=[*before.folders, *self._write(rows)])
 
-    def rewrite(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Replace the partitions that ``changes`` has rows for by ``apply(stored, changes)``.
 
         Other partitions are neither read nor written. An undivided table is one partition.

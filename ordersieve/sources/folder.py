@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.file_names import base_name, is_input_name
 from ordersieve.operators.skew import Groups
+from ordersieve.session import batched_listing
 from ordersieve.sources.tables import (
     ANY_FILE_AGE,
     LISTING_SCHEMA,
@@ -61,7 +62,8 @@ class CapturedFolder:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "CapturedFolder":
         """Open the ``input_files`` and ``csv_lines`` tables of a data folder or an archive."""
-        return cls(read_table(spark, data_dir, "input_files"), read_table(spark, data_dir, "csv_lines"))
+        listed = read_table(spark, data_dir, "input_files")
+        return cls(listed, read_table(spark, data_dir, "csv_lines"))
 
     def listing(self) -> DataFrame:
         return self.listed
@@ -108,10 +110,13 @@ class CsvFolder:
         paths = self._paths_of(files)
         if not paths:
             return no_rows(self.spark, TABLE_SCHEMAS["csv_lines"])
+        with batched_listing(self.spark):
+            scan = self.spark.read.text(paths)
         # Spark reports file names percent-encoded, but leaves a plus sign as it is.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        # The checkpoint fixes the serial numbers, and the text against later changes to a file.
         text = checkpoint(
-            self.spark.read.text(paths).select(
+            scan.select(
                 name.alias("source_file"),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("serial"),
@@ -126,6 +131,7 @@ class CsvFolder:
         return splits.join(offsets).select("source_file", line_no, "line_text")
 
     def _paths_of(self, files: DataFrame) -> list[str]:
+        # Sorted first, a name that Spark's readers would silently skip cannot go unnoticed.
         hidden_first = F.col("file_name").rlike("^[._]").desc()
         chosen = files.select("file_name").distinct().orderBy(hidden_first)
         names = [row.file_name for row in chosen.take(MAX_NAMED_FILES + 1)]

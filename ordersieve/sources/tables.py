@@ -31,7 +31,8 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
+    path = f"{literal_path(data_dir)}/{name}.parquet"
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def stream_table(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.schema import SIGNATURE
 from ordersieve.sinks.table import SnapshotTable
-from ordersieve.sources.tables import no_rows
+from ordersieve.sources.tables import no_rows, read_table
 from ordersieve.storage import Storage
 from ordersieve.workspace import checkpoint
 
@@ -38,7 +38,8 @@ class WatchState:
 
 def save_state(state_dir: str, listing: DataFrame) -> None:
     """Save a listing as both manifest and seen names, in one step so that they cannot disagree."""
-    SnapshotTable(listing.sparkSession, state_dir).overwrite(listing.select("file_name", *SIGNATURE))
+    table = SnapshotTable(listing.sparkSession, state_dir)
+    table.overwrite(listing.select("file_name", *SIGNATURE))
 
 
 def load_state(spark: SparkSession, state_dir: str) -> WatchState | None:
@@ -57,19 +58,20 @@ def load_state(spark: SparkSession, state_dir: str) -> WatchState | None:
     return WatchState(manifest, manifest.select("file_name"))
 
 
-def inherit_state(entries: DataFrame, seen: DataFrame) -> WatchState | None:
-    """The state of a watcher that kept JSON entries, or None if it had saved nothing."""
-    return None if entries.isEmpty() else WatchState(parse_entries(entries), seen)
+def inherit_tables(spark: SparkSession, data_dir: str) -> WatchState | None:
+    """An earlier watcher's state from the tables of a data folder, or None if it saved nothing."""
+    entries = read_table(spark, data_dir, "watch_state")
+    return _inherit(entries, read_table(spark, data_dir, "seen_files"))
 
 
-def inherit_state_files(spark: SparkSession, manifest_path: str, seen_path: str) -> WatchState | None:
-    """Like ``inherit_state``, from two JSON documents; a missing or broken one counts as empty.
+def inherit_files(spark: SparkSession, manifest_path: str, seen_path: str) -> WatchState | None:
+    """Like ``inherit_tables``, from two JSON documents; a missing or broken one counts as empty.
 
     The manifest maps file names to entries. The seen names are a list, or the keys of an object.
     """
     entries = _members(spark, manifest_path).where(F.col("key").isNotNull())
     seen_name = F.coalesce("key", F.col("value").cast("string"))
-    return inherit_state(
+    return _inherit(
         entries.select(F.col("key").alias("file_name"), F.to_json("value").alias("entry_json")),
         _members(spark, seen_path).select(seen_name.alias("file_name")),
     )
@@ -84,7 +86,8 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     text = F.col("entry_json")
     # The JSON readers stop after the first value. Text that also fits exactly between brackets
     # and between braces has nothing after that value.
-    wrapped = F.from_json(F.concat(F.lit('{"entry":'), text, F.lit("}")), _ENTRY_SCHEMA, _STRICT_JSON)
+    as_member = F.concat(F.lit('{"entry":'), text, F.lit("}"))
+    wrapped = F.from_json(as_member, _ENTRY_SCHEMA, _STRICT_JSON)
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     parsed = entries.select(
         "file_name",
@@ -104,6 +107,10 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def _inherit(entries: DataFrame, seen: DataFrame) -> WatchState | None:
+    return None if entries.isEmpty() else WatchState(parse_entries(entries), seen)
+
+
 def _number(member: Column) -> Column:
     is_number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(is_number, member.try_cast("double"))

@@ -9,7 +9,9 @@ from ordersieve.sinks.table import SnapshotTable
 from ordersieve.streaming.runner import start, store_updates
 
 
-def track_listings(listings: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def track_listings(
+    listings: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Store, for each file and signature, when and how often it was listed.
 
     These are minima, maxima and counts, so listings may come in any order and in any pieces.

@@ -44,9 +44,11 @@ def route_rows(raw: DataFrame, output_dir: str, every: str | None = None) -> Str
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         valid = F.col("is_valid")
         counts = Observation()
-        routed = rows.observe(
+        counted = rows.observe(
             counts, F.count_if(valid).alias("valid_rows"), F.count_if(~valid).alias("invalid_rows")
-        ).withColumns({"route": F.when(valid, "valid").otherwise("invalid"), "batch": F.lit(batch_id)})
+        )
+        route = F.when(valid, "valid").otherwise("invalid")
+        routed = counted.withColumns({"route": route, "batch": F.lit(batch_id)})
         writer = routed.drop("is_valid").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{output_dir}/rows", "overwrite", ["route", "batch"])
         Storage(rows.sparkSession).write_json(
@@ -61,7 +63,9 @@ def read_routed_rows(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read_written(spark, f"{output_dir}/rows", f"{_TYPED_ROW}, route string, batch bigint")
 
 
-def emit_first_deliveries(raw: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def emit_first_deliveries(
+    raw: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append a valid row to ``clean`` when its business key is first seen, and never again.
 
     The keys are remembered for good, so they are kept in Spark's disk-backed state store.
@@ -94,7 +98,8 @@ def keep_orders_current(
     order in which rows are read, late and replayed batches do no harm.
     """
     order = [*DELIVERY_ORDER, "is_resend"]
-    rows = valid_rows(all_deliveries(first, resends)).withColumn("order_month", month_of("order_date"))
+    valid = valid_rows(all_deliveries(first, resends))
+    rows = valid.withColumn("order_month", month_of("order_date"))
     table = current_table(first.sparkSession, output_dir)
     table.create_if_missing(rows.schema)
 

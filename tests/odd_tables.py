@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All text in it is made up, and much is damaged on purpose."""
+"""A small data folder of awkward rows. All its text is made up, and much is damaged on purpose."""
 
 import random
 from datetime import timedelta
@@ -17,8 +17,12 @@ NUMBERS = [
     "\t1\n", "1 ", "2147483647.9", "2147483648", "$", ".", "two", "٣",
 ]
 TEXTS = ["a, b", 'say "hi"', "back\\slash\\", "\ttab\t", "two\nlines", "é😀", "é", "unknown", "#1"]
-NAMES = ["Ada Quill", "ADA QUILL", "Ada Quil", "Ada Quall", "Ada Qulil", "Ada Quill😀", "A", "B", "Bo"]
-FILE_NAMES = ["a.csv", "a b.csv", "a_b.csv", "B.csv", "é+50% #😀.v2.csv", "no_dot", ".csv", "007.csv"]
+NAMES = [
+    "Ada Quill", "ADA QUILL", "Ada Quil", "Ada Quall", "Ada Qulil", "Ada Quill😀", "A", "B", "Bo",
+]
+FILE_NAMES = [
+    "a.csv", "a b.csv", "a_b.csv", "B.csv", "é+50% #😀.v2.csv", "no_dot", ".csv", "007.csv",
+]
 
 
 def _order_row(chance: random.Random, source_file: str, arrived_at) -> dict:
@@ -54,10 +58,14 @@ def _order_tables(chance: random.Random) -> dict:
     first += [order(source_file="void.csv", **dict.fromkeys(ORDER_FIELDS))] * 2
     first += [order(source_file="quarter.csv", order_id=name) for name in ("Q", "Q", "R", "")]
     first += [
-        order(source_file=f"chain{n}.csv", order_id=f"L-{n + step}") for n in range(9) for step in (0, 1)
+        order(source_file=f"chain{n}.csv", order_id=f"L-{n + step}")
+        for n in range(9)
+        for step in (0, 1)
     ]
     first += [
-        order(customer_id=f"K-{n}", postal_code=f"9{n + step}") for n in range(9) for step in (0, 1)
+        order(customer_id=f"K-{n}", postal_code=f"9{n + step}")
+        for n in range(9)
+        for step in (0, 1)
     ]
     versions = [
         ("a.csv", at(12)), ("a.csv", at(20)), ("a b.csv", at(10)), ("a b.csv", at(13)),
@@ -85,7 +93,10 @@ def _folder() -> dict:
             "padded compact.csv": [" id,name,amount", "1,Ada,5"],
             "padded_compact.csv": ["id;name;amount", '1;"Quill; Ada";5,5'],
             "semicolons.csv": [HEADER.replace(",", ";"), line().replace(",", ";")],
-            "twice.csv": [f"{HEADER},REGION,,a.b,`c`,Source_File", f"{line()},Hills,x,1,true,2026-01-05"],
+            "twice.csv": [
+                f"{HEADER},REGION,,a.b,`c`,Source_File",
+                f"{line()},Hills,x,1,true,2026-01-05",
+            ],
             "two ids.csv": ["order_id,ORDER_ID,id,name,amount", "1,2,3,Ada,4"],
             "both.csv": [f"id,name,amount,{HEADER}", f"1,Bo,2,{line()}"],
             "partial.csv": [HEADER.replace("city", "City"), line()],
@@ -121,13 +132,14 @@ def _watcher_tables(chance: random.Random) -> dict:
         "chain0.csv": "1 2",
         "chain1.csv": "",
     }
-    seen = [name for name in entries if name != "web_1 copy.csv"] + ["web_1.csv", "two ids.csv", "old"]
+    seen = [name for name in entries if name != "web_1 copy.csv"]
+    seen += ["web_1.csv", "two ids.csv", "old"]
     polls = [
         {"a": 1, "b": 1}, {"a": 1, "b": 1}, {"a": 2, "b": 1, "c": 1}, {"a": 2, "c": 1},
         {"a": 1, "b": 1}, {"a": 3, "b": 1},
     ]
     listings = [
-        {"polled_at": at(day), "file_name": name, "mtime": 1.5, "ctime": float(n), "size": n % 2 + 7}
+        {"polled_at": at(day), "file_name": name, "mtime": 1.5, "ctime": n * 1.0, "size": n % 2 + 7}
         for day, files in enumerate(polls, 1)
         for name, n in files.items()
     ]
@@ -141,9 +153,10 @@ def _watcher_tables(chance: random.Random) -> dict:
 
 def _run_tables() -> dict:
     end = at(2) + timedelta(microseconds=250)
+    paths = ["/in/web_1.csv", None, "gone.csv"]
     log = [
-        ("20260101_235959", "FAILED", "disk full\nat line 2", ["/in/web_1.csv", None, "gone.csv"], end),
-        ("20260101_235959", "FAILED", "disk full\nat line 2", ["/in/web_1.csv", None, "gone.csv"], end),
+        ("20260101_235959", "FAILED", "disk full\nat line 2", paths, end),
+        ("20260101_235959", "FAILED", "disk full\nat line 2", paths, end),
         ("20260101_235959", "Success", None, ["/other/web_1.csv"], end),
         ("20260101_120000", "failed", "bad luck", ["/in/empty.csv", "/in/empty.csv", "/in/"], None),
         ("20260102_000000", None, "killed", ["/in/twice.csv", "/in/web_loud.CSV"], None),
@@ -153,16 +166,17 @@ def _run_tables() -> dict:
         ("manual", "odd", None, [], None),
     ]
     requests = [
-        (None, None), (" /in/web_1.csv:: :x/web_loud.CSV:web_1.csv\n", "*"), ("web_1.csv: b.csv", None),
-        (" : ", "*.csv"), ("", " /in/web_?.csv "), (" ", "*"), (None, ".*"), (None, "[!a-v]*[[]1].csv"),
-        (None, "/in/"), ("empty.csv:.web_hidden.csv", ""), (None, "nothing*"), ("", "*.csv"),
+        (None, None), (" /in/web_1.csv:: :x/web_loud.CSV:web_1.csv\n", "*"),
+        ("web_1.csv: b.csv", None), (" : ", "*.csv"), ("", " /in/web_?.csv "), (" ", "*"),
+        (None, ".*"), (None, "[!a-v]*[[]1].csv"), (None, "/in/"), ("empty.csv:.web_hidden.csv", ""),
+        (None, "nothing*"), ("", "*.csv"),
     ]
     log_columns = ("run_id", "status", "reason", "input_paths", "generated_at_utc")
     return {
         "run_log": [dict(zip(log_columns, row, strict=True)) for row in log],
         "run_requests": [
-            {"request_id": n, "requested_at": at(31, 2 * n), "file_list": paths, "file_glob": pattern}
-            for n, (paths, pattern) in enumerate(requests)
+            {"request_id": n, "requested_at": at(31, 2 * n), "file_list": names, "file_glob": glob}
+            for n, (names, glob) in enumerate(requests)
         ],
     }
 

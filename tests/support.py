@@ -63,7 +63,9 @@ def folder_tables(files: Mapping[str, list[str]]) -> dict[str, list[dict]]:
             for index, (name, lines) in enumerate(files.items())
         ],
         "csv_lines": [
-            {"source_file": name, "line_text": text} for name, lines in files.items() for text in lines
+            {"source_file": name, "line_text": text}
+            for name, lines in files.items()
+            for text in lines
         ],
     }
 
@@ -106,7 +108,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows, strict=False):
         assert all(map(_same, got, wanted)), f"\n   got {got}\nwanted {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows for {len(expected_rows)}"
+    counts = len(actual_rows), len(expected_rows)
+    assert counts[0] == counts[1], f"got {counts[0]} rows, wanted {counts[1]}"
 
 
 @contextmanager
