@@ -25,7 +25,6 @@ from ordersieve.jobs.retry import retry_failures
 from ordersieve.jobs.run import Run, now, read_run_log
 from ordersieve.jobs.watcher import poll_folder
 from ordersieve.session import build_session, check_cluster
-from ordersieve.sinks.datasets import write_dataset
 from ordersieve.sources.folder import CsvFolder
 from ordersieve.sources.watch_state import inherit_files
 from ordersieve.streaming.arrivals import clean_arrivals
@@ -83,10 +82,9 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def capture(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Load the input folder into tables, so that the ready-made queries can run on it."""
-    data_dir = f"{args.output}/tables"
-    capture_folder(CsvFolder(spark, args.input), data_dir, args.lenient_headers)
-    return {"data_dir": data_dir}
+    """Load the input folder into a new data folder, on which the ready-made queries can run."""
+    capture_folder(CsvFolder(spark, args.input), args.output, args.lenient_headers)
+    return {"data_dir": args.output}
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -94,8 +92,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> dict:
     function = find_query(args.name)
     writes = "output_dir" in inspect.signature(function).parameters
     result = function(spark, args.data, **({"output_dir": args.output} if writes else {}))
-    path = f"{args.output}/results/{args.name}"
-    write_dataset(result, path, "parquet")
+    path = f"{args.output}/results/{args.name}/{Run(args.output).run_id}"
+    result.write.parquet(path)
     return {"result": path, "columns": result.columns}
 
 

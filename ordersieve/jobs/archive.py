@@ -24,8 +24,7 @@ def archive_inputs(folder: InputFolder, archive_dir: str, run_id: str) -> DataFr
     only checked again.
     """
     listing = checkpoint(folder.listing())
-    spark = listing.sparkSession
-    storage = Storage(spark)
+    storage = Storage(folder.spark)
     name = f"processed_{run_id}"
     path = f"{archive_dir}/{name}"
     seal = f"{path}/checked.json"
@@ -38,7 +37,7 @@ def archive_inputs(folder: InputFolder, archive_dir: str, run_id: str) -> DataFr
         write_dataset(lines, f"{path}/csv_lines.parquet", "parquet")
         write_dataset(files, f"{path}/input_files.parquet", "parquet")
 
-    archive = CapturedFolder.load(spark, path)
+    archive = CapturedFolder.load(folder.spark, path)
     both = _contents(files, lines, "source").join(
         _contents(archive.listed, archive.text, "copy"), "file_name", "full"
     )

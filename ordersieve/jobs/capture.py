@@ -4,24 +4,24 @@ from pyspark.sql import functions as F
 
 from ordersieve.operators.layouts import conform_records
 from ordersieve.schema import LINE_ID, ORDER_FIELDS
-from ordersieve.sinks.datasets import write_dataset
 from ordersieve.sources.folder import CapturedFolder, InputFolder, input_files
 from ordersieve.workspace import checkpoint
 
 
 def capture_folder(folder: InputFolder, data_dir: str, lenient_headers: bool = False) -> None:
-    """Write the ``input_files``, ``csv_lines`` and ``order_rows`` tables of a data folder.
+    """Write the ``input_files``, ``csv_lines`` and ``order_rows`` tables of a new data folder.
 
     ``order_rows`` holds the records of all input files in the order layout, still as text. A
-    file's modification time is taken as the time at which it arrived.
+    file's modification time is taken as the time at which it arrived. Tables that exist already
+    are not replaced; the job fails instead.
     """
     listing = checkpoint(folder.listing())
     arrived_at = F.timestamp_micros(F.round(F.col("mtime") * 1_000_000).cast("long"))
     files = input_files(listing).select("file_name", arrived_at.alias("arrived_at"))
-    write_dataset(listing, f"{data_dir}/input_files.parquet", "parquet")
-    write_dataset(folder.lines(files), f"{data_dir}/csv_lines.parquet", "parquet")
+    listing.write.parquet(f"{data_dir}/input_files.parquet")
+    folder.lines(files).write.parquet(f"{data_dir}/csv_lines.parquet")
 
-    lines = CapturedFolder.load(listing.sparkSession, data_dir).lines(files)
+    lines = CapturedFolder.load(folder.spark, data_dir).lines(files)
     records = conform_records(lines, files, lenient_headers)
     rows = records.select(*LINE_ID, "arrived_at", *ORDER_FIELDS)
-    write_dataset(rows, f"{data_dir}/order_rows.parquet", "parquet")
+    rows.write.parquet(f"{data_dir}/order_rows.parquet")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import run_id_of
-from ordersieve.jobs.cleaning import RunOptions, clean_files, count_files
+from ordersieve.jobs.cleaning import RunOptions, clean_files, count_files, list_for_run
 from ordersieve.jobs.run import Run, now
 from ordersieve.operators.counts import run_totals
 from ordersieve.operators.selection import requested_files, selection_problem
@@ -26,8 +26,8 @@ def serve_request(
     ``file_list``, names joined by colons, overrides ``file_glob``, which overrides the default of
     all input files. A file that is named twice is cleaned twice.
     """
-    listing = folder.listing()
-    request = listing.sparkSession.range(1).select(
+    listing = list_for_run(folder, run)
+    request = folder.spark.range(1).select(
         F.col("id").alias("request_id"),
         F.lit(file_list or "").alias("file_list"),
         F.lit(file_glob or "").alias("file_glob"),

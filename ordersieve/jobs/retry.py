@@ -20,7 +20,7 @@ def retry_failures(
     Returns every file with an open failure; the counts are null for those that are gone. If
     none is present, no run takes place.
     """
-    spark = run_log.sparkSession
+    spark = folder.spark
     listed = input_files(folder.listing()).select("file_name")
     owed, found = checkpoint_measured(
         open_failures(run_log).join(listed, F.col("input_file") == F.col("file_name"), "left"),

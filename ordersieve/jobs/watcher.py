@@ -57,16 +57,14 @@ def poll_folder(
     listing is saved as a baseline and nothing is cleaned. The state is saved only after a
     successful run, so the next poll picks up whatever a stopped one left undone.
     """
-    listing = folder.listing()
-    spark = listing.sparkSession
     state_dir = f"{run.output_dir}/watch_state"
-    poll = plan_poll(listing, load_state(spark, state_dir) or inherited)
+    poll = plan_poll(folder.listing(), load_state(folder.spark, state_dir) or inherited)
     if poll.action == "skip":
         return poll
 
     # After a baseline, or the removal of the last file, there is only a state to save.
     if not poll.files.isEmpty():
-        check_cluster(spark)
+        check_cluster(folder.spark)
         summary = clean_files(folder, poll.files.select("file_name"), run, options)
         poll = replace(poll, summary=summary)
     save_state(state_dir, poll.listing)

@@ -1,6 +1,6 @@
 """One-pass estimates from mergeable sketches, for when an exact answer is not worth a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import month_of, utc_date
@@ -78,22 +78,19 @@ def hot_keys(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     fields = {"source_file": F.col("source_file"), **ids}
     counters, most = F.lit(_COUNTERS), F.lit(int(2 / min_share))
 
-    def sketch(step: str, *arguments):
+    def sketch(step: str, *arguments: Column) -> Column:
         return F.call_function(f"approx_top_k_{step}", *arguments)
 
-    def frequent(field: str):
-        items = sketch("estimate", sketch("combine", F.col(field), counters), most)
-        return F.struct(F.lit(field).alias("field"), items.alias("items"))
-
     partial = raw.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("rows"),
         *[sketch("accumulate", value, counters).alias(field) for field, value in fields.items()],
     )
-    merged = partial.agg(
-        total("rows").alias("total_rows"), F.array(*map(frequent, fields)).alias("fields")
-    )
+    # Merged in a group per field: an ungrouped merge fails in any task that has no sketch.
+    items = sketch("estimate", sketch("combine", F.col("sketch"), counters), most)
     return (
-        merged.select("total_rows", F.inline("fields"))
+        partial.unpivot("rows", list(fields), "field", "sketch")
+        .groupBy("field")
+        .agg(items.alias("items"), F.sum("rows").alias("total_rows"))
         .select("field", F.inline("items").alias("value", "estimated_rows"), "total_rows")
         .where(F.col("value") != "")
         .where(F.col("estimated_rows") >= (min_share - 0.001) * F.col("total_rows"))

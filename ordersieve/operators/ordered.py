@@ -1,14 +1,14 @@
 """Order-dependent work on groups that are too large for one task.
 
 The rows are cut into slices of about equal size that follow each other in sort order. Windows
-run within a slice; then one summary row per slice passes on what later slices of the same group
-need to know. A boundary cuts at most one group, so there are at most two such rows per slice,
-which bounds what is broadcast here.
+run within a slice; then a group's last row in each slice passes on what the group's later slices
+need to know. A boundary cuts at most one group, so at most two rows per slice have anything to
+receive, which bounds what is broadcast here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.workspace import checkpoint
@@ -19,25 +19,22 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
     The ``order`` columns sort ascending and must tell the rows of a group apart.
     """
-    sliced = _slice(rows, keys, order)
-    group = Window.partitionBy(*keys)
-    cut_groups = (
-        sliced.groupBy(*keys, "_slice")
-        .count()
-        .withColumn("_before", F.sum("count").over(group.orderBy("_slice")) - F.col("count"))
-        .withColumn("_size", F.sum("count").over(group))
-        .where(F.col("_size") > F.col("count"))
-        .drop("count")
-    )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = sliced.withColumns(
-        {"position": F.row_number().over(in_slice), "group_size": F.count("*").over(whole_slice)}
+    counts = {"position": F.row_number().over(in_slice), "_rows": F.count("*").over(whole_slice)}
+    sliced = _within_slices(rows, keys, order, counts)
+
+    group = Window.partitionBy(*keys)
+    cut_groups = sliced.where("_is_last").select(
+        _part(keys),
+        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(group).alias("_size"),
+        (F.count("*").over(group) > 1).alias("_is_cut"),
     )
-    return _join_slices(numbered, cut_groups, keys).select(
+    return _pass_on(sliced, cut_groups, keys).select(
         *rows.columns,
         (F.coalesce("_before", F.lit(0)) + F.col("position")).alias("position"),
-        F.coalesce("_size", "group_size").alias("group_size"),
+        F.coalesce("_size", "_rows").alias("group_size"),
     )
 
 
@@ -48,35 +45,40 @@ def carry_forward(
 
     The ``order`` columns sort ascending and must tell the rows of a group apart.
     """
-    sliced = _slice(rows, keys, order)
-    place = F.struct(*order)
-    last_values = sliced.groupBy(*keys, "_slice").agg(
-        *[F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in columns]
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.struct(*[F.last(name, True).over(earlier).alias(name) for name in columns])
-    cut_groups = last_values.select(
-        *keys, "_slice", inherited.alias("_inherited"), F.count("*").over(earlier).alias("_earlier")
-    ).where(F.col("_earlier") > 0)
-
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = sliced.withColumns({name: F.last(name, True).over(so_far) for name in columns})
+    last_known = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
+    sliced = _within_slices(rows, keys, order, last_known)
+
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = [F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns]
+    cut_groups = sliced.where("_is_last").select(
+        _part(keys),
+        F.struct(*inherited).alias("_inherited"),
+        (F.count("*").over(earlier) > 0).alias("_is_cut"),
+    )
     return (
-        _join_slices(filled, cut_groups, keys)
+        _pass_on(sliced, cut_groups, keys)
         .withColumns({name: F.coalesce(name, F.col("_inherited")[name]) for name in columns})
         .select(*rows.columns)
     )
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _within_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], windows: Mapping[str, Column]
+) -> DataFrame:
+    """Give the rows their ``_slice``, evaluate the windows, and mark each part's last row."""
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    successor = F.lead("_slice").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     # The boundaries come from a sample; the checkpoint makes every reader see the same ones.
-    ranged = rows.repartitionByRange(*keys, *order)
-    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    return checkpoint(sliced.withColumns({**windows, "_is_last": successor.isNull()}))
+
+
+def _part(keys: Sequence[str]) -> Column:
+    """Names a group's part in one slice; as a struct, it also matches where a key is null."""
+    return F.struct(*keys, "_slice").alias("_part")
 
 
-def _join_slices(rows: DataFrame, cut_groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Joined as one struct, so that a group whose key is null finds its summary too.
-    part = F.struct(*keys, "_slice")
-    summaries = cut_groups.withColumn("_part", part).drop(*keys, "_slice")
-    return rows.withColumn("_part", part).join(F.broadcast(summaries), "_part", "left")
+def _pass_on(sliced: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    needed = F.broadcast(summaries.where("_is_cut"))
+    return sliced.select("*", _part(keys)).join(needed, "_part", "left")

@@ -2,9 +2,9 @@
 
 Spark's overwrite mode removes the old files before the new ones are complete. Here every write
 goes to a new folder, and only then does a small numbered JSON document name the folders that
-make up the table. Readers follow the newest document, so a write that stops changes nothing,
-and of two concurrent writers the second fails instead of undoing the first. Nothing is ever
-deleted: the folders of older versions stay until an operator removes them.
+make up the table. Readers follow the newest document, so a write that stops changes nothing.
+Where renaming is atomic, the second of two concurrent writers fails instead of undoing the first.
+Nothing is ever deleted: the folders of older versions stay until somebody removes them.
 """
 
 import uuid

@@ -4,6 +4,7 @@ Jobs work on lines rather than on Spark's CSV reader, because that reader applie
 all files of a scan. With lines, any number of files and layouts share a single plan.
 """
 
+import os
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import unquote
@@ -31,9 +32,15 @@ MAX_NAMED_FILES = 10_000
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class UnreadableFolder(RuntimeError):
+    """Spark would pass over some of a folder's files without a word."""
+
+
 class InputFolder(Protocol):
     """Where a job finds its input files."""
 
+    spark: SparkSession
+
     def listing(self) -> DataFrame:
         """One row per file: ``file_name``, ``mtime``, ``ctime`` and ``size``."""
 
@@ -59,6 +66,10 @@ class CapturedFolder:
     listed: DataFrame
     text: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.listed.sparkSession
+
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "CapturedFolder":
         """Open the ``input_files`` and ``csv_lines`` tables of a data folder or an archive."""
@@ -85,6 +96,7 @@ class CsvFolder:
         Hadoop file systems keep no time of the last status change, so ``ctime`` repeats
         ``mtime``. Both are 0 for an empty file.
         """
+        self._check_nothing_is_skipped()
         scan = self.spark.read.format("binaryFile").load(literal_path(self.path))
         # The scan skips empty and hidden files. Its file index has the former.
         names = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
@@ -101,6 +113,7 @@ class CsvFolder:
 
     def arrivals(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
         """The listing as a stream, with one row for each file when it is first seen."""
+        self._check_nothing_is_skipped(files_to_come=True)
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_STATUS)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         return _as_listing(reader.load(literal_path(self.path)))
@@ -130,13 +143,29 @@ class CsvFolder:
         line_no = (F.col("serial") + F.col("offset")).alias("line_no")
         return splits.join(offsets).select("source_file", line_no, "line_text")
 
+    def _check_nothing_is_skipped(self, files_to_come: bool = False) -> None:
+        storage = Storage(self.spark)
+        mount = storage.mounted_path(self.path)
+        if mount and storage.file_name_encoding() != "UTF-8":
+            if files_to_come or not all(name.isascii() for name in os.listdir(mount)):
+                raise UnreadableFolder(
+                    f"Spark would skip the files in {self.path} whose names are not ASCII; "
+                    "start it in a UTF-8 locale, for example with LC_ALL=C.UTF-8"
+                )
+        for entry in storage.glob(self.path, "*=*"):
+            if not entry.is_file:
+                raise UnreadableFolder(
+                    f"Spark would take {entry.name!r} for a partition of {self.path} "
+                    "and skip the files beside it; move or rename that subfolder"
+                )
+
     def _paths_of(self, files: DataFrame) -> list[str]:
         # Sorted first, a name that Spark's readers would silently skip cannot go unnoticed.
         hidden_first = F.col("file_name").rlike("^[._]").desc()
         chosen = files.select("file_name").distinct().orderBy(hidden_first)
         names = [row.file_name for row in chosen.take(MAX_NAMED_FILES + 1)]
         if names and names[0].startswith((".", "_")):
-            raise ValueError(f"Spark cannot read {names[0]!r}: its name starts with '.' or '_'")
+            raise UnreadableFolder(f"Spark would skip {names[0]!r} for its leading '.' or '_'")
         if len(names) > MAX_NAMED_FILES:
             return [literal_path(self.path)]
         return [literal_path(f"{self.path}/{name}") for name in names]

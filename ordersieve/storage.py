@@ -31,6 +31,7 @@ class Storage:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         file_system, location = self._locate(path)
         return file_system.exists(location)
 
@@ -40,6 +41,10 @@ class Storage:
         uri = file_system.makeQualified(location).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def file_name_encoding(self) -> str:
+        """The encoding in which the JVM reads the names of mounted files; it follows the locale."""
+        return self._gateway.jvm.System.getProperty("sun.jnu.encoding")
+
     def glob(self, folder: str, pattern: str) -> list[Entry]:
         """The folder's entries that match; meant for patterns that match few."""
         return [
@@ -57,6 +62,7 @@ class Storage:
         return len(self._matches(folder, pattern))
 
     def read_text(self, path: str) -> str:
+        """The content of a small file, read as UTF-8."""
         file_system, location = self._locate(path)
         stream = file_system.open(location)
         try:
@@ -65,6 +71,7 @@ class Storage:
             stream.close()
 
     def read_json(self, path: str) -> dict:
+        """The content of a small JSON document."""
         return json.loads(self.read_text(path))
 
     def write_json(self, path: str, document: dict, *, overwrite: bool = True) -> None:

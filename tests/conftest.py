@@ -6,7 +6,8 @@ import pytest
 from ordersieve.operators.components import FINAL_LINKS_SETTING
 from ordersieve.operators.skew import BROADCAST_LIMIT_SETTING
 from ordersieve.session import build_session
-from tests.support import settings
+from tests.odd_tables import odd_tables
+from tests.support import settings, write_data_dir
 
 # Settings under which a few rows take the paths that large data takes.
 LARGE_DATA_PATHS = {
@@ -38,6 +39,16 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def large_data_paths(spark):
     with settings(spark, LARGE_DATA_PATHS):

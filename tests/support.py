@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -25,6 +27,16 @@ GOOD_LINE = (
 )
 
 
+# Ten lines: six valid ones of which two share a key, and four that each break another rule.
+TEN_LINES = [
+    *[{"order_id": f"SO-{number}"} for number in (1, 2, 3, 3, 4, 5)],
+    {"order_id": "SO-6", "sales": "unknown"},
+    {"order_id": "SO-7", "quantity": "-3"},
+    {"order_id": "SO-8", "discount": "1.45"},
+    {"order_id": "SO-9", "order_date": "2026-99-99"},
+]
+
+
 def at(day: int, hour: int = 0, month: int = 1) -> datetime:
     return datetime(2026, month, day, hour, tzinfo=UTC)
 
@@ -41,6 +53,11 @@ def line(**changes) -> str:
     return ",".join(row[field] for field in ORDER_FIELDS)
 
 
+def order_file(*rows: Mapping) -> list[str]:
+    """The lines of a file in the order layout, with a record for each set of changes."""
+    return [HEADER, *[line(**changes) for changes in rows]]
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a data-folder table; lines are numbered in the order given unless they say so."""
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
@@ -85,6 +102,21 @@ def write_files(folder: Path, files: Mapping[str, list[str]]) -> str:
     return str(folder)
 
 
+def read_json(path: Path):
+    return json.loads(path.read_text(encoding="utf-8"))
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    """The content of every file below a folder, to tell later whether any was touched."""
+    return {str(path): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

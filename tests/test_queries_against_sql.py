@@ -6,8 +6,7 @@ import pkgutil
 import pytest
 
 from ordersieve import plans
-from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, run_sql, settings, write_data_dir
+from tests.support import assert_same_rows, run_sql, settings
 
 
 def _queries_with_sql():
@@ -23,11 +22,6 @@ def _queries_with_sql():
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
 def test_on_generated_tables(spark, test_data, query, sql):
     data_dir = str(test_data / "sf0.01")
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
