@@ -21,7 +21,7 @@ def capture_folder(folder: InputFolder, data_dir: str, lenient_headers: bool = F
     listing.write.parquet(f"{data_dir}/input_files.parquet")
     folder.lines(files).write.parquet(f"{data_dir}/csv_lines.parquet")
 
-    lines = CapturedFolder.load(folder.spark, data_dir).lines(files)
+    lines = CapturedFolder.load(folder.spark, data_dir).text
     records = conform_records(lines, files, lenient_headers)
     rows = records.select(*LINE_ID, "arrived_at", *ORDER_FIELDS)
     rows.write.parquet(f"{data_dir}/order_rows.parquet")

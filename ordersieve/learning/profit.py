@@ -17,7 +17,7 @@ from ordersieve.functions.values import if_filled, if_finite, is_finite
 from ordersieve.operators.dedup import current_rows
 from ordersieve.schema import LINE_ID
 from ordersieve.storage import Storage
-from ordersieve.workspace import checkpoint_measured
+from ordersieve.workspace import checkpoint, checkpoint_measured
 
 _CATEGORIES = ["category", "sub_category"]
 _INPUTS = ["sales", "quantity", "discount", *_CATEGORIES]
@@ -56,6 +56,14 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, profit.alias("predicted_profit"))
 
 
+def evaluate(predictions: DataFrame) -> dict:
+    """The number of predictions whose true profit is known, and about their median error."""
+    error = F.abs(F.col("profit") - F.col("predicted_profit"))
+    median_error = F.percentile_approx(error, 0.5, accuracy=500)
+    figures = F.count("profit").alias("held_out_rows"), median_error.alias("median_absolute_error")
+    return predictions.agg(*figures).first().asDict()
+
+
 def learn_profit(valid: DataFrame, train_before: date, model_dir: str) -> DataFrame:
     """Train on the current rows with a profit that were ordered before a day; predict the others.
 
@@ -75,13 +83,9 @@ def learn_profit(valid: DataFrame, train_before: date, model_dir: str) -> DataFr
     else:
         scored = rows.withColumn("predicted_profit", F.lit(None).cast("double"))
 
-    error = F.abs(F.col("profit") - F.col("predicted_profit"))
-    predictions, evaluation = checkpoint_measured(
-        scored.select(*LINE_ID, "profit", "predicted_profit"),
-        held_out_rows=F.count("profit"),
-        median_absolute_error=F.percentile_approx(error, 0.5),
-    )
-    Storage(valid.sparkSession).write_json(f"{model_dir}/evaluation.json", {**sizes, **evaluation})
+    predictions = checkpoint(scored.select(*LINE_ID, "profit", "predicted_profit"))
+    evaluation = {**sizes, **evaluate(predictions)}
+    Storage(valid.sparkSession).write_json(f"{model_dir}/evaluation.json", evaluation)
     return predictions
 
 

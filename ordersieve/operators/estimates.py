@@ -1,4 +1,8 @@
-"""One-pass estimates from mergeable sketches, for when an exact answer is not worth a shuffle."""
+"""One-pass estimates from mergeable sketches, for when an exact answer is not worth a shuffle.
+
+Every task of a scan yields its own sketches, and a large scan has a million tasks. So they are
+merged in two steps, first within a fixed number of groups and then across these.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +17,12 @@ QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _HLL_BITS = 14
 
-# A quantile's rank is off by at most 1/2000 of the number of values.
-_QUANTILE_ACCURACY = 2000
+# At this size, 99 quantiles in 100 are off in rank by less than a thousandth of all values.
+_KLL_SIZE = 4096
 
 # With this many counters a frequency is off by less than a thousandth of all rows.
 _COUNTERS = 4096
 
-# Sketches are merged in this many groups first, so that no task receives one from every task.
 _MERGE_GROUPS = 256
 
 
@@ -31,38 +34,45 @@ def distinct_counts_by_month(valid: DataFrame) -> DataFrame:
         "customers": F.xxhash64("customer_id"),
         "products": F.xxhash64("product_id"),
     }
-    months = valid.groupBy(F.trunc(utc_date("arrived_at"), "month").alias("month")).agg(
+    month = F.trunc(utc_date("arrived_at"), "month").alias("month")
+    partial = valid.groupBy(month, _merge_group()).agg(
         F.count("*").alias("valid_rows"),
         *[F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in counted.items()],
     )
-    overall = months.agg(
-        F.lit("all").alias("period"),
+    merged = [
         total("valid_rows").alias("valid_rows"),
-        *[F.hll_union_agg(name, True).alias(name) for name in counted],
-    )
-    periods = overall.unionByName(months.withColumn("period", month_of("month")).drop("month"))
-    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+        *[F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted],
+    ]
+    months = partial.groupBy(month_of("month").alias("period")).agg(*merged)
+    return months.unionByName(partial.agg(F.lit("all").alias("period"), *merged))
 
 
 def amount_quantiles(valid: DataFrame) -> DataFrame:
     """Estimated quantiles of the finite values of each amount, per category."""
-    ranks = list(QUANTILES.values())
+    amounts = [if_finite(field).cast("double").alias(field) for field in AMOUNT_FIELDS]
     summaries = [
         F.struct(
             F.lit(field).alias("field"),
             F.count(field).alias("value_count"),
-            F.percentile_approx(field, ranks, _QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_double(field, _KLL_SIZE).alias("sketch"),
         )
         for field in AMOUNT_FIELDS
     ]
-    amounts = [if_finite(field).cast("double").alias(field) for field in AMOUNT_FIELDS]
-    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
+    ]
     return (
         valid.select(if_filled("category", "unknown").alias("category"), *amounts)
-        .groupBy("category")
+        .groupBy("category", _merge_group())
         .agg(F.array(*summaries).alias("summaries"))
         .select("category", F.inline("summaries"))
         .where(F.col("value_count") > 0)
+        .groupBy("category", "field")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+        )
         .select("category", "field", "value_count", *quantiles)
     )
 
@@ -81,7 +91,7 @@ def hot_keys(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     def sketch(step: str, *arguments: Column) -> Column:
         return F.call_function(f"approx_top_k_{step}", *arguments)
 
-    partial = raw.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = raw.groupBy(_merge_group()).agg(
         F.count("*").alias("rows"),
         *[sketch("accumulate", value, counters).alias(field) for field, value in fields.items()],
     )
@@ -95,3 +105,7 @@ def hot_keys(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
         .where(F.col("value") != "")
         .where(F.col("estimated_rows") >= (min_share - 0.001) * F.col("total_rows"))
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

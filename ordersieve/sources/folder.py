@@ -29,6 +29,9 @@ from ordersieve.workspace import checkpoint
 # Up to this many chosen files are opened by name; for more, the whole folder is scanned.
 MAX_NAMED_FILES = 10_000
 
+# Up to this many chosen files become a filter on a table of lines, so that its scan skips the rest.
+MAX_FILTERED_FILES = 200
+
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -80,7 +83,10 @@ class CapturedFolder:
         return self.listed
 
     def lines(self, files: DataFrame) -> DataFrame:
-        return self.text
+        chosen = files.select("file_name").take(MAX_FILTERED_FILES + 1)
+        if len(chosen) > MAX_FILTERED_FILES:
+            return self.text
+        return self.text.where(F.col("source_file").isin([row.file_name for row in chosen]))
 
 
 @dataclass(frozen=True)
