@@ -123,6 +123,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
+    writing.add_argument(
+        "--across-files",
+        action="store_true",
+        help="also find duplicates between the files of one run",
+    )
     writing.add_argument("--format", default="csv", help="of the row datasets, by default csv")
     writing.add_argument("--part-files", type=int, help="the number of files per row dataset")
     writing.add_argument(
@@ -197,4 +202,10 @@ def _run_of(args: argparse.Namespace) -> Run:
 
 
 def _options_of(args: argparse.Namespace) -> RunOptions:
-    return RunOptions(args.format, args.part_files, args.per_file_folders, args.lenient_headers)
+    return RunOptions(
+        file_format=args.format,
+        part_files=args.part_files,
+        per_file_folders=args.per_file_folders,
+        lenient_headers=args.lenient_headers,
+        across_files=args.across_files,
+    )

@@ -11,7 +11,8 @@ _QUOTED_TEXT = r'(?:[^"\\]++|\\.|"")*+'
 
 def has_content(line: Column) -> Column:
     """Whether a line holds anything but ASCII white space."""
-    return line.rlike(r"\S")
+    # Nearly every line begins with a visible character, which a comparison tells at once.
+    return (line >= "!") | line.rlike(r"\S")
 
 
 def split_fields(line: Column, separator: str = ",") -> Column:

@@ -1,14 +1,11 @@
 """A stored table with the current row of every order line."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import month_of
 from ordersieve.jobs.run import Run
 from ordersieve.operators.dedup import current_rows
-from ordersieve.operators.merge import upsert
 from ordersieve.operators.validation import invalid_rows, valid_rows
 from ordersieve.schema import BUSINESS_KEY, ORDER_FIELDS
 from ordersieve.sinks.datasets import write_dataset
@@ -28,16 +25,14 @@ def load_current_orders(table: SnapshotTable, raw: DataFrame) -> None:
 def merge_resends(table: SnapshotTable, resends: DataFrame, run: Run) -> DataFrame:
     """Insert new keys and replace rows that arrived strictly earlier; quarantine invalid rows.
 
-    Only the order months that the resends touch are rewritten, and the invalid rows become the
-    run's invalid dataset. Returns the table afterwards, with this merge's ``outcome`` for each
-    row: ``inserted``, ``updated`` or ``kept``.
+    Only the order months in which a row is replaced are rewritten, and the invalid rows become
+    the run's invalid dataset. Returns the table afterwards, with this merge's ``outcome`` for
+    each row: ``inserted``, ``updated`` or ``kept``.
     """
     write_dataset(invalid_rows(resends).select(*ORDER_FIELDS, "source_file"), run.folder("invalid"))
     version = table.snapshot().version + 1
-    merge = partial(
-        upsert, keys=BUSINESS_KEY, order=["arrived_at"], on_update={"change": F.lit("updated")}
-    )
-    table.rewrite(_as_new_rows(resends, version), merge)
+    changes = _as_new_rows(resends, version)
+    table.upsert(changes, BUSINESS_KEY, ["arrived_at"], on_update={"change": F.lit("updated")})
     outcome = F.when(F.col("changed_in") == version, F.col("change")).otherwise("kept")
     return table.read().withColumn("outcome", outcome)
 

@@ -91,15 +91,12 @@ class CleanFileStore:
             .select("source_file", "removed", "rows_before", "rows_after", "keys_lost")
         )
 
-    def _swap(self, files: DataFrame, *fresh: DataFrame) -> None:
+    def _swap(self, files: DataFrame, fresh: DataFrame | None = None) -> None:
         """Take the files' rows out of their buckets and put ``fresh`` rows of these files in."""
         bucket = _bucket(self.rows.snapshot().properties["buckets"])
-
-        def apply(stored: DataFrame, concerned: DataFrame) -> DataFrame:
-            others = lookup(stored, concerned, ["source_file"], "left_anti")
-            return pool(others, *[rows.withColumn("file_bucket", bucket) for rows in fresh])
-
-        self.rows.rewrite(files.select("source_file", bucket.alias("file_bucket")), apply)
+        gone = files.select("source_file", bucket.alias("file_bucket"))
+        new = None if fresh is None else fresh.withColumn("file_bucket", bucket)
+        self.rows.replace(gone, ["source_file"], new)
 
 
 def _bucket(buckets: int) -> Column:

@@ -8,7 +8,7 @@ about log n steps where passing labels along it would take n.
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,10 +99,10 @@ def _label_in_one_task(links: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"], batch["b"], strict=True):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
                 parent[root(a)] = root(b)
         if parent:
-            yield pd.DataFrame({"node": list(parent), "label": [root(node) for node in parent]})
+            labels = [root(node) for node in parent]
+            yield pa.record_batch([list(parent), labels], schema=batch.schema)
 
-    schema = links.toDF("node", "label").schema
-    return checkpoint(links.coalesce(1).mapInPandas(union_find, schema))
+    return checkpoint(links.coalesce(1).mapInArrow(union_find, links.schema).toDF("node", "label"))

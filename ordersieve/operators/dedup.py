@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import if_finite, is_finite, names_where, total
+from ordersieve.operators.frames import hash_first
 from ordersieve.operators.skew import Groups
 from ordersieve.schema import BUSINESS_KEY, DELIVERY_ORDER, DETAIL_FIELDS, FILE_KEY
 
@@ -40,7 +41,7 @@ def _keep_one(
     count_as: str | None,
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = rows.groupBy(*keys).agg(
+    chosen = rows.groupBy(*hash_first(*keys)).agg(
         pick(F.struct(*order, *others)).alias("_row"), F.count("*").alias("_copies")
     )
     columns = [name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns]
@@ -85,7 +86,7 @@ def tag_duplicates(
     are shuffled once at most.
     """
     place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    groups = Groups(judged, ["is_valid", *scope, *BUSINESS_KEY])
+    groups = Groups(judged, [*scope, *BUSINESS_KEY, "is_valid"])
     repeated = groups.agg(F.count("*").alias("_copies"), F.min(place).alias("_first")).where(
         F.col("is_valid") & (F.col("_copies") > 1)
     )
@@ -137,7 +138,7 @@ def double_orders(valid: DataFrame) -> DataFrame:
     return (
         current_rows(valid, ["quantity", "sales"])
         .where(is_finite("sales"))
-        .groupBy("customer_id", "product_id", "order_date", "quantity", "sales")
+        .groupBy(*hash_first("customer_id", "product_id", "order_date", "quantity", "sales"))
         .agg(
             F.count("*").alias("orders"),
             F.min("order_id").alias("first_order_id"),
@@ -145,4 +146,5 @@ def double_orders(valid: DataFrame) -> DataFrame:
         )
         .where(F.col("orders") > 1)
         .withColumn("excess_sales", F.col("sales") * (F.col("orders") - 1))
+        .drop("_hash")
     )

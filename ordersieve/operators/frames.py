@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,17 @@ def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
 
 
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """The keys behind a ``_hash`` of the first two, for groups that Spark forms by sorting.
+
+    It does so for windows and for aggregates of text or structs. The sort is fast only where
+    the first eight bytes differ, and ids and file names all begin alike. Each key gets its own
+    half of the hash, so related rows still end up side by side and compress well in a shuffle.
+    """
+    high = F.shiftleft(F.hash(keys[0]).cast("long"), 32)
+    return [high.bitwiseXOR(F.shiftrightunsigned(F.hash(*keys[:2]), 1)).alias("_hash"), *keys]
+
+
 def distinct_values(rows: DataFrame, column: str, at_most: int) -> list:
     """A column's sorted distinct values, for things that shape a plan, such as column names.
 

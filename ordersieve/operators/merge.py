@@ -1,4 +1,4 @@
-"""Merging changed rows into stored ones."""
+"""Deciding which changed rows take the place of stored ones."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,32 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(
+def effective_changes(
     stored: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = (),
     on_update: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The stored rows with the changes applied; both have one row per key, and no null keys.
+    """The changes that bring a new key or, marked by ``is_update``, replace a stored row.
 
-    A change replaces the whole stored row, but with ``order`` only if it is strictly greater in
-    those columns. ``on_update`` sets columns of the rows that replaced another. Applying the same
-    changes twice gives the same result.
+    Both sides have one row per key, and no null keys. With ``order``, a change replaces a row
+    only if it is strictly greater in those columns, so stale and repeated changes drop out.
+    ``on_update`` sets columns of the updates. Of ``stored``, only keys and order are read.
     """
-    values = [name for name in stored.columns if name not in keys]
-    row = F.struct(*values)
-    pairs = stored.select(*keys, row.alias("old")).join(
-        changes.select(*keys, row.alias("new")), list(keys), "full"
-    )
-    old, new = F.col("old"), F.col("new")
-    replaces = old.isNotNull() & new.isNotNull()
+    place = F.struct(*order) if order else F.lit(True)
+    held = F.col("_held")
+    compared = changes.join(stored.select(*keys, place.alias("_held")), list(keys), "left")
     if order:
-        old_place, new_place = (F.struct(*[side[name] for name in order]) for side in (old, new))
-        replaces &= new_place > old_place
-    winner = F.when(replaces | old.isNull(), new).otherwise(old)
-    merged = pairs.select(*keys, winner.alias("row"), replaces.alias("replaced"))
-    columns = {name: F.col("row")[name] for name in values}
-    for name, value in (on_update or {}).items():
-        columns[name] = F.when(F.col("replaced"), value).otherwise(columns[name])
-    return merged.select(*keys, *[value.alias(name) for name, value in columns.items()])
+        compared = compared.where(held.isNull() | (place > held))
+    updated = {
+        name: F.when(held.isNotNull(), value).otherwise(F.col(name))
+        for name, value in (on_update or {}).items()
+    }
+    return compared.withColumns({**updated, "is_update": held.isNotNull()}).drop("_held")

@@ -18,7 +18,7 @@ DRIFT_FIELDS = ("ship_mode", "segment", "region", "category")
 def reconcile_load(judged: DataFrame) -> DataFrame:
     """Per file, the rows and sales that ended as invalid, current, a repeat or superseded."""
     delivery, latest = F.struct(*DELIVERY_ORDER), F.col("latest")
-    by_key = Groups(judged, ["is_valid", *BUSINESS_KEY])
+    by_key = Groups(judged, [*BUSINESS_KEY, "is_valid"])
     keys = by_key.agg(F.count("*").alias("copies"), F.max(delivery).alias("latest"))
     repeated = keys.where(F.col("is_valid") & (F.col("copies") > 1)).drop("copies")
     fate = (

@@ -8,20 +8,31 @@ receive, which bounds what is broadcast here.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordersieve.workspace import checkpoint
+from ordersieve.operators.frames import hash_first
+from ordersieve.workspace import checkpoint, checkpoint_measured
 
+# There is at least a slice per core, and more where a slice would otherwise exceed this size.
+_ROWS_PER_SLICE = 2_000_000
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+# Spark places the boundaries by a sample of a million rows, which is too few for more slices.
+_MAX_SLICES = 100_000
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: str | None = None
+) -> DataFrame:
     """Add ``position``, counting from 1 within each group, and ``group_size``.
 
-    The ``order`` columns sort ascending and must tell the rows of a group apart.
+    The ``order`` columns sort ascending and must tell the rows of a group apart. If a column of
+    ``copies`` is named, a row stands for that many and gets the position of the last of them.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = {"position": F.row_number().over(in_slice), "_rows": F.count("*").over(whole_slice)}
+    weight = F.sum(F.lit(1) if copies is None else copies)
+    so_far = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"position": weight.over(so_far), "_rows": weight.over(whole_slice)}
     sliced = _within_slices(rows, keys, order, counts)
 
     group = Window.partitionBy(*keys)
@@ -45,8 +56,7 @@ def carry_forward(
 
     The ``order`` columns sort ascending and must tell the rows of a group apart.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_known = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     sliced = _within_slices(rows, keys, order, last_known)
 
@@ -68,12 +78,25 @@ def _within_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], windows: Mapping[str, Column]
 ) -> DataFrame:
     """Give the rows their ``_slice``, evaluate the windows, and mark each part's last row."""
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    successor = F.lead("_slice").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    # Sampling for the boundaries would otherwise compute the rows a second time.
+    rows, measured = checkpoint_measured(rows, count=F.count("*"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(cores, measured["count"] // _ROWS_PER_SLICE + 1), _MAX_SLICES)
+    sliced = (
+        rows.repartitionByRange(slices, *keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        # Left to itself, the window would hash the slices, and give some tasks several.
+        .repartitionById(slices, "_slice")
+    )
+    successor = F.lead("_slice").over(_in_slice(keys, order))
     # The boundaries come from a sample; the checkpoint makes every reader see the same ones.
     return checkpoint(sliced.withColumns({**windows, "_is_last": successor.isNull()}))
 
 
+def _in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*hash_first(*keys, "_slice")).orderBy(*order)
+
+
 def _part(keys: Sequence[str]) -> Column:
     """Names a group's part in one slice; as a struct, it also matches where a key is null."""
     return F.struct(*keys, "_slice").alias("_part")

@@ -52,11 +52,12 @@ def price_outliers(valid: DataFrame, factor: float = 10.0, min_rows: int = 5) ->
         )
     )
     price, median, size = F.col("unit_price"), F.col("median_price"), F.col("group_size")
-    # Equal prices may stand in any order; the hash only lets a long run of them be cut.
-    prices = priced.select("product_id", price, F.hash(*LINE_ID).alias("lot"))
+    # Prices repeat, so only each product's distinct ones are put in order.
+    histogram = priced.groupBy("product_id", "unit_price").count()
+    last = F.col("position")
     medians = (
-        number_rows(prices, ["product_id"], ["unit_price", "lot"])
-        .where((size >= min_rows) & (F.col("position") == F.ceil(size / 2)))
+        number_rows(histogram, ["product_id"], ["unit_price"], copies="count")
+        .where((size >= min_rows) & F.ceil(size / 2).between(last - F.col("count") + 1, last))
         .select("product_id", price.alias("median_price"))
     )
     direction = F.when(price > factor * median, "high").when(median > factor * price, "low")

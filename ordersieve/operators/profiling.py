@@ -9,7 +9,7 @@ from ordersieve.functions.csv_text import has_content, split_fields
 from ordersieve.functions.file_names import is_input_name
 from ordersieve.functions.parsing import DECIMAL_NOTATION, parse_date
 from ordersieve.functions.values import if_filled, most_frequent, total
-from ordersieve.operators.frames import evaluate_once, pool
+from ordersieve.operators.frames import evaluate_once, hash_first, pool
 from ordersieve.operators.records import file_headers, record_lines, with_header_names
 from ordersieve.operators.validation import flag_valid
 from ordersieve.schema import LINE_ID, ORDER_FIELDS
@@ -50,11 +50,13 @@ def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
         "source_file", F.posexplode(split_fields(F.col("line_text"))).alias("index", "text")
     )
     value, kind = F.trim("text"), F.col("kind")
+    is_boolean = F.octet_length(value).between(4, 5) & value.rlike(r"(?i)^(?:true|false)\z")
     narrowest = (
-        F.when(value.rlike(r"^[+-]?\d{1,18}\z"), "bigint")
+        # Most values begin with a letter, and need not be tried as numbers or dates.
+        F.when(value >= "A", F.when(is_boolean, "boolean"))
+        .when(value.rlike(r"^[+-]?\d{1,18}\z"), "bigint")
         .when(value.rlike(rf"^[+-]?{DECIMAL_NOTATION}\z"), "double")
         .when(parse_date(value).isNotNull(), "date")
-        .when(value.rlike(r"(?i)^(?:true|false)\z"), "boolean")
     )
     # For each type: the column that counts its values, and the kinds of value that it can hold.
     types = {
@@ -118,7 +120,8 @@ def sample_for_audit(raw: DataFrame, rows_per_stratum: int = 5, seed: int = 0) -
     verdict = F.when(F.col("is_valid"), "valid").otherwise("invalid")
     rows = flag_valid(raw).withColumn("verdict", verdict)
     strata = ["source_file", "verdict"]
-    by_lot = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), *LINE_ID), "line_no")
+    lot = F.xxhash64(F.lit(seed), *LINE_ID)
+    by_lot = Window.partitionBy(*hash_first(*strata)).orderBy(lot, "line_no")
     drawn = rows.withColumn("draw", F.row_number().over(by_lot))
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     sample = drawn.where(F.col("draw") <= rows_per_stratum).join(sizes, strata)

@@ -7,6 +7,7 @@ from ordersieve.functions.csv_text import has_content
 from ordersieve.functions.values import set_fingerprint, total
 from ordersieve.operators.components import cluster_members
 from ordersieve.operators.dedup import keep_first
+from ordersieve.operators.frames import hash_first
 from ordersieve.operators.ordered import number_rows
 from ordersieve.operators.skew import Groups, lookup
 from ordersieve.schema import BUSINESS_KEY, FILE_KEY, LINE_ID
@@ -99,7 +100,7 @@ def file_families(judged: DataFrame) -> DataFrame:
     # A key lies in exactly one family, so it can be counted for any one of its files.
     own_keys = (
         rows.dropna()
-        .groupBy(*BUSINESS_KEY)
+        .groupBy(*hash_first(*BUSINESS_KEY))
         .agg(F.min("source_file").alias("source_file"))
         .groupBy("source_file")
         .count()

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import names_where
+from ordersieve.operators.frames import hash_first
 from ordersieve.operators.skew import Groups, lookup
 from ordersieve.operators.validation import ORDER_RULES, judge_rows, passes, valid_rows
-from ordersieve.schema import BUSINESS_KEY, DETAIL_FIELDS, LINE_ID
+from ordersieve.schema import BUSINESS_KEY, DETAIL_FIELDS, FILE_KEY, LINE_ID
 
 
 def all_deliveries(first: DataFrame, resends: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def version_changes(first: DataFrame, resends: DataFrame) -> DataFrame:
 
     is_later = F.col("arrived_at") == F.col("compared_at")
     line = F.struct("line_no", *DETAIL_FIELDS)
-    sides = compared.groupBy("source_file", "compared_at", *BUSINESS_KEY).agg(
+    sides = compared.groupBy(*hash_first(*FILE_KEY, "compared_at")).agg(
         F.max(F.when(~is_later, line)).alias("old"), F.max(F.when(is_later, line)).alias("new")
     )
     old, new = F.col("old"), F.col("new")

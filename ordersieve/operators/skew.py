@@ -7,10 +7,12 @@ a shuffle, and an aggregate on the join key does not.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersieve.functions.values import total
+from ordersieve.operators.frames import hash_first
 from ordersieve.workspace import checkpoint_measured
 
 BROADCAST_LIMIT_SETTING = "spark.ordersieve.broadcastLimitBytes"
@@ -25,6 +27,21 @@ def line_block(lines: int = 1024) -> Column:
     return F.hash("source_file", F.floor(F.col("line_no") / lines))
 
 
+def table_bytes(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """An aggregate for about the room that these columns of the rows take in a hash table."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+        for name in columns
+        if _varies_in_size(rows.schema[name])
+    ]
+    return total(sum(sizes, F.lit(32 + 8 * len(columns)).cast("long")))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table measured by ``table_bytes`` may be sent to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 class Groups:
     """Rows grouped by ``keys``, to be summarised and then joined with the summary.
 
@@ -39,7 +56,9 @@ class Groups:
     def agg(self, *aggregates: Column) -> DataFrame:
         """One row per group, with a ``_salts`` column that spares ``join`` a pass over the rows."""
         salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), self._salt))
-        return self._rows.groupBy(*self._keys).agg(*aggregates, salts.alias("_salts"))
+        is_sorted = any(map(_varies_in_size, self._rows.agg(*aggregates, salts).schema))
+        grouped = self._rows.groupBy(*(hash_first(*self._keys) if is_sorted else self._keys))
+        return grouped.agg(*aggregates, salts.alias("_salts")).drop("_hash")
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows with ``facts``; ``how`` is inner, left, left_semi or left_anti.
@@ -49,9 +68,8 @@ class Groups:
         salt, and each fact is copied only to the salts that its group uses. Both sides of that
         join come straight from a shuffle, so adaptive execution can split it further.
         """
-        facts, measured = checkpoint_measured(facts, size=F.sum(_row_bytes(facts.schema)))
-        limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if (measured["size"] or 0) <= int(limit):
+        facts, measured = checkpoint_measured(facts, size=table_bytes(facts, facts.columns))
+        if fits_broadcast(facts.sparkSession, measured["size"]):
             return self._rows.join(F.broadcast(facts.drop("_salts")), self._keys, how)
 
         if "_salts" not in facts.columns:
@@ -76,12 +94,6 @@ def lookup(
     return Groups(rows, keys, spread_by).join(facts.drop("_salts"), how)
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    """About the room that a row takes in a hash table."""
+def _varies_in_size(column: T.StructField) -> bool:
     varying = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
-    sizes = [
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        for field in schema
-        if isinstance(field.dataType, varying)
-    ]
-    return sum(sizes, F.lit(32 + 8 * len(schema)).cast("long"))
+    return isinstance(column.dataType, varying)

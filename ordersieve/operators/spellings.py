@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersieve.operators.frames import hash_first
+
 ID_FIELDS = ("order_id", "customer_id", "product_id")
 
 # ASCII white space and the no-break space, none of which shows in a spreadsheet.
-_INVISIBLE = "[\\s ]"
+_INVISIBLE = r"[\s\xA0]"
 
 
 def id_variants(valid: DataFrame, fields: Sequence[str] = ID_FIELDS) -> DataFrame:
@@ -25,12 +27,13 @@ def id_variants(valid: DataFrame, fields: Sequence[str] = ID_FIELDS) -> DataFram
         .agg(F.count("*").alias("written_rows"))
     )
     plain = F.lower(F.regexp_replace("written_id", _INVISIBLE, ""))
-    by_use = Window.partitionBy("field", plain).orderBy(F.desc("written_rows"), "written_id")
-    return spellings.withColumns(
-        {
-            "usual_id": F.first("written_id").over(by_use),
-            "usual_rows": F.first("written_rows").over(by_use),
-        }
+    same_id = Window.partitionBy(*hash_first("field", plain))
+    by_use = same_id.orderBy(F.desc("written_rows"), "written_id")
+    usual = F.first(F.struct("written_id", "written_rows")).over(by_use)
+    return spellings.withColumn("usual", usual).select(
+        *spellings.columns,
+        F.col("usual.written_id").alias("usual_id"),
+        F.col("usual.written_rows").alias("usual_rows"),
     ).where(F.col("written_id") != F.col("usual_id"))
 
 

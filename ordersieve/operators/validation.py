@@ -69,15 +69,17 @@ def passes(*rules: Rule, value_of: Callable[[str], Column] = F.col) -> Column:
     return reduce(operator.and_, verdicts, F.lit(True))
 
 
-def type_rows(raw: DataFrame) -> DataFrame:
+def type_rows(raw: DataFrame, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
     """Trim and convert the order fields; unreadable text becomes null instead of failing."""
-    return raw.withColumns({field: typed_value(field) for field in ORDER_FIELDS})
+    return raw.withColumns({field: typed_value(field) for field in fields})
 
 
 def judge_rows(raw: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
     """Type the rows and add ``is_valid``."""
     judged = [field for field in PARSERS if any(rule.field == field for rule in rules)]
-    typed = evaluate_once(type_rows(raw), judged)
+    parsed = evaluate_once(type_rows(raw, judged), judged)
+    # Typed last, the other fields cost nothing in the rows that a later filter or join drops.
+    typed = type_rows(parsed, [field for field in ORDER_FIELDS if field not in judged])
     return typed.withColumn("is_valid", passes(*rules))
 
 

@@ -18,11 +18,11 @@ SESSION_SETTINGS = {
 
 
 def build_session(
-    app_name: str = "ordersieve", settings: Mapping[str, str] | None = None
+    app_name: str = "ordersieve", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session; the master and the sizing are left to ``spark-submit`` or ``settings``."""
+    """Start a session; the master and the sizing are left to ``spark-submit`` or ``overrides``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def check_cluster(spark: SparkSession, rows: int = 49_999) -> int:
@@ -45,17 +45,22 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, readers list many paths with a few tasks per core, not one per path."""
     tasks = str(2 * spark.sparkContext.defaultParallelism)
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -7,33 +7,43 @@ Where renaming is atomic, the second of two concurrent writers fails instead of
 Nothing is ever deleted: the folders of older versions stay until somebody removes them.
 """
 
+import dataclasses
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersieve.operators.merge import effective_changes
+from ordersieve.operators.skew import fits_broadcast, table_bytes
 from ordersieve.sinks.datasets import NULL_PARTITION
 from ordersieve.sources.tables import no_rows
 from ordersieve.storage import Storage, literal_path
 from ordersieve.workspace import checkpoint_measured
 
+# A partition that insertions have spread over this many folders is written anew as one.
+MAX_FOLDERS_PER_PARTITION = 32
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Snapshot:
     """The table as one write left it; version 0 is the table before its first write."""
 
     version: int = 0
-    schema: T.StructType = field(default_factory=T.StructType)
+    schema: T.StructType = dataclasses.field(default_factory=T.StructType)
     folders: Sequence[str] = ()
-    properties: Mapping[str, object] = field(default_factory=dict)
+    properties: Mapping[str, object] = dataclasses.field(default_factory=dict)
 
 
 class SnapshotTable:
-    """A table at ``path``, optionally divided by a column with few values, such as a month."""
+    """A table at ``path``, optionally divided by a column with few values, such as a month.
+
+    An undivided table counts as one partition.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -43,11 +53,14 @@ class SnapshotTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._storage.exists(self._commit_path(1))
+        return self._has_version(1)
 
     def snapshot(self) -> Snapshot:
-        """The newest complete state."""
-        version = self._storage.count(f"{self.path}/commits", "[0-9]*.json")
+        """The newest complete state, found without listing the many that a stream leaves."""
+        bound = 1
+        while self._has_version(bound):
+            bound *= 2
+        version = bisect_left(range(1, bound), True, key=lambda each: not self._has_version(each))
         if version == 0:
             return Snapshot()
         commit = self._storage.read_json(self._commit_path(version))
@@ -56,9 +69,7 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The newest complete content; later writes do not affect the result."""
-        snapshot = self.snapshot()
-        if snapshot.version == 0:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
+        snapshot = self._written_snapshot()
         return self._scan(snapshot.schema, snapshot.folders)
 
     def create_if_missing(self, schema: T.StructType) -> None:
@@ -69,31 +80,95 @@ class SnapshotTable:
     def overwrite(self, rows: DataFrame, **properties) -> None:
         """Replace the whole content; ``properties`` are kept with the table for later writers."""
         before = self.snapshot()
-        self._commit(before, schema=rows.schema, folders=self._write(rows), properties=properties)
+        folders = self._write(self._gathered(rows))
+        self._commit(before, schema=rows.schema, folders=folders, properties=properties)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. The table gains any new columns, and earlier rows read as null in them."""
         before = self.snapshot()
         new_columns = [column for column in rows.schema if column.name not in before.schema.names]
-        schema = T.StructType([*before.schema, *new_columns])
-        self._commit(before, schema=schema, folders=[*before.folders, *self._write(rows)])
+        folders = [*before.folders, *self._write(self._gathered(rows))]
+        self._commit(before, schema=T.StructType([*before.schema, *new_columns]), folders=folders)
 
-    def rewrite(
-        self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]
+    def replace(self, gone: DataFrame, keys: Sequence[str], new: DataFrame | None = None) -> None:
+        """Take out the rows whose ``keys`` occur in ``gone``, and put any ``new`` rows in.
+
+        ``gone`` also names each key's partition; no other is read or written again.
+        """
+        before = self._written_snapshot()
+        gone, found = checkpoint_measured(
+            gone, partitions=F.collect_set(self._partition()), size=table_bytes(gone, keys)
+        )
+        new = no_rows(self.spark, before.schema) if new is None else new
+        is_small = fits_broadcast(self.spark, found["size"])
+        self._exchange(before, found["partitions"], gone.select(*keys), is_small, new)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        on_update: Mapping[str, Column] | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` has rows for by ``apply(stored, changes)``.
+        """Apply the ``effective_changes``; a key's partition must follow from the key.
 
-        Other partitions are neither read nor written. An undivided table is one partition.
+        Only partitions in which a row is replaced are written again. Others just gain files,
+        and changes that are all stale leave the table as it is.
         """
-        changes, measured = checkpoint_measured(changes, touched=F.collect_set(self._partition()))
-        if not measured["touched"]:
+        before = self._written_snapshot()
+        if not before.folders:
+            self._commit(before, folders=self._write(self._gathered(changes)))
             return
-        touched = set(measured["touched"])
-        before = self.snapshot()
-        stale = [folder for folder in before.folders if self._partition_of(folder) in touched]
-        kept = [folder for folder in before.folders if self._partition_of(folder) not in touched]
-        rows = apply(self._scan(before.schema, stale), changes).select(*before.schema.names)
-        self._commit(before, folders=[*kept, *self._write(rows)])
+
+        changes, found = checkpoint_measured(
+            changes, partitions=F.collect_set(self._partition()), size=table_bytes(changes, keys)
+        )
+        stored = self._scan(before.schema, self._folders_in(before, found["partitions"]))
+        is_small = fits_broadcast(self.spark, found["size"])
+        if is_small:
+            stored = stored.join(F.broadcast(changes.select(*keys)), list(keys), "left_semi")
+
+        is_update = F.col("is_update")
+        effective, found = checkpoint_measured(
+            effective_changes(stored, changes, keys, order, on_update),
+            count=F.count("*"),
+            partitions=F.collect_set(F.when(is_update, self._partition())),
+        )
+        if found["count"]:
+            gone = effective.where(is_update).select(*keys)
+            self._exchange(before, found["partitions"], gone, is_small, effective)
+
+    def _exchange(
+        self,
+        before: Snapshot,
+        partitions: Collection[str],
+        gone: DataFrame,
+        is_small: bool,
+        new: DataFrame,
+    ) -> None:
+        """Write the partitions again without the keys in ``gone``, and commit them with ``new``.
+
+        If the keys were measured as small, the rows that stay go from the scan straight to the
+        writer. Otherwise the join scatters them, and they have to be gathered again.
+        """
+        spread = Counter(map(self._partition_of, before.folders))
+        crowded = [name for name, count in spread.items() if count >= MAX_FOLDERS_PER_PARTITION]
+        stale = self._folders_in(before, [*partitions, *crowded])
+        stored, new = self._scan(before.schema, stale), new.select(*before.schema.names)
+        if is_small:
+            staying = stored.join(F.broadcast(gone), gone.columns, "left_anti")
+            rows = self._gathered(new).unionByName(staying)
+        else:
+            staying = stored.join(gone.hint("merge"), gone.columns, "left_anti")
+            rows = self._gathered(new.unionByName(staying))
+        untouched = sorted(set(before.folders).difference(stale))
+        self._commit(before, folders=[*untouched, *self._write(rows)])
+
+    def _written_snapshot(self) -> Snapshot:
+        snapshot = self.snapshot()
+        if snapshot.version == 0:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return snapshot
 
     def _partition(self) -> Column:
         if self.partition_by is None:
@@ -104,6 +179,10 @@ class SnapshotTable:
     def _partition_of(self, folder: str) -> str:
         return "" if self.partition_by is None else unquote(folder.rpartition("=")[2])
 
+    def _folders_in(self, snapshot: Snapshot, partitions: Collection[str]) -> list[str]:
+        wanted = set(partitions)
+        return [folder for folder in snapshot.folders if self._partition_of(folder) in wanted]
+
     def _scan(self, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
@@ -113,19 +192,21 @@ class SnapshotTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).select(*schema.names)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one task, and so one file, and share a large one among many."""
+        return rows if self.partition_by is None else rows.hint("rebalance", self.partition_by)
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{name}"
+        rows.write.parquet(target, partitionBy=self.partition_by)
         if self.partition_by is None:
-            rows.write.parquet(target)
             return [name]
-        # Rebalancing gives a small partition one file and shares a large one among tasks.
-        rows.hint("rebalance", self.partition_by).write.parquet(target, None, self.partition_by)
         written = self._storage.glob(target, f"{self.partition_by}=*")
         return [f"{name}/{partition.name}" for partition in written]
 
     def _commit(self, before: Snapshot, **changed) -> None:
-        after = replace(before, version=before.version + 1, **changed)
+        after = dataclasses.replace(before, version=before.version + 1, **changed)
         commit = {
             "schema": after.schema.jsonValue(),
             "folders": list(after.folders),
@@ -133,5 +214,8 @@ class SnapshotTable:
         }
         self._storage.write_json(self._commit_path(after.version), commit, overwrite=False)
 
+    def _has_version(self, version: int) -> bool:
+        return self._storage.exists(self._commit_path(version))
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"

@@ -5,7 +5,10 @@ all files of a scan. With lines, any number of files and layouts share a single
 """
 
 import os
+import zlib
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.file_names import base_name, is_input_name
+from ordersieve.functions.values import total
 from ordersieve.operators.skew import Groups
 from ordersieve.session import batched_listing
 from ordersieve.sources.tables import (
@@ -24,7 +28,7 @@ from ordersieve.sources.tables import (
     read_table,
 )
 from ordersieve.storage import Storage, literal_path
-from ordersieve.workspace import checkpoint
+from ordersieve.workspace import checkpoint_measured
 
 # Up to this many chosen files are opened by name; for more, the whole folder is scanned.
 MAX_NAMED_FILES = 10_000
@@ -32,6 +36,11 @@ MAX_NAMED_FILES = 10_000
 # Up to this many chosen files become a filter on a table of lines, so that its scan skips the rest.
 MAX_FILTERED_FILES = 200
 
+# More tasks than this would only keep a file server busy with the same folder.
+_MAX_LISTING_TASKS = 32
+
+_TEXT_PER_TASK = 128 * 1024 * 1024
+
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -99,23 +108,14 @@ class CsvFolder:
     def listing(self) -> DataFrame:
         """List the folder without opening its files.
 
-        Hadoop file systems keep no time of the last status change, so ``ctime`` repeats
-        ``mtime``. Both are 0 for an empty file.
+        Only mounted file systems tell the time of a file's last status change. On others
+        ``ctime`` repeats ``mtime``, and both are 0 for an empty file.
         """
         self._check_nothing_is_skipped()
-        scan = self.spark.read.format("binaryFile").load(literal_path(self.path))
-        # The scan skips empty and hidden files. Its file index has the former.
-        names = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
-        indexed = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-        listing = indexed.join(_as_listing(scan), "file_name", "left").fillna(0)
-        hidden = [
-            (entry.name, entry.mtime, entry.mtime, entry.size)
-            for entry in Storage(self.spark).glob(self.path, "[._]*")
-            if entry.is_file
-        ]
-        if hidden:
-            listing = listing.unionByName(self.spark.createDataFrame(hidden, LISTING_SCHEMA))
-        return listing
+        mount = Storage(self.spark).mounted_path(self.path)
+        if mount and os.path.isdir(mount):
+            return _list_mounted(self.spark, mount)
+        return _list_remote(self.spark, self.path)
 
     def arrivals(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
         """The listing as a stream, with one row for each file when it is first seen."""
@@ -134,15 +134,18 @@ class CsvFolder:
         # Spark reports file names percent-encoded, but leaves a plus sign as it is.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         # The checkpoint fixes the serial numbers, and the text against later changes to a file.
-        text = checkpoint(
+        text, measured = checkpoint_measured(
             scan.select(
                 name.alias("source_file"),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("serial"),
                 F.col("value").alias("line_text"),
-            )
+            ),
+            size=total(F.octet_length("line_text")),
         )
-        splits = Groups(text, ["source_file", "split"], spread_by=F.hash("split"))
+        # Opening many small files takes many tasks, which would all go on to write tiny outputs.
+        tasks = max(self.spark.sparkContext.defaultParallelism, measured["size"] // _TEXT_PER_TASK)
+        splits = Groups(text.coalesce(tasks), ["source_file", "split"], spread_by=F.hash("split"))
         sizes = splits.agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         last_line = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
         offsets = sizes.withColumn("offset", last_line - F.col("last_serial"))
@@ -177,6 +180,46 @@ class CsvFolder:
         return [literal_path(f"{self.path}/{name}") for name in names]
 
 
+def _list_mounted(spark: SparkSession, folder: str) -> DataFrame:
+    """Each of a few tasks reads all names, and asks for the status of its share of them."""
+    tasks = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
+
+    def statuses(share):
+        for entry in os.scandir(os.fsencode(folder)):
+            # A file may be taken away between the two questions.
+            with suppress(FileNotFoundError):
+                if zlib.crc32(entry.name) % tasks == share and entry.is_file():
+                    status = entry.stat()
+                    yield {
+                        "file_name": entry.name.decode(errors="replace"),
+                        "mtime": status.st_mtime,
+                        "ctime": status.st_ctime,
+                        "size": status.st_size,
+                    }
+
+    def list_shares(batches):
+        for share in (share for batch in batches for share in batch["id"].to_pylist()):
+            files = statuses(share)
+            while rows := list(islice(files, 10_000)):
+                yield pa.RecordBatch.from_pylist(rows)
+
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(list_shares, LISTING_SCHEMA)
+
+
+def _list_remote(spark: SparkSession, folder: str) -> DataFrame:
+    scan = spark.read.format("binaryFile").load(literal_path(folder))
+    # The scan skips empty and hidden files. Its file index has the former.
+    names = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
+    indexed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    listing = indexed.join(_as_listing(scan), "file_name", "left").fillna(0)
+    hidden = [
+        (entry.name, entry.mtime, entry.mtime, entry.size)
+        for entry in Storage(spark).glob(folder, "[._]*")
+        if entry.is_file
+    ]
+    return listing.unionByName(spark.createDataFrame(hidden, LISTING_SCHEMA)) if hidden else listing
+
+
 def _as_listing(statuses: DataFrame) -> DataFrame:
     mtime = F.unix_millis("modificationTime") / 1000
     return statuses.select(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersieve.schema import SIGNATURE
 from ordersieve.sinks.table import SnapshotTable
-from ordersieve.streaming.runner import start, store_updates
+from ordersieve.streaming.runner import start, state_on_disk, store_updates
 
 
 def track_listings(
@@ -23,7 +23,8 @@ def track_listings(
     )
     # Not partitioned: every poll lists every file, so a batch touches the whole table anyway.
     table = SnapshotTable(listings.sparkSession, output_dir)
-    return start(store_updates(sightings, table, ["file_name", *SIGNATURE]), output_dir, every)
+    with state_on_disk(listings.sparkSession):
+        return start(store_updates(sightings, table, ["file_name", *SIGNATURE]), output_dir, every)
 
 
 def read_manifest(spark: SparkSession, output_dir: str) -> DataFrame:

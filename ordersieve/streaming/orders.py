@@ -3,8 +3,6 @@
 None of them sets a watermark, because order lines can arrive months late and must still count.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,24 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersieve.functions.times import month_of, utc_date
 from ordersieve.jobs.current_table import current_table
 from ordersieve.operators.dedup import keep_last
-from ordersieve.operators.merge import upsert
 from ordersieve.operators.monitoring import quality_by_hour
 from ordersieve.operators.resends import all_deliveries
 from ordersieve.operators.skew import line_block
 from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.schema import BUSINESS_KEY, DELIVERY_ORDER, TYPED_ORDER_SCHEMA
-from ordersieve.session import setting
 from ordersieve.sinks.datasets import read_dataset
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.tables import no_rows
 from ordersieve.storage import Storage
-from ordersieve.streaming.runner import start, store_updates
+from ordersieve.streaming.runner import start, state_on_disk, store_updates
 
 _TYPED_ROW = f"source_file string, line_no bigint, arrived_at timestamp, {TYPED_ORDER_SCHEMA}"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Copies of one key are thinned out by this many tasks before they meet in one.
 _DEDUP_SALTS = 1024
 
@@ -80,7 +73,7 @@ def emit_first_deliveries(
         .dropDuplicates(list(BUSINESS_KEY))
     )
     writer = firsts.writeStream.format("parquet").option("path", f"{output_dir}/clean")
-    with setting(raw.sparkSession, _STATE_STORE, _ON_DISK):
+    with state_on_disk(raw.sparkSession):
         return start(writer, output_dir, every)
 
 
@@ -104,8 +97,7 @@ def keep_orders_current(
     table.create_if_missing(rows.schema)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        latest = keep_last(batch, BUSINESS_KEY, order)
-        table.rewrite(latest, partial(upsert, keys=BUSINESS_KEY, order=order))
+        table.upsert(keep_last(batch, BUSINESS_KEY, order), BUSINESS_KEY, order)
 
     return start(rows.writeStream.foreachBatch(merge_batch), output_dir, every)
 

@@ -1,14 +1,23 @@
 """Starting restartable streams."""
 
 from collections.abc import Sequence
-from functools import partial
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ordersieve.operators.merge import upsert
+from ordersieve.session import settings
 from ordersieve.sinks.table import SnapshotTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only its changes, and spares the lookup that would count each new key.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start a stream that saves its progress under ``output_dir`` and resumes from there.
@@ -20,6 +29,11 @@ def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams that start within this block keep their state on disk, so it may outgrow memory."""
+    return settings(spark, _STATE_ON_DISK)
+
+
 def store_updates(totals: DataFrame, table: SnapshotTable, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that mirrors a streaming aggregate in a table.
 
@@ -28,6 +42,6 @@ def store_updates(totals: DataFrame, table: SnapshotTable, keys: Sequence[str])
     table.create_if_missing(totals.schema)
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        table.rewrite(changed, partial(upsert, keys=keys))
+        table.upsert(changed, keys)
 
     return totals.writeStream.outputMode("update").foreachBatch(store_batch)

@@ -5,9 +5,9 @@ import pytest
 
 from ordersieve.operators.components import FINAL_LINKS_SETTING
 from ordersieve.operators.skew import BROADCAST_LIMIT_SETTING
-from ordersieve.session import build_session
+from ordersieve.session import build_session, settings
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_data_dir
+from tests.support import write_data_dir
 
 # Settings under which a few rows take the paths that large data takes.
 LARGE_DATA_PATHS = {
@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

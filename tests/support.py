@@ -3,8 +3,8 @@
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -144,21 +144,6 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert counts[0] == counts[1], f"got {counts[0]} rows, wanted {counts[1]}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

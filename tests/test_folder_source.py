@@ -6,10 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ordersieve.session import settings
 from ordersieve.sources import folder as folder_source
 from ordersieve.sources.folder import CsvFolder, UnreadableFolder, input_files
 from ordersieve.storage import Storage
-from tests.support import rows_of, settings, write_files
+from tests.support import rows_of, write_files
 
 ODD_NAMES = ["a b.csv", "a+b%20c.csv", "é#[1]{x},*.csv"]
 
@@ -18,7 +19,10 @@ def all_lines(folder: CsvFolder) -> list[tuple]:
     return rows_of(folder.lines(input_files(folder.listing())))
 
 
-def test_the_listing_has_every_file_under_its_own_name(spark, tmp_path):
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "remote"])
+def test_the_listing_has_every_file_under_its_own_name(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Storage, "mounted_path", lambda storage, path: None)
     files = {**dict.fromkeys([*ODD_NAMES, ".hidden.csv", "notes.txt"], ["xy"]), "empty.csv": []}
     folder = CsvFolder(spark, write_files(tmp_path / "in [1]", files))
     os.utime(f"{folder.path}/a b.csv", (0, 1_700_000_000.25))
@@ -30,6 +34,24 @@ def test_the_listing_has_every_file_under_its_own_name(spark, tmp_path):
     assert all_lines(folder) == [(name, 1, "xy") for name in ODD_NAMES]
 
 
+def test_a_mounted_folder_shows_a_rewrite_that_kept_size_and_modification_time(spark, tmp_path):
+    folder, signatures = CsvFolder(spark, str(tmp_path)), []
+    for text in ("old", "new"):
+        write_files(tmp_path, {"a.csv": [text]})
+        os.utime(tmp_path / "a.csv", (0, 1_700_000_000))
+        signatures += rows_of(folder.listing(), "mtime", "size", "ctime")
+    before, after = signatures
+    assert before[:2] == after[:2] == (1_700_000_000, 4)
+    assert before[2] < after[2] == (tmp_path / "a.csv").stat().st_ctime
+
+
+def test_many_small_files_are_handed_on_in_few_tasks(spark, tmp_path):
+    folder = CsvFolder(spark, write_files(tmp_path, {f"{n}.csv": ["x"] for n in range(400)}))
+    lines = folder.lines(folder.listing())
+    assert rows_of(lines.groupBy("line_no").count()) == [(1, 400)]
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_lines_are_numbered_through_the_splits_of_a_large_file(spark, tmp_path, both_paths):
     files = {"large.csv": [f"line {n}" if n % 7 else "" for n in range(3000)], "small.csv": ["x"]}
     folder = CsvFolder(spark, write_files(tmp_path / "in", files))

@@ -12,7 +12,8 @@ from ordersieve.operators.ordered import carry_forward, number_rows
 from ordersieve.operators.redeliveries import overlapping_files
 from ordersieve.operators.skew import BROADCAST_LIMIT_SETTING, Groups, lookup
 from ordersieve.operators.validation import valid_rows
-from tests.support import assert_same_rows, order, orders, physical_plan, rows_of, settings
+from ordersieve.session import settings
+from tests.support import assert_same_rows, order, orders, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -59,7 +60,7 @@ def test_a_single_group_is_shared_among_tasks(spark, large_data_paths):
     rows = spark.range(20_000).select(F.lit("hot").alias("key"), "id")
     groups = Groups(rows, ["key"], spread_by=F.hash("id"))
     assert largest_share_of_a_task(groups.join(groups.agg(F.count("*").alias("n")))) < 0.3
-    assert largest_share_of_a_task(number_rows(rows, ["key"], ["id"])) < 0.6
+    assert largest_share_of_a_task(number_rows(rows, ["key"], ["id"])) < 0.3
 
 
 def test_rows_are_numbered_across_slices(both_paths, lopsided):
@@ -71,6 +72,16 @@ def test_rows_are_numbered_across_slices(both_paths, lopsided):
     assert in_order(number_rows(lopsided, ["key"], ["place"])) == expected
 
 
+def test_a_row_can_stand_for_many_when_rows_are_numbered(lopsided):
+    counted = lopsided.select("key", "place", (F.col("place") % 5 + 1).alias("copies"))
+    sizes, last_positions = Counter(), []
+    for key, _, copies in in_order(counted):
+        sizes[key] += copies
+        last_positions.append((key, sizes[key]))
+    numbered = in_order(number_rows(counted, ["key"], ["place"], copies="copies"))
+    assert [row[3:] for row in numbered] == [(last, sizes[key]) for key, last in last_positions]
+
+
 def test_values_are_carried_across_slices(both_paths, lopsided):
     last_known, expected = {}, []
     for key, place, value in in_order(lopsided):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions import parsing
 from ordersieve.functions.times import run_id_of, run_start_of
-from tests.support import at, rows_of, settings
+from ordersieve.session import settings
+from tests.support import at, rows_of
 
 DAY = date(2026, 1, 5)
 

@@ -6,7 +6,8 @@ import pkgutil
 import pytest
 
 from ordersieve import plans
-from tests.support import assert_same_rows, run_sql, settings
+from ordersieve.session import settings
+from tests.support import assert_same_rows, run_sql
 
 
 def _queries_with_sql():

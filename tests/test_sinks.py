@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.sinks.datasets import read_dataset, write_dataset
 from ordersieve.sinks.folders import write_folders
-from ordersieve.sinks.table import SnapshotTable
+from ordersieve.sinks.table import Snapshot, SnapshotTable
 from ordersieve.storage import Storage
 from tests.support import assert_same_rows, at, rows_of
 
@@ -72,26 +72,61 @@ def test_readers_keep_the_old_content_until_a_write_is_complete(spark, tmp_path)
     assert rows_of(early_reader) == [(1, "jan"), (2, "feb")]
 
 
-def test_a_rewrite_leaves_other_partitions_alone(spark, tmp_path):
+def kept_partitions(table: SnapshotTable, before: Snapshot) -> list[str]:
+    """The partitions whose folders are still those of the earlier snapshot."""
+    kept = set(before.folders) & set(table.snapshot().folders)
+    return sorted(folder.rpartition("=")[2] for folder in kept)
+
+
+def test_replacing_rows_leaves_other_partitions_alone(spark, tmp_path, both_paths):
     table = SnapshotTable(spark, str(tmp_path), partition_by="month")
-    table.overwrite(months(spark, (1, "jan"), (2, "a/b=c"), (3, None)))
-    before = set(table.snapshot().folders)
-    table.rewrite(months(spark, (4, "a/b=c"), (5, None)), lambda stored, new: stored.union(new))
+    table.overwrite(months(spark, (1, "jan"), (2, "a/b=c"), (3, None), (6, "a/b=c"), (7, None)))
+    before = table.snapshot()
+    gone, new = months(spark, (6, "a/b=c"), (7, None)), months(spark, (4, "a/b=c"), (5, None))
+    table.replace(gone, ["n"], new)
     assert rows_of(table.read()) == [(1, "jan"), (2, "a/b=c"), (3, None), (4, "a/b=c"), (5, None)]
-    assert [name.rpartition("=")[2] for name in before & set(table.snapshot().folders)] == ["jan"]
+    assert kept_partitions(table, before) == ["jan"]
+
 
+def test_an_upsert_rewrites_only_partitions_in_which_a_row_is_replaced(spark, tmp_path, both_paths):
+    def versions(*rows):
+        return spark.createDataFrame(list(rows), "n int, month string, version int, note string")
 
-def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), partition_by="month")
+    table.overwrite(versions((1, "jan", 5, "a"), (2, "feb", 5, "b"), (3, "feb", 5, "c")))
+    before = table.snapshot()
+    changes = versions((1, "jan", 5, "stale"), (4, "jan", 1, "new"), (2, "feb", 6, "later"))
+    for _ in range(2):
+        table.upsert(changes, ["n"], ["version"], on_update={"note": F.upper("note")})
+        assert rows_of(table.read(), "n", "note") == [(1, "a"), (2, "LATER"), (3, "c"), (4, "new")]
+        assert kept_partitions(table, before) == ["jan"]
+        assert table.snapshot().version == before.version + 1
+
+
+def test_many_insertions_do_not_leave_many_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordersieve.sinks.table.MAX_FOLDERS_PER_PARTITION", 2)
     table = SnapshotTable(spark, str(tmp_path))
-    table.overwrite(months(spark, (1, "jan")))
+    table.create_if_missing(months(spark).schema)
+    for n in range(5):
+        table.upsert(months(spark, (n, "jan")), ["n"])
+        assert table.snapshot().version == n + 2
+        assert len(table.snapshot().folders) <= 2
+    assert rows_of(table.read()) == [(n, "jan") for n in range(5)]
+
+
+def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path, monkeypatch):
+    slow, quick = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
+    quick.overwrite(months(spark, (1, "jan")))
 
-    def overtaken(stored, changes):
-        table.overwrite(months(spark, (2, "feb")))
-        return changes
+    def overtaken() -> Snapshot:
+        seen = quick.snapshot()
+        quick.overwrite(months(spark, (2, "feb")))
+        return seen
 
+    monkeypatch.setattr(slow, "snapshot", overtaken)
     with pytest.raises(Py4JJavaError, match="already exists"):
-        table.rewrite(months(spark, (3, "mar")), overtaken)
-    assert rows_of(table.read()) == [(2, "feb")]
+        slow.upsert(months(spark, (3, "mar")), ["n"])
+    assert rows_of(quick.read()) == [(2, "feb")]
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
