@@ -1,12 +1,14 @@
 """The command line: one subcommand per job, for a scheduler or a person to call.
 
-Each command prints its outcome as JSON. It exits with 0 on success, with 1 if the run could not
-start for its choice of files, and with a traceback on any other failure.
+Each command logs its progress to standard error and prints its outcome as JSON. It exits with 0
+on success, with 1 if the run could not start for its choice of files, and with a traceback on
+any other failure.
 """
 
 import argparse
 import inspect
 import json
+import logging
 import os
 import sys
 from collections.abc import Sequence
@@ -28,6 +30,7 @@ from ordersieve.session import build_session, check_cluster
 from ordersieve.sources.folder import CsvFolder
 from ordersieve.sources.watch_state import inherit_files
 from ordersieve.streaming.arrivals import clean_arrivals
+from ordersieve.workspace import disposable_checkpoints
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -70,7 +73,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Replace the curated table, all or nothing, by the clean rows of all input files."""
     table = curated_table(spark, f"{args.output}/curated_orders")
     publish_folder(CsvFolder(spark, args.input), table, _run_of(args).started_at)
-    return {"table": table.path, "version": table.snapshot().version}
+    version = table.snapshot().version
+    return {"table": table.path, "version": version, "obsolete_folders": table.obsolete_folders()}
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -182,9 +186,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Serve one command line and return its exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ordersieve").setLevel(logging.INFO)
     spark = build_session(f"ordersieve {args.action.__name__}")
     try:
-        outcome = args.action(spark, args)
+        with disposable_checkpoints(spark):
+            outcome = args.action(spark, args)
     except BadSelection as problem:
         print(problem, file=sys.stderr)
         return 1

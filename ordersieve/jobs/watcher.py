@@ -1,5 +1,6 @@
 """One poll of the folder watcher; a scheduler calls it whenever the folder should be checked."""
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from ordersieve.sources.tables import no_rows
 from ordersieve.sources.watch_state import WatchState, load_state, save_state
 from ordersieve.workspace import checkpoint_measured
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Poll:
@@ -59,6 +62,7 @@ def poll_folder(
     """
     state_dir = f"{run.output_dir}/watch_state"
     poll = plan_poll(folder.listing(), load_state(folder.spark, state_dir) or inherited)
+    logger.info("The poll's action is %s", poll.action)
     if poll.action == "skip":
         return poll
 

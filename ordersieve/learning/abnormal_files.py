@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import if_finite
-from ordersieve.operators.dedup import tag_duplicates
+from ordersieve.operators.counts import count_judged
 from ordersieve.operators.ordered import number_rows
 from ordersieve.storage import Storage
 from ordersieve.workspace import checkpoint
@@ -31,7 +31,6 @@ def describe_files(judged: DataFrame) -> DataFrame:
     valid = F.col("is_valid")
     per_row = {
         "rejections": (~valid).cast("double"),
-        "duplicates": F.when(valid, (~F.col("is_clean")).cast("double")),
         "sales": F.when(valid, F.log1p(if_finite("sales"))),
         "quantity": F.when(valid, F.log("quantity")),
         "discount": F.when(valid, F.col("discount")),
@@ -42,7 +41,14 @@ def describe_files(judged: DataFrame) -> DataFrame:
         for name, value in per_row.items()
     ]
     size = _trait(F.log(rows), rows, F.lit(0.0)).alias("size")
-    return tag_duplicates(judged).groupBy("source_file").agg(size, *averages)
+
+    valid_rows = F.col("valid_rows_before_dedup")
+    share = F.try_divide(valid_rows - F.col("final_rows_after_cleaning"), valid_rows)
+    repeats = count_judged(judged).select(
+        F.col("input_file").alias("source_file"),
+        _trait(share, valid_rows, share * (1 - share)).alias("duplicates"),
+    )
+    return judged.groupBy("source_file").agg(size, *averages).join(repeats, "source_file")
 
 
 def fit(files: DataFrame) -> dict[str, dict[str, float]]:

@@ -5,12 +5,13 @@ on discount, quantity and the product's categories.
 """
 
 import sys
+import uuid
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import if_filled, if_finite, is_finite
@@ -64,10 +65,23 @@ def evaluate(predictions: DataFrame) -> dict:
     return predictions.agg(*figures).first().asDict()
 
 
+def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> None:
+    """Save a model beside the earlier ones, and only then make it the one that is loaded."""
+    name = f"pipeline-{uuid.uuid4().hex}"
+    model.save(f"{model_dir}/{name}")
+    Storage(spark).write_json(f"{model_dir}/latest.json", {"pipeline": name})
+
+
+def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+    """The model that was saved last."""
+    latest = Storage(spark).read_json(f"{model_dir}/latest.json")
+    return PipelineModel.load(f"{model_dir}/{latest['pipeline']}")
+
+
 def learn_profit(valid: DataFrame, train_before: date, model_dir: str) -> DataFrame:
     """Train on the current rows with a profit that were ordered before a day; predict the others.
 
-    Saves the model under ``pipeline`` and its error on the held-out rows as ``evaluation.json``.
+    Saves the model for ``load_model``, and its error on the held-out rows as ``evaluation.json``.
     Without training rows there is no model and the predictions are null.
     """
     current = current_rows(valid, [*_INPUTS, "profit"]).where(is_finite("sales"))
@@ -78,7 +92,7 @@ def learn_profit(valid: DataFrame, train_before: date, model_dir: str) -> DataFr
     )
     if sizes["training_rows"]:
         model = fit(rows.where(trains))
-        model.write().overwrite().save(f"{model_dir}/pipeline")
+        save_model(valid.sparkSession, model, model_dir)
         scored = predict(model, rows.where(~trains))
     else:
         scored = rows.withColumn("predicted_profit", F.lit(None).cast("double"))

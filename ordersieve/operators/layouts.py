@@ -79,6 +79,24 @@ def conform_records(lines: DataFrame, files: DataFrame, lenient: bool = False) -
     return _read_fields(records, "layout", lenient).drop("line_text")
 
 
+def conform_by_mapping(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The records of the files in ``mapping`` as the 20 order fields, whatever their header says.
+
+    A row of ``mapping`` names the ``field`` that a ``source_file`` holds at a ``position``,
+    counted from 1. Of several columns for one field, the first counts.
+    """
+    index = F.col("position") - 1
+    places = [
+        F.coalesce(F.min(F.when(F.col("field") == field, index)), F.lit(-1))
+        for field in ORDER_FIELDS
+    ]
+    by_file = mapping.groupBy(F.col("source_file").alias("file_name"))
+    files = by_file.agg(F.array(*places).cast("array<int>").alias("places"))
+    layout = _layout(_uses_semicolons(F.col("header_line")), F.lit(False), F.col("places"))
+    records = record_lines(lines, file_headers(lines, files).withColumn("layout", layout), "layout")
+    return _read_fields(records, "layout", lenient=True).drop("line_text")
+
+
 def recover_misread(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The typed records that are valid when read leniently but not when read strictly."""
     headers = with_layout(file_headers(lines, files), "strict", lenient=False)
@@ -125,7 +143,7 @@ def with_layout(headers: DataFrame, column: str, lenient: bool) -> DataFrame:
     A name that the header holds twice, ignoring case, counts as absent.
     """
     line = F.col("header_line")
-    semicolons = line.contains(";") & ~line.contains(",") if lenient else F.lit(False)
+    semicolons = _uses_semicolons(line) if lenient else F.lit(False)
     written = split_record(line, semicolons)
     lowered = F.transform(written, lambda name: F.lower(F.trim(name) if lenient else name))
     names = {"_exact": lowered if lenient else written, "_lowered": lowered}
@@ -143,10 +161,7 @@ def with_layout(headers: DataFrame, column: str, lenient: bool) -> DataFrame:
     compact = held_once("id") & held_once("name") & held_once("amount") & ~held_once("order_id")
     compact_places = places_of([COMPACT_COLUMNS.get(field) for field in ORDER_FIELDS], "_lowered")
     places = F.when(compact, compact_places).otherwise(places_of(list(ORDER_FIELDS), "_exact"))
-    layout = F.struct(
-        semicolons.alias("semicolons"), compact.alias("compact"), places.alias("places")
-    )
-    return named.withColumn(column, layout).drop("_exact", "_lowered")
+    return named.withColumn(column, _layout(semicolons, compact, places)).drop("_exact", "_lowered")
 
 
 def split_record(line: Column, semicolons: Column) -> Column:
@@ -154,6 +169,15 @@ def split_record(line: Column, semicolons: Column) -> Column:
     return F.when(semicolons, split_fields(line, ";")).otherwise(split_fields(line))
 
 
+def _uses_semicolons(header_line: Column) -> Column:
+    return header_line.contains(";") & ~header_line.contains(",")
+
+
+def _layout(semicolons: Column, compact: Column, places: Column) -> Column:
+    parts = {"semicolons": semicolons, "compact": compact, "places": places}
+    return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+
 def _read_fields(records: DataFrame, layout: str, lenient: bool) -> DataFrame:
     """Add the order fields to records, by the struct of ``with_layout`` in column ``layout``."""
     line = F.col("line_text")

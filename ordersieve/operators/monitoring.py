@@ -77,6 +77,34 @@ def quality_by_hour(judged: DataFrame, late_after_days: int = 7) -> DataFrame:
     )
 
 
+def sender_freshness(rows: DataFrame, sender_pattern: str = r"^\p{L}*") -> DataFrame:
+    """How regularly each sender delivers, and for how many days it has now been silent.
+
+    A file's sender is the part of its name that matches the pattern, by default its leading
+    letters. Silence counts up to the newest arrival of all, and a sender is ``overdue`` once it
+    lasts longer than any gap between its deliveries so far.
+    """
+    sender = F.regexp_extract("source_file", sender_pattern, 0).alias("sender")
+    days = checkpoint(
+        rows.groupBy("source_file", "arrived_at")
+        .count()
+        .groupBy(sender, utc_date("arrived_at").alias("day"))
+        .agg(F.count("*").alias("deliveries"), F.sum("count").alias("delivered_rows"))
+    )
+    # A sender has one row per calendar day at most, which bounds the window.
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("sender").orderBy("day")))
+    senders = days.withColumn("gap", gap).groupBy("sender").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("delivered_rows").alias("delivered_rows"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.max("gap").alias("longest_gap_days"),
+    )
+    silence = F.datediff(days.agg(F.max("day")).scalar(), "last_day")
+    overdue = F.coalesce(F.col("silent_days") > F.col("longest_gap_days"), F.lit(False))
+    return senders.withColumn("silent_days", silence).withColumn("overdue", overdue)
+
+
 def delivery_delays(valid: DataFrame) -> DataFrame:
     """Per order date, how many days its order lines took to be delivered for the first time."""
     first_seen = valid.groupBy(*BUSINESS_KEY).agg(F.min("arrived_at").alias("arrived_at"))

@@ -15,14 +15,8 @@ def open_failures(run_log: DataFrame) -> DataFrame:
     A success closes a file's failures with the same or a lower run id. A run's ``input_paths``
     may be spread over several rows of the log.
     """
-    succeeded = F.lower("status").eqNullSafe("success")
-    attempts = (
-        run_log.withColumn("path", F.explode("input_paths"))
-        .where(F.col("path").isNotNull())
-        .select("run_id", succeeded.alias("succeeded"), base_name("path").alias("input_file"))
-    )
     run_id, failed = F.col("run_id"), ~F.col("succeeded")
-    by_file = Groups(attempts, ["input_file"], spread_by=F.hash("run_id"))
+    by_file = Groups(_attempts_per_file(run_log), ["input_file"], spread_by=F.hash("run_id"))
     last_success = by_file.agg(F.max(F.when(~failed, run_id)).alias("last_success"))
     return (
         by_file.join(last_success)
@@ -32,6 +26,28 @@ def open_failures(run_log: DataFrame) -> DataFrame:
     )
 
 
+def uncleaned_files(files: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The listed files whose present content no successful run can have read.
+
+    ``state`` is ``never_cleaned``, or ``changed_since`` if the file was modified after its last
+    such run started. Unlike ``open_failures`` this also finds files that no run was ever given.
+    """
+    cleaned = (
+        _attempts_per_file(run_log)
+        .where("succeeded")
+        .groupBy(F.col("input_file").alias("file_name"))
+        .agg(F.max(run_start_of(F.col("run_id"))).alias("last_cleaned_at"))
+    )
+    state = F.when(F.col("last_cleaned_at").isNull(), "never_cleaned").when(
+        F.unix_seconds("last_cleaned_at") < F.col("mtime"), "changed_since"
+    )
+    return (
+        files.join(cleaned, "file_name", "left")
+        .select("file_name", state.alias("state"), "mtime", "size", "last_cleaned_at")
+        .where(F.col("state").isNotNull())
+    )
+
+
 def health_by_day(run_log: DataFrame) -> DataFrame:
     """Per start day: outcomes, run ids that collided, longest duration and commonest failure."""
     attempts = (
@@ -62,3 +78,12 @@ def health_by_day(run_log: DataFrame) -> DataFrame:
         .agg(most_frequent("first_line", "count").alias("top_reason"))
     )
     return per_day.join(top_reasons, "run_day", "left")
+
+
+def _attempts_per_file(run_log: DataFrame) -> DataFrame:
+    succeeded = F.lower("status").eqNullSafe("success")
+    return (
+        run_log.withColumn("path", F.explode("input_paths"))
+        .where(F.col("path").isNotNull())
+        .select("run_id", succeeded.alias("succeeded"), base_name("path").alias("input_file"))
+    )

@@ -8,6 +8,7 @@ from ordersieve.learning.abnormal_files import rank_files
 from ordersieve.learning.category import learn_categories
 from ordersieve.learning.header_mapping import propose_mappings
 from ordersieve.learning.profit import learn_profit
+from ordersieve.operators.layouts import conform_by_mapping
 from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.sources.folder import read_input_text
 from ordersieve.sources.tables import read_table
@@ -55,5 +56,14 @@ def learn_header_mapping(
     return propose_mappings(lines, files, _model_dir(spark, output_dir, "header_mapping"))
 
 
+def recover_foreign_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The valid orders that files with a foreign header give when read by the learned mapping."""
+    proposals = learn_header_mapping(spark, data_dir, output_dir)
+    mapping = proposals.withColumnRenamed("proposed_field", "field")
+    return valid_rows(conform_by_mapping(read_table(spark, data_dir, "csv_lines"), mapping))
+
+
 def _model_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or new_work_dir(spark, 'model')}/models/{name}"

@@ -11,10 +11,12 @@ from ordersieve.operators.monitoring import (
     monthly_drift,
     quality_by_day,
     reconcile_load,
+    sender_freshness,
 )
-from ordersieve.operators.run_history import health_by_day
+from ordersieve.operators.run_history import health_by_day, uncleaned_files
 from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.sinks.datasets import read_dataset, write_dataset
+from ordersieve.sources.folder import input_files
 from ordersieve.sources.tables import read_table
 from ordersieve.workspace import checkpoint, new_work_dir
 
@@ -46,6 +48,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_delays(valid_rows(read_table(spark, data_dir, "order_rows")))
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each sender delivers, and which have been silent for longer than ever."""
+    return sender_freshness(read_table(spark, data_dir, "order_rows"))
+
+
 def value_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of ship modes, segments, regions and categories shifts from month to month."""
     return monthly_drift(valid_rows(read_table(spark, data_dir, "order_rows")))
@@ -56,6 +63,12 @@ def run_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_by_day(read_table(spark, data_dir, "run_log"))
 
 
+def unprocessed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input files that no successful run has read since they were last modified."""
+    files = input_files(read_table(spark, data_dir, "input_files"))
+    return uncleaned_files(files, read_table(spark, data_dir, "run_log"))
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct order lines, orders, customers and products per arrival month."""
     return distinct_counts_by_month(valid_rows(read_table(spark, data_dir, "order_rows")))

@@ -3,6 +3,7 @@
 from ordersieve.plans.shared_sql import (
     ARRIVAL_DAY,
     COUNTS,
+    IS_INPUT,
     KEY,
     ORDERS,
     each,
@@ -57,6 +58,22 @@ SELECT order_date, count(*) AS order_lines, count(*) FILTER (delay < 0) AS ahead
     list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay, max(delay) AS max_delay
 FROM delays GROUP BY order_date"""
 
+FEED_FRESHNESS = rf"""
+WITH deliveries AS (
+    SELECT regexp_extract(source_file, '^\pL*') AS sender, {ARRIVAL_DAY} AS arrival_day,
+        count(*) AS size
+    FROM order_rows GROUP BY source_file, arrived_at),
+gaps AS (
+    SELECT *, arrival_day - lag(arrival_day) OVER (PARTITION BY sender ORDER BY arrival_day) AS gap,
+        max(arrival_day) OVER () - arrival_day AS age
+    FROM deliveries)
+SELECT sender, count(*) AS deliveries, CAST(sum(size) AS BIGINT) AS delivered_rows,
+    min(arrival_day) AS first_day, max(arrival_day) AS last_day,
+    CAST(nullif(max(gap), 0) AS INTEGER) AS longest_gap_days,
+    CAST(min(age) AS INTEGER) AS silent_days,
+    coalesce(silent_days > longest_gap_days, false) AS overdue
+FROM gaps GROUP BY sender"""
+
 VALUE_DRIFT_BY_MONTH = f"""
 WITH {ORDERS},
 cells AS (
@@ -98,3 +115,17 @@ SELECT run_day, count(*) AS attempts,
 FROM (SELECT *, count(*) OVER (PARTITION BY run_id) AS sharing FROM attempts)
 LEFT JOIN reasons USING (run_day)
 GROUP BY run_day"""
+
+UNPROCESSED_INPUTS = rf"""
+WITH successes AS (
+    SELECT string_split(unnest(input_paths), '/')[-1] AS file_name,
+        epoch(try_strptime(run_id, '%Y%m%d_%H%M%S')) AS started
+    FROM run_log
+    WHERE lower(status) = 'success' AND regexp_full_match(run_id, '\d{{8}}_\d{{6}}'))
+SELECT file_name,
+    CASE WHEN max(started) IS NULL THEN 'never_cleaned' ELSE 'changed_since' END AS state,
+    mtime, size, to_timestamp(max(started)) AS last_cleaned_at
+FROM input_files LEFT JOIN successes USING (file_name)
+WHERE {IS_INPUT}
+GROUP BY file_name, mtime, size
+HAVING count(*) FILTER (started >= mtime) = 0"""

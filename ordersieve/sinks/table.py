@@ -4,7 +4,7 @@ Spark's overwrite mode removes the old files before the new ones are complete. H
 goes to a new folder, and only then does a small numbered JSON document name the folders that
 make up the table. Readers follow the newest document, so a write that stops changes nothing.
 Where renaming is atomic, the second of two concurrent writers fails instead of undoing the first.
-Nothing is ever deleted: the folders of older versions stay until somebody removes them.
+Nothing is ever deleted here; ``obsolete_folders`` tells what only older versions still need.
 """
 
 import dataclasses
@@ -61,17 +61,29 @@ class SnapshotTable:
         while self._has_version(bound):
             bound *= 2
         version = bisect_left(range(1, bound), True, key=lambda each: not self._has_version(each))
-        if version == 0:
-            return Snapshot()
-        commit = self._storage.read_json(self._commit_path(version))
-        schema = T.StructType.fromJson(commit["schema"])
-        return Snapshot(version, schema, commit["folders"], commit["properties"])
+        return self._snapshot_at(version) if version else Snapshot()
 
     def read(self) -> DataFrame:
         """The newest complete content; later writes do not affect the result."""
         snapshot = self._written_snapshot()
         return self._scan(snapshot.schema, snapshot.folders)
 
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders of earlier versions that none of the newest ``keep_versions`` uses.
+
+        They may be removed once their readers have ended. A write in progress is never among them.
+        """
+        if keep_versions < 1:
+            raise ValueError("The newest version has to be kept")
+        oldest_kept = self.snapshot().version - keep_versions + 1
+        earlier = set()
+        for version in range(1, oldest_kept):
+            earlier.update(self._snapshot_at(version).folders)
+        # A folder that has left the table never returns, so the oldest kept version decides.
+        unused = earlier.difference(self._snapshot_at(oldest_kept).folders) if earlier else ()
+        paths = [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+        return [path for path in paths if self._storage.exists(path)]
+
     def create_if_missing(self, schema: T.StructType) -> None:
         """Start as an empty table, so that readers need not wait for the first write."""
         if not self.exists():
@@ -164,6 +176,11 @@ class SnapshotTable:
         untouched = sorted(set(before.folders).difference(stale))
         self._commit(before, folders=[*untouched, *self._write(rows)])
 
+    def _snapshot_at(self, version: int) -> Snapshot:
+        commit = self._storage.read_json(self._commit_path(version))
+        schema = T.StructType.fromJson(commit["schema"])
+        return Snapshot(version, schema, commit["folders"], commit["properties"])
+
     def _written_snapshot(self) -> Snapshot:
         snapshot = self.snapshot()
         if snapshot.version == 0:

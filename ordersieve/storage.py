@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -92,6 +94,17 @@ class Storage:
         context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
         context.rename(draft, self._hadoop.Path(path), mode)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name in ``parent``, and remove just that one after the block."""
+        path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        file_system, own_folder = self._locate(path)
+        file_system.mkdirs(own_folder)
+        try:
+            yield path
+        finally:
+            file_system.delete(own_folder, True)
+
     def _matches(self, folder: str, pattern: str):
         file_system, location = self._locate(f"{literal_path(folder)}/{pattern}")
         return file_system.globStatus(location) or []

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ordersieve.storage import Storage
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -27,6 +31,23 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def disposable_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's checkpoints in a new subfolder of the shared one, and remove it at the end.
+
+    Spark leaves checkpoints behind when an application ends, and those of a run are larger than
+    its input. Results of the block must be written within it, and no other job may use the
+    session meanwhile.
+    """
+    shared = shared_dir(spark)
+    with Storage(spark).temporary_folder(shared) as own_folder:
+        spark.sparkContext.setCheckpointDir(own_folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(shared)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, cutting their lineage."""
     shared_dir(rows.sparkSession)

@@ -5,19 +5,30 @@ import random
 from statistics import fmean, median, mode
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ordersieve.learning import category, profit
 from ordersieve.learning.abnormal_files import rank_files
 from ordersieve.learning.header_mapping import propose_mappings
+from ordersieve.operators.layouts import conform_by_mapping
 from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.plans import models
-from ordersieve.plans.shared_sql import ORDERS
+from ordersieve.plans.shared_sql import FOLDER, ORDERS
 from ordersieve.schema import LINE_ID, ORDER_FIELDS
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import read_input_text
-from tests.support import HEADER, order, orders, read_json, rows_of, run_sql
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    folder_tables,
+    order,
+    orders,
+    read_json,
+    rows_of,
+    run_sql,
+    table,
+    write_data_dir,
+)
 
 NAMED = "product_name <> ''"
 TRAINS_CATEGORY = "order_date < DATE '2026-03-01' AND coalesce(category <> '', false)"
@@ -60,7 +71,7 @@ def test_profits_beat_the_median_answer_by_far(spark, test_data, tmp_path):
     reported = read_json(model_dir / "evaluation.json")["median_absolute_error"]
     assert reported == pytest.approx(error, rel=0.05)
     rows = valid_rows(orders(spark, order(profit="1"), order(profit="1e9"), order(category="New")))
-    saved = PipelineModel.load(str(model_dir / "pipeline"))
+    saved = profit.load_model(spark, str(model_dir))
     first, second, third = rows_of(profit.predict(saved, rows), "line_no", "predicted_profit")
     assert first[1] == second[1] and math.isfinite(third[1])
 
@@ -126,6 +137,41 @@ def test_columns_are_recognised_when_their_header_is_hidden(spark, test_data, tm
     assert right > 0.95 * proposed and right > 0.7 * len(pairs)
 
 
+def test_the_orders_under_a_hidden_header_are_recovered(spark, test_data, tmp_path):
+    data_dir = test_data / "sf0.01"
+    sizes = f"""SELECT count(*), source_file FROM csv_lines
+        GROUP BY source_file HAVING arg_min(line_text, line_no) = '{HEADER}'"""
+    _, hidden = rows_of(run_sql(data_dir, sizes))[-1]
+    lines = run_sql(data_dir, "FROM csv_lines").to_pylist()
+    for row in lines:
+        if (row["source_file"], row["line_text"]) == (hidden, HEADER):
+            row["line_text"] = ",".join(f"column{n}" for n in range(len(ORDER_FIELDS)))
+    listing = run_sql(data_dir, "FROM input_files").to_pylist()
+
+    changed_dir = write_data_dir(tmp_path, csv_lines=lines, input_files=listing)
+    recovered = models.recover_foreign_files(spark, changed_dir)
+    known = f"""WITH {FOLDER} SELECT * EXCLUDE (is_valid) FROM judged_records
+        WHERE is_valid AND source_file = '{hidden}'"""
+    expected = run_sql(data_dir, known)
+    assert expected.num_rows > 100
+    assert_same_rows(recovered.where(F.col("source_file") == hidden), expected)
+
+
+def test_a_corrected_mapping_can_be_applied_as_it_is(spark, both_paths):
+    files = {"a.csv": ["", "sum;ref;ref2", '"1;5";SO-1;X', "2"], "unmapped.csv": ["ref", "SO-2"]}
+    lines = table(spark, "csv_lines", folder_tables(files)["csv_lines"])
+    fields = {1: "sales", 2: "order_id", 3: "order_id", 4: None, 9: "city"}
+    mapping = spark.createDataFrame(
+        [("a.csv", *column) for column in fields.items()], ["source_file", "position", "field"]
+    )
+    records = rows_of(conform_by_mapping(lines, mapping), *LINE_ID, "order_id", "sales", "city")
+    assert records == [("a.csv", 3, "SO-1", "1;5", None), ("a.csv", 4, None, "2", None)]
+
+
+def test_foreign_files_that_hold_no_orders_give_none(spark, odd_dir):
+    assert models.recover_foreign_files(spark, odd_dir).isEmpty()
+
+
 @pytest.mark.parametrize("query", [models.learn_abnormal_files, models.learn_header_mapping])
 def test_odd_and_empty_tables_do_not_stop_the_rankings(spark, odd_dir, empty_dir, query):
     numbers = [value for row in rows_of(query(spark, odd_dir)) for value in row]

@@ -1,26 +1,19 @@
 """Every query that has a SQL statement beside it must return what that statement returns."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from ordersieve import plans
+from ordersieve.catalog import find_query, query_names
 from ordersieve.session import settings
-from tests.support import assert_same_rows, run_sql
-
-
-def _queries_with_sql():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if not module.name.endswith("_sql") or module.name.endswith("shared_sql"):
-            continue
-        queries = importlib.import_module(module.name.removesuffix("_sql"))
-        for name, sql in vars(importlib.import_module(module.name)).items():
-            if name.isupper() and callable(getattr(queries, name.lower(), None)):
-                yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+from tests.support import assert_same_rows, run_sql, sql_of
+
+pytestmark = pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(query, sql_of(query), id=query.__name__)
+        for query in map(find_query, query_names())
+        if sql_of(query)
+    ],
+)
 
 
 def test_on_generated_tables(spark, test_data, query, sql):

@@ -129,6 +129,15 @@ def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path, monkeypatch
     assert rows_of(quick.read()) == [(2, "feb")]
 
 
+def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), partition_by="month")
+    table.overwrite(months(spark, (1, "jan"), (2, "feb")))
+    table.replace(months(spark, (2, "feb")), ["n"], months(spark, (3, "feb")))
+    assert table.obsolete_folders(keep_versions=2) == []
+    (obsolete,) = table.obsolete_folders(keep_versions=1)
+    assert rows_of(spark.read.parquet(obsolete)) == [(2,)]
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SnapshotTable(spark, str(tmp_path)).read()
