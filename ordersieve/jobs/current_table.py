@@ -9,6 +9,7 @@ from ordersieve.operators.dedup import current_rows
 from ordersieve.operators.validation import invalid_rows, valid_rows
 from ordersieve.schema import BUSINESS_KEY, ORDER_FIELDS
 from ordersieve.sinks.datasets import write_dataset
+from ordersieve.sinks.merging import upsert
 from ordersieve.sinks.table import SnapshotTable
 
 
@@ -32,7 +33,7 @@ def merge_resends(table: SnapshotTable, resends: DataFrame, run: Run) -> DataFra
     write_dataset(invalid_rows(resends).select(*ORDER_FIELDS, "source_file"), run.folder("invalid"))
     version = table.snapshot().version + 1
     changes = _as_new_rows(resends, version)
-    table.upsert(changes, BUSINESS_KEY, ["arrived_at"], on_update={"change": F.lit("updated")})
+    upsert(table, changes, BUSINESS_KEY, ["arrived_at"], on_update={"change": F.lit("updated")})
     outcome = F.when(F.col("changed_in") == version, F.col("change")).otherwise("kept")
     return table.read().withColumn("outcome", outcome)
 

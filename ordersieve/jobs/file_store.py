@@ -8,6 +8,7 @@ from ordersieve.operators.frames import pool
 from ordersieve.operators.skew import Groups, lookup
 from ordersieve.operators.validation import valid_rows
 from ordersieve.schema import BUSINESS_KEY, FILE_KEY
+from ordersieve.sinks.merging import replace_rows
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.workspace import checkpoint
 
@@ -96,7 +97,7 @@ class CleanFileStore:
         bucket = _bucket(self.rows.snapshot().properties["buckets"])
         gone = files.select("source_file", bucket.alias("file_bucket"))
         new = None if fresh is None else fresh.withColumn("file_bucket", bucket)
-        self.rows.replace(gone, ["source_file"], new)
+        replace_rows(self.rows, gone, ["source_file"], new)
 
 
 def _bucket(buckets: int) -> Column:

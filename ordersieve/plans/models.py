@@ -14,7 +14,7 @@ from ordersieve.sources.folder import read_input_text
 from ordersieve.sources.tables import read_table
 from ordersieve.workspace import new_work_dir
 
-# Orders from this day on are held out to judge the models, unless another day is given.
+# Orders from this day on are held out to measure the models, unless another day is given.
 TRAIN_BEFORE = date(2026, 3, 1)
 
 

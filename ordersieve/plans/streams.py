@@ -6,7 +6,6 @@ the files that were added to its tables since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersieve.jobs.current_table import current_table
 from ordersieve.schema import LINE_ID, ORDER_FIELDS
 from ordersieve.sources.folder import CapturedFolder
 from ordersieve.sources.tables import stream_table
@@ -51,7 +50,7 @@ def stream_current_orders(
     first = stream_table(spark, data_dir, "order_rows")
     resends = stream_table(spark, data_dir, "order_resends")
     orders.keep_orders_current(first, resends, path).awaitTermination()
-    return current_table(spark, path).read().select(*ORDER_FIELDS, *LINE_ID, "arrived_at")
+    return orders.live_orders(spark, path).read().select(*ORDER_FIELDS, *LINE_ID, "arrived_at")
 
 
 def stream_hourly_quality(

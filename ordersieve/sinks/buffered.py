@@ -1,0 +1,72 @@
+"""Frequent small upserts into a large table, without rewriting its partitions for each."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ordersieve.operators.dedup import keep_last
+from ordersieve.operators.merge import effective_changes
+from ordersieve.sinks.merging import upsert
+from ordersieve.sinks.table import SnapshotTable
+
+# Changes are merged after this many batches at the latest, so that reading them stays quick.
+MAX_WAITING_BATCHES = 1_000
+
+
+class BufferedTable:
+    """A table that holds, per key, the row that is greatest in ``order``.
+
+    Changes wait beside the table until they amount to ``merge_share`` of its rows. So the cost of
+    writing follows the size of the changes and not that of the table. ``read`` shows waiting
+    changes at once. As a repeated change has no effect, a stop between any two steps is harmless.
+    """
+
+    def __init__(
+        self,
+        table: SnapshotTable,
+        keys: Sequence[str],
+        order: Sequence[str],
+        merge_share: float = 0.05,
+    ):
+        self.table = table
+        self._waiting = SnapshotTable(table.spark, f"{table.path}/waiting")
+        self._keys = list(keys)
+        self._order = list(order)
+        self._merge_share = merge_share
+        self._stored_rows: int | None = None
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store changes, of which a key may have several; meant for one writer at a time."""
+        latest = keep_last(changes, self._keys, self._order)
+        if not self.table.snapshot().folders:
+            upsert(self.table, latest, self._keys, self._order)
+            return
+        self._waiting.append(latest)
+        if self._is_merge_due():
+            self.merge()
+
+    def merge(self) -> None:
+        """Move all waiting changes into the table now."""
+        if self._waiting.snapshot().folders:
+            upsert(self.table, self._latest_waiting(), self._keys, self._order)
+            self._waiting.clear()
+            self._stored_rows = None
+
+    def read(self) -> DataFrame:
+        """One row per key, with all changes applied."""
+        if not self._waiting.snapshot().folders:
+            return self.table.read()
+        # Opened in this order, the two cannot both miss what a merge moves in between.
+        waiting, stored = self._latest_waiting(), self.table.read()
+        newer = effective_changes(stored, waiting, self._keys, self._order).select(*stored.columns)
+        return newer.unionByName(stored.join(newer, self._keys, "left_anti"))
+
+    def _latest_waiting(self) -> DataFrame:
+        return keep_last(self._waiting.read(), self._keys, self._order)
+
+    def _is_merge_due(self) -> bool:
+        if len(self._waiting.snapshot().folders) >= MAX_WAITING_BATCHES:
+            return True
+        if self._stored_rows is None:
+            self._stored_rows = self.table.read().count()
+        return self._waiting.read().count() >= self._merge_share * self._stored_rows

@@ -7,43 +7,40 @@ Where renaming is atomic, the second of two concurrent writers fails instead of
 Nothing is ever deleted here; ``obsolete_folders`` tells what only older versions still need.
 """
 
-import dataclasses
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersieve.operators.merge import effective_changes
-from ordersieve.operators.skew import fits_broadcast, table_bytes
 from ordersieve.sinks.datasets import NULL_PARTITION
 from ordersieve.sources.tables import no_rows
 from ordersieve.storage import Storage, literal_path
-from ordersieve.workspace import checkpoint_measured
 
-# A partition that insertions have spread over this many folders is written anew as one.
+# A partition that additions have spread over this many folders is written anew as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
+# Rebalancing splits a partition only once it is large; before that, this many tasks share it.
+_WRITERS_PER_PARTITION = 8
 
-@dataclasses.dataclass(frozen=True)
+
+@dataclass(frozen=True)
 class Snapshot:
     """The table as one write left it; version 0 is the table before its first write."""
 
     version: int = 0
-    schema: T.StructType = dataclasses.field(default_factory=T.StructType)
+    schema: T.StructType = field(default_factory=T.StructType)
     folders: Sequence[str] = ()
-    properties: Mapping[str, object] = dataclasses.field(default_factory=dict)
+    properties: Mapping[str, object] = field(default_factory=dict)
 
 
 class SnapshotTable:
-    """A table at ``path``, optionally divided by a column with few values, such as a month.
-
-    An undivided table counts as one partition.
-    """
+    """A table at ``path``, optionally divided by a column with few values, such as a month."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -63,26 +60,44 @@ class SnapshotTable:
         version = bisect_left(range(1, bound), True, key=lambda each: not self._has_version(each))
         return self._snapshot_at(version) if version else Snapshot()
 
+    def written_snapshot(self) -> Snapshot:
+        """Like ``snapshot``, for a table that has to exist."""
+        snapshot = self.snapshot()
+        if snapshot.version == 0:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return snapshot
+
     def read(self) -> DataFrame:
         """The newest complete content; later writes do not affect the result."""
-        snapshot = self._written_snapshot()
-        return self._scan(snapshot.schema, snapshot.folders)
+        snapshot = self.written_snapshot()
+        return self.scan(snapshot, map(self._partition_of, snapshot.folders))
 
-    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders of earlier versions that none of the newest ``keep_versions`` uses.
+    def scan(self, snapshot: Snapshot, partitions: Iterable[str]) -> DataFrame:
+        """The rows that a snapshot has in the named partitions."""
+        wanted = set(partitions)
+        folders = [folder for folder in snapshot.folders if self._partition_of(folder) in wanted]
+        if not folders:
+            return no_rows(self.spark, snapshot.schema)
+        paths = [literal_path(f"{self.path}/data/{folder}") for folder in folders]
+        reader = self.spark.read.schema(snapshot.schema)
+        if self.partition_by is None:
+            return reader.parquet(*paths)
+        reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*paths).select(*snapshot.schema.names)
 
-        They may be removed once their readers have ended. A write in progress is never among them.
-        """
-        if keep_versions < 1:
-            raise ValueError("The newest version has to be kept")
-        oldest_kept = self.snapshot().version - keep_versions + 1
-        earlier = set()
-        for version in range(1, oldest_kept):
-            earlier.update(self._snapshot_at(version).folders)
-        # A folder that has left the table never returns, so the oldest kept version decides.
-        unused = earlier.difference(self._snapshot_at(oldest_kept).folders) if earlier else ()
-        paths = [f"{self.path}/data/{folder}" for folder in sorted(unused)]
-        return [path for path in paths if self._storage.exists(path)]
+    def partition(self) -> Column:
+        """The name of a row's partition; an undivided table has just one."""
+        if self.partition_by is None:
+            return F.lit("")
+        value = F.col(self.partition_by).cast("string")
+        return F.when(value != "", value).otherwise(NULL_PARTITION)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition few tasks, and so few files, and share a large one among many."""
+        if self.partition_by is None:
+            return rows
+        salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_WRITERS_PER_PARTITION)))
+        return salted.hint("rebalance", self.partition_by, "_salt").drop("_salt")
 
     def create_if_missing(self, schema: T.StructType) -> None:
         """Start as an empty table, so that readers need not wait for the first write."""
@@ -92,127 +107,54 @@ class SnapshotTable:
     def overwrite(self, rows: DataFrame, **properties) -> None:
         """Replace the whole content; ``properties`` are kept with the table for later writers."""
         before = self.snapshot()
-        folders = self._write(self._gathered(rows))
+        folders = self._write(self.gathered(rows))
         self._commit(before, schema=rows.schema, folders=folders, properties=properties)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. The table gains any new columns, and earlier rows read as null in them."""
         before = self.snapshot()
         new_columns = [column for column in rows.schema if column.name not in before.schema.names]
-        folders = [*before.folders, *self._write(self._gathered(rows))]
+        folders = [*before.folders, *self._write(self.gathered(rows))]
         self._commit(before, schema=T.StructType([*before.schema, *new_columns]), folders=folders)
 
-    def replace(self, gone: DataFrame, keys: Sequence[str], new: DataFrame | None = None) -> None:
-        """Take out the rows whose ``keys`` occur in ``gone``, and put any ``new`` rows in.
-
-        ``gone`` also names each key's partition; no other is read or written again.
-        """
-        before = self._written_snapshot()
-        gone, found = checkpoint_measured(
-            gone, partitions=F.collect_set(self._partition()), size=table_bytes(gone, keys)
-        )
-        new = no_rows(self.spark, before.schema) if new is None else new
-        is_small = fits_broadcast(self.spark, found["size"])
-        self._exchange(before, found["partitions"], gone.select(*keys), is_small, new)
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        on_update: Mapping[str, Column] | None = None,
+    def rewrite(
+        self, before: Snapshot, partitions: Iterable[str], apply: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Apply the ``effective_changes``; a key's partition must follow from the key.
+        """Replace the named partitions by ``apply`` of their rows, if the table is as ``before``.
 
-        Only partitions in which a row is replaced are written again. Others just gain files,
-        and changes that are all stale leave the table as it is.
-        """
-        before = self._written_snapshot()
-        if not before.folders:
-            self._commit(before, folders=self._write(self._gathered(changes)))
-            return
-
-        changes, found = checkpoint_measured(
-            changes, partitions=F.collect_set(self._partition()), size=table_bytes(changes, keys)
-        )
-        stored = self._scan(before.schema, self._folders_in(before, found["partitions"]))
-        is_small = fits_broadcast(self.spark, found["size"])
-        if is_small:
-            stored = stored.join(F.broadcast(changes.select(*keys)), list(keys), "left_semi")
-
-        is_update = F.col("is_update")
-        effective, found = checkpoint_measured(
-            effective_changes(stored, changes, keys, order, on_update),
-            count=F.count("*"),
-            partitions=F.collect_set(F.when(is_update, self._partition())),
-        )
-        if found["count"]:
-            gone = effective.where(is_update).select(*keys)
-            self._exchange(before, found["partitions"], gone, is_small, effective)
-
-    def _exchange(
-        self,
-        before: Snapshot,
-        partitions: Collection[str],
-        gone: DataFrame,
-        is_small: bool,
-        new: DataFrame,
-    ) -> None:
-        """Write the partitions again without the keys in ``gone``, and commit them with ``new``.
-
-        If the keys were measured as small, the rows that stay go from the scan straight to the
-        writer. Otherwise the join scatters them, and they have to be gathered again.
+        Rows that the result has for other partitions are added to those. ``apply`` is also given
+        any partitions that are spread over too many folders, and returns its rows ``gathered``.
         """
         spread = Counter(map(self._partition_of, before.folders))
         crowded = [name for name, count in spread.items() if count >= MAX_FOLDERS_PER_PARTITION]
-        stale = self._folders_in(before, [*partitions, *crowded])
-        stored, new = self._scan(before.schema, stale), new.select(*before.schema.names)
-        if is_small:
-            staying = stored.join(F.broadcast(gone), gone.columns, "left_anti")
-            rows = self._gathered(new).unionByName(staying)
-        else:
-            staying = stored.join(gone.hint("merge"), gone.columns, "left_anti")
-            rows = self._gathered(new.unionByName(staying))
-        untouched = sorted(set(before.folders).difference(stale))
-        self._commit(before, folders=[*untouched, *self._write(rows)])
+        stale = {*partitions, *crowded}
+        rows = apply(self.scan(before, stale)).select(*before.schema.names)
+        kept = [folder for folder in before.folders if self._partition_of(folder) not in stale]
+        self._commit(before, folders=[*kept, *self._write(rows)])
 
-    def _snapshot_at(self, version: int) -> Snapshot:
-        commit = self._storage.read_json(self._commit_path(version))
-        schema = T.StructType.fromJson(commit["schema"])
-        return Snapshot(version, schema, commit["folders"], commit["properties"])
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self._commit(self.written_snapshot(), folders=())
 
-    def _written_snapshot(self) -> Snapshot:
-        snapshot = self.snapshot()
-        if snapshot.version == 0:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        return snapshot
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders of earlier versions that none of the newest ``keep_versions`` uses.
 
-    def _partition(self) -> Column:
-        if self.partition_by is None:
-            return F.lit("")
-        value = F.col(self.partition_by).cast("string")
-        return F.when(value != "", value).otherwise(NULL_PARTITION)
+        They may be removed once their readers have ended. A write in progress is never among them.
+        """
+        if keep_versions < 1:
+            raise ValueError("The newest version has to be kept")
+        oldest_kept = self.snapshot().version - keep_versions + 1
+        earlier = set()
+        for version in range(1, oldest_kept):
+            earlier.update(self._snapshot_at(version).folders)
+        # A folder that has left the table never returns, so the oldest kept version decides.
+        unused = earlier.difference(self._snapshot_at(oldest_kept).folders) if earlier else ()
+        paths = [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+        return [path for path in paths if self._storage.exists(path)]
 
     def _partition_of(self, folder: str) -> str:
         return "" if self.partition_by is None else unquote(folder.rpartition("=")[2])
 
-    def _folders_in(self, snapshot: Snapshot, partitions: Collection[str]) -> list[str]:
-        wanted = set(partitions)
-        return [folder for folder in snapshot.folders if self._partition_of(folder) in wanted]
-
-    def _scan(self, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        paths = [literal_path(f"{self.path}/data/{folder}") for folder in folders]
-        if self.partition_by is None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Give a small partition one task, and so one file, and share a large one among many."""
-        return rows if self.partition_by is None else rows.hint("rebalance", self.partition_by)
-
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{name}"
@@ -222,8 +164,13 @@ class SnapshotTable:
         written = self._storage.glob(target, f"{self.partition_by}=*")
         return [f"{name}/{partition.name}" for partition in written]
 
+    def _snapshot_at(self, version: int) -> Snapshot:
+        commit = self._storage.read_json(self._commit_path(version))
+        schema = T.StructType.fromJson(commit["schema"])
+        return Snapshot(version, schema, commit["folders"], commit["properties"])
+
     def _commit(self, before: Snapshot, **changed) -> None:
-        after = dataclasses.replace(before, version=before.version + 1, **changed)
+        after = replace(before, version=before.version + 1, **changed)
         commit = {
             "schema": after.schema.jsonValue(),
             "folders": list(after.folders),

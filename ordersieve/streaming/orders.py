@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersieve.functions.times import month_of, utc_date
 from ordersieve.jobs.current_table import current_table
-from ordersieve.operators.dedup import keep_last
 from ordersieve.operators.monitoring import quality_by_hour
 from ordersieve.operators.resends import all_deliveries
 from ordersieve.operators.skew import line_block
 from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.schema import BUSINESS_KEY, DELIVERY_ORDER, TYPED_ORDER_SCHEMA
+from ordersieve.sinks.buffered import BufferedTable
 from ordersieve.sinks.datasets import read_dataset
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.tables import no_rows
@@ -82,24 +82,26 @@ def read_first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read_written(spark, f"{output_dir}/clean", _TYPED_ROW)
 
 
+def live_orders(spark: SparkSession, output_dir: str) -> BufferedTable:
+    """The table that ``keep_orders_current`` fills: a key's latest row, a resend winning a tie."""
+    order = [*DELIVERY_ORDER, "is_resend"]
+    return BufferedTable(current_table(spark, output_dir), BUSINESS_KEY, order)
+
+
 def keep_orders_current(
     first: DataFrame, resends: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert both streams into the table of ``current_table(spark, output_dir)``.
+    """Upsert the valid rows of both streams into ``live_orders``.
 
-    A key keeps its latest valid row, a resend winning a full tie. As that does not depend on the
-    order in which rows are read, late and replayed batches do no harm.
+    Which row a key keeps does not depend on the order in which rows are read, so late and
+    replayed batches do no harm.
     """
-    order = [*DELIVERY_ORDER, "is_resend"]
     valid = valid_rows(all_deliveries(first, resends))
     rows = valid.withColumn("order_month", month_of("order_date"))
-    table = current_table(first.sparkSession, output_dir)
-    table.create_if_missing(rows.schema)
-
-    def merge_batch(batch: DataFrame, _: int) -> None:
-        table.upsert(keep_last(batch, BUSINESS_KEY, order), BUSINESS_KEY, order)
-
-    return start(rows.writeStream.foreachBatch(merge_batch), output_dir, every)
+    orders = live_orders(first.sparkSession, output_dir)
+    orders.table.create_if_missing(rows.schema)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: orders.upsert(batch))
+    return start(writer, output_dir, every)
 
 
 def hourly_table(spark: SparkSession, output_dir: str) -> SnapshotTable:

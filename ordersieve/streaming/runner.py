@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersieve.session import settings
+from ordersieve.sinks.merging import upsert
 from ordersieve.sinks.table import SnapshotTable
 
 _STATE_ON_DISK = {
@@ -42,6 +43,6 @@ def store_updates(totals: DataFrame, table: SnapshotTable, keys: Sequence[str])
     table.create_if_missing(totals.schema)
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, keys)
+        upsert(table, changed, keys)
 
     return totals.writeStream.outputMode("update").foreachBatch(store_batch)

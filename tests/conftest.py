@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -7,8 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ordersieve.sinks.buffered import BufferedTable
 from ordersieve.sinks.datasets import read_dataset, write_dataset
 from ordersieve.sinks.folders import write_folders
+from ordersieve.sinks.merging import replace_rows, upsert
 from ordersieve.sinks.table import Snapshot, SnapshotTable
 from ordersieve.storage import Storage
 from tests.support import assert_same_rows, at, rows_of
@@ -32,6 +34,10 @@ def months(spark, *rows):
     return spark.createDataFrame(list(rows), "n int, month string")
 
 
+def versions(spark, *rows):
+    return spark.createDataFrame(list(rows), "n int, month string, version int, note string")
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_a_dataset_comes_back_as_written(spark, tmp_path, awkward, file_format):
     path = f"{tmp_path}/rows [1]"
@@ -83,32 +89,46 @@ def test_replacing_rows_leaves_other_partitions_alone(spark, tmp_path, both_path
     table.overwrite(months(spark, (1, "jan"), (2, "a/b=c"), (3, None), (6, "a/b=c"), (7, None)))
     before = table.snapshot()
     gone, new = months(spark, (6, "a/b=c"), (7, None)), months(spark, (4, "a/b=c"), (5, None))
-    table.replace(gone, ["n"], new)
+    replace_rows(table, gone, ["n"], new)
     assert rows_of(table.read()) == [(1, "jan"), (2, "a/b=c"), (3, None), (4, "a/b=c"), (5, None)]
     assert kept_partitions(table, before) == ["jan"]
 
 
 def test_an_upsert_rewrites_only_partitions_in_which_a_row_is_replaced(spark, tmp_path, both_paths):
-    def versions(*rows):
-        return spark.createDataFrame(list(rows), "n int, month string, version int, note string")
-
     table = SnapshotTable(spark, str(tmp_path), partition_by="month")
-    table.overwrite(versions((1, "jan", 5, "a"), (2, "feb", 5, "b"), (3, "feb", 5, "c")))
+    table.overwrite(versions(spark, (1, "jan", 5, "a"), (2, "feb", 5, "b"), (3, "feb", 5, "c")))
     before = table.snapshot()
-    changes = versions((1, "jan", 5, "stale"), (4, "jan", 1, "new"), (2, "feb", 6, "later"))
+    changes = versions(spark, (1, "jan", 5, "stale"), (4, "jan", 1, "new"), (2, "feb", 6, "later"))
     for _ in range(2):
-        table.upsert(changes, ["n"], ["version"], on_update={"note": F.upper("note")})
+        upsert(table, changes, ["n"], ["version"], on_update={"note": F.upper("note")})
         assert rows_of(table.read(), "n", "note") == [(1, "a"), (2, "LATER"), (3, "c"), (4, "new")]
         assert kept_partitions(table, before) == ["jan"]
         assert table.snapshot().version == before.version + 1
 
 
+def test_small_changes_show_at_once_but_are_merged_only_when_they_add_up(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), partition_by="month")
+    table.overwrite(versions(spark, *[(n, "jan", 5, "old") for n in range(10)]))
+    loaded, notes = table.snapshot(), dict.fromkeys(range(10), "old")
+    buffered = BufferedTable(table, ["n"], ["version"], merge_share=0.5)
+
+    buffered.upsert(versions(spark, (1, "jan", 7, "new"), (1, "jan", 6, "x"), (2, "jan", 4, "x")))
+    buffered.upsert(versions(spark, (1, "jan", 6, "x"), (10, "feb", 1, "new")))
+    notes |= {1: "new", 10: "new"}
+    assert rows_of(buffered.read(), "n", "note") == sorted(notes.items())
+    assert table.snapshot() == loaded
+
+    buffered.upsert(versions(spark, (3, "jan", 6, "new")))
+    for merged in (table, buffered):
+        assert rows_of(merged.read(), "n", "note") == sorted({**notes, 3: "new"}.items())
+
+
 def test_many_insertions_do_not_leave_many_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ordersieve.sinks.table.MAX_FOLDERS_PER_PARTITION", 2)
     table = SnapshotTable(spark, str(tmp_path))
     table.create_if_missing(months(spark).schema)
     for n in range(5):
-        table.upsert(months(spark, (n, "jan")), ["n"])
+        upsert(table, months(spark, (n, "jan")), ["n"])
         assert table.snapshot().version == n + 2
         assert len(table.snapshot().folders) <= 2
     assert rows_of(table.read()) == [(n, "jan") for n in range(5)]
@@ -125,14 +145,14 @@ def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path, monkeypatch
 
     monkeypatch.setattr(slow, "snapshot", overtaken)
     with pytest.raises(Py4JJavaError, match="already exists"):
-        slow.upsert(months(spark, (3, "mar")), ["n"])
+        upsert(slow, months(spark, (3, "mar")), ["n"])
     assert rows_of(quick.read()) == [(2, "feb")]
 
 
 def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), partition_by="month")
     table.overwrite(months(spark, (1, "jan"), (2, "feb")))
-    table.replace(months(spark, (2, "feb")), ["n"], months(spark, (3, "feb")))
+    replace_rows(table, months(spark, (2, "feb")), ["n"], months(spark, (3, "feb")))
     assert table.obsolete_folders(keep_versions=2) == []
     (obsolete,) = table.obsolete_folders(keep_versions=1)
     assert rows_of(spark.read.parquet(obsolete)) == [(2,)]

@@ -5,19 +5,25 @@ from urllib.parse import urlparse
 
 import pytest
 
-from ordersieve.session import settings
 from ordersieve.workspace import checkpoint, disposable_checkpoints, new_work_dir, shared_dir
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/"}):
-        first, second = (Path(new_work_dir(spark, "job")) for _ in range(2))
-    assert first != second and first.parent == second.parent == tmp_path
+def test_work_goes_to_the_folder_that_the_session_names(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    first, second = (Path(new_work_dir(spark, "job")) for _ in range(2))
+    assert first != second and first.parent == second.parent == shared
 
+    before = set(shared.glob("*/rdd-*"))
+    kept = checkpoint(spark.range(3))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1 and kept.count() == 3
 
-def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+
+def test_only_a_local_session_falls_back_on_a_temporary_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    assert Path(shared_dir(spark)).is_dir()
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(spark)
 
