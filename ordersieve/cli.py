@@ -25,6 +25,7 @@ from ordersieve.jobs.publish import curated_table, publish_folder
 from ordersieve.jobs.requests import serve_request
 from ordersieve.jobs.retry import retry_failures
 from ordersieve.jobs.run import Run, now, read_run_log
+from ordersieve.jobs.status import folder_status
 from ordersieve.jobs.watcher import poll_folder
 from ordersieve.session import build_session, check_cluster
 from ordersieve.sources.folder import CsvFolder
@@ -69,6 +70,11 @@ def retry(spark: SparkSession, args: argparse.Namespace) -> dict:
     return owed.agg(*counts).first().asDict()
 
 
+def status(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Count the files that still need a run, and sum up the runs of the last days."""
+    return folder_status(CsvFolder(spark, args.input), args.output)
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Replace the curated table, all or nothing, by the clean rows of all input files."""
     table = curated_table(spark, f"{args.output}/curated_orders")
@@ -172,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--every", help="keep running and look this often, such as '1 minute'"
     )
     command(retry, folders, timing, writing)
+    command(status, folders)
     command(publish, folders, timing)
     command(archive, folders, timing)
     command(capture, folders, reading)

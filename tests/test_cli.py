@@ -35,6 +35,17 @@ def test_a_failed_run_is_made_up_for_by_a_retry(call):
     assert call("retry", "--no-per-file-folders") == {"retried_files": 1, "gone_files": 1}
 
 
+def test_the_status_counts_what_is_still_owed(call):
+    untouched = {"never_cleaned": 2, "changed_since": 0, "open_failures": 0, "days": []}
+    assert call("status") == untouched
+    call("run", "--files", "a.csv", "--started-at", "2020-01-01", "--no-per-file-folders")
+    call("run", "--files", "gone.csv", "--started-at", "2020-01-02", status=1)
+    found = call("status")
+    days = [(day["run_day"], day["succeeded"], day["failed"]) for day in found.pop("days")]
+    assert days == [("2020-01-02", 0, 1), ("2020-01-01", 1, 0)]
+    assert found == {"never_cleaned": 1, "changed_since": 1, "open_failures": 1}
+
+
 def test_a_pool_of_files_is_deduplicated_as_one(call):
     assert call("pool", "*.csv", "--no-per-file-folders")["clean_rows"] == 5
 
