@@ -20,14 +20,16 @@ FINAL_LINKS_SETTING = "spark.ordersieve.finalLinks"
 DEFAULT_FINAL_LINKS = 200_000
 
 
-def cluster_members(rows: DataFrame, member: str, keys: Sequence[str]) -> DataFrame:
+def cluster_members(
+    rows: DataFrame, member: str, keys: Sequence[str], spread_by: Column | None = None
+) -> DataFrame:
     """Each distinct ``member`` with its ``cluster``, the least member in it, and ``cluster_size``.
 
     Members are linked if they have rows with equal ``keys``; a null in a key links nothing.
-    ``rows`` is read three times and needs the line id columns.
+    ``rows`` is read three times. For ``spread_by``, see ``Groups``.
     """
     # Linking each holder of a key to its least holder connects them all without forming pairs.
-    holders = Groups(rows.dropna(subset=list(keys)), keys)
+    holders = Groups(rows.dropna(subset=list(keys)), keys, spread_by)
     shared = holders.agg(F.min(member).alias("a"), F.max(member).alias("last")).where("a < last")
     links = holders.join(shared.drop("last")).select("a", F.col(member).alias("b"))
     components = connected_components(links).withColumnRenamed("node", member)

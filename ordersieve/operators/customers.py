@@ -49,8 +49,8 @@ def address_history(valid: DataFrame) -> DataFrame:
 
 def identity_clusters(valid: DataFrame) -> DataFrame:
     """Group the customer ids that are connected through a shared name and postal code."""
-    rows = checkpoint(valid.select(*LINE_ID, "customer_id", *_name_and_place()))
-    clusters = cluster_members(rows, "customer_id", ["name", "postal_code"])
+    rows = checkpoint(valid.select("customer_id", *_name_and_place()).distinct())
+    clusters = cluster_members(rows, "customer_id", ["name", "postal_code"], F.hash("customer_id"))
     return clusters.withColumnRenamed("cluster", "master_id")
 
 

@@ -148,20 +148,23 @@ def with_layout(headers: DataFrame, column: str, lenient: bool) -> DataFrame:
     lowered = F.transform(written, lambda name: F.lower(F.trim(name) if lenient else name))
     names = {"_exact": lowered if lenient else written, "_lowered": lowered}
     named = evaluate_once(headers.withColumns(names), list(names))
+    named = evaluate_once(named.withColumn("_repeats", _repeats("_lowered")), ["_repeats"])
 
-    def held_once(name: Column | str) -> Column:
-        return F.size("_lowered") - F.size(F.array_remove("_lowered", name)) == 1
+    def place(name: Column | str, among: str) -> Column:
+        is_repeated = F.array_contains("_repeats", name)
+        return F.when(is_repeated, -1).otherwise(F.array_position(among, name) - 1)
 
     def places_of(wanted: list[str | None], among: str) -> Column:
-        def place(name: Column) -> Column:
-            return F.when(held_once(name), F.array_position(among, name) - 1).otherwise(-1)
+        found = F.transform(F.lit(wanted), lambda name: F.coalesce(place(name, among), F.lit(-1)))
+        return found.cast("array<int>")
 
-        return F.transform(F.lit(wanted), place).cast("array<int>")
+    def held_once(name: str) -> Column:
+        return place(name, "_lowered") >= 0
 
     compact = held_once("id") & held_once("name") & held_once("amount") & ~held_once("order_id")
     compact_places = places_of([COMPACT_COLUMNS.get(field) for field in ORDER_FIELDS], "_lowered")
     places = F.when(compact, compact_places).otherwise(places_of(list(ORDER_FIELDS), "_exact"))
-    return named.withColumn(column, _layout(semicolons, compact, places)).drop("_exact", "_lowered")
+    return named.withColumn(column, _layout(semicolons, compact, places)).drop(*names, "_repeats")
 
 
 def split_record(line: Column, semicolons: Column) -> Column:
@@ -169,6 +172,12 @@ def split_record(line: Column, semicolons: Column) -> Column:
     return F.when(semicolons, split_fields(line, ";")).otherwise(split_fields(line))
 
 
+def _repeats(names: str) -> Column:
+    """The names that an array holds more than once; null in the usual case that there are none."""
+    later_copies = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), later_copies)
+
+
 def _uses_semicolons(header_line: Column) -> Column:
     return header_line.contains(";") & ~header_line.contains(",")
 

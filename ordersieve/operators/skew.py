@@ -45,7 +45,8 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 class Groups:
     """Rows grouped by ``keys``, to be summarised and then joined with the summary.
 
-    ``spread_by`` is an integer expression that varies within a large group.
+    ``spread_by`` is an integer expression that varies within a large group, by default the
+    ``line_block``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Column | None = None):
