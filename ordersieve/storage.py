@@ -77,7 +77,11 @@ class Storage:
         return json.loads(self.read_text(path))
 
     def write_json(self, path: str, document: dict, *, overwrite: bool = True) -> None:
-        """Write under a hidden name and rename, so that nobody reads half a document.
+        """Write a small JSON document, as ``write_bytes`` does."""
+        self.write_bytes(path, json.dumps(document, indent=2).encode(), overwrite=overwrite)
+
+    def write_bytes(self, path: str, content: bytes, *, overwrite: bool = True) -> None:
+        """Write under a hidden name and rename, so that nobody reads half a file.
 
         Without ``overwrite`` the rename fails if the path exists.
         """
@@ -85,7 +89,7 @@ class Storage:
         file_system, draft = self._locate(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         modes = getattr(self._hadoop, "Options$Rename")

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ordersieve.storage import Storage
+from ordersieve.storage import Storage, literal_path
+
+_FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,6 +50,24 @@ def disposable_checkpoints(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.setCheckpointDir(shared)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a function ``store(rows, *partition_by)`` that writes rows now and reads them back.
+
+    Unlike a checkpoint, the table is Parquet, so each reader pays only for the columns and
+    partitions it uses. The tables are removed at the end of the block, by when all that depends on
+    them must be written or checkpointed.
+    """
+    with Storage(spark).temporary_folder(shared_dir(spark)) as folder:
+
+        def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.options(**_FAST_COMPRESSION).partitionBy(*partition_by).parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+        yield store
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, cutting their lineage."""
     shared_dir(rows.sparkSession)
