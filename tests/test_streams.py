@@ -16,6 +16,7 @@ from tests.support import (
     TEN_LINES,
     arrow_table,
     assert_same_rows,
+    forget_last_commit,
     order_file,
     read_json,
     rows_of,
@@ -26,14 +27,6 @@ from tests.support import (
 STREAMED_TABLES = ("order_rows", "order_resends", "folder_polls")
 
 
-def forget_last_commit(output_dir: Path) -> None:
-    """Leave a stream as if it had died after writing its last batch but before noting that."""
-    (commits,) = output_dir.rglob("progress/commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 def run_in_two_waves(spark, query, odd_dir: str, tmp_path: Path):
     """Deliver a random half of the rows, lose that batch's commit, then deliver the rest."""
     feed_dir, output_dir = tmp_path / "feed", tmp_path / "output"
