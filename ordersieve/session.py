@@ -60,6 +60,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """How many tasks share a large write: one per core, or more if the session is sized for more."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, readers list many paths with a few tasks per core, not one per path."""
     tasks = str(2 * spark.sparkContext.defaultParallelism)

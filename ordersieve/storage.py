@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -43,6 +43,11 @@ class Storage:
         uri = file_system.makeQualified(location).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def uri(self, path: str) -> str:
+        """The path as a full URI, for readers that do not know the session's default file system."""
+        file_system, location = self._locate(path)
+        return file_system.makeQualified(location).toUri().toASCIIString()
+
     def file_name_encoding(self) -> str:
         """The encoding in which the JVM reads the names of mounted files; it follows the locale."""
         return self._gateway.jvm.System.getProperty("sun.jnu.encoding")
@@ -63,14 +68,17 @@ class Storage:
         """How many of the folder's entries match."""
         return len(self._matches(folder, pattern))
 
-    def read_text(self, path: str) -> str:
-        """The content of a small file, read as UTF-8."""
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest of the names that match, however many do."""
+        found = self._matches(folder, pattern)
+        return found[len(found) - 1].getPath().getName() if len(found) else None
+
+    def read_text(self, path: str, max_bytes: int | None = None) -> str:
+        """The content of a small file, or the beginning of any, read as UTF-8."""
         file_system, location = self._locate(path)
-        stream = file_system.open(location)
-        try:
-            return bytes(stream.readAllBytes()).decode(errors="replace")
-        finally:
-            stream.close()
+        with closing(file_system.open(location)) as stream:
+            content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
+        return bytes(content).decode(errors="replace")
 
     def read_json(self, path: str) -> dict:
         """The content of a small JSON document."""
@@ -80,23 +88,31 @@ class Storage:
         """Write a small JSON document, as ``write_bytes`` does."""
         self.write_bytes(path, json.dumps(document, indent=2).encode(), overwrite=overwrite)
 
-    def write_bytes(self, path: str, content: bytes, *, overwrite: bool = True) -> None:
-        """Write under a hidden name and rename, so that nobody reads half a file.
+    def write_json_with_list(self, path: str, document: dict, key: str, items_dir: str) -> None:
+        """Write a document with one more member: a list of any length, which is never held whole.
 
-        Without ``overwrite`` the rename fails if the path exists.
+        ``items_dir`` is a text dataset of JSON values, each followed by a comma.
         """
-        folder, _, name = path.rpartition("/")
-        file_system, draft = self._locate(f"{folder}/.{name}.{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
+        head, _, tail = json.dumps({**document, key: []}, indent=2).rpartition("]")
+        parts = [part for part in self.glob(items_dir, "part-*") if part.size]
+        copy = self._gateway.jvm.org.apache.commons.io.IOUtils.copyLarge
+        with self._replacing(path, overwrite=True) as stream:
+            stream.write(head.encode())
+            for part in parts:
+                file_system, location = self._locate(f"{items_dir}/{part.name}")
+                with closing(file_system.open(location)) as items:
+                    copy(items, stream, 0, part.size - 1 if part is parts[-1] else part.size)
+            stream.write(f"\n  ]{tail}".encode())
+
+    def write_bytes(self, path: str, content: bytes, *, overwrite: bool = True) -> None:
+        """Write a file so that nobody reads half of it; without ``overwrite``, only a new one."""
+        with self._replacing(path, overwrite) as stream:
             stream.write(content)
-        finally:
-            stream.close()
-        modes = getattr(self._hadoop, "Options$Rename")
-        mode = self._gateway.new_array(modes, 1)
-        mode[0] = modes.OVERWRITE if overwrite else modes.NONE
-        context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
-        context.rename(draft, self._hadoop.Path(path), mode)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller has itself created in this process."""
+        file_system, location = self._locate(path)
+        file_system.delete(location, True)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -107,7 +123,20 @@ class Storage:
         try:
             yield path
         finally:
-            file_system.delete(own_folder, True)
+            self.remove_own(path)
+
+    @contextmanager
+    def _replacing(self, path: str, overwrite: bool) -> Iterator:
+        """A stream to a hidden file, which is renamed to ``path`` once the block has filled it."""
+        folder, _, name = path.rpartition("/")
+        file_system, draft = self._locate(f"{folder}/.{name}.{uuid.uuid4().hex}")
+        with closing(file_system.create(draft, False)) as stream:
+            yield stream
+        modes = getattr(self._hadoop, "Options$Rename")
+        mode = self._gateway.new_array(modes, 1)
+        mode[0] = modes.OVERWRITE if overwrite else modes.NONE
+        context = self._hadoop.FileContext.getFileContext(file_system.getUri(), self._conf)
+        context.rename(draft, self._hadoop.Path(path), mode)
 
     def _matches(self, folder: str, pattern: str):
         file_system, location = self._locate(f"{literal_path(folder)}/{pattern}")

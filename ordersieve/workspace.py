@@ -1,14 +1,18 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ordersieve.storage import Storage, literal_path
 
+_LIBRARY = "ordersieve.zip"
 _FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
@@ -33,6 +37,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this library, unless it was submitted as an archive and they can already."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if not package.is_dir() or any(path.endswith(f"/{_LIBRARY}") for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{new_work_dir(spark, 'library')}/{_LIBRARY}"
+    Storage(spark).write_bytes(path, content.getvalue())
+    context.addPyFile(path)
+
+
 @contextmanager
 def disposable_checkpoints(spark: SparkSession) -> Iterator[None]:
     """Keep the block's checkpoints in a new subfolder of the shared one, and remove it at the end.
