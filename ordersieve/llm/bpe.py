@@ -14,7 +14,6 @@ import re
 from functools import lru_cache
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -139,7 +138,7 @@ class Codec:
 
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         self._splitter = Tokenizer.from_str(json.dumps({**spec, "model": no_model}))
-        self.encode = batch_encoder(self._splitter, self._encode_each)
+        self.encode = batch_encoder(self._splitter, self._encode_text, self._encode_pre_token)
 
         self._decodes_bytes = spec["decoder"] is not None
         self._spellings = self._spell_tokens()
@@ -155,20 +154,20 @@ class Codec:
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_each(self, texts: list[str]) -> Ragged:
-        return Ragged.of_lists(list(map(self._ids, texts)), np.int32)
-
-    def _ids(self, text: str) -> list[int]:
+    def _encode_text(self, text: str) -> list[int]:
         ids = []
         for section in self._added_pattern.split(text):
             if section in self._added:
                 ids.append(self._added[section])
-                continue
-            for piece in pre_tokens(self._splitter, section):
-                parts = map(self._vocabulary.get, [*piece[:-1], piece[-1] + self._word_end])
-                ids += self.merges.apply([part for part in parts if part is not None])
+            else:
+                for piece in pre_tokens(self._splitter, section):
+                    ids += self._encode_pre_token(piece)
         return ids
 
+    def _encode_pre_token(self, piece: str) -> list[int]:
+        parts = map(self._vocabulary.get, [*piece[:-1], piece[-1] + self._word_end])
+        return self.merges.apply([part for part in parts if part is not None])
+
     def _spell_tokens(self) -> pa.BinaryArray:
         byte_of = _byte_alphabet()
         spellings = {

@@ -14,8 +14,7 @@ from tokenizers import Tokenizer
 
 from ordersieve.llm.arrays import Ragged
 
-# Gives the 32-bit ids of each of some texts.
-EncodeEach = Callable[[list[str]], Ragged]
+Encode = Callable[[str], list[int]]
 
 # A plain word is a run of these letters, perhaps followed by a run of these marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -41,11 +40,21 @@ def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
     return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
-def batch_encoder(tokenizer: Tokenizer, encode_each: EncodeEach) -> Callable[[pa.Array], Ragged]:
+def batch_encoder(
+    tokenizer: Tokenizer, encode_text: Encode, encode_pre_token: Encode
+) -> Callable[[pa.Array], Ragged]:
     """Encode batches word by word if that gives the tokenizer's ids, and otherwise text by text."""
-    if _works_by_word(tokenizer):
-        return WordwiseEncoder(encode_each)
-    return lambda texts: encode_each(texts.to_pylist())
+    spelling = {ord(letter): "".join(pre_tokens(tokenizer, letter)) for letter in _LETTERS}
+    if not _works_by_word(tokenizer, spelling):
+        return lambda texts: Ragged.of_lists(list(map(encode_text, texts.to_pylist())), np.int32)
+
+    def encode_word(word: str) -> list[int]:
+        # Normalising and splitting take longer than the merges, and mere letters need neither.
+        if word and not word.strip(_LETTERS):
+            return encode_pre_token(word.translate(spelling))
+        return encode_text(word)
+
+    return WordwiseEncoder(encode_word)
 
 
 @lru_cache(maxsize=1)
@@ -54,18 +63,12 @@ def library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> Ragged:
-        # Given as the parts of one sequence, the texts are encoded independently in a single call.
-        ids, lengths = [], []
-        for at in range(0, len(texts), 256):
-            part = texts[at : at + 256]
-            encoded = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths += np.bincount(np.array(encoded.word_ids, int), minlength=len(part)).tolist()
-        return Ragged.of_lengths(np.array(ids, np.int32), lengths)
-
-    return batch_encoder(tokenizer, encode_each)
+    model = tokenizer.model
+    return batch_encoder(
+        tokenizer,
+        lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+        lambda piece: [token.id for token in model.tokenize(piece)],
+    )
 
 
 class WordwiseEncoder:
@@ -75,10 +78,10 @@ class WordwiseEncoder:
     "word" and of ",". When ``capacity`` pieces are known, the half used least recently is forgotten.
     """
 
-    def __init__(self, encode_each: EncodeEach, capacity: int = 1_000_000):
-        self._encode_each = encode_each
+    def __init__(self, encode: Encode, capacity: int = 1_000_000):
+        self._encode = encode
         self._capacity = capacity
-        self._known = pa.table({"piece": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._known = pa.schema({"piece": pa.string(), "ids": pa.binary()}).empty_table()
         self._last_used = np.zeros(0, np.int64)
         self._batches = 0
 
@@ -109,7 +112,8 @@ class WordwiseEncoder:
         rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = pieces.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
-        added = pa.table({"piece": new, "ids": self._encode_each(new.to_pylist()).to_arrow_bytes()})
+        ids = Ragged.of_lists(list(map(self._encode, new.to_pylist())), np.int32)
+        added = pa.table({"piece": new, "ids": ids.to_arrow_bytes()})
         self._known = pa.concat_tables([self._known, added]).combine_chunks()
 
         self._batches += 1
@@ -118,13 +122,19 @@ class WordwiseEncoder:
         return self._known["ids"].take(rows).combine_chunks()
 
 
-def _works_by_word(tokenizer: Tokenizer) -> bool:
+def _works_by_word(tokenizer: Tokenizer, spelling: dict[int, str]) -> bool:
     """Try out whether white space is dropped, case is ignored and marks are split from letters."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if any(token.split() != [token] or not token.strip(_LETTERS + _MARKS) for token in added):
         return False
-    words = ["a", "b", "1", "2", ".", ",", "'s", _LETTERS + _MARKS, *(f"a{mark}" for mark in _MARKS)]
-    pieces = [*words[:7], _LETTERS.lower(), _MARKS, *"".join(words[8:])]
-    apart = [token for piece in pieces for token in pre_tokens(tokenizer, piece)]
-    gaps = [*" \t\n\v\f\r", "  "]
-    return all(pre_tokens(tokenizer, gap + gap.join(words) + gap) == apart for gap in gaps)
+
+    def splits_into(text: str, *parts: str) -> bool:
+        apart = [piece for part in parts for piece in pre_tokens(tokenizer, part)]
+        return pre_tokens(tokenizer, text) == apart
+
+    words = ["a", "b", "1", "2", ".", ",", "'s", "c"]
+    return (
+        pre_tokens(tokenizer, _LETTERS) == [_LETTERS.lower().translate(spelling)]
+        and all(splits_into(f"a{marks}", "a", marks) for marks in [*_MARKS, _MARKS])
+        and all(splits_into(gap + gap.join(words) + gap, *words) for gap in [*" \t\n\v\f\r", "  "])
+    )

@@ -1,38 +1,27 @@
 """Support for the operators that run Python in their tasks."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import ordersieve
 from ordersieve.llm.arrays import Ragged
-from ordersieve.storage import Storage
-from ordersieve.workspace import new_work_dir
+from ordersieve.workspace import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_ARCHIVE = "ordersieve.zip"
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the text that a Python worker holds at once, and let the executors import this library.
 
     The arrays made from a batch of text take some twenty times its size, so the session's batch
-    size is lowered unless somebody has set it. The library is sent through the shared folder,
-    unless it was submitted as ``ordersieve.zip``.
+    size is lowered unless somebody has set it.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, "4m")
-    if not any(path.endswith(f"/{_ARCHIVE}") for path in spark.sparkContext.listFiles):
-        path = f"{new_work_dir(spark, 'library')}/{_ARCHIVE}"
-        Storage(spark).write_bytes(path, _zipped_library())
-        spark.sparkContext.addPyFile(path)
+    ship_library(spark)
 
 
 def count_numbers(rows: DataFrame, encode: Callable[[pa.Array], Ragged], size: int) -> np.ndarray:
@@ -53,12 +42,3 @@ def count_numbers(rows: DataFrame, encode: Callable[[pa.Array], Ragged], size: i
     totals = np.zeros(size, np.int64)
     totals[found["number"].to_numpy()] = found["count"].to_numpy()
     return totals
-
-
-def _zipped_library() -> bytes:
-    package = Path(ordersieve.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
