@@ -76,10 +76,14 @@ def resample(
     model: ImportanceModel,
     k: int | None = None,
     min_ratio: float = 0.8,
+    per_ngrams: int | None = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Draw ``k`` documents: add the columns of ``weigh``, the ``gumbel_key``, and ``kept``.
 
+    A log weight grows with the length of its text, so the draw uses the weight ``per_ngrams`` of
+    the whole text, as if all were equally long; None takes it as it is.
+
     Without ``k`` the draw serves as a quality filter: it takes as many documents as there are whose
     n-grams are, on geometric average, at least ``min_ratio`` times as likely in the target as in
     raw text. The k-th key is found exactly by a distributed sort of the keys alone, and the texts
@@ -91,7 +95,8 @@ def resample(
     pass through unless they have an added name, and an empty table stays empty.
     """
     noise = -F.log(-F.log(uniform_draw("resample", seed)))
-    keyed = weigh(docs, model).withColumn("gumbel_key", F.col("log_weight") + noise)
+    scale = 1 if per_ngrams is None else F.try_divide(F.lit(per_ngrams), "n_ngrams")
+    keyed = weigh(docs, model).withColumn("gumbel_key", F.col("log_weight") * scale + noise)
     is_plausible = F.col("log_weight") >= F.col("n_ngrams") * math.log(min_ratio)
     keys, counted = checkpoint_measured(
         keyed.select((-F.col("gumbel_key")).alias("descending"), is_plausible.alias("plausible")),
