@@ -170,6 +170,7 @@ def _judge(batch: DataFrame) -> DataFrame:
         first["doc_id"].alias("first_id"),
         first["locator"].alias("first_locator"),
     )
+    matched = checkpoint(matched)
     is_hit = F.col("locator") != F.col("first_locator")
     hits = matched.where(is_hit).selectExpr("first_locator as hub", "locator as member")
     judged = attach(matched, _collisions(hits), "locator", "left")

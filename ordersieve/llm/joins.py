@@ -1,31 +1,47 @@
-"""Joins that stay balanced when one key holds a large share of all rows.
+"""Joins that keep texts out of shuffles where they can, and stay balanced under a hot key.
 
-A large group is cut into slices in proportion to its size. A slice has at least ``_SLICE_ROWS``
-rows and at least one ``_MAX_SLICES``-th of all rows, so fewer than ``_MAX_SLICES`` groups are ever
-cut. That bounds the list of them, which every task gets.
+Each has one plan for all sizes and broadcasts only what has a fixed bound:
+
+- A Bloom filter of at most ``_MAX_FILTER_WORDS`` words tells the rows that cannot have a partner.
+  It is sharp up to some six million keys. With more it lets more rows into the shuffle, which
+  costs time but changes no result.
+- A large group is cut into slices in proportion to its size. A slice has at least ``_SLICE_ROWS``
+  rows and one ``_MAX_SLICES``-th of all rows, so fewer than ``_MAX_SLICES`` groups are ever cut.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import total
-from ordersieve.operators.skew import fits_broadcast, table_bytes
-from ordersieve.workspace import checkpoint, checkpoint_measured
+from ordersieve.workspace import checkpoint_measured
+
+_KEYS_PER_FILTER_WORD = 6
+_MAX_FILTER_WORDS = 1 << 20
 
 _SLICE_ROWS = 64
 _MAX_SLICES = 50_000
 
-# Lower than the session's limit, since a plan here holds several such tables beside long texts.
-_BROADCAST_BYTES = 16 * 1024 * 1024
-
 
 def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a key that few rows share, such as a document's own.
+    """Join wide rows with facts about some of them, on a key that few rows share.
 
-    ``facts`` is computed now and measured; if it is small, the rows are not shuffled.
+    ``how`` is inner, left_semi, left or left_anti, and the key must have one type on both sides.
+    The facts are computed now. Only rows that may have one are shuffled; where the others belong
+    to the result, they are read a second time and passed by.
     """
-    facts, is_small = _measure(facts)
-    return rows.join(facts.hint("broadcast" if is_small else "merge"), key, how)
+    facts, found = checkpoint_measured(facts, count=F.count("*"))
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, min(found["count"] // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS))
+    mask = reduce(Column.bitwiseOR, [_bit(F.shiftright(hashed, at)) for at in (40, 46, 52, 58)])
+    bloom = F.broadcast(facts.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+    joined = rows.join(bloom, may_match, "left_semi").join(facts.hint("merge"), key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom, may_match, "left_anti"), allowMissingColumns=True)
 
 
 def attach_to_groups(
@@ -33,19 +49,12 @@ def attach_to_groups(
 ) -> DataFrame:
     """Join one fact per ``key`` to groups of any size, within which ``spread_by`` varies.
 
-    If the facts count their group's rows in a column ``holders``, the rows are read only once.
+    The facts are computed now, and give the size of their group in a column ``holders``.
     """
-    facts, is_small = _measure(facts)
-    if is_small:
-        return rows.join(F.broadcast(facts), key, how)
-
-    sizes = facts
-    if "holders" not in facts.columns:
-        sizes = checkpoint(rows.groupBy(key).agg(F.count("*").alias("holders")))
-    large = _large_groups(sizes, key)
-    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
-    copies = facts.join(large, key, "left").withColumn("slice", every_slice).drop("slices")
-    sliced = _with_slice(rows, large, key, spread_by)
+    facts, found = checkpoint_measured(facts, holders=total("holders"))
+    slices = _slices(F.col("holders"), found["holders"])
+    copies = facts.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    sliced = _with_slice(rows, facts.select(key, slices.alias("slices")), key, spread_by)
     return sliced.join(copies.hint("merge"), [key, "slice"], how).drop("slice")
 
 
@@ -56,27 +65,23 @@ def stars(pairs: DataFrame) -> DataFrame:
     each of its slices. Its text is then sent once per slice and not once per pair. An optional
     column ``weight`` says for how many ordinary members a large one counts.
     """
-    pairs = checkpoint(pairs)
     weight = F.col("weight") if "weight" in pairs.columns else F.lit(1)
-    sizes = pairs.groupBy("hub").agg(F.sum(weight).alias("holders"))
-    sliced = _with_slice(pairs, _large_groups(sizes, "hub"), "hub", "member")
-    both = F.explode(F.array("hub", "member"))
-    return sliced.select("hub", "slice", both.alias("member")).distinct()
+    pairs, found = checkpoint_measured(pairs, weight=total(weight))
+    hubs = pairs.groupBy("hub").agg(_slices(F.sum(weight), found["weight"]).alias("slices"))
+    both = F.explode(F.array("hub", "member")).alias("member")
+    return _with_slice(pairs, hubs, "hub", "member").select("hub", "slice", both).distinct()
 
 
-def _measure(facts: DataFrame) -> tuple[DataFrame, bool]:
-    facts, measured = checkpoint_measured(facts, size=table_bytes(facts, facts.columns))
-    size = measured["size"]
-    return facts, size <= _BROADCAST_BYTES and fits_broadcast(facts.sparkSession, size)
+def _bit(number: Column) -> Column:
+    """The 64-bit word with one bit set, chosen by the number's last six bits."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 
 
-def _large_groups(sizes: DataFrame, key: str) -> DataFrame:
-    all_rows = sizes.agg(total(F.col("holders"))).first()[0]
-    slice_rows = max(_SLICE_ROWS, all_rows // _MAX_SLICES + 1)
-    slices = F.ceil(F.col("holders") / slice_rows).cast("int")
-    return F.broadcast(sizes.select(key, slices.alias("slices")).where("slices > 1"))
+def _slices(size: Column, all_rows: int) -> Column:
+    return F.ceil(size / max(_SLICE_ROWS, all_rows // _MAX_SLICES + 1)).cast("int")
 
 
-def _with_slice(rows: DataFrame, large: DataFrame, key: str, spread_by: str) -> DataFrame:
+def _with_slice(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    large = F.broadcast(groups.where("slices > 1"))
     number = F.pmod(F.xxhash64(spread_by), F.coalesce("slices", F.lit(1))).cast("int")
     return rows.join(large, key, "left").withColumn("slice", number).drop("slices")

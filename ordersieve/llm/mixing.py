@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.llm.corpus import WORD, indexes, pack, uniform_draw, unpack, whole_text
-from ordersieve.llm.joins import attach_to_groups
+from ordersieve.operators.skew import Groups
 
 # Gives the weight of a source, in a table with one row for each.
 Weights = Callable[[Column], Column]
@@ -68,11 +68,10 @@ def plan_mix(
         size=F.coalesce(size.cast("long"), F.lit(0)),
         draw=uniform_draw("mix", seed),
     )
-    sources = sized.groupBy("origin").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("holders")
-    )
-    rates = _rates(sources.withColumn("weight", weights(F.col("origin.source"))), scale, max_repeats)
-    planned = attach_to_groups(sized, rates, "origin", spread_by="draw")
+    by_source = Groups(sized, ["origin"], spread_by=F.hash("draw"))
+    sources = by_source.agg(F.sum("size").alias("source_size"))
+    weighted = sources.withColumn("weight", weights(F.col("origin.source")))
+    planned = by_source.join(_rates(weighted, scale, max_repeats))
     whole = F.floor("rate")
     copies = whole + (F.col("draw") < F.col("rate") - whole).cast("long")
     facts = {name: F.col(name) for name in ("size", "source_size", "target", "rate")}
@@ -107,7 +106,7 @@ def _rates(sources: DataFrame, scale: float, max_repeats: float) -> DataFrame:
     levels = sources.withColumn("level", F.coalesce(F.try_divide(left, sharing), F.lit(0.0)))
     targets = levels.withColumn("target", F.least(limit, weight * F.max("level").over(everywhere)))
     rate = F.coalesce(F.try_divide("target", source_size), F.lit(0.0))
-    return targets.select("origin", "holders", "source_size", "target", rate.alias("rate"))
+    return targets.withColumn("rate", rate).drop("weight", "level")
 
 
 def _check_weights(weights: Sequence[float]) -> None:

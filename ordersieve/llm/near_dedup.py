@@ -27,12 +27,15 @@ from ordersieve.llm.corpus import doc_key, pack, unpack, whole_text
 from ordersieve.llm.joins import attach, attach_to_groups, stars
 from ordersieve.llm.workers import prepare_workers
 from ordersieve.operators.components import connected_components
+from ordersieve.operators.frames import pool
 from ordersieve.workspace import checkpoint, scratch_tables
 
 # A node weighs 1, and 1 more for every so many shingles; a tile compares two blocks of nodes.
 _SHINGLES_PER_WEIGHT = 2048
 _BLOCK_WEIGHT = 256
 
+_PROFILE = ("n_shingles", "bands", "sketch")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -76,25 +79,22 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     prepare_workers(docs.sparkSession)
     texts = docs.select(doc_key().alias("key"), whole_text().alias("text"))
     with scratch_tables(docs.sparkSession) as store:
-        rows = _with_nodes(store(_profiles(texts, similarity.shingle_words)))
-        nodes = rows.where("node = row_id and n_shingles > 0").drop("row_id")
-        labels = _connect(nodes, texts, similarity, store)
-
-        rows = rows.select("key", "row_id", "node", "n_shingles")
-        rows = attach_to_groups(rows, labels, "node", "row_id", "left")
-        rows = store(rows.withColumn("component", F.coalesce("component", "node")))
-        itself = F.struct("key", "row_id")
-        groups = rows.groupBy("component").agg(
-            F.min(itself).alias("first"), F.count("*").alias("holders")
-        )
-        first = F.coalesce("first", itself)
+        rows = store(_profiles(texts, similarity.shingle_words))
+        rows = rows.withColumn("place", F.struct("key", "row_id"))
+        worded, wordless = rows.where("n_shingles > 0"), rows.where("n_shingles = 0")
+        nodes = store(_nodes(worded))
+        labels = _connect(nodes.select("node", "place.key", *_PROFILE), texts, similarity, store)
+
+        groups = _groups(store(_labelled(nodes.drop(*_PROFILE), labels)))
+        marked = pool(attach_to_groups(worded, groups, "set_hash", "row_id", "left"), wordless)
+        first = F.coalesce("first", "place")
         return checkpoint(
-            attach_to_groups(rows, groups.where("holders > 1"), "component", "row_id", "left").select(
+            marked.select(
                 "key",
                 "key.doc_id",
                 "n_shingles",
                 first["key"]["doc_id"].alias("component_id"),
-                F.coalesce("holders", F.lit(1)).alias("component_size"),
+                F.coalesce("size", F.lit(1)).alias("component_size"),
                 (first["row_id"] == F.col("row_id")).alias("is_first"),
             )
         )
@@ -123,16 +123,25 @@ def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(profile, schema).withColumn("row_id", F.monotonically_increasing_id())
 
 
-def _with_nodes(profiles: DataFrame) -> DataFrame:
-    """Add each row's ``node``, the least ``row_id`` among the rows with the same shingles."""
-    copies = (
-        profiles.where("n_shingles > 0")
-        .groupBy("set_hash")
-        .agg(F.min("row_id").alias("node"), F.count("*").alias("rows"))
-        .where("rows > 1")
+def _nodes(rows: DataFrame) -> DataFrame:
+    """One row per set of shingles: the first that has it, and the number of ``copies``."""
+    first = F.min(F.struct("place", *_PROFILE)).alias("first")
+    sets = rows.groupBy("set_hash").agg(first, F.count("*").alias("copies"))
+    return sets.select("set_hash", "copies", "first.*", F.col("first.place.row_id").alias("node"))
+
+
+def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    joined = nodes.join(labels.hint("merge"), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _groups(nodes: DataFrame) -> DataFrame:
+    """For each set in a component of several rows, that component's ``first`` row and ``size``."""
+    components = nodes.groupBy("component").agg(
+        F.min("place").alias("first"), F.sum("copies").alias("size"), F.count("*").alias("holders")
     )
-    rows = attach_to_groups(profiles, copies.drop("rows"), "set_hash", "row_id", "left")
-    return rows.withColumn("node", F.coalesce("node", "row_id")).drop("set_hash")
+    grouped = attach_to_groups(nodes, components.where("size > 1"), "component", spread_by="node")
+    return grouped.select("set_hash", "first", "size", F.col("copies").alias("holders"))
 
 
 def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store) -> DataFrame:
@@ -145,8 +154,7 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store)
     links = store(_links(_star_tiles(members), nodes, texts, similarity))
     labels = connected_components(links).drop("size")
     # In a bucket of two, the first round has already compared the only pair.
-    members = attach(members.where("holders > 2").drop("hub", "holders"), labels, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = store(_labelled(members.where("holders > 2").drop("hub", "holders"), labels))
     more = _links(_leftover_tiles(members), nodes, texts, similarity)
     return connected_components(links.union(more)).drop("size")
 

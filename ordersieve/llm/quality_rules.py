@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.llm.corpus import WORD, bind, indexes, pack, unpack, whole_text, without_lines
 from ordersieve.llm.joins import attach, attach_to_groups
+from ordersieve.operators.frames import pool
 from ordersieve.workspace import checkpoint
 
 SYMBOL = r"[#*$%&|<>]"
@@ -128,17 +129,21 @@ def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
     """For each ``page`` with boilerplate: the line numbers ``removed``, and ``removed_words``."""
     pages = checkpoint(pages.distinct())
     lines = pages.select("page", F.inline("lines")).withColumn("line", F.struct("page.host", "hash"))
-    hosts = pages.groupBy("page.host").agg(F.count("*").alias("host_pages"))
-    common = (
+    common = checkpoint(
         pages.select("page.host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") > limits.max_line_documents)
+        .agg(F.count("*").alias("line_pages"))
+        .where(F.col("line_pages") > limits.max_line_documents)
+    )
+    hosts = (
+        pool(pages.select("page.*"), common)
+        .groupBy("host")
+        .agg(F.count("text").alias("host_pages"), F.count("hash").alias("holders"))
     )
     frequent = (
-        attach_to_groups(checkpoint(common), hosts, "host", spread_by="hash")
-        .where(F.col("holders") > limits.max_line_share * F.col("host_pages"))
-        .select(F.struct("host", "hash").alias("line"), "holders")
+        attach_to_groups(common, hosts.where("holders > 0"), "host", spread_by="hash")
+        .where(F.col("line_pages") > limits.max_line_share * F.col("host_pages"))
+        .select(F.struct("host", "hash").alias("line"), F.col("line_pages").alias("holders"))
     )
     return (
         attach_to_groups(lines, frequent, "line", spread_by="page")

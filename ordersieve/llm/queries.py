@@ -28,8 +28,9 @@ MIX = {"weights": repeating_weights([3, 1, 2]), "scale": 1.5, "max_repeats": 2}
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> ImportanceModel:
     """The importance model whose target is the documents that have a label of ``quality`` 1."""
-    good = labels.where("quality = 1").select("doc_id")
-    return fit_importance(attach(docs.select("doc_id", "text"), good, "doc_id", "left_semi"), docs)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    good = labels.where("quality = 1").select(doc_id)
+    return fit_importance(attach(docs.select(doc_id, "text"), good, "doc_id", "left_semi"), docs)
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
