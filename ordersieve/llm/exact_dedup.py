@@ -60,10 +60,10 @@ def start_deduplication(
         _locator().alias("locator"),
     )
     # Both branches below read this one shuffle, so that each text is read and hashed only once.
-    arrivals = arrivals.repartition("locator")
+    arrivals = arrivals.select("digest", _precedence().alias("document")).repartition("document")
 
     # The batch's time comes first, so that an entry stays as it is once it is in the state.
-    entry = F.struct(F.current_timestamp().alias("seen_at"), _precedence().alias("document"))
+    entry = F.struct(F.current_timestamp().alias("seen_at"), "document")
     # As an aggregate, the copies in a task are combined before they reach the state's partition.
     by_digest = arrivals.withColumn("entry", entry).groupBy("digest")
     state = by_digest.agg(F.min("entry").alias("first"), F.count("*").alias("seen"))
@@ -160,17 +160,21 @@ def _precedence() -> Column:
 
 def _judge(batch: DataFrame) -> DataFrame:
     """The ledger rows for a batch of arrivals and of the state entries that they touched."""
-    arrivals = batch.where("seen is null").drop("first", "seen")
+    arrivals = batch.where("seen is null").select("digest", "document")
     entries = batch.where("seen > 1").select(
         "digest", F.col("first.document").alias("first"), F.col("seen").alias("holders")
     )
-    first = F.coalesce("first", _precedence())
-    matched = attach_to_groups(arrivals, entries, "digest", "locator", "left").select(
-        *arrivals.columns,
-        first["doc_id"].alias("first_id"),
-        first["locator"].alias("first_locator"),
+    first = F.coalesce("first", "document")
+    matched = checkpoint(
+        attach_to_groups(arrivals, entries, "digest", "document", "left").select(
+            "digest",
+            "document.doc_id",
+            "document.locator",
+            (-F.col("document.shortness")).alias("n_chars"),
+            first["doc_id"].alias("first_id"),
+            first["locator"].alias("first_locator"),
+        )
     )
-    matched = checkpoint(matched)
     is_hit = F.col("locator") != F.col("first_locator")
     hits = matched.where(is_hit).selectExpr("first_locator as hub", "locator as member")
     judged = attach(matched, _collisions(hits), "locator", "left")
