@@ -7,7 +7,7 @@ from ordersieve.functions.times import month_of
 from ordersieve.jobs.run import Run
 from ordersieve.operators.dedup import current_rows
 from ordersieve.operators.validation import invalid_rows, valid_rows
-from ordersieve.schema import BUSINESS_KEY, ORDER_FIELDS
+from ordersieve.schema import BUSINESS_KEY, BY_ORDER_DATE, ORDER_FIELDS
 from ordersieve.sinks.datasets import write_dataset
 from ordersieve.sinks.merging import upsert
 from ordersieve.sinks.table import SnapshotTable
@@ -15,23 +15,23 @@ from ordersieve.sinks.table import SnapshotTable
 
 def current_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table at ``path``. Its partition follows from the key, so a key never changes it."""
-    return SnapshotTable(spark, path, partition_by="order_month")
+    return SnapshotTable(spark, path, "order_month", cluster_by=BY_ORDER_DATE)
 
 
 def load_current_orders(table: SnapshotTable, raw: DataFrame) -> None:
     """Replace the table's content by the current rows of first deliveries."""
-    table.overwrite(_as_new_rows(raw, table.snapshot().version + 1))
+    table.overwrite(_as_new_rows(raw, table.version() + 1))
 
 
 def merge_resends(table: SnapshotTable, resends: DataFrame, run: Run) -> DataFrame:
     """Insert new keys and replace rows that arrived strictly earlier; quarantine invalid rows.
 
-    Only the order months in which a row is replaced are rewritten, and the invalid rows become
+    Only the data files in which a row is replaced are rewritten, and the invalid rows become
     the run's invalid dataset. Returns the table afterwards, with this merge's ``outcome`` for
     each row: ``inserted``, ``updated`` or ``kept``.
     """
     write_dataset(invalid_rows(resends).select(*ORDER_FIELDS, "source_file"), run.folder("invalid"))
-    version = table.snapshot().version + 1
+    version = table.version() + 1
     changes = _as_new_rows(resends, version)
     upsert(table, changes, BUSINESS_KEY, ["arrived_at"], on_update={"change": F.lit("updated")})
     outcome = F.when(F.col("changed_in") == version, F.col("change")).otherwise("kept")

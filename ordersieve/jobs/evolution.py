@@ -1,92 +1,113 @@
 """A text table of order records that gains a column whenever a file brings a new one."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.functions.csv_text import split_fields
-from ordersieve.operators.frames import distinct_values
+from ordersieve.functions.values import total
+from ordersieve.operators.frames import evaluate_once
 from ordersieve.operators.records import file_headers, pick_fields, record_lines
-from ordersieve.schema import ORDER_FIELDS
+from ordersieve.schema import LINE_ID, ORDER_FIELDS, SIGNATURE
+from ordersieve.sinks.merging import replace_files, upsert
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import InputFolder, input_files
-from ordersieve.workspace import checkpoint
-
-# A load fails rather than create a table wider than Spark can plan for.
-MAX_COLUMNS = 10_000
+from ordersieve.workspace import checkpoint, checkpoint_measured
 
 # The table has its own source_file, so a delivered column of that name gains an underscore.
 _LINEAGE_NAME = re.compile(r"_*source_file")
 
 
-def load_order_files(folder: InputFolder, table: SnapshotTable) -> DataFrame:
-    """Append the order files that the table lacks, and return the headers of all order files.
+class EvolvingTable:
+    """The records of all order files, and for each file its signature and its column ``names``.
 
-    An order file has records and an ``order_id`` column. Names are trimmed and lower-cased;
-    empty ones are ignored, and of a repeated name the first column counts. Files that were
-    loaded before are not rewritten when the table widens.
+    An order file has records and an ``order_id`` column. Names are trimmed and lower-cased; empty
+    ones are ignored, and of a repeated name the first column counts. The order fields are stored
+    as columns and all others in a map, so no header is too wide and new names rewrite nothing.
     """
-    files = input_files(folder.listing()).select("file_name", "mtime")
-    lines = folder.lines(files)
-    written = split_fields(F.col("header_line"))
-    headers = checkpoint(
-        file_headers(lines, files)
-        .withColumn("names", F.transform(written, lambda name: F.lower(F.trim(name))))
-        .where((F.col("records") > 0) & F.array_contains("names", "order_id"))
-    )
-    new = headers
-    if table.exists():
-        loaded = table.read().select("source_file").distinct()
-        new = headers.join(loaded, "source_file", "left_anti")
-
-    brought = new.select(F.explode(F.array_remove("names", "")).alias("name"))
-    names = distinct_values(brought, "name", MAX_COLUMNS)
-    wanted = F.lit(names).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
-    layouts = new.withColumn("places", places.cast("array<int>"))
-    records = record_lines(lines, layouts, "places")
-    columns = _plain_names(len(names))
-    rows = pick_fields(records, split_fields(F.col("line_text")), columns)
-    stored_names = [_stored_name(name) for name in names]
-    table.append(rows.select("source_file", *columns).toDF("source_file", *stored_names))
-    return headers
-
-
-def describe_columns(stored: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per delivered column of the table: how full it is, and which file brought it first."""
-    plain = stored.toDF(*_plain_names(len(stored.columns)))
-    filled = [
-        F.struct(F.lit(_delivered_name(name)), F.count_if(F.trim(column) != ""))
-        for name, column in zip(stored.columns, plain.columns, strict=True)
-        if name != "source_file"
-    ]
-    per_column = F.array(*filled).cast("array<struct<column_name: string, filled_values: bigint>>")
-    fullness = plain.agg(per_column.alias("columns"), F.count("*").alias("table_rows"))
-    origins = (
-        headers.withColumn("column_name", F.explode(F.array_distinct("names")))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("files"), F.min(F.struct("mtime", "source_file")).alias("first"))
-    )
-    columns = fullness.select(F.inline("columns"), "table_rows")
-    return columns.join(origins, "column_name", "left").select(
-        "column_name",
-        F.col("column_name").isin(*ORDER_FIELDS).alias("is_order_field"),
-        F.coalesce("files", F.lit(0)).alias("files"),
-        F.col("first.source_file").alias("first_file"),
-        "filled_values",
-        "table_rows",
-    )
 
-
-def _plain_names(count: int) -> list[str]:
-    # Delivered names may hold dots or backticks, so columns are addressed by position.
-    return [f"c{index}" for index in range(count)]
-
-
-def _stored_name(name: str) -> str:
-    return f"_{name}" if _LINEAGE_NAME.fullmatch(name) else name
+    def __init__(self, spark: SparkSession, path: str):
+        self.rows = SnapshotTable(spark, f"{path}/rows", cluster_by=LINE_ID)
+        self.files = SnapshotTable(spark, f"{path}/files")
+
+    def load(self, folder: InputFolder) -> None:
+        """Read the input files that are new or have changed, and store their rows in place."""
+        signature = F.struct(*SIGNATURE).alias("signature")
+        due = input_files(folder.listing()).select("file_name", signature)
+        if self.files.exists():
+            due = due.join(self.files.read(), due.columns, "left_anti")
+        due, found = checkpoint_measured(due, count=F.count("*"))
+        if self.files.exists() and not found["count"]:
+            return
+
+        lines = folder.lines(due)
+        written = split_fields(F.col("header_line"))
+        headers = checkpoint(
+            file_headers(lines, due)
+            .withColumn("header", F.transform(written, lambda name: F.lower(F.trim(name))))
+            .where((F.col("records") > 0) & F.array_contains("header", "order_id"))
+            .withColumn("names", F.array_remove(F.array_distinct("header"), ""))
+        )
+        records = _records(lines, headers)
+        described = headers.select(F.col("source_file").alias("file_name"), "names")
+        files = due.join(described, "file_name", "left")
+
+        # Rows first: if the job stops in between, the next one reads the same files again.
+        self.rows.create_if_missing(records.schema)
+        replace_files(self.rows, due.withColumnRenamed("file_name", "source_file"), records)
+        self.files.create_if_missing(files.schema)
+        upsert(self.files, files, ["file_name"])
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows with their ``source_file`` and a column per name, by default for every name."""
+        if names is None:
+            known = self.files.read().select(F.explode("names")).distinct()
+            names = sorted(name for (name,) in known.collect())
+        columns = [
+            _value_of(name).alias(f"_{name}" if _LINEAGE_NAME.fullmatch(name) else name)
+            for name in names
+        ]
+        return self.rows.read().select("source_file", *columns)
+
+    def describe(self) -> DataFrame:
+        """Per delivered column of the table: how full it is, and which file brought it first."""
+        rows = self.rows.read()
+        order_fields = F.map_from_arrays(F.lit(list(ORDER_FIELDS)), F.array(*ORDER_FIELDS))
+        cells = F.concat(F.map_entries(order_fields), F.map_entries("other_fields"))
+        filled = rows.select(F.inline(cells)).where(F.trim("value") != "")
+        counts = filled.groupBy(F.col("key").alias("column_name")).count()
+        holders = self.files.read().withColumn("column_name", F.explode("names"))
+        oldest = F.min(F.when(F.col("names").isNotNull(), F.struct("signature.mtime", "file_name")))
+        return (
+            holders.unionByName(counts, allowMissingColumns=True)
+            .groupBy("column_name", F.col("column_name").isin(*ORDER_FIELDS).alias("is_order_field"))
+            .agg(
+                F.count("file_name").alias("files"),
+                oldest["file_name"].alias("first_file"),
+                total("count").alias("filled_values"),
+            )
+            .withColumn("table_rows", rows.agg(F.count("*")).scalar())
+        )
+
+
+def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+
+    order_fields = F.lit(list(ORDER_FIELDS))
+    others = F.array_except("names", order_fields)
+    layouts = headers.withColumns(
+        {"places": places(order_fields), "other_places": F.map_from_arrays(others, places(others))}
+    )
+    records = record_lines(lines, layouts, "places", "other_places")
+    split = evaluate_once(records.withColumn("values", split_fields(F.col("line_text"))), ["values"])
+    other_values = F.transform_values("other_places", lambda _, place: F.get("values", place))
+    other_fields = F.map_filter(other_values, lambda _, value: value != "")
+    picked = pick_fields(split, F.col("values"), ORDER_FIELDS)
+    return picked.select(*LINE_ID, *ORDER_FIELDS, other_fields.alias("other_fields"))
 
 
-def _delivered_name(name: str) -> str:
-    return name[1:] if _LINEAGE_NAME.fullmatch(name) else name
+def _value_of(name: str) -> Column:
+    return F.col(name) if name in ORDER_FIELDS else F.try_element_at("other_fields", F.lit(name))

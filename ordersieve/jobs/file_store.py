@@ -7,27 +7,26 @@ from ordersieve.operators.dedup import clean_rows
 from ordersieve.operators.frames import pool
 from ordersieve.operators.skew import Groups, lookup
 from ordersieve.operators.validation import valid_rows
-from ordersieve.schema import BUSINESS_KEY, FILE_KEY
-from ordersieve.sinks.merging import replace_rows
+from ordersieve.schema import BUSINESS_KEY, FILE_KEY, LINE_ID
+from ordersieve.sinks.merging import replace_files
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.workspace import checkpoint
 
 
 class CleanFileStore:
-    """Clean rows in buckets by file name, and the arrival time of the version stored per file.
+    """Clean rows in the order of their files, and the arrival time of each file's stored version.
 
-    A change rewrites only the buckets of the files it concerns.
+    Small deliveries share a data file and a large one fills several. A change rewrites only the
+    data files that hold rows of the deliveries it concerns.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = SnapshotTable(spark, f"{path}/rows", partition_by="file_bucket")
-        self.versions = SnapshotTable(spark, f"{path}/versions")
-
-    def load(self, raw: DataFrame, buckets: int | None = None) -> None:
-        """Replace the content by first deliveries; by default in a bucket per cluster core."""
-        buckets = buckets or raw.sparkSession.sparkContext.defaultParallelism
-        clean = clean_rows(valid_rows(raw)).withColumn("file_bucket", _bucket(buckets))
-        self.rows.overwrite(clean, buckets=buckets)
+        self.rows = SnapshotTable(spark, f"{path}/rows", cluster_by=LINE_ID)
+        self.versions = SnapshotTable(spark, f"{path}/arrivals")
+
+    def load(self, raw: DataFrame) -> None:
+        """Replace the content by first deliveries."""
+        self.rows.overwrite(clean_rows(valid_rows(raw)))
         self.versions.overwrite(_newest(raw, "arrived_at"))
 
     def replace(self, resends: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ class CleanFileStore:
 
         before = self.rows.read()
         # Rows first: if the job stops in between, the next one applies the same versions again.
-        self._swap(applied, fresh)
+        replace_files(self.rows, applied, fresh)
         newest = F.greatest(stored_at, resent_at).alias("arrived_at")
         self.versions.overwrite(files.select("source_file", newest))
         after = self.rows.read()
@@ -71,7 +70,7 @@ class CleanFileStore:
         """
         removed = checkpoint(removed.select(F.col("file_name").alias("source_file")).distinct())
         before = self.rows.read()
-        self._swap(removed)
+        replace_files(self.rows, removed)
         self.versions.overwrite(self.versions.read().join(removed, "source_file", "left_anti"))
         after = self.rows.read()
 
@@ -92,17 +91,6 @@ class CleanFileStore:
             .select("source_file", "removed", "rows_before", "rows_after", "keys_lost")
         )
 
-    def _swap(self, files: DataFrame, fresh: DataFrame | None = None) -> None:
-        """Take the files' rows out of their buckets and put ``fresh`` rows of these files in."""
-        bucket = _bucket(self.rows.snapshot().properties["buckets"])
-        gone = files.select("source_file", bucket.alias("file_bucket"))
-        new = None if fresh is None else fresh.withColumn("file_bucket", bucket)
-        replace_rows(self.rows, gone, ["source_file"], new)
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
-
 
 def _newest(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("source_file").agg(F.max("arrived_at").alias(name))

@@ -7,7 +7,7 @@ from ordersieve.operators.dedup import clean_rows
 from ordersieve.operators.skew import lookup
 from ordersieve.operators.validation import flag_valid, valid_rows
 from ordersieve.session import in_parallel
-from ordersieve.sinks.table import SnapshotTable
+from ordersieve.sinks.datasets import save_table
 from ordersieve.workspace import checkpoint
 
 
@@ -36,9 +36,8 @@ def gate_files(raw: DataFrame, output_dir: str, max_invalid_share: float = 0.25)
     held = flag_valid(rows).where(is_held | ~F.col("is_valid")).select(*raw.columns)
 
     def store(name: str, content: DataFrame) -> DataFrame:
-        table = SnapshotTable(spark, f"{output_dir}/{name}")
-        table.overwrite(content)
-        return table.read().groupBy("source_file").agg(F.count("*").alias(f"{name}_rows"))
+        stored = save_table(content, f"{output_dir}/{name}")
+        return stored.groupBy("source_file").agg(F.count("*").alias(f"{name}_rows"))
 
     published_counts, held_counts = in_parallel(
         spark, lambda: store("published", published), lambda: store("held", held)

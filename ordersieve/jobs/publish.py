@@ -10,13 +10,17 @@ from ordersieve.jobs.cleaning import stamp
 from ordersieve.operators.dedup import clean_rows
 from ordersieve.operators.layouts import conform_records
 from ordersieve.operators.validation import valid_rows
+from ordersieve.schema import BY_ORDER_DATE
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import InputFolder, input_files
 
 
 def curated_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The curated table at ``path``, divided by order month."""
-    return SnapshotTable(spark, path, partition_by="order_month")
+    """The curated table at ``path``, divided by order month.
+
+    It is always written whole, so any tool can read its snapshot's ``location`` as plain Parquet.
+    """
+    return SnapshotTable(spark, path, "order_month", cluster_by=[*BY_ORDER_DATE, "source_file"])
 
 
 def publish_folder(folder: InputFolder, table: SnapshotTable, started_at: datetime) -> None:

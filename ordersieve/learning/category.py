@@ -14,7 +14,7 @@ from ordersieve.functions.values import if_filled, most_frequent
 from ordersieve.operators.dedup import current_rows
 from ordersieve.operators.skew import lookup
 from ordersieve.schema import LINE_ID
-from ordersieve.sinks.table import SnapshotTable
+from ordersieve.sinks.datasets import save_table
 from ordersieve.storage import Storage
 from ordersieve.workspace import checkpoint, checkpoint_measured
 
@@ -67,10 +67,9 @@ def learn_categories(valid: DataFrame, train_before: date, model_dir: str) -> Da
     )
     trains = (F.col("order_date") < train_before) & F.col("category").isNotNull()
 
-    model = SnapshotTable(spark, model_dir)
-    model.overwrite(fit(named.where(trains)))
+    model = save_table(fit(named.where(trains)), f"{model_dir}/words")
     predictions, evaluation = checkpoint_measured(
-        predict(model.read(), named.where(~trains).drop("order_date")),
+        predict(model, named.where(~trains).drop("order_date")),
         held_out_rows=F.count("category"),
         accuracy=F.avg((F.col("category") == F.col("predicted_category")).cast("int")),
     )

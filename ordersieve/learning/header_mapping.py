@@ -16,7 +16,7 @@ from ordersieve.operators.layouts import split_record, with_layout
 from ordersieve.operators.records import file_headers, record_lines
 from ordersieve.operators.skew import Groups, lookup
 from ordersieve.schema import ORDER_FIELDS
-from ordersieve.sinks.table import SnapshotTable
+from ordersieve.sinks.datasets import save_table
 from ordersieve.workspace import checkpoint
 
 
@@ -32,10 +32,9 @@ def propose_mappings(
     headers = checkpoint(headers.where((F.col("records") > 0) & ~F.col("layout.compact")))
     is_foreign = F.array_max("layout.places") < 0
 
-    model = SnapshotTable(lines.sparkSession, model_dir)
-    model.overwrite(fit(lines, headers.where(~is_foreign)))
+    model = save_table(fit(lines, headers.where(~is_foreign)), f"{model_dir}/marks")
     foreign = headers.where(is_foreign)
-    closest = closest_fields(model.read(), lines, foreign)
+    closest = closest_fields(model, lines, foreign)
 
     claims = Window.partitionBy("source_file", "field").orderBy(F.desc("similarity"), "index")
     wins = (F.row_number().over(claims) == 1) & (F.col("similarity") >= min_similarity)

@@ -13,7 +13,7 @@ def effective_changes(
     order: Sequence[str] = (),
     on_update: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The changes that bring a new key or, marked by ``is_update``, replace a stored row.
+    """The changes that bring a new key or replace a stored row, whose ``data_file`` they then name.
 
     Both sides have one row per key, and no null keys. With ``order``, a change replaces a row
     only if it is strictly greater in those columns, so stale and repeated changes drop out.
@@ -21,11 +21,12 @@ def effective_changes(
     """
     place = F.struct(*order) if order else F.lit(True)
     held = F.col("_held")
-    compared = changes.join(stored.select(*keys, place.alias("_held")), list(keys), "left")
+    rivals = stored.select(*keys, place.alias("_held"), "data_file")
+    compared = changes.join(rivals, list(keys), "left")
     if order:
         compared = compared.where(held.isNull() | (place > held))
     updated = {
         name: F.when(held.isNotNull(), value).otherwise(F.col(name))
         for name, value in (on_update or {}).items()
     }
-    return compared.withColumns({**updated, "is_update": held.isNotNull()}).drop("_held")
+    return compared.withColumns(updated).drop("_held")

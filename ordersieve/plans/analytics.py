@@ -10,7 +10,7 @@ from ordersieve.operators.customers import (
 )
 from ordersieve.operators.sales import agreed_products, roll_up_sales
 from ordersieve.operators.validation import valid_rows
-from ordersieve.sinks.table import SnapshotTable
+from ordersieve.sinks.datasets import save_table
 from ordersieve.sources.tables import read_table
 from ordersieve.workspace import new_work_dir
 
@@ -34,16 +34,14 @@ def customer_address_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each customer's addresses with their periods of validity, and read the table back."""
-    table = SnapshotTable(spark, f"{output_dir or new_work_dir(spark, 'history')}/address_history")
-    table.overwrite(address_history(valid_rows(read_table(spark, data_dir, "order_rows"))))
-    return table.read()
+    path = f"{output_dir or new_work_dir(spark, 'history')}/address_history"
+    return save_table(address_history(valid_rows(read_table(spark, data_dir, "order_rows"))), path)
 
 
 def product_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one agreed record per product, and read the table back."""
-    table = SnapshotTable(spark, f"{output_dir or new_work_dir(spark, 'products')}/product_master")
-    table.overwrite(agreed_products(valid_rows(read_table(spark, data_dir, "order_rows"))))
-    return table.read()
+    path = f"{output_dir or new_work_dir(spark, 'products')}/product_master"
+    return save_table(agreed_products(valid_rows(read_table(spark, data_dir, "order_rows"))), path)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

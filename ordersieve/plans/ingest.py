@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersieve.jobs.evolution import describe_columns, load_order_files
+from ordersieve.jobs.evolution import EvolvingTable
 from ordersieve.operators.frames import pool
 from ordersieve.operators.layouts import (
     conform_records,
@@ -14,7 +14,6 @@ from ordersieve.operators.layouts import (
 from ordersieve.operators.profiling import account_for_files, infer_types
 from ordersieve.operators.records import find_malformed, scan_records
 from ordersieve.operators.validation import type_rows
-from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import CapturedFolder, read_input_text
 from ordersieve.sources.tables import read_table
 from ordersieve.workspace import new_work_dir
@@ -70,9 +69,9 @@ def evolve_order_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the order files into a table that keeps all their columns, and describe these."""
-    table = SnapshotTable(spark, f"{output_dir or new_work_dir(spark, 'evolve')}/wide_orders")
-    headers = load_order_files(CapturedFolder.load(spark, data_dir), table)
-    return describe_columns(table.read(), headers)
+    table = EvolvingTable(spark, f"{output_dir or new_work_dir(spark, 'evolve')}/wide_orders")
+    table.load(CapturedFolder.load(spark, data_dir))
+    return table.describe()
 
 
 def folder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

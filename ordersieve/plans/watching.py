@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.jobs.watcher import plan_poll
 from ordersieve.operators.manifest import change_events, diff_manifest, poll_decisions
-from ordersieve.sinks.table import SnapshotTable
+from ordersieve.sinks.datasets import save_table
 from ordersieve.sources.folder import input_files
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.watch_state import inherit_tables, parse_entries
@@ -15,9 +15,8 @@ def load_watch_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the manifest again as one typed table, keeping what old and damaged entries hold."""
-    table = SnapshotTable(spark, f"{output_dir or new_work_dir(spark, 'manifest')}/typed_manifest")
-    table.overwrite(parse_entries(read_table(spark, data_dir, "watch_state")))
-    return table.read()
+    path = f"{output_dir or new_work_dir(spark, 'manifest')}/typed_manifest"
+    return save_table(parse_entries(read_table(spark, data_dir, "watch_state")), path)
 
 
 def manifest_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ TYPED_ORDER_SCHEMA = ", ".join(f"{name} {FIELD_TYPES.get(name, 'string')}" for n
 BUSINESS_KEY = ("order_id", "product_id", "order_date", "customer_id")
 DETAIL_FIELDS = tuple(field for field in ORDER_FIELDS if field not in BUSINESS_KEY)
 
+# The same key in the order in which tables store it, since changes gather in recent days.
+BY_ORDER_DATE = ("order_date", "order_id", "product_id", "customer_id")
+
 # A cleaning run looks for duplicates within one file only.
 FILE_KEY = ("source_file", *BUSINESS_KEY)
 

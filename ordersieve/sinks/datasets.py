@@ -15,9 +15,6 @@ _CSV_DIALECT = {
 WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}}
 _READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": True}}
 
-# Spark's name for the subfolder of null and empty partition values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def write_dataset(
     rows: DataFrame, path: str, file_format: str = "csv", part_files: int | None = None
@@ -32,6 +29,12 @@ def write_dataset(
     rows.write.save(path, file_format, "overwrite", **WRITE_OPTIONS.get(file_format, {}))
 
 
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the content of ``path`` by the rows as plain Parquet, and read them back."""
+    write_dataset(rows, path, "parquet")
+    return read_dataset(rows.sparkSession, path, rows.schema, "parquet")
+
+
 def read_dataset(
     spark: SparkSession, path: str, schema: T.StructType | str, file_format: str = "csv"
 ) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Applying changed rows to a stored table, reading and writing as little of it as possible.
+"""Applying changed rows to a stored table, rewriting only the files that hold one.
 
-Changes are computed once and measured. While their keys are within the broadcast limit, the
-stored rows go from the scan straight to the writer and are never shuffled.
+Those files are found by reading the table's keys alone.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,22 +14,13 @@ from ordersieve.sinks.table import SnapshotTable
 from ordersieve.workspace import checkpoint_measured
 
 
-def replace_rows(
-    table: SnapshotTable, gone: DataFrame, keys: Sequence[str], new: DataFrame | None = None
-) -> None:
-    """Take out all rows whose ``keys`` occur in ``gone``, and put any ``new`` rows in.
-
-    A key may have any number of rows. ``gone`` also names each key's partition; no other is read
-    or written again.
-    """
-    before = table.written_snapshot()
-    gone, partitions, is_small = _measure(table, gone, keys)
-
-    def apply(stored: DataFrame) -> DataFrame:
-        staying = lookup(stored, gone.select(*keys), keys, "left_anti", spread_by=F.hash("*"))
-        return _for_writing(table, staying, stored.limit(0) if new is None else new, is_small)
-
-    table.rewrite(before, partitions, apply)
+def replace_files(table: SnapshotTable, gone: DataFrame, new: DataFrame | None = None) -> None:
+    """Take out all rows of each ``source_file`` in ``gone``, and put any ``new`` rows in."""
+    before, gone = table.snapshot(), gone.select("source_file")
+    owned = lookup(table.scan(before, before.files), gone, ["source_file"], "left_semi")
+    stale = table.files_holding(owned)
+    rows = lookup(table.scan(before, stale), gone, ["source_file"], "left_anti").drop("data_file")
+    table.swap_files(before, stale, rows if new is None else rows.unionByName(new))
 
 
 def upsert(
@@ -42,47 +32,29 @@ def upsert(
 ) -> None:
     """Apply the ``effective_changes``; a key's partition must follow from the key.
 
-    Only partitions in which a row is replaced are written again. Others just gain files, and
-    changes that are all stale leave the table as it is.
+    New keys only add files, and changes that are all stale leave the table as it is. While the
+    changed keys are within the broadcast limit, the stored keys are not shuffled.
     """
-    before = table.written_snapshot()
-    if not before.folders:
-        table.rewrite(before, (), lambda _: table.gathered(changes))
+    before, keys = table.snapshot(), list(keys)
+    partition = F.col(table.partition_by) if table.partition_by else F.lit(0)
+    changes, found = checkpoint_measured(
+        changes, partitions=F.collect_set(partition), size=table_bytes(changes, keys)
+    )
+    if not before.files:
+        table.swap_files(before, (), changes)
         return
 
-    changes, partitions, is_small = _measure(table, changes, keys)
-    rivals = table.scan(before, partitions)
+    is_small = fits_broadcast(table.spark, found["size"])
+    rivals = table.scan(before, before.files)
+    rivals = rivals.where(partition.isin(found["partitions"]) | partition.isNull())
     if is_small:
-        rivals = rivals.join(F.broadcast(changes.select(*keys)), list(keys), "left_semi")
+        rivals = rivals.join(F.broadcast(changes.select(*keys)), keys, "left_semi")
     effective, found = checkpoint_measured(
-        effective_changes(rivals, changes, keys, order, on_update),
-        count=F.count("*"),
-        partitions=F.collect_set(F.when(F.col("is_update"), table.partition())),
+        effective_changes(rivals, changes, keys, order, on_update), count=F.count("*")
     )
-
-    def apply(stored: DataFrame) -> DataFrame:
-        gone = effective.where("is_update").select(*keys).hint("broadcast" if is_small else "merge")
-        return _for_writing(table, stored.join(gone, list(keys), "left_anti"), effective, is_small)
-
     if found["count"]:
-        table.rewrite(before, found["partitions"], apply)
-
-
-def _measure(
-    table: SnapshotTable, changes: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, list[str], bool]:
-    """The changes computed now, their partitions, and whether their keys may be broadcast."""
-    changes, found = checkpoint_measured(
-        changes, partitions=F.collect_set(table.partition()), size=table_bytes(changes, keys)
-    )
-    return changes, found["partitions"], fits_broadcast(table.spark, found["size"])
-
-
-def _for_writing(
-    table: SnapshotTable, staying: DataFrame, new: DataFrame, stayed_in_place: bool
-) -> DataFrame:
-    """Both kinds of rows, gathered by partition unless they still lie as they were read."""
-    new = new.select(*staying.columns)
-    if stayed_in_place:
-        return table.gathered(new).union(staying)
-    return table.gathered(new.union(staying))
+        updates = effective.where(F.col("data_file").isNotNull())
+        stale = table.files_holding(updates)
+        gone = updates.select(*keys).hint("broadcast" if is_small else "merge")
+        staying = table.scan(before, stale).join(gone, keys, "left_anti")
+        table.swap_files(before, stale, staying.unionByName(effective))

@@ -1,185 +1,165 @@
 """Parquet tables that change all or nothing.
 
 Spark's overwrite mode removes the old files before the new ones are complete. Here every write
-goes to a new folder, and only then does a small numbered JSON document name the folders that
-make up the table. Readers follow the newest document, so a write that stops changes nothing.
-Where renaming is atomic, the second of two concurrent writers fails instead of undoing the first.
-Nothing is ever deleted here; ``obsolete_folders`` tells what only older versions still need.
+goes to a new folder under ``versions``, and only then does a numbered JSON pointer under
+``commits`` name the files that make up the table. Readers follow the newest pointer, so a write
+that stops changes nothing, and the second of two concurrent writers fails.
+
+A writer removes what it has itself written and superseded, but keeps the previous version for its
+readers. It never removes what another process wrote; ``obsolete_files`` names that.
 """
 
+import re
 import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersieve.sinks.datasets import NULL_PARTITION
+from ordersieve.session import batched_listing, writer_tasks
 from ordersieve.sources.tables import no_rows
 from ordersieve.storage import Storage, literal_path
 
-# A partition that additions have spread over this many folders is written anew as one.
-MAX_FOLDERS_PER_PARTITION = 32
+# A change rewrites the files that it touches, so they are kept to some tens of megabytes.
+ROWS_PER_FILE = 1_000_000
 
-# Rebalancing splits a partition only once it is large; before that, this many tasks share it.
-_WRITERS_PER_PARTITION = 8
+_OWN_PART = re.compile(r".*/(write=v(\d+)-.*)", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The table as one write left it; version 0 is the table before its first write."""
+    """The table as one write left it; ``files`` are relative to its ``versions`` folder."""
 
-    version: int = 0
-    schema: T.StructType = field(default_factory=T.StructType)
-    folders: Sequence[str] = ()
-    properties: Mapping[str, object] = field(default_factory=dict)
+    version: int
+    schema: T.StructType
+    files: Sequence[str]
+    # A plain Parquet dataset with just this content, if the version was written whole.
+    location: str | None
 
 
 class SnapshotTable:
-    """A table at ``path``, optionally divided by a column with few values, such as a month."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    """A table at ``path``, optionally in a subfolder for each value of ``partition_by``.
+
+    Rows that are close in ``cluster_by`` share a file, so that related changes touch few files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._order = [*filter(None, [partition_by]), *cluster_by]
         self._storage = Storage(spark)
+        self._root = f"{path}/versions"
+        self._made: set[str] = set()
+        self._last_used: set[str] = set()
+
+    def version(self) -> int:
+        """The number of the newest complete write, or 0 before the first."""
+        newest = self._storage.last_name(f"{self.path}/commits", "[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._has_version(1)
-
-    def snapshot(self) -> Snapshot:
-        """The newest complete state, found without listing the many that a stream leaves."""
-        bound = 1
-        while self._has_version(bound):
-            bound *= 2
-        version = bisect_left(range(1, bound), True, key=lambda each: not self._has_version(each))
-        return self._snapshot_at(version) if version else Snapshot()
-
-    def written_snapshot(self) -> Snapshot:
-        """Like ``snapshot``, for a table that has to exist."""
-        snapshot = self.snapshot()
-        if snapshot.version == 0:
+        return self.version() > 0
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The table's newest state, or that of the given version."""
+        version = version or self.version()
+        if version == 0:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return snapshot
+        pointer = self._storage.read_json(self._pointer(version))
+        location = pointer["folder"] and f"{self._root}/{pointer['folder']}"
+        schema = T.StructType.fromJson(pointer["schema"])
+        return Snapshot(version, schema, pointer["files"], location)
 
     def read(self) -> DataFrame:
-        """The newest complete content; later writes do not affect the result."""
-        snapshot = self.written_snapshot()
-        return self.scan(snapshot, map(self._partition_of, snapshot.folders))
-
-    def scan(self, snapshot: Snapshot, partitions: Iterable[str]) -> DataFrame:
-        """The rows that a snapshot has in the named partitions."""
-        wanted = set(partitions)
-        folders = [folder for folder in snapshot.folders if self._partition_of(folder) in wanted]
-        if not folders:
-            return no_rows(self.spark, snapshot.schema)
-        paths = [literal_path(f"{self.path}/data/{folder}") for folder in folders]
-        reader = self.spark.read.schema(snapshot.schema)
-        if self.partition_by is None:
-            return reader.parquet(*paths)
-        reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*snapshot.schema.names)
-
-    def partition(self) -> Column:
-        """The name of a row's partition; an undivided table has just one."""
-        if self.partition_by is None:
-            return F.lit("")
-        value = F.col(self.partition_by).cast("string")
-        return F.when(value != "", value).otherwise(NULL_PARTITION)
-
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Give a small partition few tasks, and so few files, and share a large one among many."""
-        if self.partition_by is None:
-            return rows
-        salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_WRITERS_PER_PARTITION)))
-        return salted.hint("rebalance", self.partition_by, "_salt").drop("_salt")
+        """The newest complete content; the next write does not affect the result."""
+        snapshot = self.snapshot()
+        return self.scan(snapshot, snapshot.files).drop("data_file")
+
+    def scan(self, snapshot: Snapshot, files: Collection[str]) -> DataFrame:
+        """The rows in these files of a snapshot, each with the ``data_file`` that holds it."""
+        if not files:
+            return no_rows(self.spark, snapshot.schema).withColumn("data_file", F.lit(""))
+        reader = self.spark.read.schema(snapshot.schema).option("basePath", self._root)
+        with batched_listing(self.spark):
+            rows = reader.parquet(*[literal_path(f"{self._root}/{name}") for name in files])
+        return rows.select(*snapshot.schema.names, F.col("_metadata.file_path").alias("data_file"))
+
+    def files_holding(self, scanned: DataFrame) -> list[str]:
+        """The files that these rows of a ``scan`` came from."""
+        found = scanned.select("data_file").distinct().collect()
+        return [_OWN_PART.match(unquote(row.data_file))[1] for row in found]
 
     def create_if_missing(self, schema: T.StructType) -> None:
         """Start as an empty table, so that readers need not wait for the first write."""
         if not self.exists():
-            self._commit(Snapshot(), schema=schema)
-
-    def overwrite(self, rows: DataFrame, **properties) -> None:
-        """Replace the whole content; ``properties`` are kept with the table for later writers."""
-        before = self.snapshot()
-        folders = self._write(self.gathered(rows))
-        self._commit(before, schema=rows.schema, folders=folders, properties=properties)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. The table gains any new columns, and earlier rows read as null in them."""
-        before = self.snapshot()
-        new_columns = [column for column in rows.schema if column.name not in before.schema.names]
-        folders = [*before.folders, *self._write(self.gathered(rows))]
-        self._commit(before, schema=T.StructType([*before.schema, *new_columns]), folders=folders)
-
-    def rewrite(
-        self, before: Snapshot, partitions: Iterable[str], apply: Callable[[DataFrame], DataFrame]
+            self._commit(1, schema, files=[])
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole content, even if the table is damaged."""
+        version = self.version() + 1
+        folder, files = self._write(rows, version, writer_tasks(self.spark))
+        self._commit(version, rows.schema, files, folder)
+
+    def swap_files(self, before: Snapshot, stale: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the ``stale`` files, if the table is still as ``before``."""
+        kept = sorted(set(before.files).difference(stale))
+        tasks = None if kept else writer_tasks(self.spark)
+        _, files = self._write(rows.select(*before.schema.names), before.version + 1, tasks)
+        self._commit(before.version + 1, before.schema, [*kept, *files])
+
+    def obsolete_files(self) -> list[str]:
+        """The files that the last two versions do not use; never those of a write in progress."""
+        version = self.version()
+        if version < 2:
+            return []
+        used = {*self.snapshot(version - 1).files, *self.snapshot(version).files}
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stored = reader.load(literal_path(self._root)).inputFiles()
+        found = [_OWN_PART.match(unquote(uri)).groups() for uri in stored]
+        unused = [name for name, number in found if name not in used and int(number) <= version]
+        return [f"{self._root}/{name}" for name in sorted(unused)]
+
+    def _write(self, rows: DataFrame, version: int, tasks: int | None) -> tuple[str, list[str]]:
+        """Write to a new folder; without a number of tasks, Spark chooses it by the rows' size."""
+        if self._order:
+            ranges = rows.repartitionByRange(*filter(None, [tasks]), *self._order)
+            rows = ranges.sortWithinPartitions(*self._order)
+        folder = f"write=v{version}-{uuid.uuid4().hex}"
+        target = f"{self._root}/{folder}"
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(target, partitionBy=self.partition_by)
+        written = self.spark.read.schema(rows.schema).parquet(literal_path(target)).inputFiles()
+        files = [_OWN_PART.match(unquote(uri))[1] for uri in written]
+        self._made.update(f"{self._root}/{name}" for name in [folder, *files])
+        return folder, files
+
+    def _commit(
+        self, version: int, schema: T.StructType, files: list[str], folder: str | None = None
     ) -> None:
-        """Replace the named partitions by ``apply`` of their rows, if the table is as ``before``.
-
-        Rows that the result has for other partitions are added to those. ``apply`` is also given
-        any partitions that are spread over too many folders, and returns its rows ``gathered``.
-        """
-        spread = Counter(map(self._partition_of, before.folders))
-        crowded = [name for name, count in spread.items() if count >= MAX_FOLDERS_PER_PARTITION]
-        stale = {*partitions, *crowded}
-        rows = apply(self.scan(before, stale)).select(*before.schema.names)
-        kept = [folder for folder in before.folders if self._partition_of(folder) not in stale]
-        self._commit(before, folders=[*kept, *self._write(rows)])
-
-    def clear(self) -> None:
-        """Leave the table without rows."""
-        self._commit(self.written_snapshot(), folders=())
-
-    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders of earlier versions that none of the newest ``keep_versions`` uses.
-
-        They may be removed once their readers have ended. A write in progress is never among them.
-        """
-        if keep_versions < 1:
-            raise ValueError("The newest version has to be kept")
-        oldest_kept = self.snapshot().version - keep_versions + 1
-        earlier = set()
-        for version in range(1, oldest_kept):
-            earlier.update(self._snapshot_at(version).folders)
-        # A folder that has left the table never returns, so the oldest kept version decides.
-        unused = earlier.difference(self._snapshot_at(oldest_kept).folders) if earlier else ()
-        paths = [f"{self.path}/data/{folder}" for folder in sorted(unused)]
-        return [path for path in paths if self._storage.exists(path)]
-
-    def _partition_of(self, folder: str) -> str:
-        return "" if self.partition_by is None else unquote(folder.rpartition("=")[2])
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/data/{name}"
-        rows.write.parquet(target, partitionBy=self.partition_by)
-        if self.partition_by is None:
-            return [name]
-        written = self._storage.glob(target, f"{self.partition_by}=*")
-        return [f"{name}/{partition.name}" for partition in written]
-
-    def _snapshot_at(self, version: int) -> Snapshot:
-        commit = self._storage.read_json(self._commit_path(version))
-        schema = T.StructType.fromJson(commit["schema"])
-        return Snapshot(version, schema, commit["folders"], commit["properties"])
-
-    def _commit(self, before: Snapshot, **changed) -> None:
-        after = replace(before, version=before.version + 1, **changed)
-        commit = {
-            "schema": after.schema.jsonValue(),
-            "folders": list(after.folders),
-            "properties": dict(after.properties),
-        }
-        self._storage.write_json(self._commit_path(after.version), commit, overwrite=False)
-
-    def _has_version(self, version: int) -> bool:
-        return self._storage.exists(self._commit_path(version))
-
-    def _commit_path(self, version: int) -> str:
+        if self.version() >= version:
+            raise FileExistsError(f"Version {version} of {self.path} already exists")
+        pointer = self._pointer(version)
+        content = {"folder": folder, "files": files, "schema": schema.jsonValue()}
+        self._storage.write_json(pointer, content, overwrite=False)
+        self._made.add(pointer)
+
+        folders = {folder, *(name.partition("/")[0] for name in files)} - {None}
+        used = {pointer, *(f"{self._root}/{name}" for name in [*folders, *files])}
+        for superseded in self._made - used - self._last_used:
+            self._storage.remove_own(superseded)
+            self._made.remove(superseded)
+        self._last_used = used
+
+    def _pointer(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"

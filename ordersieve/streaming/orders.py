@@ -3,19 +3,20 @@
 None of them sets a watermark, because order lines can arrive months late and must still count.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersieve.functions.times import month_of, utc_date
 from ordersieve.jobs.current_table import current_table
+from ordersieve.operators.dedup import keep_last
 from ordersieve.operators.monitoring import quality_by_hour
 from ordersieve.operators.resends import all_deliveries
-from ordersieve.operators.skew import line_block
 from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.schema import BUSINESS_KEY, DELIVERY_ORDER, TYPED_ORDER_SCHEMA
-from ordersieve.sinks.buffered import BufferedTable
 from ordersieve.sinks.datasets import read_dataset
+from ordersieve.sinks.merging import upsert
 from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.tables import no_rows
 from ordersieve.storage import Storage
@@ -23,9 +24,6 @@ from ordersieve.streaming.runner import start, state_on_disk, store_updates
 
 _TYPED_ROW = f"source_file string, line_no bigint, arrived_at timestamp, {TYPED_ORDER_SCHEMA}"
 
-# Copies of one key are thinned out by this many tasks before they meet in one.
-_DEDUP_SALTS = 1024
-
 
 def route_rows(raw: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each typed row to ``rows/route=valid`` or ``rows/route=invalid``, exactly once.
@@ -62,16 +60,8 @@ def emit_first_deliveries(
     """Append a valid row to ``clean`` when its business key is first seen, and never again.
 
     The keys are remembered for good, so they are kept in Spark's disk-backed state store.
-    Streaming deduplication does not combine rows before its shuffle; a first, salted one stands
-    in for that.
     """
-    firsts = (
-        valid_rows(raw)
-        .withColumn("salt", F.pmod(line_block(), F.lit(_DEDUP_SALTS)))
-        .dropDuplicates([*BUSINESS_KEY, "salt"])
-        .drop("salt")
-        .dropDuplicates(list(BUSINESS_KEY))
-    )
+    firsts = _thin_out(valid_rows(raw)).dropDuplicates(list(BUSINESS_KEY))
     writer = firsts.writeStream.format("parquet").option("path", f"{output_dir}/clean")
     with state_on_disk(raw.sparkSession):
         return start(writer, output_dir, every)
@@ -82,10 +72,9 @@ def read_first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read_written(spark, f"{output_dir}/clean", _TYPED_ROW)
 
 
-def live_orders(spark: SparkSession, output_dir: str) -> BufferedTable:
+def live_orders(spark: SparkSession, output_dir: str) -> SnapshotTable:
     """The table that ``keep_orders_current`` fills: a key's latest row, a resend winning a tie."""
-    order = [*DELIVERY_ORDER, "is_resend"]
-    return BufferedTable(current_table(spark, output_dir), BUSINESS_KEY, order)
+    return current_table(spark, output_dir)
 
 
 def keep_orders_current(
@@ -99,9 +88,13 @@ def keep_orders_current(
     valid = valid_rows(all_deliveries(first, resends))
     rows = valid.withColumn("order_month", month_of("order_date"))
     orders = live_orders(first.sparkSession, output_dir)
-    orders.table.create_if_missing(rows.schema)
-    writer = rows.writeStream.foreachBatch(lambda batch, _: orders.upsert(batch))
-    return start(writer, output_dir, every)
+    orders.create_if_missing(rows.schema)
+    order = [*DELIVERY_ORDER, "is_resend"]
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        upsert(orders, keep_last(batch, BUSINESS_KEY, order), BUSINESS_KEY, order)
+
+    return start(rows.writeStream.foreachBatch(store_batch), output_dir, every)
 
 
 def hourly_table(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -117,6 +110,23 @@ def monitor_by_hour(raw: DataFrame, output_dir: str, every: str | None = None) -
     return start(store_updates(hours, table, ["window_start"]), output_dir, every)
 
 
+def _thin_out(rows: DataFrame) -> DataFrame:
+    """Pass on one row per business key of every few thousand rows, remembering nothing.
+
+    Streaming deduplication does not combine rows before its shuffle, so without this all copies
+    of a key would meet in one task.
+    """
+    keys = list(BUSINESS_KEY)
+
+    def first_of_each_key(batches):
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("place", [range(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)
+
+
 def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not Storage(spark).exists(path):
         return no_rows(spark, schema)

@@ -15,7 +15,6 @@ from ordersieve.operators.validation import judge_rows, valid_rows
 from ordersieve.plans import models
 from ordersieve.plans.shared_sql import FOLDER, ORDERS
 from ordersieve.schema import LINE_ID, ORDER_FIELDS
-from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import read_input_text
 from tests.support import (
     HEADER,
@@ -52,7 +51,7 @@ def test_categories_beat_the_commonest_answer_by_far(spark, test_data, tmp_path)
     assert read_json(model_dir / "evaluation.json")["accuracy"] == pytest.approx(accuracy)
     # Made-up names: one of known words, and one of which the model knows nothing.
     unseen = orders(spark, order(product_name="Brandnew Tent"), order(product_name="???"))
-    saved = SnapshotTable(spark, str(model_dir)).read()
+    saved = spark.read.parquet(f"{model_dir}/words")
     answers = rows_of(category.predict(saved, unseen), "line_no", "predicted_category")
     assert answers == [(1, "Camping"), (2, commonest)]
 

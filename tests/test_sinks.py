@@ -1,18 +1,18 @@
 """What is written must come back the same, and a table must never be seen half changed."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ordersieve.sinks.buffered import BufferedTable
 from ordersieve.sinks.datasets import read_dataset, write_dataset
 from ordersieve.sinks.folders import write_folders
-from ordersieve.sinks.merging import replace_rows, upsert
-from ordersieve.sinks.table import Snapshot, SnapshotTable
-from ordersieve.storage import Storage
+from ordersieve.sinks.merging import replace_files, upsert
+from ordersieve.sinks.table import SnapshotTable
 from tests.support import assert_same_rows, at, rows_of
 
 # Made-up values that CSV tends to damage.
@@ -47,12 +47,7 @@ def test_a_dataset_comes_back_as_written(spark, tmp_path, awkward, file_format):
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "remote"])
-def test_folders_are_the_same_on_any_file_system(
-    spark, tmp_path, awkward, monkeypatch, file_format, is_mounted
-):
-    if not is_mounted:
-        monkeypatch.setattr(Storage, "mounted_path", lambda storage, path: None)
+def test_each_key_gets_a_folder_and_earlier_ones_go(spark, tmp_path, awkward, file_format):
     path, columns = tmp_path / "by_sender", awkward.columns[:-1]
     earlier = awkward.withColumn("sender", F.lit("earlier"))
     for rows in (earlier, awkward):
@@ -78,84 +73,71 @@ def test_readers_keep_the_old_content_until_a_write_is_complete(spark, tmp_path)
     assert rows_of(early_reader) == [(1, "jan"), (2, "feb")]
 
 
-def kept_partitions(table: SnapshotTable, before: Snapshot) -> list[str]:
-    """The partitions whose folders are still those of the earlier snapshot."""
-    kept = set(before.folders) & set(table.snapshot().folders)
-    return sorted(folder.rpartition("=")[2] for folder in kept)
-
-
-def test_replacing_rows_leaves_other_partitions_alone(spark, tmp_path, both_paths):
-    table = SnapshotTable(spark, str(tmp_path), partition_by="month")
-    table.overwrite(months(spark, (1, "jan"), (2, "a/b=c"), (3, None), (6, "a/b=c"), (7, None)))
-    before = table.snapshot()
-    gone, new = months(spark, (6, "a/b=c"), (7, None)), months(spark, (4, "a/b=c"), (5, None))
-    replace_rows(table, gone, ["n"], new)
-    assert rows_of(table.read()) == [(1, "jan"), (2, "a/b=c"), (3, None), (4, "a/b=c"), (5, None)]
-    assert kept_partitions(table, before) == ["jan"]
+def test_a_table_written_whole_is_plain_parquet_at_its_location(spark, tmp_path):
+    for rows in ([(1, "jan"), (2, "feb")], [(3, "feb")]):
+        table = SnapshotTable(spark, f"{tmp_path}/a [1] 100%", partition_by="month")
+        table.overwrite(months(spark, *rows))
+        assert rows_of(pq.read_table(table.snapshot().location)) == rows_of(table.read()) == rows
 
 
-def test_an_upsert_rewrites_only_partitions_in_which_a_row_is_replaced(spark, tmp_path, both_paths):
-    table = SnapshotTable(spark, str(tmp_path), partition_by="month")
-    table.overwrite(versions(spark, (1, "jan", 5, "a"), (2, "feb", 5, "b"), (3, "feb", 5, "c")))
+def test_replacing_a_delivery_rewrites_only_its_own_data_files(
+    spark, tmp_path, monkeypatch, both_paths
+):
+    monkeypatch.setattr("ordersieve.sinks.table.ROWS_PER_FILE", 20)
+    rows = [(f"{n // 10:03d}" if n < 500 else "large", n) for n in range(1000)]
+    schema = "source_file string, line_no long"
+    table = SnapshotTable(spark, str(tmp_path), cluster_by=["source_file", "line_no"])
+    table.overwrite(spark.createDataFrame(rows, schema))
+    before = set(table.snapshot().files)
+
+    resent = spark.createDataFrame([("007", 1)], schema)
+    replace_files(table, resent, resent)
+    assert rows_of(table.read()) == sorted([("007", 1), *[r for r in rows if r[0] != "007"]])
+    assert len(before) >= 50 and len(before - set(table.snapshot().files)) <= 2
+
+
+def test_an_upsert_rewrites_only_files_in_which_a_row_is_replaced(spark, tmp_path, both_paths):
+    table = SnapshotTable(spark, str(tmp_path), partition_by="month", cluster_by=["n"])
+    stored = [(n, ["jan", "a/b=c", None][n % 3], 5, "old") for n in range(90)]
+    table.overwrite(versions(spark, *stored))
     before = table.snapshot()
-    changes = versions(spark, (1, "jan", 5, "stale"), (4, "jan", 1, "new"), (2, "feb", 6, "later"))
+    changes = versions(
+        spark, (0, "jan", 5, "stale"), (99, "jan", 1, "new"), (1, "a/b=c", 6, "x"), (2, None, 6, "y")
+    )
+    notes = {**dict.fromkeys(range(90), "old"), 1: "X", 2: "Y", 99: "new"}
     for _ in range(2):
         upsert(table, changes, ["n"], ["version"], on_update={"note": F.upper("note")})
-        assert rows_of(table.read(), "n", "note") == [(1, "a"), (2, "LATER"), (3, "c"), (4, "new")]
-        assert kept_partitions(table, before) == ["jan"]
-        assert table.snapshot().version == before.version + 1
-
-
-def test_small_changes_show_at_once_but_are_merged_only_when_they_add_up(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), partition_by="month")
-    table.overwrite(versions(spark, *[(n, "jan", 5, "old") for n in range(10)]))
-    loaded, notes = table.snapshot(), dict.fromkeys(range(10), "old")
-    buffered = BufferedTable(table, ["n"], ["version"], merge_share=0.5)
-
-    buffered.upsert(versions(spark, (1, "jan", 7, "new"), (1, "jan", 6, "x"), (2, "jan", 4, "x")))
-    buffered.upsert(versions(spark, (1, "jan", 6, "x"), (10, "feb", 1, "new")))
-    notes |= {1: "new", 10: "new"}
-    assert rows_of(buffered.read(), "n", "note") == sorted(notes.items())
-    assert table.snapshot() == loaded
-
-    buffered.upsert(versions(spark, (3, "jan", 6, "new")))
-    for merged in (table, buffered):
-        assert rows_of(merged.read(), "n", "note") == sorted({**notes, 3: "new"}.items())
-
-
-def test_many_insertions_do_not_leave_many_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ordersieve.sinks.table.MAX_FOLDERS_PER_PARTITION", 2)
-    table = SnapshotTable(spark, str(tmp_path))
-    table.create_if_missing(months(spark).schema)
-    for n in range(5):
-        upsert(table, months(spark, (n, "jan")), ["n"])
-        assert table.snapshot().version == n + 2
-        assert len(table.snapshot().folders) <= 2
-    assert rows_of(table.read()) == [(n, "jan") for n in range(5)]
+        assert rows_of(table.read(), "n", "note") == sorted(notes.items())
+        assert len(before.files) >= 8 and len(set(before.files) - set(table.snapshot().files)) == 2
+        assert table.version() == before.version + 1
 
 
 def test_of_two_concurrent_writers_the_second_fails(spark, tmp_path, monkeypatch):
     slow, quick = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
     quick.overwrite(months(spark, (1, "jan")))
 
-    def overtaken() -> Snapshot:
+    def overtaken():
         seen = quick.snapshot()
         quick.overwrite(months(spark, (2, "feb")))
         return seen
 
     monkeypatch.setattr(slow, "snapshot", overtaken)
-    with pytest.raises(Py4JJavaError, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         upsert(slow, months(spark, (3, "mar")), ["n"])
     assert rows_of(quick.read()) == [(2, "feb")]
 
 
-def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), partition_by="month")
-    table.overwrite(months(spark, (1, "jan"), (2, "feb")))
-    replace_rows(table, months(spark, (2, "feb")), ["n"], months(spark, (3, "feb")))
-    assert table.obsolete_folders(keep_versions=2) == []
-    (obsolete,) = table.obsolete_folders(keep_versions=1)
-    assert rows_of(spark.read.parquet(obsolete)) == [(2,)]
+def test_a_writer_removes_its_own_superseded_files_and_only_names_those_of_others(spark, tmp_path):
+    def on_disk(paths) -> list[int]:
+        return sorted(n for path in paths for (n,) in rows_of(pq.read_table(path), "n"))
+
+    SnapshotTable(spark, str(tmp_path), cluster_by=["n"]).overwrite(months(spark, (0, "jan")))
+    table = SnapshotTable(spark, str(tmp_path), cluster_by=["n"])
+    for n in range(1, 5):
+        table.overwrite(months(spark, (n, "jan")))
+    assert on_disk(tmp_path.rglob("part-*.parquet")) == [0, 3, 4]
+    assert len(list(tmp_path.glob("versions/*"))) == len(list(tmp_path.glob("commits/0*"))) == 3
+    assert on_disk(map(Path, table.obsolete_files())) == [0]
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):

@@ -7,12 +7,11 @@ import pytest
 from ordersieve.jobs.archive import ArchiveMismatch, archive_inputs
 from ordersieve.jobs.cleaning import count_files
 from ordersieve.jobs.current_table import current_table, load_current_orders, merge_resends
-from ordersieve.jobs.evolution import load_order_files
+from ordersieve.jobs.evolution import EvolvingTable
 from ordersieve.jobs.file_store import CleanFileStore
 from ordersieve.jobs.gate import gate_files
 from ordersieve.jobs.publish import curated_table, publish_folder
 from ordersieve.jobs.run import Run
-from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import CapturedFolder, CsvFolder
 from tests.support import (
     TEN_LINES,
@@ -49,10 +48,10 @@ def test_merging_resends_twice_changes_no_row(spark, tmp_path):
 
 def test_replacing_and_purging_twice_changes_no_row(spark, tmp_path):
     store = CleanFileStore(spark, str(tmp_path))
-    store.load(orders(spark, *[order(source_file=name) for name in "abc"]), buckets=64)
+    store.load(orders(spark, *[order(source_file=name) for name in "abc"]))
     resends = orders(spark, order(source_file="a", order_id="SO-2", arrived_at=at(11)))
     removed = spark.createDataFrame([("b",)], "file_name string")
-    loaded = set(store.rows.snapshot().folders)
+    loaded = set(store.rows.snapshot().files)
 
     for outcome in ("replaced", "stale"):
         assert ("a", outcome) in rows_of(store.replace(resends), "source_file", "outcome")
@@ -60,7 +59,7 @@ def test_replacing_and_purging_twice_changes_no_row(spark, tmp_path):
         assert rows_of(store.rows.read(), "source_file", "order_id") == [
             ("a", "SO-2"), ("c", "SO-1"),
         ]
-    assert len(loaded & set(store.rows.snapshot().folders)) == 1
+    assert len(loaded & set(store.rows.snapshot().files)) == 1
 
 
 def test_publishing_drops_the_months_that_only_the_old_content_had(spark, tmp_path):
@@ -72,18 +71,32 @@ def test_publishing_drops_the_months_that_only_the_old_content_had(spark, tmp_pa
 
 
 def test_a_widened_table_keeps_its_earlier_rows_and_files(spark, tmp_path):
-    table = SnapshotTable(spark, f"{tmp_path}/wide")
+    table = EvolvingTable(spark, f"{tmp_path}/wide")
     folder = CsvFolder(spark, write_files(tmp_path / "in", {"a.csv": ["order_id,city", "1,X"]}))
-    load_order_files(folder, table)
-    first_load = table.snapshot().folders
+    table.load(folder)
+    first_load = set(table.rows.snapshot().files)
 
     write_files(tmp_path / "in", {"b.csv": [" Coupon ,ORDER_ID", "SAVE,2"], "c.csv": ["x", "1"]})
     for _ in range(2):
-        load_order_files(folder, table)
+        table.load(folder)
         assert rows_of(table.read(), "source_file", "order_id", "city", "coupon") == [
             ("a.csv", "1", "X", None), ("b.csv", "2", None, "SAVE"),
         ]
-    assert table.snapshot().folders[:1] == first_load
+    assert first_load < set(table.rows.snapshot().files)
+
+
+def test_a_rewritten_file_replaces_its_rows_and_no_header_is_too_wide(spark, tmp_path):
+    table = EvolvingTable(spark, f"{tmp_path}/wide")
+    folder = CsvFolder(spark, write_files(tmp_path / "in", {"a.csv": ["order_id,city", "1,X"]}))
+    table.load(folder)
+    many = ",".join(f"c{n}" for n in range(10_001))
+    write_files(tmp_path / "in", {"a.csv": [f"order_id,coupon,{many}", "1,", f"2,SAVE,{many}"]})
+    table.load(folder)
+    assert rows_of(table.read(["order_id", "coupon", "c10000"])) == [
+        ("a.csv", "1", None, None), ("a.csv", "2", "SAVE", "c10000"),
+    ]
+    described = rows_of(table.describe())
+    assert len(described) == 10_003 and ("coupon", False, 1, "a.csv", 1, 2) in described
 
 
 def test_an_archive_can_be_replayed_and_is_never_rewritten(spark, tmp_path):
@@ -111,6 +124,6 @@ def test_the_gate_holds_rows_with_their_original_text(spark, tmp_path):
     good = [order(source_file="good", sales=text) for text in ("$1", "$2", " n/a ")]
     bad = [order(source_file="bad", sales=text) for text in ("$3", "?")]
     gate_files(orders(spark, *good, *bad), str(tmp_path), max_invalid_share=0.4)
-    published, held = (SnapshotTable(spark, f"{tmp_path}/{name}") for name in ("published", "held"))
-    assert rows_of(published.read(), "source_file", "sales") == [("good", 1.0)]
-    assert rows_of(held.read(), "sales") == [(" n/a ",), ("$3",), ("?",)]
+    published, held = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("published", "held"))
+    assert rows_of(published, "source_file", "sales") == [("good", 1.0)]
+    assert rows_of(held, "sales") == [(" n/a ",), ("$3",), ("?",)]
