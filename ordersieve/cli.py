@@ -10,6 +10,7 @@ import inspect
 import json
 import logging
 import os
+import posixpath
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -30,19 +31,23 @@ from ordersieve.jobs.watcher import poll_folder
 from ordersieve.session import build_session, check_cluster
 from ordersieve.sources.folder import CsvFolder
 from ordersieve.sources.watch_state import inherit_files
-from ordersieve.streaming.arrivals import clean_arrivals
+from ordersieve.storage import Storage
+from ordersieve.streaming.arrivals import follow_folder
 from ordersieve.workspace import disposable_checkpoints
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean all input files, or the chosen ones; duplicates are sought within each file."""
     folder = CsvFolder(spark, args.input)
+    is_list = args.files and args.files.strip()
+    _refuse_other_folders(folder, args.files.split(":") if is_list else [args.glob or ""])
     return serve_request(folder, _run_of(args), args.files, args.glob, _options_of(args))
 
 
 def pool(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean the files that match a pattern as one source, finding duplicates across them."""
     folder = CsvFolder(spark, args.input)
+    _refuse_other_folders(folder, [args.pattern])
     return clean_pattern(folder, args.pattern, _run_of(args), _options_of(args))
 
 
@@ -55,9 +60,7 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean new files batch by batch, resuming where the last call ended."""
-    folder = CsvFolder(spark, args.input)
-    query = clean_arrivals(folder.arrivals(), folder, args.output, args.every, _options_of(args))
-    query.awaitTermination()
+    follow_folder(CsvFolder(spark, args.input), args.output, args.every, _options_of(args))
     return {"caught_up": True}
 
 
@@ -79,8 +82,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Replace the curated table, all or nothing, by the clean rows of all input files."""
     table = curated_table(spark, f"{args.output}/curated_orders")
     publish_folder(CsvFolder(spark, args.input), table, _run_of(args).started_at)
-    version = table.snapshot().version
-    return {"table": table.path, "version": version, "obsolete_folders": table.obsolete_folders()}
+    published, obsolete = table.snapshot(), table.obsolete_files()
+    return {"version": published.version, "location": published.location, "obsolete": obsolete}
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -206,6 +209,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _refuse_other_folders(folder: CsvFolder, paths: Sequence[str]) -> None:
+    """Files are looked up by name, so a path elsewhere would be mistaken for its namesake here."""
+    storage = Storage(folder.spark)
+    for parent in {posixpath.dirname(path.strip()) for path in paths} - {""}:
+        if storage.uri(parent).rstrip("/") != storage.uri(folder.path).rstrip("/"):
+            raise BadSelection(f"{parent} is not the input folder; name it with --input")
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -1,14 +1,12 @@
 """Rules about the names of input files."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INPUT_PATTERN = "*.csv"
 
-_GLOB_TOKEN = re.compile(r"\[(!?+)(.[^]]*)]|\*+|.", re.DOTALL)
-_SET_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
+# A set in brackets, a run of stars, or any one character.
+_GLOB_TOKEN = r"(?s)\[!?+.[^\]]*]|\*+|."
 
 
 def is_input_name(name: Column) -> Column:
@@ -37,24 +35,36 @@ def own_folder_name(name: Column) -> Column:
 
 
 def matches_glob(name: Column, pattern: str) -> Column:
-    """Whether a name matches a shell pattern made of ``*``, ``?``, ``[a-z]`` and ``[!a-z]``.
-
-    Case matters, and a name with a leading dot only matches a pattern with one.
-    """
-    hidden_rule = "" if pattern.startswith(".") else r"(?!\.)"
-    return name.rlike(rf"(?s)^{hidden_rule}{_GLOB_TOKEN.sub(_token_regex, pattern)}\z")
+    """Whether a name matches a shell pattern; see ``glob_regex``."""
+    return F.rlike(name, glob_regex(F.lit(pattern)))
 
 
-def _token_regex(token: re.Match) -> str:
-    negated, members = token.groups()
-    if members is None:
-        return {"*": ".*", "?": "."}.get(token[0][0]) or _code_point(token[0])
-    bounds = [(low, high or low) for low, high in _SET_MEMBER.findall(members)]
-    ranges = [f"{_code_point(low)}-{_code_point(high)}" for low, high in bounds if low <= high]
-    if not ranges:
-        return "." if negated else "(?!)"
-    return f"[{'^' if negated else ''}{''.join(ranges)}]"
+def glob_regex(pattern: Column) -> Column:
+    """The regular expression for a shell pattern made of ``*``, ``?``, ``[a-z]`` and ``[!a-z]``.
 
-
-def _code_point(character: str) -> str:
-    return rf"\x{{{ord(character):x}}}"
+    Case matters, and a name with a leading dot only matches a pattern with one.
+    """
+    parts = F.transform(F.regexp_extract_all(pattern, F.lit(_GLOB_TOKEN), 0), _token_regex)
+    hidden_rule = F.when(pattern.startswith("."), "").otherwise(r"(?!\.)")
+    return F.format_string(r"(?s)^%s%s\z", hidden_rule, F.array_join(parts, ""))
+
+
+def _token_regex(token: Column) -> Column:
+    def as_range(member: Column) -> Column:
+        low, high = F.left(member, F.lit(1)), F.right(member, F.lit(1))
+        return F.when(low <= high, F.concat_ws("-", _code_point(low), _code_point(high)))
+
+    members = F.regexp_extract(token, r"(?s)^\[!?+(.*)]\z", 1)
+    ranges = F.transform(F.regexp_extract_all(members, F.lit("(?s).(?:-.)?"), 0), as_range)
+    ranges, is_negated = F.array_join(ranges, ""), token.startswith("[!")
+    return (
+        F.when(token.startswith("*"), ".*")
+        .when(token == "?", ".")
+        .when(F.length(token) == 1, _code_point(token))
+        .when(ranges == "", F.when(is_negated, ".").otherwise("(?!)"))
+        .otherwise(F.format_string("[%s%s]", F.when(is_negated, "^").otherwise(""), ranges))
+    )
+
+
+def _code_point(character: Column) -> Column:
+    return F.format_string(r"\x{%x}", F.ascii(character))

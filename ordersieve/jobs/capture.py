@@ -19,7 +19,8 @@ def capture_folder(folder: InputFolder, data_dir: str, lenient_headers: bool = F
     arrived_at = F.timestamp_micros(F.round(F.col("mtime") * 1_000_000).cast("long"))
     files = input_files(listing).select("file_name", arrived_at.alias("arrived_at"))
     listing.write.parquet(f"{data_dir}/input_files.parquet")
-    folder.lines(files).write.parquet(f"{data_dir}/csv_lines.parquet")
+    # In this order, a later run on a few files can skip most of the text.
+    folder.lines(files).orderBy(*LINE_ID).write.parquet(f"{data_dir}/csv_lines.parquet")
 
     lines = CapturedFolder.load(folder.spark, data_dir).text
     records = conform_records(lines, files, lenient_headers)

@@ -74,27 +74,24 @@ def duplicate_rows(valid: DataFrame, keys: Sequence[str] = FILE_KEY) -> DataFram
     return groups.join(repeated, "left_semi")
 
 
-def tag_duplicates(
-    judged: DataFrame,
+def split_duplicates(
+    valid: DataFrame,
     scope: Sequence[str] = ("source_file",),
     order: Sequence[str] = ("line_no",),
-) -> DataFrame:
-    """Add ``is_duplicate`` and ``is_clean`` to judged rows, keeping every row.
+) -> tuple[DataFrame, DataFrame]:
+    """The clean rows, and all members of duplicate groups with ``is_clean`` for the survivors.
 
-    Valid rows with the same ``scope`` and business key are duplicates, and the first of them in
-    ``order``, which must tell them apart, is clean. Only keys are aggregated, so the full rows
-    are shuffled once at most.
+    Rows with the same ``scope`` and business key are duplicates, and the first of them in
+    ``order``, which must tell them apart, survives. Only keys are aggregated, once for both.
     """
     place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    groups = Groups(judged, [*scope, *BUSINESS_KEY, "is_valid"])
-    repeated = groups.agg(F.count("*").alias("_copies"), F.min(place).alias("_first")).where(
-        F.col("is_valid") & (F.col("_copies") > 1)
-    )
-    is_duplicate = F.col("_copies").isNotNull()
-    return groups.join(repeated, "left").select(
-        *judged.columns,
-        is_duplicate.alias("is_duplicate"),
-        (F.col("is_valid") & (~is_duplicate | (F.col("_first") == place))).alias("is_clean"),
+    groups = Groups(valid, [*scope, *BUSINESS_KEY])
+    repeated = groups.agg(F.count("*").alias("_copies"), F.min(place).alias("_first"))
+    marked = groups.join(repeated.where("_copies > 1").drop("_copies"), "left")
+    is_alone, is_first = F.col("_first").isNull(), F.col("_first") == place
+    return (
+        marked.where(is_alone | is_first).select(*valid.columns),
+        marked.where(~is_alone).select(*valid.columns, is_first.alias("is_clean")),
     )
 
 

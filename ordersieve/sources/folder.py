@@ -5,44 +5,30 @@ all files of a scan. With lines, any number of files and layouts share a single
 """
 
 import os
-import zlib
+import stat
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import islice
 from typing import Protocol
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.file_names import base_name, is_input_name
 from ordersieve.functions.values import total
-from ordersieve.operators.skew import Groups
+from ordersieve.operators.skew import Groups, lookup
 from ordersieve.session import batched_listing
-from ordersieve.sources.tables import (
-    ANY_FILE_AGE,
-    LISTING_SCHEMA,
-    TABLE_SCHEMAS,
-    no_rows,
-    read_table,
-)
+from ordersieve.sources.hidden_files import read_in_tasks
+from ordersieve.sources.tables import LISTING_SCHEMA, no_rows, read_table
 from ordersieve.storage import Storage, literal_path
 from ordersieve.workspace import checkpoint_measured
 
-# Up to this many chosen files are opened by name; for more, the whole folder is scanned.
-MAX_NAMED_FILES = 10_000
-
-# Up to this many chosen files become a filter on a table of lines, so that its scan skips the rest.
-MAX_FILTERED_FILES = 200
-
 # More tasks than this would only keep a file server busy with the same folder.
 _MAX_LISTING_TASKS = 32
 
 _TEXT_PER_TASK = 128 * 1024 * 1024
 
-_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class UnreadableFolder(RuntimeError):
     """Spark would pass over some of a folder's files without a word."""
@@ -57,7 +43,7 @@ class InputFolder(Protocol):
         """One row per file: ``file_name``, ``mtime``, ``ctime`` and ``size``."""
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """``source_file``, ``line_no`` and ``line_text`` of at least the files in ``file_name``."""
+        """``source_file``, ``line_no`` and ``line_text`` of exactly the files in ``file_name``."""
 
 
 def input_files(listing: DataFrame) -> DataFrame:
@@ -92,10 +78,11 @@ class CapturedFolder:
         return self.listed
 
     def lines(self, files: DataFrame) -> DataFrame:
-        chosen = files.select("file_name").take(MAX_FILTERED_FILES + 1)
-        if len(chosen) > MAX_FILTERED_FILES:
-            return self.text
-        return self.text.where(F.col("source_file").isin([row.file_name for row in chosen]))
+        """The chosen files' lines. If these are stored by name, the scan skips all beyond them."""
+        names = files.select(F.col("file_name").alias("source_file"))
+        names, bounds = checkpoint_measured(names, low=F.min("source_file"), high=F.max("source_file"))
+        near = self.text.where(F.col("source_file").between(bounds["low"], bounds["high"]))
+        return lookup(near, names, ["source_file"], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -111,40 +98,28 @@ class CsvFolder:
         Only mounted file systems tell the time of a file's last status change. On others
         ``ctime`` repeats ``mtime``, and both are 0 for an empty file.
         """
-        self._check_nothing_is_skipped()
         mount = Storage(self.spark).mounted_path(self.path)
         if mount and os.path.isdir(mount):
             return _list_mounted(self.spark, mount)
         return _list_remote(self.spark, self.path)
 
-    def arrivals(self, files_per_batch: int = MAX_NAMED_FILES) -> DataFrame:
-        """The listing as a stream, with one row for each file when it is first seen."""
-        self._check_nothing_is_skipped(files_to_come=True)
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_STATUS)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-        return _as_listing(reader.load(literal_path(self.path)))
-
     def lines(self, files: DataFrame) -> DataFrame:
-        """Read the chosen files now, large ones in parallel splits, and number their lines."""
-        paths = self._paths_of(files)
-        if not paths:
-            return no_rows(self.spark, TABLE_SCHEMAS["csv_lines"])
-        with batched_listing(self.spark):
-            scan = self.spark.read.text(paths)
-        # Spark reports file names percent-encoded, but leaves a plus sign as it is.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        # The checkpoint fixes the serial numbers, and the text against later changes to a file.
-        text, measured = checkpoint_measured(
-            scan.select(
-                name.alias("source_file"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("serial"),
-                F.col("value").alias("line_text"),
-            ),
-            size=total(F.octet_length("line_text")),
+        """Read just the chosen files now, large ones in parallel splits, and number their lines."""
+        hidden = self._is_hidden_from_spark(F.col("file_name"))
+        names, found = checkpoint_measured(
+            files.select("file_name").distinct(), hidden=F.count_if(hidden)
         )
+        text, cores = self._scan(names.where(~hidden)), self.spark.sparkContext.defaultParallelism
+        if found["hidden"]:
+            shared_out = names.where(hidden).repartition(min(found["hidden"], cores))
+            columns = {"serial": pa.int64(), "line_text": pa.string()}
+            whole = read_in_tasks(shared_out, self.path, _numbered_lines, columns)
+            text = text.unionByName(whole.withColumn("split", F.lit(0)))
+
+        # The checkpoint fixes the serial numbers, and the text against later changes to a file.
+        text, measured = checkpoint_measured(text, size=total(F.octet_length("line_text")))
         # Opening many small files takes many tasks, which would all go on to write tiny outputs.
-        tasks = max(self.spark.sparkContext.defaultParallelism, measured["size"] // _TEXT_PER_TASK)
+        tasks = max(cores, measured["size"] // _TEXT_PER_TASK)
         splits = Groups(text.coalesce(tasks), ["source_file", "split"], spread_by=F.hash("split"))
         sizes = splits.agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         last_line = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
@@ -152,79 +127,91 @@ class CsvFolder:
         line_no = (F.col("serial") + F.col("offset")).alias("line_no")
         return splits.join(offsets).select("source_file", line_no, "line_text")
 
-    def _check_nothing_is_skipped(self, files_to_come: bool = False) -> None:
+    def _is_hidden_from_spark(self, name: Column) -> Column:
+        """Besides its hidden names, Spark misses accented ones on a mount unless run in UTF-8."""
         storage = Storage(self.spark)
-        mount = storage.mounted_path(self.path)
-        if mount and storage.file_name_encoding() != "UTF-8":
-            if files_to_come or not all(name.isascii() for name in os.listdir(mount)):
-                raise UnreadableFolder(
-                    f"Spark would skip the files in {self.path} whose names are not ASCII; "
-                    "start it in a UTF-8 locale, for example with LC_ALL=C.UTF-8"
-                )
-        for entry in storage.glob(self.path, "*=*"):
-            if not entry.is_file:
-                raise UnreadableFolder(
-                    f"Spark would take {entry.name!r} for a partition of {self.path} "
-                    "and skip the files beside it; move or rename that subfolder"
-                )
-
-    def _paths_of(self, files: DataFrame) -> list[str]:
-        # Sorted first, a name that Spark's readers would silently skip cannot go unnoticed.
-        hidden_first = F.col("file_name").rlike("^[._]").desc()
-        chosen = files.select("file_name").distinct().orderBy(hidden_first)
-        names = [row.file_name for row in chosen.take(MAX_NAMED_FILES + 1)]
-        if names and names[0].startswith((".", "_")):
-            raise UnreadableFolder(f"Spark would skip {names[0]!r} for its leading '.' or '_'")
-        if len(names) > MAX_NAMED_FILES:
-            return [literal_path(self.path)]
-        return [literal_path(f"{self.path}/{name}") for name in names]
+        hidden = name.rlike(r"^[._]|\._COPYING_\z")
+        if storage.mounted_path(self.path) and storage.file_name_encoding() != "UTF-8":
+            return hidden | name.rlike(r"\P{ASCII}")
+        return hidden
+
+    def _scan(self, names: DataFrame) -> DataFrame:
+        # Spark plans a scan from the list of its paths, so there is no way around fetching them.
+        chosen = names.toArrow()["file_name"].to_pylist()
+        if not chosen:
+            return no_rows(self.spark, "source_file string, split long, serial long, line_text string")
+        with batched_listing(self.spark):
+            scan = self.spark.read.text([literal_path(f"{self.path}/{name}") for name in chosen])
+        return scan.select(
+            _decoded("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+
+
+def _numbered_lines(text):
+    return enumerate(line.removesuffix("\n") for line in text)
+
+
+def _decoded(name: Column | str) -> Column:
+    """Spark reports file names percent-encoded, but leaves a plus sign as it is."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _list_mounted(spark: SparkSession, folder: str) -> DataFrame:
-    """Each of a few tasks reads all names, and asks for the status of its share of them."""
-    tasks = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
+    """One task streams the folder's names, and several ask for their status, which takes longer."""
+
+    def read_names(_):
+        with os.scandir(os.fsencode(folder)) as entries:
+            while names := [entry.name for entry in islice(entries, 10_000)]:
+                yield pa.record_batch({"name": names})
 
-    def statuses(share):
-        for entry in os.scandir(os.fsencode(folder)):
+    def statuses(names):
+        for name in names:
             # A file may be taken away between the two questions.
             with suppress(FileNotFoundError):
-                if zlib.crc32(entry.name) % tasks == share and entry.is_file():
-                    status = entry.stat()
+                status = os.stat(os.path.join(os.fsencode(folder), name))
+                if stat.S_ISREG(status.st_mode):
                     yield {
-                        "file_name": entry.name.decode(errors="replace"),
+                        "file_name": name.decode(errors="replace"),
                         "mtime": status.st_mtime,
                         "ctime": status.st_ctime,
                         "size": status.st_size,
                     }
 
-    def list_shares(batches):
-        for share in (share for batch in batches for share in batch["id"].to_pylist()):
-            files = statuses(share)
-            while rows := list(islice(files, 10_000)):
+    def describe(batches):
+        for batch in batches:
+            if rows := list(statuses(batch["name"].to_pylist())):
                 yield pa.RecordBatch.from_pylist(rows)
 
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(list_shares, LISTING_SCHEMA)
+    names = spark.range(1, numPartitions=1).mapInArrow(read_names, "name binary")
+    tasks = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
+    return names.repartition(tasks, "name").mapInArrow(describe, LISTING_SCHEMA)
 
 
 def _list_remote(spark: SparkSession, folder: str) -> DataFrame:
+    storage = Storage(spark)
+    for entry in storage.glob(folder, "*=*"):
+        if not entry.is_file:
+            raise UnreadableFolder(
+                f"Spark would take {entry.name!r} for a partition of {folder} "
+                "and skip the files beside it; move or rename that subfolder"
+            )
     scan = spark.read.format("binaryFile").load(literal_path(folder))
-    # The scan skips empty and hidden files. Its file index has the former.
-    names = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
-    indexed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    listing = indexed.join(_as_listing(scan), "file_name", "left").fillna(0)
+    mtime = F.unix_millis("modificationTime") / 1000
+    statuses = scan.select(base_name("path"), mtime, mtime, "length")
+    statuses = statuses.toDF("file_name", "mtime", "ctime", "size")
+
+    # The scan skips empty and hidden files. Its index has the former, and is read within the JVM.
+    jvm = spark._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toIndexedSeq()
+    index = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    indexed = DataFrame(index.toDF(), spark).select(_decoded(base_name("value")).alias("file_name"))
     hidden = [
         (entry.name, entry.mtime, entry.mtime, entry.size)
-        for entry in Storage(spark).glob(folder, "[._]*")
+        for entry in storage.glob(folder, "[._]*")
         if entry.is_file
     ]
-    return listing.unionByName(spark.createDataFrame(hidden, LISTING_SCHEMA)) if hidden else listing
-
-
-def _as_listing(statuses: DataFrame) -> DataFrame:
-    mtime = F.unix_millis("modificationTime") / 1000
-    return statuses.select(
-        base_name("path").alias("file_name"),
-        mtime.alias("mtime"),
-        mtime.alias("ctime"),
-        F.col("length").alias("size"),
-    )
+    unindexed = spark.createDataFrame(hidden, LISTING_SCHEMA).join(indexed, "file_name", "left_anti")
+    return indexed.join(statuses, "file_name", "left").fillna(0).unionByName(unindexed)

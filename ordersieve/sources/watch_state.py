@@ -1,8 +1,13 @@
 """What the folder watcher remembers between polls."""
 
+import json
 import logging
+import posixpath
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +15,15 @@ from pyspark.sql import functions as F
 
 from ordersieve.schema import SIGNATURE
 from ordersieve.sinks.table import SnapshotTable
+from ordersieve.sources.hidden_files import json_members, read_in_tasks
 from ordersieve.sources.tables import no_rows, read_table
 from ordersieve.storage import Storage
-from ordersieve.workspace import checkpoint
+from ordersieve.workspace import checkpoint, checkpoint_measured
 
 logger = logging.getLogger(__name__)
 
 _JSON_NUMBER = r"^[ \t\r\n]*-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?[ \t\r\n]*\z"
+_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _ENTRY_SCHEMA = "entry struct<mtime: variant, ctime: variant, size: variant>, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -49,7 +56,7 @@ def load_state(spark: SparkSession, state_dir: str) -> WatchState | None:
         return None
     try:
         manifest = checkpoint(table.read())
-    except (ValueError, KeyError, PySparkException, Py4JJavaError) as error:
+    except (ValueError, KeyError, TypeError, PySparkException, Py4JJavaError) as error:
         from_spark = isinstance(error, (PySparkException, Py4JJavaError))
         if from_spark and not any(sign in str(error) for sign in _SIGNS_OF_DAMAGE):
             raise
@@ -68,11 +75,12 @@ def inherit_files(spark: SparkSession, manifest_path: str, seen_path: str) -> Wa
     """Like ``inherit_tables``, from two JSON documents; a missing or broken one counts as empty.
 
     The manifest maps file names to entries. The seen names are a list, or the keys of an object.
+    Each is read entry by entry within a task, so it may be of any size.
     """
     entries = _members(spark, manifest_path).where(F.col("key").isNotNull())
-    seen_name = F.coalesce("key", F.col("value").cast("string"))
+    seen_name = F.coalesce("key", F.try_parse_json("value").cast("string"))
     return _inherit(
-        entries.select(F.col("key").alias("file_name"), F.to_json("value").alias("entry_json")),
+        entries.toDF("file_name", "entry_json"),
         _members(spark, seen_path).select(seen_name.alias("file_name")),
     )
 
@@ -121,8 +129,25 @@ def _integer(member: Column) -> Column:
 
 
 def _members(spark: SparkSession, path: str) -> DataFrame:
-    storage = Storage(spark)
-    if not storage.exists(path):
-        return no_rows(spark, "key string, value variant")
-    # Read directly, because such files are usually hidden and Spark's readers skip those.
-    return spark.tvf.variant_explode(F.try_parse_json(F.lit(storage.read_text(path))))
+    """The ``key`` and the JSON text of the ``value`` of each member; none unless all are sound."""
+    nothing = no_rows(spark, "key string, value string")
+    if not Storage(spark).exists(path):
+        return nothing
+    folder, name = posixpath.split(path)
+    document = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_name"))
+    columns = {"key": pa.string(), "value": pa.string()}
+    members = read_in_tasks(document, folder or ".", _member_texts, columns).select(*columns)
+    is_damage = F.col("value").isNull()
+    members, found = checkpoint_measured(members.hint("rebalance"), damage=F.count_if(is_damage))
+    if found["damage"]:
+        logger.warning("Ignoring %s, which is not a JSON object or list", path)
+    return nothing if found["damage"] else members
+
+
+def _member_texts(text) -> Iterator[tuple[str | None, str | None]]:
+    try:
+        for key, value in json_members(text):
+            # A name that was not valid UTF-8 is saved with lone surrogates, which Spark cannot hold.
+            yield key and _SURROGATE.sub("\ufffd", key), json.dumps(value)
+    except ValueError:
+        yield None, None

@@ -1,12 +1,18 @@
 """Cleaning files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersieve.jobs.cleaning import RunOptions, clean_files
 from ordersieve.jobs.run import Run, read_all_file_reports
 from ordersieve.sources.folder import InputFolder, input_files
+from ordersieve.sources.tables import read_table, stream_table
+from ordersieve.storage import Storage
 from ordersieve.streaming.runner import start
+from ordersieve.workspace import checkpoint_measured
+
+_WITHOUT_FOLDERS = RunOptions(per_file_folders=False)
 
 
 def clean_arrivals(
@@ -14,7 +20,7 @@ def clean_arrivals(
     folder: InputFolder,
     output_dir: str,
     every: str | None = None,
-    options: RunOptions = RunOptions(per_file_folders=False),
+    options: RunOptions = _WITHOUT_FOLDERS,
 ) -> StreamingQuery:
     """Do a cleaning run for each batch of a stream of ``file_name`` rows.
 
@@ -30,6 +36,44 @@ def clean_arrivals(
     return start(names.writeStream.foreachBatch(clean_batch), output_dir, every)
 
 
+def follow_folder(
+    folder: InputFolder,
+    output_dir: str,
+    every: str | None = None,
+    options: RunOptions = _WITHOUT_FOLDERS,
+) -> None:
+    """Clean each input file of a folder once; with an interval, look for new ones until stopped.
+
+    Spark's file stream would skip a name such as ``_a.csv`` without a word. So new names are
+    added to a log from the folder's own listing, and the stream reads that log.
+    """
+    spark, log_dir = folder.spark, f"{output_dir}/arrivals"
+    _log_new_files(folder, log_dir)
+    arrivals = stream_table(spark, log_dir, "input_files")
+    stream = clean_arrivals(arrivals, folder, output_dir, every, options)
+    try:
+        while every and not stream.awaitTermination(_seconds(spark, every)):
+            _log_new_files(folder, log_dir)
+        stream.awaitTermination()
+    finally:
+        stream.stop()
+
+
 def read_batch_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The per-file reports of all batches."""
     return read_all_file_reports(spark, output_dir, runs="batch_*")
+
+
+def _log_new_files(folder: InputFolder, log_dir: str) -> None:
+    path = f"{log_dir}/input_files.parquet"
+    new, is_first = input_files(folder.listing()), not Storage(folder.spark).exists(path)
+    if not is_first:
+        new = new.join(read_table(folder.spark, log_dir, "input_files"), "file_name", "left_anti")
+    new, found = checkpoint_measured(new, count=F.count("*"))
+    if found["count"] or is_first:
+        new.hint("rebalance").write.parquet(path, "append")
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    later = F.timestamp_millis(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(later) / 1000).first()[0]

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ordersieve.cli import main
-from tests.support import TEN_LINES, order_file, rows_of, write_files
+from tests.support import TEN_LINES, order_file, read_json, rows_of, write_files
 
 
 @pytest.fixture
@@ -24,10 +24,31 @@ def call(spark, tmp_path, capsys, monkeypatch):
     return run_command
 
 
-def test_a_run_takes_its_choice_from_the_environment(call, monkeypatch):
-    monkeypatch.setenv("INPUT_GLOB", "/anywhere/a*.csv")
+def latest_inputs(tmp_path) -> list[str]:
+    return read_json(tmp_path / "out/reports/summary.json")["input_files"]
+
+
+def test_a_run_takes_its_choice_from_the_environment(call, tmp_path, monkeypatch):
+    monkeypatch.setenv("INPUT_GLOB", f"{tmp_path}/in/a*.csv")
     summary = call("run", "--started-at", "2026-01-09T07:00+02:00")
-    assert (summary["run_id"], summary["input_files"]) == ("20260109_050000", ["a.csv"])
+    assert (summary["run_id"], latest_inputs(tmp_path)) == ("20260109_050000", ["a.csv"])
+
+
+def test_a_file_of_another_folder_is_not_mistaken_for_its_namesake(call):
+    for choice in (["run", "--files", "b.csv:/other/a.csv"], ["pool", "/other/*.csv"]):
+        assert "/other is not the input folder" in call(*choice, status=1)
+
+
+@pytest.mark.parametrize("command", ["run", "poll", "stream"])
+def test_a_name_with_a_leading_underscore_is_reported_once(spark, call, tmp_path, command):
+    if command != "run":
+        call(command, "--no-per-file-folders")
+    write_files(tmp_path / "in", {"_a.csv": order_file({}, {}), "c.csv": order_file({})})
+    for _ in range(1 if command == "run" else 2):
+        call(command, "--no-per-file-folders")
+    reports = spark.read.json(f"{tmp_path}/out/reports/duplication_summary/*")
+    new = reports.where("input_file not in ('a.csv', 'b.csv')")
+    assert rows_of(new, "input_file", "rows_in_dataset") == [("_a.csv", 2), ("c.csv", 1)]
 
 
 def test_a_failed_run_is_made_up_for_by_a_retry(call):
@@ -54,13 +75,15 @@ def test_polls_notice_a_rewritten_file(call, tmp_path):
     assert call("poll")["action"] == "baseline"
     assert call("poll")["action"] == "skip"
     write_files(tmp_path / "in", {"b.csv": order_file({}, {})})
-    assert call("poll", "--no-per-file-folders")["summary"]["input_files"] == ["b.csv"]
+    assert call("poll", "--no-per-file-folders")["summary"]["selected_files"] == 1
+    assert latest_inputs(tmp_path) == ["b.csv"]
 
 
-def test_streaming_publishing_and_archiving(call, tmp_path):
+def test_streaming_publishing_and_archiving(spark, call, tmp_path):
     assert call("stream", "--no-per-file-folders") == {"caught_up": True}
     assert (tmp_path / "out/clean_data_csv/batch_00000000/_SUCCESS").exists()
-    assert call("publish")["version"] == 1
+    published = call("publish")
+    assert (published["version"], spark.read.parquet(published["location"]).count()) == (1, 6)
     archived = call("archive", "--started-at", "2026-01-09")
     assert archived == {"folder": "processed_20260109_000000", "files": 2}
 

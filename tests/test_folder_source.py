@@ -1,18 +1,20 @@
 """Reading a real folder. Its files and their text are made up."""
 
 import gzip
+import io
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordersieve.session import settings
-from ordersieve.sources import folder as folder_source
-from ordersieve.sources.folder import CsvFolder, UnreadableFolder, input_files
+from ordersieve.sources.folder import CapturedFolder, CsvFolder, UnreadableFolder, input_files
+from ordersieve.sources.hidden_files import json_members
 from ordersieve.storage import Storage
-from tests.support import rows_of, write_files
+from tests.support import folder_tables, rows_of, table, write_files
 
-ODD_NAMES = ["a b.csv", "a+b%20c.csv", "é#[1]{x},*.csv"]
+ODD_NAMES = ["_a é%41.csv", "_a=1.csv", "a b.csv", "a+b%20c.csv", "é#[1]{x},*.csv"]
 
 
 def all_lines(folder: CsvFolder) -> list[tuple]:
@@ -60,43 +62,49 @@ def test_lines_are_numbered_through_the_splits_of_a_large_file(spark, tmp_path,
     assert found == [(name, n, text) for name in files for n, text in enumerate(files[name], 1)]
 
 
-def test_byte_order_marks_line_endings_and_compression_make_no_difference(spark, tmp_path):
-    (tmp_path / "windows.csv").write_bytes("﻿id\r\né\r\n".encode())
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("id\né".encode()))
+@pytest.mark.parametrize("prefix", ["", "_"], ids=["by-spark", "in-tasks"])
+def test_byte_order_marks_line_endings_and_compression_make_no_difference(spark, tmp_path, prefix):
+    (tmp_path / f"{prefix}windows.csv").write_bytes("\ufeffid\r\né\r\n".encode())
+    (tmp_path / f"{prefix}packed.csv.gz").write_bytes(gzip.compress("id\né".encode()))
     folder = CsvFolder(spark, str(tmp_path))
     lines = folder.lines(folder.listing())
     assert rows_of(lines, "line_no", "line_text") == [(1, "id"), (1, "id"), (2, "é"), (2, "é")]
 
 
-def test_only_chosen_files_are_opened_unless_they_are_very_many(spark, tmp_path, monkeypatch):
-    folder = CsvFolder(spark, write_files(tmp_path / "in", dict.fromkeys("abc", ["x"])))
-    chosen = spark.createDataFrame([("a",), ("b",)], "file_name string")
-    assert rows_of(folder.lines(chosen), "source_file") == [("a",), ("b",)]
-    monkeypatch.setattr(folder_source, "MAX_NAMED_FILES", 1)
-    assert rows_of(folder.lines(chosen), "source_file") == [("a",), ("b",), ("c",)]
+@pytest.mark.parametrize("count", [0, 1, 250])
+def test_a_captured_folder_gives_exactly_the_chosen_files(spark, count):
+    files = {f"{n:03d}.csv": ["x"] for n in range(500)}
+    folder = CapturedFolder(*[table(spark, *named) for named in folder_tables(files).items()])
+    chosen = [(name,) for name in list(files)[: 2 * count : 2]]
+    lines = folder.lines(spark.createDataFrame(chosen * 2, "file_name string"))
+    assert rows_of(lines, "source_file") == chosen
 
 
-def test_a_file_that_spark_would_skip_is_not_passed_over_in_silence(spark, tmp_path):
-    folder = CsvFolder(spark, write_files(tmp_path / "in", {"_a.csv": ["x"], "b.csv": ["x"]}))
-    with pytest.raises(UnreadableFolder, match="_a.csv"):
-        all_lines(folder)
-
-
-def test_names_that_the_locale_cannot_read_stop_the_listing(spark, tmp_path, monkeypatch):
+def test_names_that_the_locale_hides_from_spark_are_read_all_the_same(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Storage, "file_name_encoding", lambda storage: "US-ASCII")
-    folder = CsvFolder(spark, write_files(tmp_path / "in", {"plain.csv": ["x"]}))
-    assert rows_of(folder.listing(), "file_name") == [("plain.csv",)]
-    with pytest.raises(UnreadableFolder, match="UTF-8"):
-        folder.arrivals()
-    write_files(tmp_path / "in", {"café.csv": ["x"]})
-    with pytest.raises(UnreadableFolder, match="UTF-8"):
-        folder.listing()
+    folder = CsvFolder(spark, write_files(tmp_path / "in", {"café.csv": ["x"], "plain.csv": ["y"]}))
+    assert all_lines(folder) == [("café.csv", 1, "x"), ("plain.csv", 1, "y")]
 
 
-def test_subfolders_are_ignored_unless_they_would_hide_the_files(spark, tmp_path):
+def test_subfolders_are_ignored_unless_they_would_hide_remote_files(spark, tmp_path, monkeypatch):
     folder = CsvFolder(spark, write_files(tmp_path / "in", {"a=1.csv": ["x"]}))
     write_files(tmp_path / "in/done", {"b.csv": ["x"]})
-    assert all_lines(folder) == [("a=1.csv", 1, "x")]
     write_files(tmp_path / "in/day=1", {"c.csv": ["x"]})
+    assert all_lines(folder) == [("a=1.csv", 1, "x")]
+    monkeypatch.setattr(Storage, "mounted_path", lambda storage, path: None)
     with pytest.raises(UnreadableFolder, match="day=1"):
         folder.listing()
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 7, 1000])
+def test_json_is_read_member_by_member_wherever_its_chunks_end(chunk):
+    document = {"a": 1.25e30, 'b"}': {"c": [1, None]}, "é": "x, y", "d": -123456.5, "e": True}
+    for value in (document, {}, list(document.values()), []):
+        members = value.items() if isinstance(value, dict) else [(None, item) for item in value]
+        for indent in (None, 2):
+            text = io.StringIO(json.dumps(value, indent=indent))
+            assert list(json_members(text, chunk)) == list(members)
+    # These are broken on purpose.
+    for broken in ("", "7", '{"a": 1', '{"a": 1,}', "{1: 2}", '{"a" 1}', "[1 2]", "[1] x"):
+        with pytest.raises(ValueError):
+            list(json_members(io.StringIO(broken), chunk))

@@ -6,21 +6,30 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from ordersieve.jobs.cleaning import RunOptions
 from ordersieve.operators.counts import FILE_COUNTS
 from ordersieve.plans import quality_sql, streams, streams_sql
 from ordersieve.schema import BUSINESS_KEY
+from ordersieve.sinks.table import SnapshotTable
 from ordersieve.sources.folder import CsvFolder
-from ordersieve.streaming.arrivals import clean_arrivals, read_batch_reports
+from ordersieve.sources.tables import stream_table
+from ordersieve.streaming.arrivals import follow_folder, read_batch_reports
+from ordersieve.streaming.orders import emit_first_deliveries
 from tests.support import (
     TEN_LINES,
     arrow_table,
     assert_same_rows,
+    at,
+    folder_tables,
     forget_last_commit,
+    order,
     order_file,
     read_json,
     rows_of,
     run_sql,
+    write_data_dir,
     write_files,
 )
 
@@ -74,16 +83,61 @@ def test_each_order_line_is_passed_on_once(spark, odd_dir, tmp_path):
     assert delivered.issuperset(map(repr, rows_of(emitted, *valid.schema.names)))
 
 
+def test_a_hot_key_is_thinned_out_without_being_remembered_twice(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path / "data", order_rows=[order()] * 5000 + [order(order_id="SO-2")])
+    stream = emit_first_deliveries(stream_table(spark, data_dir, "order_rows"), f"{tmp_path}/out")
+    stream.awaitTermination()
+    (state,) = stream.lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["customMetrics"]["numDroppedDuplicateRows"]) == (2, 0)
+
+
+def test_the_stored_table_of_orders_is_current_after_a_small_batch(spark, tmp_path):
+    first = [order(order_id=f"SO-{n}") for n in range(100)]
+    later = [order(order_id=name, city="Moved", arrived_at=at(11)) for name in ("SO-1", "SO-new")]
+    for number, delivered in enumerate([{"order_rows": first}, {"order_resends": later}]):
+        for name in ("order_rows", "order_resends"):
+            part = tmp_path / "feed" / f"{name}.parquet" / f"{number}.parquet"
+            part.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, delivered.get(name, [])), part)
+        streams.stream_current_orders(spark, f"{tmp_path}/feed", str(tmp_path))
+    stored = SnapshotTable(spark, f"{tmp_path}/streams/current_orders").read()
+    assert rows_of(stored.groupBy("city").count()) == [("Eastwick", 99), ("Moved", 2)]
+
+
+def test_the_listed_files_of_a_data_folder_are_each_reported_once(spark, tmp_path):
+    files = {"_a.csv": order_file(*TEN_LINES), "b.csv": order_file({}), "c.txt": order_file({})}
+    data_dir = write_data_dir(tmp_path / "data", **folder_tables(files))
+    for _ in range(2):
+        assert rows_of(streams.stream_file_arrivals(spark, data_dir, str(tmp_path))) == [
+            ("batch_00000000", "_a.csv", 10, 6, 2, 4, 5, "SUCCESS"),
+            ("batch_00000000", "b.csv", 1, 1, 0, 0, 1, "SUCCESS"),
+        ]
+
+
+def test_a_running_stream_notices_a_file_that_arrives_later(spark, tmp_path):
+    folder = CsvFolder(spark, write_files(tmp_path / "in", {"a.csv": order_file({})}))
+
+    def deliver_then_stop(output: str) -> bool:
+        if output == "clean":
+            write_files(tmp_path / "in", {"_late.csv": order_file({})})
+        return (tmp_path / "reports/runs/batch_00000001.json").exists()
+
+    options = RunOptions(per_file_folders=False, should_stop=deliver_then_stop)
+    with pytest.raises(StreamingQueryException, match="RunStopped"):
+        follow_folder(folder, str(tmp_path), every="1 second", options=options)
+    assert read_json(tmp_path / "reports/summary.json")["input_files"] == ["_late.csv"]
+
+
 def test_each_arriving_file_is_cleaned_once_however_old_it_is(spark, tmp_path):
     files = {"a b.csv": order_file(*TEN_LINES), "upload.tmp": order_file({})}
     folder = CsvFolder(spark, write_files(tmp_path / "in", files))
     output_dir = tmp_path / "output"
-    clean_arrivals(folder.arrivals(), folder, str(output_dir)).awaitTermination()
+    follow_folder(folder, str(output_dir))
 
     forget_last_commit(output_dir)
     write_files(tmp_path / "in", {"old.csv": ["id,name,amount", "1,Ada,5"]})
     os.utime(tmp_path / "in/old.csv", (0, 1_000_000_000))
-    clean_arrivals(folder.arrivals(), folder, str(output_dir)).awaitTermination()
+    follow_folder(folder, str(output_dir))
 
     reports = read_batch_reports(spark, str(output_dir))
     assert rows_of(reports, "run_id", "input_file", *FILE_COUNTS) == [

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ordersieve.operators.dedup import clean_rows, tag_duplicates
+from ordersieve.operators.dedup import clean_rows, split_duplicates
 from ordersieve.operators.layouts import conform_table
 from ordersieve.operators.rejects import explain_rejects
 from ordersieve.operators.validation import ORDER_RULES, Rule, judge_rows, valid_rows
@@ -57,11 +57,9 @@ def test_the_first_valid_line_survives_in_any_storage_order(spark):
 
 
 def test_duplicates_are_sought_per_file_unless_the_scope_is_widened(spark, both_paths):
-    judged = judge_rows(orders(spark, order(), order(source_file="b.csv"), order(quantity="0")))
-    flags = "line_no", "is_duplicate", "is_clean"
-    assert rows_of(tag_duplicates(judged), *flags) == [
-        (1, False, True), (2, False, True), (3, False, False),
-    ]
-    assert rows_of(tag_duplicates(judged, scope=(), order=LINE_ID), *flags) == [
-        (1, True, True), (2, True, False), (3, False, False),
-    ]
+    valid = valid_rows(orders(spark, order(), order(source_file="b.csv"), order(quantity="0")))
+    clean, members = split_duplicates(valid)
+    assert (rows_of(clean, "line_no"), rows_of(members)) == ([(1,), (2,)], [])
+    clean, members = split_duplicates(valid, scope=(), order=LINE_ID)
+    assert rows_of(clean, "line_no") == [(1,)]
+    assert rows_of(members, "line_no", "is_clean") == [(1, True), (2, False)]

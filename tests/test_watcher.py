@@ -62,6 +62,20 @@ def test_a_damaged_state_counts_as_none(spark, tmp_path, damaged):
     assert load_state(spark, str(tmp_path)) is None
 
 
+@pytest.mark.parametrize("damaged", ["*.json", "*.parquet"])
+@pytest.mark.parametrize("with_checksums", [True, False])
+def test_after_damage_a_poll_takes_a_baseline_and_the_next_one_works(
+    poll, tmp_path, damaged, with_checksums
+):
+    assert poll({"a.csv": ONE_ORDER}) == ("baseline", {}, None)
+    for path in (tmp_path / "watch_state").rglob(damaged):
+        path.write_text('["damaged on purpose"]')
+        if not with_checksums:
+            path.with_name(f".{path.name}.crc").unlink()
+    assert poll({"a.csv": ONE_ORDER}) == ("baseline", {}, None)
+    assert poll({"a.csv": ONE_ORDER, "b.csv": ONE_ORDER}) == ("incremental", {"b.csv": "added"}, 1)
+
+
 @pytest.mark.parametrize("seen", [["a.csv", "b.csv"], {"a.csv": 1, "b.csv": 1}])
 def test_the_json_files_of_an_earlier_watcher_are_taken_over(spark, tmp_path, seen):
     listing = folder_of(spark, dict.fromkeys(["a.csv", "b.csv", "c.csv"], ONE_ORDER)).listing()
@@ -76,6 +90,13 @@ def test_the_json_files_of_an_earlier_watcher_are_taken_over(spark, tmp_path, se
     assert files_under(tmp_path) == before
 
 
+def test_a_manifest_too_large_for_one_json_value_is_taken_over(spark, tmp_path):
+    manifest = {f"{n}.csv": {"mtime": n, "note": "x" * 100_000} for n in range(1400)}
+    (tmp_path / ".manifest.json").write_text(json.dumps(manifest))
+    state = inherit_files(spark, f"{tmp_path}/.manifest.json", f"{tmp_path}/.seen.json")
+    assert rows_of(state.manifest, "mtime") == [(n,) for n in range(1400)]
+
+
 def test_a_missing_or_broken_inheritance_is_no_state(spark, tmp_path):
     (tmp_path / "broken.json").write_text('{"a.csv": {"mti')
     for name in ("broken.json", "missing.json"):
