@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.values import is_finite
 from ordersieve.operators.ordered import number_rows
-from ordersieve.operators.skew import lookup
+from ordersieve.operators.skew import Groups, lookup
 from ordersieve.operators.validation import judge_rows
 from ordersieve.schema import LINE_ID
 from ordersieve.workspace import checkpoint
@@ -26,19 +26,21 @@ DEPENDENCIES = (
 
 
 def inconsistent_orders(valid: DataFrame) -> DataFrame:
-    """Orders with several customers or order dates, or with a line shipped before its order."""
-    early = F.col("ship_date") < F.col("order_date")
-    variants = valid.groupBy("order_id", "customer_id", "order_date", "source_file").agg(
-        F.count("*").alias("rows"), F.count_if(early).alias("early")
-    )
-    orders = variants.groupBy("order_id").agg(
-        F.sum("rows").alias("valid_rows"),
+    """Orders with several customers or order dates, or with a line shipped before its order.
+
+    The few offenders are found by least and greatest values; only theirs are then counted exactly.
+    """
+    early = (F.col("ship_date") < F.col("order_date")).alias("early")
+    lines = checkpoint(valid.select(*LINE_ID, "order_id", "customer_id", "order_date", early))
+    orders, placed = Groups(lines, ["order_id"]), F.struct("customer_id", "order_date")
+    verdicts = orders.agg(((F.min(placed) != F.max(placed)) | F.bool_or("early")).alias("offends"))
+    return orders.join(verdicts.where("offends"), "left_semi").groupBy("order_id").agg(
+        F.count("*").alias("valid_rows"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("order_date").alias("order_dates"),
-        F.sum("early").alias("early_shipments"),
+        F.count_if("early").alias("early_shipments"),
         F.count_distinct("source_file").alias("files"),
     )
-    return orders.where("customers > 1 OR order_dates > 1 OR early_shipments > 0")
 
 
 def price_outliers(valid: DataFrame, factor: float = 10.0, min_rows: int = 5) -> DataFrame:

@@ -83,14 +83,13 @@ def overlapping_files(valid: DataFrame, files_per_tile: int = FILES_PER_TILE) ->
         .groupBy("file_a", "file_b")
         .agg(F.sum("keys").alias("shared_keys"))
     )
-    sizes = held.groupBy("source_file").count()
+    pairs, sizes = checkpoint(pairs), held.groupBy("source_file").count()
+    # One large export may overlap with nearly every other file.
+    pairs = lookup(pairs, sizes.toDF("file_a", "keys_a"), ["file_a"], spread_by=F.hash("file_b"))
+    pairs = lookup(pairs, sizes.toDF("file_b", "keys_b"), ["file_b"], spread_by=F.hash("file_a"))
     union = F.col("keys_a") + F.col("keys_b") - F.col("shared_keys")
-    return (
-        pairs.join(sizes.toDF("file_a", "keys_a"), "file_a", "left")
-        .join(sizes.toDF("file_b", "keys_b"), "file_b", "left")
-        .select("file_a", "file_b", "keys_a", "keys_b", "shared_keys")
-        .withColumn("jaccard", F.col("shared_keys") / union)
-    )
+    jaccard = (F.col("shared_keys") / union).alias("jaccard")
+    return pairs.select("file_a", "file_b", "keys_a", "keys_b", "shared_keys", jaccard)
 
 
 def file_families(judged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from ordersieve.functions.times import month_of
 from ordersieve.functions.values import if_filled, if_finite, most_frequent, total
 from ordersieve.operators.dedup import current_rows
 from ordersieve.operators.frames import pool
+from ordersieve.workspace import checkpoint
 
 PRODUCT_FIELDS = ("product_name", "category", "sub_category")
 
@@ -37,29 +38,46 @@ def agreed_products(valid: DataFrame) -> DataFrame:
 
 
 def roll_up_sales(valid: DataFrame) -> DataFrame:
-    """Sales by month, region and category (``level`` 3), with subtotals down to level 0."""
+    """Sales by month, region and category (``level`` 3), with subtotals down to level 0.
+
+    Sums are rolled up from the cells of level 3, and each distinct count from its own narrow set,
+    so that the order lines themselves are never multiplied.
+    """
     dimensions = ["order_month", "region", "category"]
-    lines = current_rows(valid, ["region", "category", "quantity", "sales", "profit"]).withColumns(
-        {
-            "order_month": month_of("order_date"),
-            "region": if_filled("region", "unknown"),
-            "category": if_filled("category", "unknown"),
-        }
+    current = current_rows(valid, ["region", "category", "quantity", "sales", "profit"])
+    lines = checkpoint(
+        current.select(
+            month_of("order_date").alias("order_month"),
+            if_filled("region", "unknown").alias("region"),
+            if_filled("category", "unknown").alias("category"),
+            "order_id",
+            "customer_id",
+            "quantity",
+            "sales",
+            "profit",
+        )
     )
-    figures = {
+    sums = {
         "order_lines": F.count("*"),
-        "orders": F.count_distinct("order_id"),
-        "customers": F.count_distinct("customer_id"),
         "units": F.sum("quantity"),
         "sales_total": F.sum(if_finite("sales")),
         "profit_total": F.sum(if_finite("profit")),
     }
-    cells = lines.rollup(*dimensions).agg(*[figure.alias(name) for name, figure in figures.items()])
+    cells = lines.groupBy(*dimensions).agg(*[figure.alias(name) for name, figure in sums.items()])
+    subtotals = cells.rollup(*dimensions).agg(*[F.sum(name).alias(name) for name in sums])
+
+    def once_per_level(column: str, figure: str) -> DataFrame:
+        levels = [[*dimensions[:level], column] for level in range(len(dimensions) + 1)]
+        members = lines.select(*dimensions, column).distinct()
+        return members.groupingSets(levels, *members.columns).agg(F.lit(1).alias(figure))
+
+    orders, buyers = once_per_level("order_id", "orders"), once_per_level("customer_id", "customers")
     # A rollup of no rows has no grand total, so an empty one is added in.
     nothing = valid.sparkSession.range(1).select(F.lit(0).alias("order_lines"))
     level = sum(F.col(name).isNotNull().cast("int") for name in dimensions)
+    figures = ["order_lines", "orders", "customers", "units", "sales_total", "profit_total"]
     return (
-        pool(cells, nothing)
+        pool(subtotals, orders, buyers, nothing)
         .groupBy(level.alias("level"), *dimensions)
         .agg(*[total(name).alias(name) for name in figures])
     )
