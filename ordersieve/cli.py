@@ -10,7 +10,6 @@ import inspect
 import json
 import logging
 import os
-import posixpath
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -23,7 +22,7 @@ from ordersieve.jobs.archive import archive_inputs
 from ordersieve.jobs.capture import capture_folder
 from ordersieve.jobs.cleaning import BadSelection, RunOptions, clean_pattern
 from ordersieve.jobs.publish import curated_table, publish_folder
-from ordersieve.jobs.requests import serve_request
+from ordersieve.jobs.requests import folder_of, serve_paths
 from ordersieve.jobs.retry import retry_failures
 from ordersieve.jobs.run import Run, now, read_run_log
 from ordersieve.jobs.status import folder_status
@@ -31,7 +30,6 @@ from ordersieve.jobs.watcher import poll_folder
 from ordersieve.session import build_session, check_cluster
 from ordersieve.sources.folder import CsvFolder
 from ordersieve.sources.watch_state import inherit_files
-from ordersieve.storage import Storage
 from ordersieve.streaming.arrivals import follow_folder
 from ordersieve.workspace import disposable_checkpoints
 
@@ -39,15 +37,12 @@ from ordersieve.workspace import disposable_checkpoints
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean all input files, or the chosen ones; duplicates are sought within each file."""
     folder = CsvFolder(spark, args.input)
-    is_list = args.files and args.files.strip()
-    _refuse_other_folders(folder, args.files.split(":") if is_list else [args.glob or ""])
-    return serve_request(folder, _run_of(args), args.files, args.glob, _options_of(args))
+    return serve_paths(folder, _run_of(args), args.files, args.glob, _options_of(args))
 
 
 def pool(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean the files that match a pattern as one source, finding duplicates across them."""
-    folder = CsvFolder(spark, args.input)
-    _refuse_other_folders(folder, [args.pattern])
+    folder = folder_of(args.pattern, CsvFolder(spark, args.input))
     return clean_pattern(folder, args.pattern, _run_of(args), _options_of(args))
 
 
@@ -163,12 +158,12 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument(
         "--files",
         default=os.environ.get("INPUT_FILES"),
-        help="names joined by colons; overrides --glob; by default $INPUT_FILES",
+        help="names or paths joined by colons; overrides --glob; by default $INPUT_FILES",
     )
     running.add_argument(
         "--glob",
         default=os.environ.get("INPUT_GLOB"),
-        help="a pattern for the names; by default $INPUT_GLOB, or else *.csv",
+        help="a pattern for the names, perhaps after a folder; by default $INPUT_GLOB, or else *.csv",
     )
     command(pool, folders, timing, writing).add_argument("pattern", help="such as 'web_*.csv'")
     command(poll, folders, timing, writing).add_argument(
@@ -209,14 +204,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _refuse_other_folders(folder: CsvFolder, paths: Sequence[str]) -> None:
-    """Files are looked up by name, so a path elsewhere would be mistaken for its namesake here."""
-    storage = Storage(folder.spark)
-    for parent in {posixpath.dirname(path.strip()) for path in paths} - {""}:
-        if storage.uri(parent).rstrip("/") != storage.uri(folder.path).rstrip("/"):
-            raise BadSelection(f"{parent} is not the input folder; name it with --input")
-
-
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -19,6 +19,12 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def path_of_uri(uri: Column | str) -> Column:
+    """Spark reports paths percent-encoded, but leaves a plus sign as it is."""
+    without_empty_host = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+
+
 def report_key(name: Column | str) -> Column:
     """A file name without its extension, made safe to name a report or a folder after.
 

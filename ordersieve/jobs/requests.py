@@ -1,16 +1,19 @@
 """Runs that somebody asked for, by file list, by pattern or for the whole folder."""
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import run_id_of
-from ordersieve.jobs.cleaning import RunOptions, clean_files, count_files, list_for_run
+from ordersieve.jobs.cleaning import RunOptions, clean_files, clean_paths, count_files, list_for_run
 from ordersieve.jobs.run import Run, now
 from ordersieve.operators.counts import run_totals
 from ordersieve.operators.selection import requested_files, selection_problem
 from ordersieve.sinks.datasets import read_dataset
 from ordersieve.sinks.folders import write_folders
-from ordersieve.sources.folder import InputFolder
+from ordersieve.sources.folder import CsvFolder, InputFolder
+from ordersieve.storage import Storage
 from ordersieve.workspace import checkpoint
 
 
@@ -36,6 +39,30 @@ def serve_request(
     return clean_files(folder, files.fillna({"position": 0}), run, options)
 
 
+def serve_paths(
+    default: CsvFolder,
+    run: Run,
+    file_list: str | None = None,
+    file_glob: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> dict:
+    """Like ``serve_request``, but a path or pattern that names a folder is looked for there."""
+    entries = [entry for entry in (file_list or "").strip().split(":") if entry.strip()]
+    if not entries:
+        return serve_request(folder_of(file_glob or "", default), run, None, file_glob, options)
+    if not any("/" in entry for entry in entries):
+        return serve_request(default, run, file_list, None, options)
+    qualified = Storage(default.spark).qualified
+    paths = [qualified(entry if "/" in entry else f"{default.path}/{entry}") for entry in entries]
+    files = default.spark.createDataFrame(list(enumerate(paths)), "position long, path string")
+    return clean_paths(files, run, options)
+
+
+def folder_of(pattern: str, default: CsvFolder) -> CsvFolder:
+    """The folder that a pattern names before its last slash, or else the default one."""
+    return CsvFolder(default.spark, posixpath.dirname(pattern.strip()) or default.path)
+
+
 def summarise_requests(folder: InputFolder, requests: DataFrame, path: str) -> DataFrame:
     """Write a success or failure summary for each of many requests, and read them back.
 

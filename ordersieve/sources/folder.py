@@ -12,40 +12,40 @@ from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersieve.functions.file_names import base_name, is_input_name
-from ordersieve.functions.values import total
-from ordersieve.operators.skew import Groups, lookup
-from ordersieve.session import batched_listing
-from ordersieve.sources.hidden_files import read_in_tasks
-from ordersieve.sources.tables import LISTING_SCHEMA, no_rows, read_table
+from ordersieve.functions.file_names import base_name, is_input_name, path_of_uri
+from ordersieve.operators.skew import lookup
+from ordersieve.sources.lines import read_lines
+from ordersieve.sources.tables import LISTING_SCHEMA, read_table
 from ordersieve.storage import Storage, literal_path
 from ordersieve.workspace import checkpoint_measured
 
 # More tasks than this would only keep a file server busy with the same folder.
 _MAX_LISTING_TASKS = 32
 
-_TEXT_PER_TASK = 128 * 1024 * 1024
-
 
 class UnreadableFolder(RuntimeError):
     """Spark would pass over some of a folder's files without a word."""
 
 
-class InputFolder(Protocol):
-    """Where a job finds its input files."""
+class LineSource(Protocol):
+    """Where a job reads the files that it was given."""
 
     spark: SparkSession
 
-    def listing(self) -> DataFrame:
-        """One row per file: ``file_name``, ``mtime``, ``ctime`` and ``size``."""
-
     def lines(self, files: DataFrame) -> DataFrame:
         """``source_file``, ``line_no`` and ``line_text`` of exactly the files in ``file_name``."""
 
 
+class InputFolder(LineSource, Protocol):
+    """Where a job also finds out which files there are."""
+
+    def listing(self) -> DataFrame:
+        """One row per file: ``file_name``, ``mtime``, ``ctime`` and ``size``."""
+
+
 def input_files(listing: DataFrame) -> DataFrame:
     """The listed files that a run over the whole folder reads."""
     return listing.where(is_input_name(F.col("file_name")))
@@ -104,59 +104,18 @@ class CsvFolder:
         return _list_remote(self.spark, self.path)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Read just the chosen files now, large ones in parallel splits, and number their lines."""
-        hidden = self._is_hidden_from_spark(F.col("file_name"))
-        names, found = checkpoint_measured(
-            files.select("file_name").distinct(), hidden=F.count_if(hidden)
-        )
-        text, cores = self._scan(names.where(~hidden)), self.spark.sparkContext.defaultParallelism
-        if found["hidden"]:
-            shared_out = names.where(hidden).repartition(min(found["hidden"], cores))
-            columns = {"serial": pa.int64(), "line_text": pa.string()}
-            whole = read_in_tasks(shared_out, self.path, _numbered_lines, columns)
-            text = text.unionByName(whole.withColumn("split", F.lit(0)))
-
-        # The checkpoint fixes the serial numbers, and the text against later changes to a file.
-        text, measured = checkpoint_measured(text, size=total(F.octet_length("line_text")))
-        # Opening many small files takes many tasks, which would all go on to write tiny outputs.
-        tasks = max(cores, measured["size"] // _TEXT_PER_TASK)
-        splits = Groups(text.coalesce(tasks), ["source_file", "split"], spread_by=F.hash("split"))
-        sizes = splits.agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        last_line = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
-        offsets = sizes.withColumn("offset", last_line - F.col("last_serial"))
-        line_no = (F.col("serial") + F.col("offset")).alias("line_no")
-        return splits.join(offsets).select("source_file", line_no, "line_text")
-
-    def _is_hidden_from_spark(self, name: Column) -> Column:
-        """Besides its hidden names, Spark misses accented ones on a mount unless run in UTF-8."""
-        storage = Storage(self.spark)
-        hidden = name.rlike(r"^[._]|\._COPYING_\z")
-        if storage.mounted_path(self.path) and storage.file_name_encoding() != "UTF-8":
-            return hidden | name.rlike(r"\P{ASCII}")
-        return hidden
-
-    def _scan(self, names: DataFrame) -> DataFrame:
-        # Spark plans a scan from the list of its paths, so there is no way around fetching them.
-        chosen = names.toArrow()["file_name"].to_pylist()
-        if not chosen:
-            return no_rows(self.spark, "source_file string, split long, serial long, line_text string")
-        with batched_listing(self.spark):
-            scan = self.spark.read.text([literal_path(f"{self.path}/{name}") for name in chosen])
-        return scan.select(
-            _decoded("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-
-
-def _numbered_lines(text):
-    return enumerate(line.removesuffix("\n") for line in text)
-
-
-def _decoded(name: Column | str) -> Column:
-    """Spark reports file names percent-encoded, but leaves a plus sign as it is."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        prefix = F.lit(Storage(self.spark).qualified(self.path))
+        return read_lines(files.select(F.concat_ws("/", prefix, "file_name").alias("path")), base_name)
+
+
+@dataclass(frozen=True)
+class CsvPaths:
+    """Text files in any folders, each named by its qualified path."""
+
+    spark: SparkSession
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        return read_lines(files.withColumnRenamed("file_name", "path"), lambda path: path)
 
 
 def _list_mounted(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +166,8 @@ def _list_remote(spark: SparkSession, folder: str) -> DataFrame:
     jvm = spark._jvm
     uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toIndexedSeq()
     index = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    indexed = DataFrame(index.toDF(), spark).select(_decoded(base_name("value")).alias("file_name"))
+    name = base_name(path_of_uri("value")).alias("file_name")
+    indexed = DataFrame(index.toDF(), spark).select(name)
     hidden = [
         (entry.name, entry.mtime, entry.mtime, entry.size)
         for entry in storage.glob(folder, "[._]*")

@@ -2,7 +2,6 @@
 
 import json
 import logging
-import posixpath
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,7 +31,13 @@ _STRICT_JSON = {
 }
 
 # Errors that mean the stored state is damaged, rather than that the cluster is in trouble.
-_SIGNS_OF_DAMAGE = ("ChecksumException", "CANNOT_READ_FILE_FOOTER", "PATH_NOT_FOUND")
+_SIGNS_OF_DAMAGE = (
+    "ChecksumException",
+    "CANNOT_READ_FILE_FOOTER",
+    "is not a Parquet file",
+    "ParquetDecodingException",
+    "PATH_NOT_FOUND",
+)
 
 
 @dataclass(frozen=True)
@@ -130,13 +135,12 @@ def _integer(member: Column) -> Column:
 
 def _members(spark: SparkSession, path: str) -> DataFrame:
     """The ``key`` and the JSON text of the ``value`` of each member; none unless all are sound."""
-    nothing = no_rows(spark, "key string, value string")
-    if not Storage(spark).exists(path):
+    nothing, storage = no_rows(spark, "key string, value string"), Storage(spark)
+    if not storage.exists(path):
         return nothing
-    folder, name = posixpath.split(path)
-    document = spark.range(1, numPartitions=1).select(F.lit(name).alias("file_name"))
+    document = spark.range(1, numPartitions=1).select(F.lit(storage.qualified(path)).alias("path"))
     columns = {"key": pa.string(), "value": pa.string()}
-    members = read_in_tasks(document, folder or ".", _member_texts, columns).select(*columns)
+    members = read_in_tasks(document, _member_texts, columns).select(*columns)
     is_damage = F.col("value").isNull()
     members, found = checkpoint_measured(members.hint("rebalance"), damage=F.count_if(is_damage))
     if found["damage"]:

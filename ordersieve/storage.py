@@ -43,10 +43,10 @@ class Storage:
         uri = file_system.makeQualified(location).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
-    def uri(self, path: str) -> str:
-        """The path as a full URI, for readers that do not know the session's default file system."""
+    def qualified(self, path: str) -> str:
+        """The path with its file system, in the one form that all its spellings have."""
         file_system, location = self._locate(path)
-        return file_system.makeQualified(location).toUri().toASCIIString()
+        return file_system.makeQualified(location).toString().rstrip("/")
 
     def file_name_encoding(self) -> str:
         """The encoding in which the JVM reads the names of mounted files; it follows the locale."""

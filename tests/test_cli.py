@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ordersieve.cli import main
+from ordersieve.operators.counts import FILE_COUNTS
 from tests.support import TEN_LINES, order_file, read_json, rows_of, write_files
 
 
@@ -34,9 +36,18 @@ def test_a_run_takes_its_choice_from_the_environment(call, tmp_path, monkeypatch
     assert (summary["run_id"], latest_inputs(tmp_path)) == ("20260109_050000", ["a.csv"])
 
 
-def test_a_file_of_another_folder_is_not_mistaken_for_its_namesake(call):
-    for choice in (["run", "--files", "b.csv:/other/a.csv"], ["pool", "/other/*.csv"]):
-        assert "/other is not the input folder" in call(*choice, status=1)
+def test_a_path_in_another_folder_is_not_mistaken_for_its_namesake(spark, call, tmp_path):
+    other = write_files(tmp_path / "other [1] 5%", {"b.csv": order_file({}, {}), "_c.csv": ["x", "1"]})
+    files = f"b.csv:{other}/b.csv:{other}/../in/../other [1] 5%/_c.csv"
+    run_id = call("run", "--files", files, "--no-per-file-folders")["run_id"]
+    reports = spark.read.json(f"{tmp_path}/out/reports/duplication_summary/{run_id}")
+    assert rows_of(reports, "input_file", *FILE_COUNTS) == [
+        ("_c.csv", 1, 0, 0, 1, 0), ("b.csv", 3, 3, 2, 0, 2),
+    ]
+    assert call("run", "--glob", f"{other}/b*", "--no-per-file-folders")["raw_rows"] == 2
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        call("run", "--files", f"{other}/a.csv")
+    assert read_json(tmp_path / "out/reports/summary.json")["status"] == "failed"
 
 
 @pytest.mark.parametrize("command", ["run", "poll", "stream"])
