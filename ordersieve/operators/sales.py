@@ -1,12 +1,13 @@
 """Products and sales figures, from the current row of each order line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersieve.functions.times import month_of
+from ordersieve.functions.times import month_of, utc_date
 from ordersieve.functions.values import if_filled, if_finite, most_frequent, total
 from ordersieve.operators.dedup import current_rows
-from ordersieve.operators.frames import pool
+from ordersieve.operators.frames import hash_first, pool
+from ordersieve.schema import BUSINESS_KEY, DELIVERY_ORDER
 from ordersieve.workspace import checkpoint
 
 PRODUCT_FIELDS = ("product_name", "category", "sub_category")
@@ -37,6 +38,44 @@ def agreed_products(valid: DataFrame) -> DataFrame:
     )
 
 
+def restate_by_close(valid: DataFrame) -> DataFrame:
+    """Each order month's lines and sales as they stood at the end of each month with deliveries.
+
+    ``valid`` has first deliveries and, marked by ``is_resend``, resends, which win a tie. A line is
+    new at the close of its first arrival, and restated at one where its sales differ from those at
+    the close before. Lines are added up per span of closes in which they hold, and only these sums
+    are repeated for each close.
+    """
+    latest = F.max(F.struct(*DELIVERY_ORDER, "is_resend", "sales"))["sales"].alias("sales")
+    since = month_of(utc_date("arrived_at")).alias("since")
+    by_month = valid.groupBy(*hash_first(*BUSINESS_KEY), since).agg(latest)
+    # A key has one row per calendar month at most, which bounds the window.
+    history = Window.partitionBy("_hash", *BUSINESS_KEY).orderBy("since")
+    steps = {"until": F.lead("since").over(history), "earlier": F.lag("sales").over(history)}
+    spans = checkpoint(
+        by_month.withColumns(steps)
+        .groupBy(month_of("order_date").alias("order_month"), "since", "until")
+        .agg(
+            F.count("*").alias("order_lines"),
+            total(if_finite("sales")).alias("sales_total"),
+            F.count_if(F.col("earlier").isNull()).alias("new_lines"),
+            F.count_if(F.col("earlier") != F.col("sales")).alias("restated_lines"),
+        )
+    )
+    closes = spans.agg(F.collect_set("since")).scalar()
+    is_first = F.col("close_month") == F.col("since")
+    return (
+        spans.withColumn("closes", closes)
+        .withColumn("close_month", F.explode("closes"))
+        .where("since <= close_month and (until is null or close_month < until)")
+        .groupBy("close_month", "order_month")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("order_lines", "sales_total")],
+            *[total(F.when(is_first, F.col(n))).alias(n) for n in ("new_lines", "restated_lines")],
+        )
+    )
+
+
 def roll_up_sales(valid: DataFrame) -> DataFrame:
     """Sales by month, region and category (``level`` 3), with subtotals down to level 0.
 

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.jobs.mart import export_mart, read_mart
 from ordersieve.operators.customers import (
     address_history,
     fill_customer_fields,
     identity_clusters,
     similar_names,
 )
-from ordersieve.operators.sales import agreed_products, roll_up_sales
+from ordersieve.operators.resends import all_deliveries
+from ordersieve.operators.sales import agreed_products, restate_by_close, roll_up_sales
 from ordersieve.operators.validation import valid_rows
 from ordersieve.sinks.datasets import save_table
 from ordersieve.sources.tables import read_table
@@ -44,6 +46,21 @@ def product_master(spark: SparkSession, data_dir: str, output_dir: str | None =
     return save_table(agreed_products(valid_rows(read_table(spark, data_dir, "order_rows"))), path)
 
 
+def export_order_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export facts, addresses and products as plain Parquet, and read them back joined."""
+    path = f"{output_dir or new_work_dir(spark, 'mart')}/order_mart"
+    export_mart(read_table(spark, data_dir, "order_rows"), path)
+    return read_mart(spark, path)
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order month's figures at every month's end, and how later deliveries changed them."""
+    first, resends = (read_table(spark, data_dir, name) for name in ("order_rows", "order_resends"))
+    return restate_by_close(valid_rows(all_deliveries(first, resends)))
+
+
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit of the current orders by month, region and category, with subtotals."""
     return roll_up_sales(valid_rows(read_table(spark, data_dir, "order_rows")))

@@ -1,6 +1,6 @@
 """The results of ``analytics`` in DuckDB SQL."""
 
-from ordersieve.plans.shared_sql import LATEST_FIRST, ORDERS, each, least_connected
+from ordersieve.plans.shared_sql import KEY, LATEST_FIRST, ORDERS, RESENDS, each, least_connected
 
 _CUSTOMER = "customer_name, segment, country, city, state, postal_code, region"
 
@@ -74,6 +74,34 @@ LEFT JOIN chosen_category c USING (product_id)
 LEFT JOIN chosen_sub_category s USING (product_id)
 GROUP BY 1, 2, 3, 4"""
 
+EXPORT_ORDER_MART = f"""
+WITH facts AS (WITH {ORDERS} SELECT {KEY}, sales, quantity, discount, profit FROM latest),
+periods AS ({CUSTOMER_ADDRESS_HISTORY}),
+products AS ({PRODUCT_MASTER})
+SELECT facts.*, version AS address_version, city, state, postal_code,
+    product_name, category, sub_category
+FROM facts
+ASOF LEFT JOIN periods ON facts.customer_id = periods.customer_id AND order_date >= valid_from
+LEFT JOIN products USING (product_id)"""
+
+MONTH_END_RESTATEMENTS = f"""
+WITH {ORDERS}, {RESENDS},
+pooled AS (
+    SELECT *, strftime(make_timestamp(epoch_us(arrived_at)), '%Y-%m') AS arrival_month
+    FROM (SELECT *, false AS resent FROM valid UNION ALL SELECT *, true FROM valid_resends)),
+held AS (
+    SELECT close_month, {KEY}, sales
+    FROM pooled JOIN (SELECT DISTINCT arrival_month AS close_month FROM pooled)
+        ON arrival_month <= close_month
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY close_month, {KEY} ORDER BY {LATEST_FIRST}, resent DESC))
+SELECT close_month, strftime(order_date, '%Y-%m') AS order_month, count(*) AS order_lines,
+    coalesce(sum(sales) FILTER (isfinite(sales)), 0) AS sales_total,
+    count(*) FILTER (earlier IS NULL) AS new_lines,
+    count(*) FILTER (earlier <> sales) AS restated_lines
+FROM (SELECT *, lag(sales) OVER (PARTITION BY {KEY} ORDER BY close_month) AS earlier FROM held)
+GROUP BY 1, 2"""
+
 SALES_ROLLUP = f"""
 WITH {ORDERS},
 lines AS (
