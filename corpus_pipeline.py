@@ -17,8 +17,8 @@ from ordersieve.llm.mixing import mix_sources
 from ordersieve.llm.near_dedup import drop_near_copies
 from ordersieve.llm.queries import MIX, TOKENIZER, fit_to_labels
 from ordersieve.llm.vocabulary import tokenizer_file
-from ordersieve.storage import literal_path
-from ordersieve.workspace import new_work_dir
+from ordersieve.sinks.datasets import save_table
+from ordersieve.workspace import new_work_dir, scratch_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,12 +79,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
-    Each result is written as Parquet to the shared folder and read again, so that losing an executor
-    never repeats an earlier stage.
+    Each result is written as Parquet to the shared folder and read again, so that losing an
+    executor never repeats an earlier stage. Only the last one is left there.
     """
-    folder = new_work_dir(spark, "corpus")
+    *earlier, (_, last_stage) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{literal_path(folder)}/{name}")
-    return docs
+    with scratch_tables(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return save_table(last_stage(spark, docs, sf_dir), new_work_dir(spark, "corpus"))
