@@ -51,7 +51,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to twice, so that the words of its source come near their target.
 
-    Null is a source of its own, a null text has no words, and repeated rows are taken equally often.
+    Null is a source of its own, a null text has no words, and repeated rows are taken equally
+    often.
     """
     return mix_sources(docs, **MIX)
 
@@ -59,8 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, their number, and a digest of what they decode to.
 
-    Every row is encoded, repeated ones too, and a null or empty text has no ids. Input columns named
-    ``ids``, ``n_tokens`` or ``decoded_sha256`` are replaced, and one named ``decoded`` goes.
+    Every row is encoded, repeated ones too, and a null or empty text has no ids. Input columns
+    named ``ids``, ``n_tokens`` or ``decoded_sha256`` are replaced, and one named ``decoded`` goes.
     """
     encoded = encode_documents(docs, tokenizer_file(TOKENIZER), decode=True)
     digests = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}

@@ -28,6 +28,14 @@ from ordersieve.llm.workers import prepare_workers
 # Scanning is quadratic, so a piece with more parts finds its least rank through a heap.
 _LONGEST_SCANNED = 256
 
+_UNSUPPORTED_OPTIONS = (
+    "dropout",
+    "unk_token",
+    "continuing_subword_prefix",
+    "byte_fallback",
+    "ignore_merges",
+)
+
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of the whole text, and with ``decode`` their ``decoded`` text.
@@ -70,7 +78,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class Merges:
-    """A BPE model's merges: the pairs of ids in the order in which they apply, and their results."""
+    """A model's merges: the pairs of ids in the order in which they apply, and their results."""
 
     def __init__(self, pairs: list[tuple[int, int]], results: list[int]):
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
@@ -194,9 +202,8 @@ def _share(rows: DataFrame, tokenizer_path: str):
 
 def _check_supported(spec: dict) -> None:
     model = spec["model"]
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
-    found = [option for option in options if model.get(option)]
+    found = [option for option in _UNSUPPORTED_OPTIONS if model.get(option)]
     found += [flag for flag in flags if any(token[flag] for token in spec["added_tokens"])]
     if model.get("type", "BPE") != "BPE":
         found.append(f"a {model['type']} model")

@@ -92,8 +92,8 @@ def read_decisions(spark: SparkSession, store: str) -> DataFrame:
     and ``locator``.
 
     Of equal texts exactly one row is kept: that with the most code points before white space is
-    deleted, then the least id with null last, then the first in its files. A repeated row is thus
-    a copy like any other. Null, empty and blank texts are all equal, and very long ones are compared
+    deleted, then the least id with null last, then the first in its files. A repeated row is thus a
+    copy like any other. Null, empty and blank texts are all equal, and very long ones are compared
     in full. Other columns are not read. Without documents the result is empty.
     """
     ledger = read_ledger(spark, store).withColumn(

@@ -28,7 +28,7 @@ _RESOLUTION = 2.0**-24
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of n-grams, the log of its probability in the target over that in raw text."""
+    """Per bucket of n-grams, the log of its probability in the target over that in raw text."""
 
     log_ratios: np.ndarray
 

@@ -3,8 +3,8 @@
 After Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing", 2016. Every letter has
 a fixed random vector of +1 and -1. A trigram's vector is the product of its letters' vectors, each
 rotated by its place. A text's profile is the sum over its trigrams, and a language's prototype the
-sum over its texts. Vectors are held as bits, so that the product is an exclusive or, and they follow
-from a hash of the code point, so that any script works without a table of letters.
+sum over its texts. Vectors are held as bits, so that the product is an exclusive or, and they
+follow from a hash of the code point, so that any script works without a table of letters.
 """
 
 import sys
@@ -96,7 +96,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def trigrams(text: str) -> np.ndarray:
-    """Each three successive letters in lower case, as one number; all else is a gap between words."""
+    """Each three successive letters in lower case as one number; all else is a gap."""
     letters = _letter_table()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")]
     is_letter = letters != _GAP
     letters = letters[is_letter | np.append(True, is_letter[:-1])].astype(np.uint64)

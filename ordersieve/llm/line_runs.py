@@ -36,7 +36,8 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         raise ValueError("min_lines must be at least 1")
     hashed = checkpoint(docs.select(doc_key().alias("key"), _hashed_lines().alias("lines")))
     positions = hashed.select("key", F.inline(_fingerprints(F.col("lines"), min_lines)))
-    shared = positions.groupBy("fingerprint").agg(F.count("*").alias("holders")).where("holders > 1")
+    counts = positions.groupBy("fingerprint").agg(F.count("*").alias("holders"))
+    shared = counts.where("holders > 1")
     matches = attach_to_groups(positions, shared, "fingerprint", spread_by="key")
 
     windows = matches.select("key", F.explode(_windows(F.col("around"), min_lines)).alias("lines"))

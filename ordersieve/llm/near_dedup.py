@@ -56,10 +56,10 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A component is all that links reach, and its id the least ``doc_id`` in it. Every link is
     confirmed on the full sets; one right at the threshold is missed about 4 times in a million.
 
-    A text with fewer words than a shingle is one shingle, and a very long one counts in full. A null
-    text or one without words has none and is linked with nothing. Rows are linked by their texts
-    alone: a repeated row is a copy, and a null id names a component only if no row in it has another.
-    Other columns are ignored, and an empty table gives an empty result.
+    A text with fewer words than a shingle is one shingle, and a very long one counts in full. A
+    null text or one without words has none and is linked with nothing. Rows are linked by their
+    texts alone: a repeated row is a copy, and a null id names a component only if no row in it has
+    another. Other columns are ignored, and an empty table gives an empty result.
     """
     return _components(docs, similarity).drop("key")
 
@@ -67,8 +67,8 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The one row of each component that ``group_near_copies`` marks, with all its columns."""
     rows = _components(docs, similarity).where("component_size > 1")
-    fates = rows.groupBy("key").agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("rows"))
-    fates = fates.where("not stays or rows > 1").drop("rows")
+    fates = rows.groupBy("key").agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("n"))
+    fates = fates.where("not stays or n > 1").drop("n")
     marked = attach(pack(docs, key=doc_key()), fates, "key", "left")
     any_but_always_the_same = F.min_by("row", F.col("row").cast("string")).alias("row")
     repeated = marked.where("stays").groupBy("key").agg(any_but_always_the_same)
@@ -148,7 +148,9 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store)
     """The ``component`` of every ``node`` that has a link."""
     weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
     entries = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("holders"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("hub"), F.count("*").alias("holders")
+    )
     members = store(attach_to_groups(entries, buckets.where("holders > 1"), "bucket", "node"))
 
     links = store(_links(_star_tiles(members), nodes, texts, similarity))
@@ -177,7 +179,7 @@ def _star_tiles(members: DataFrame) -> DataFrame:
 
 
 def _leftover_tiles(members: DataFrame) -> DataFrame:
-    """Number a bucket's blocks, those of its largest component last, and skip tiles of only these."""
+    """Pair all blocks of a bucket, except two of its largest component, which come last."""
     parts = members.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("holders")
     )
@@ -236,8 +238,9 @@ def _promising_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     rows, columns = np.nonzero(np.triu(passes, 1) if name["low"] == name["high"] else passes)
     a, b = left[rows], right[columns]
 
-    sizes, earlier_bands = tile["n_shingles"].to_numpy(), matrix("bands")[:, : tile["band"][0].as_py()]
-    fit = 100 * np.minimum(sizes[a], sizes[b]) >= similarity.percent * np.maximum(sizes[a], sizes[b])
+    smaller, larger = np.sort(tile["n_shingles"].to_numpy()[np.stack([a, b])], axis=0)
+    fit = 100 * smaller >= similarity.percent * larger
+    earlier_bands = matrix("bands")[:, : tile["band"][0].as_py()]
     met_before = (earlier_bands[a] == earlier_bands[b]).any(axis=1)
     return np.stack([a, b], axis=1)[fit & ~met_before]
 

@@ -128,7 +128,8 @@ def _hashed_lines() -> Column:
 def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
     """For each ``page`` with boilerplate: the line numbers ``removed``, and ``removed_words``."""
     pages = checkpoint(pages.distinct())
-    lines = pages.select("page", F.inline("lines")).withColumn("line", F.struct("page.host", "hash"))
+    in_host = F.struct("page.host", "hash")
+    lines = pages.select("page", F.inline("lines")).withColumn("line", in_host)
     common = checkpoint(
         pages.select("page.host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash")

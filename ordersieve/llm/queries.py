@@ -41,9 +41,9 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as a token store, and give each document's place and checksum as read back."""
-    store = new_work_dir(spark, "tokens")
-    write_token_store(_documents(spark, data_dir), store, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
+    """Write a token store, and give each document's place and checksum as read back."""
+    docs, store = _documents(spark, data_dir), new_work_dir(spark, "tokens")
+    write_token_store(docs, store, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     stored = read_token_store(spark, store, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -103,7 +103,7 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures and verdict, with its source as the host that boilerplate is from."""
+    """Each document's measures and verdict, with its source taken as its host."""
     return apply_quality_rules(_documents(spark, data_dir), host=F.col("source")).select(
         "doc_id",
         "n_words",

@@ -86,7 +86,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
 def decode_block(
     block: bytes, table: FrequencyTable, start: int = 0, stop: int | None = None
 ) -> np.ndarray:
-    """The block's ids from ``start`` up to ``stop``; only the segments that hold them are decoded."""
+    """The ids from ``start`` up to ``stop``; only the segments that hold them are decoded."""
     try:
         magic, table_checksum, tokens, lanes, segment = _HEADER.unpack_from(block)
         segments = -(-tokens // segment)

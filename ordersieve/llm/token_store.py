@@ -154,8 +154,8 @@ def _encode_shards(tokenized: DataFrame, read_ids, table: FrequencyTable, block_
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            ids = read_ids(batch["ids"]).rows()
-            yield from zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), ids, strict=True)
+            shards, doc_ids = batch["shard"].to_pylist(), batch["doc_id"].to_pylist()
+            yield from zip(shards, doc_ids, read_ids(batch["ids"]).rows(), strict=True)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -1,4 +1,4 @@
-"""Tokenizer files in the JSON format of the ``tokenizers`` library, and applying them to batches."""
+"""Tokenizer files in the JSON format of the ``tokenizers`` library, applied to batches."""
 
 import os
 from collections.abc import Callable
@@ -72,10 +72,11 @@ def library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
 
 
 class WordwiseEncoder:
-    """Encodes a word only the first time it occurs, for tokenizers that ignore white space and case.
+    """Encodes a word only when it is new, for tokenizers that ignore white space and case.
 
     The ids of a text are then those of its words in a row, and the ids of "Word," are those of
-    "word" and of ",". When ``capacity`` pieces are known, the half used least recently is forgotten.
+    "word" and of ",". When ``capacity`` pieces are known, the half used least recently is
+    forgotten.
     """
 
     def __init__(self, encode: Encode, capacity: int = 1_000_000):

@@ -25,11 +25,11 @@ AWKWARD_TEXTS = [
     "",
     " \t\n\v\f\r ",
     "Hello, World! It's 2026; they'LL PAY $1,234.50...",
-    "ÉCOLE École école Straße ÿ ΟΔΟΣ İstanbul J̌ ǅ",
-    "no break em\u0085next​zero\x1cfile\x00null",
-    "漢字とかな 한국어 😀👩‍👩‍👧 ½ ٣",
+    "ÉCOLE École e\u0301cole Straße ÿ ΟΔΟΣ İstanbul J\u030c ǅ",
+    "no\u00a0break\u2003em\u0085next\u200bzero\x1cfile\x00null",
+    "漢字とかな 한국어 😀👩\u200d👩\u200d👧 ½ ٣",
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|>!! <|endoftext",
-    "́ leading mark, !! ... word?! a.b.c'd 'tis",
+    "\u0301 leading mark, !! ... word?! a.b.c'd 'tis",
 ]
 
 

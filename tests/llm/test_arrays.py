@@ -11,7 +11,7 @@ from ordersieve.llm.arrays import window_hashes, word_hashes
 from tests.llm.support import words_of
 
 QUICK = settings(deadline=None, database=None, derandomize=True)
-TEXTS = st.lists(st.text("ab \n\té😀\x00!, ", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("ab \n\té😀\x00!,\u00a0", max_size=40), max_size=6)
 
 
 def assert_hashes_tell_apart(hashed, expected: list[list]) -> None:
@@ -48,5 +48,6 @@ def test_windows_never_reach_into_another_text(texts, width, whole_if_shorter):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    words = ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8, *("x" * n + "y" + "x" * (40 - n) for n in range(41))]
+    words = ["x" * n + "y" + "x" * (40 - n) for n in range(41)]
+    words += ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
     assert_hashes_tell_apart(word_hashes(pa.array([" ".join(words)])), [words])

@@ -23,7 +23,8 @@ from tests.support import physical_plan, rows_of
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 QUICK = settings(deadline=None, database=None, derandomize=True, max_examples=200)
-FRAGMENTS = st.sampled_from([*"aAÉß'.,!1 \ń", "ing", "'s", "<|endoftext|>"]) | st.text(max_size=3)
+TRICKY = st.sampled_from([*"aAÉß'.,!1 \n\u0301", "ing", "'s", "<|endoftext|>"])
+FRAGMENTS = TRICKY | st.text(max_size=3)
 
 
 @cache

@@ -14,7 +14,12 @@ from tests.llm.support import assert_clashes_survive, documents, prose, with_cla
 from tests.support import rows_of
 
 # The first two have the same letters and differ only in their order.
-SYLLABLES = {"fwd": "ta ke ri mo su", "rev": "at ek ir om us", "cyr": "жа ко ли ду", "han": "山 川 木 人"}
+SYLLABLES = {
+    "fwd": "ta ke ri mo su",
+    "rev": "at ek ir om us",
+    "cyr": "жа ко ли ду",
+    "han": "山 川 木 人",
+}
 
 
 def corpus(seeds: range, words: int) -> list[tuple]:
@@ -59,7 +64,8 @@ def test_odd_rows_have_defined_results(spark, model):
     assert rows_of(guessed, "doc_id", "lang_pred") == [
         (None, "han"), (None, "han"), (1, "und"), (2, "und"), (3, "und"), (5, "cyr"),
     ]
-    assert all((score == 0) == (lang == "und") for lang, score in rows_of(guessed, "lang_pred", "score"))
+    for lang, score in rows_of(guessed, "lang_pred", "score"):
+        assert (score == 0) == (lang == "und")
     assert_clashes_survive(guessed, "score")
 
 

@@ -43,7 +43,7 @@ def test_a_worked_example(spark):
 
 
 def test_each_source_comes_near_its_target_by_whole_copies(spark, both_paths):
-    rng, sources = random.Random(1), ["B", "a", "b10", "b2", "", "￿", "😀", None]
+    rng, sources = random.Random(1), ["B", "a", "b10", "b2", "", "\uffff", "😀", None]
     chosen = rng.choices(sources, [1, 30, 2, 5, 3, 8, 20, 10], k=20_000)
     rows = [(n, "w " * rng.randint(0, 9), source) for n, source in enumerate(chosen)]
     sizes, taken = Counter(), Counter()

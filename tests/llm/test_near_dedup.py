@@ -88,8 +88,8 @@ def test_the_leftover_tiles_meet_every_pair_of_different_components_once(spark,
     members = [(1, 0, node, 1, component) for node, component in components.items()]
     settled = [(2, 0, node, 1, 0) for node in range(60)]
     schema = "bucket long, band int, node long, weight long, component long"
-    tiles = {}
-    for row in near_dedup._leftover_tiles(spark.createDataFrame(members + settled, schema)).collect():
+    tiles, buckets = {}, spark.createDataFrame(members + settled, schema)
+    for row in near_dedup._leftover_tiles(buckets).collect():
         tiles.setdefault(row.tile, []).append(row)
     met = [
         tuple(sorted((a.node, b.node)))
@@ -97,13 +97,15 @@ def test_the_leftover_tiles_meet_every_pair_of_different_components_once(spark,
         for a, b in combinations(own, 2)
         if {a.block, b.block} == {tile.low, tile.high} and a.component != b.component
     ]
-    assert sorted(met) == [(a, b) for a, b in combinations(range(90), 2) if components[a] != components[b]]
+    apart = [(a, b) for a, b in combinations(range(90), 2) if components[a] != components[b]]
+    assert sorted(met) == apart
     assert max(map(len, tiles.values())) < 30 and {tile.group for tile in tiles} == {1}
 
 
 def test_odd_rows_have_defined_results(spark, large_data_paths):
     groups = group_near_copies(with_clashes(documents(spark, ODD_ROWS)))
-    assert rows_of(groups, "doc_id", "component_id", "n_shingles", "component_size", "is_first") == [
+    columns = "doc_id", "component_id", "n_shingles", "component_size", "is_first"
+    assert rows_of(groups, *columns) == [
         (None, None, 1, 1, True), (None, 4, 1, 2, False),
         (1, 1, 0, 1, True), (2, 2, 0, 1, True), (3, 3, 0, 1, True), (4, 4, 1, 2, True),
         (5, 5, 1, 1, True), (6, 6, 1, 1, True),
@@ -114,7 +116,7 @@ def test_odd_rows_have_defined_results(spark, large_data_paths):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_copies(with_clashes(documents(spark, ODD_ROWS))).toArrow()
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 2, 3, 4, 5, 6, 7, 7, 8, 10]
+    assert [n for (n,) in rows_of(kept, "doc_id")] == [None, 1, 2, 3, 4, 5, 6, 7, 7, 8, 10]
     assert_clashes_survive(kept)
 
 

@@ -15,7 +15,8 @@ CLEAN = [
     *[(n, prose(n, 200), "abc"[n % 3]) for n in range(90)],
     (90, prose("long", 20_000), "b"),
 ]
-REJECTED = [(100, None), (101, ""), *[(n, prose(n, 600).replace(" ", " | ")) for n in range(102, 108)]]
+JUNK = [(n, prose(n, 600).replace(" ", " | ")) for n in range(102, 108)]
+REJECTED = [(100, None), (101, ""), *JUNK]
 EXACT_COPIES = [CLEAN[1], (200, CLEAN[2][1].replace(" ", "\n"), "a")]
 NEAR_COPIES = [(300, f"{CLEAN[3][1]} take", "a"), (301, CLEAN[3][1].upper(), "b")]
 
@@ -23,7 +24,8 @@ NEAR_COPIES = [(300, f"{CLEAN[3][1]} take", "a"), (301, CLEAN[3][1].upper(), "b"
 def write_tables(spark, folder, rows: list[tuple]) -> str:
     with_clashes(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
     labels = [*[(n, 1) for n in range(60)], (0, 1), (None, 1), (61, None), (102, 0)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

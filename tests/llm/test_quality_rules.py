@@ -49,7 +49,8 @@ def test_a_line_is_boilerplate_only_above_both_limits_of_its_own_host(spark, lar
     rows = pages("over", 4) + pages(None, 4) + pages("at", 3) + pages("large", 4, without=36)
     limits = Limits(max_line_documents=3, max_line_share=0.1)
     judged = apply_quality_rules(documents(spark, rows), F.col("source"), limits)
-    changed = rows_of(judged.where("n_removed_lines > 0"), "source", "doc_id", "text", "n_removed_words")
+    columns = "source", "doc_id", "text", "n_removed_words"
+    changed = rows_of(judged.where("n_removed_lines > 0"), *columns)
     assert changed == [(h, n, own_text(f"{h}{n}", 60), 4) for h in (None, "over") for n in range(4)]
     assert_runs_no_python(judged)
 
@@ -72,7 +73,8 @@ def test_each_verdict_turns_just_beyond_its_limit(spark):
 
 def test_odd_rows_and_copies_have_defined_results(spark):
     copied, long_text = own_text("copied", 60), own_text("long", 100_000).replace("a ", "a\n")
-    rows = [(None, copied), (1, None), (2, ""), *[(3, copied)] * 20, (4, long_text), (5, "la " * 100_000)]
+    rows = [(None, copied), (1, None), (2, ""), *[(3, copied)] * 20]
+    rows += [(4, long_text), (5, "la " * 100_000)]
     judged = apply_quality_rules(with_clashes(documents(spark, rows)), F.col("source")).toArrow()
     assert rows_of(judged, "doc_id", "text") == rows
     assert rows_of(judged, "doc_id", "n_words", "n_repeat_words", "kept") == [

@@ -92,7 +92,8 @@ def test_a_store_holds_the_library_ids_in_id_order(spark, tmp_path, large_data_p
 def test_a_store_is_not_overwritten_and_a_lost_file_is_noticed(spark, tmp_path):
     docs = documents(spark, [(1, "one"), (2, "two")])
     write_token_store(docs, str(tmp_path), tokenizer_file(WORD_BPE), end_id=70_000)
-    assert [ids[-1] for (ids,) in rows_of(read_token_store(spark, str(tmp_path)), "ids")] == [70_000] * 2
+    stored = rows_of(read_token_store(spark, str(tmp_path)), "ids")
+    assert [ids[-1] for (ids,) in stored] == [70_000] * 2
     with pytest.raises(AnalysisException, match="exists"):
         write_token_store(docs, str(tmp_path), tokenizer_file(WORD_BPE), end_id=1)
     for part in tmp_path.glob("blocks/*.parquet"):
