@@ -163,7 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument(
         "--glob",
         default=os.environ.get("INPUT_GLOB"),
-        help="a pattern for the names, perhaps after a folder; by default $INPUT_GLOB, or else *.csv",
+        help="a pattern, perhaps after a folder; by default $INPUT_GLOB, or else *.csv",
     )
     command(pool, folders, timing, writing).add_argument("pattern", help="such as 'web_*.csv'")
     command(poll, folders, timing, writing).add_argument(

@@ -80,9 +80,10 @@ class EvolvingTable:
         counts = filled.groupBy(F.col("key").alias("column_name")).count()
         holders = self.files.read().withColumn("column_name", F.explode("names"))
         oldest = F.min(F.when(F.col("names").isNotNull(), F.struct("signature.mtime", "file_name")))
+        is_order_field = F.col("column_name").isin(*ORDER_FIELDS).alias("is_order_field")
         return (
             holders.unionByName(counts, allowMissingColumns=True)
-            .groupBy("column_name", F.col("column_name").isin(*ORDER_FIELDS).alias("is_order_field"))
+            .groupBy("column_name", is_order_field)
             .agg(
                 F.count("file_name").alias("files"),
                 oldest["file_name"].alias("first_file"),
@@ -102,10 +103,10 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         {"places": places(order_fields), "other_places": F.map_from_arrays(others, places(others))}
     )
     records = record_lines(lines, layouts, "places", "other_places")
-    split = evaluate_once(records.withColumn("values", split_fields(F.col("line_text"))), ["values"])
+    split = records.withColumn("values", split_fields(F.col("line_text")))
     other_values = F.transform_values("other_places", lambda _, place: F.get("values", place))
     other_fields = F.map_filter(other_values, lambda _, value: value != "")
-    picked = pick_fields(split, F.col("values"), ORDER_FIELDS)
+    picked = pick_fields(evaluate_once(split, ["values"]), F.col("values"), ORDER_FIELDS)
     return picked.select(*LINE_ID, *ORDER_FIELDS, other_fields.alias("other_fields"))
 
 

@@ -1,7 +1,7 @@
 """The curated orders as a star of plain Parquet folders, for tools that know nothing else.
 
-``order_facts`` joins ``customer_addresses`` on ``customer_id`` and ``address_version`` = ``version``,
-and ``products`` on ``product_id``.
+``order_facts`` joins ``customer_addresses`` on ``customer_id`` and ``address_version`` =
+``version``, and ``products`` on ``product_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

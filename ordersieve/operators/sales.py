@@ -110,7 +110,8 @@ def roll_up_sales(valid: DataFrame) -> DataFrame:
         members = lines.select(*dimensions, column).distinct()
         return members.groupingSets(levels, *members.columns).agg(F.lit(1).alias(figure))
 
-    orders, buyers = once_per_level("order_id", "orders"), once_per_level("customer_id", "customers")
+    orders = once_per_level("order_id", "orders")
+    buyers = once_per_level("customer_id", "customers")
     # A rollup of no rows has no grand total, so an empty one is added in.
     nothing = valid.sparkSession.range(1).select(F.lit(0).alias("order_lines"))
     level = sum(F.col(name).isNotNull().cast("int") for name in dimensions)

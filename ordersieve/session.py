@@ -61,7 +61,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def writer_tasks(spark: SparkSession) -> int:
-    """How many tasks share a large write: one per core, or more if the session is sized for more."""
+    """How many tasks share a large write: one per core, or more if the session asks for more."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, partitions)
 

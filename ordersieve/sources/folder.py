@@ -79,9 +79,9 @@ class CapturedFolder:
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The chosen files' lines. If these are stored by name, the scan skips all beyond them."""
-        names = files.select(F.col("file_name").alias("source_file"))
-        names, bounds = checkpoint_measured(names, low=F.min("source_file"), high=F.max("source_file"))
-        near = self.text.where(F.col("source_file").between(bounds["low"], bounds["high"]))
+        names, name = files.select(F.col("file_name").alias("source_file")), F.col("source_file")
+        names, bounds = checkpoint_measured(names, low=F.min(name), high=F.max(name))
+        near = self.text.where(name.between(bounds["low"], bounds["high"]))
         return lookup(near, names, ["source_file"], "left_semi")
 
 
@@ -104,8 +104,8 @@ class CsvFolder:
         return _list_remote(self.spark, self.path)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        prefix = F.lit(Storage(self.spark).qualified(self.path))
-        return read_lines(files.select(F.concat_ws("/", prefix, "file_name").alias("path")), base_name)
+        path = F.concat_ws("/", F.lit(Storage(self.spark).qualified(self.path)), "file_name")
+        return read_lines(files.select(path.alias("path")), base_name)
 
 
 @dataclass(frozen=True)
@@ -173,5 +173,5 @@ def _list_remote(spark: SparkSession, folder: str) -> DataFrame:
         for entry in storage.glob(folder, "[._]*")
         if entry.is_file
     ]
-    unindexed = spark.createDataFrame(hidden, LISTING_SCHEMA).join(indexed, "file_name", "left_anti")
+    unindexed = spark.createDataFrame(hidden, LISTING_SCHEMA).join(indexed, "file_name", "anti")
     return indexed.join(statuses, "file_name", "left").fillna(0).unionByName(unindexed)

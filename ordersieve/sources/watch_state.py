@@ -151,7 +151,7 @@ def _members(spark: SparkSession, path: str) -> DataFrame:
 def _member_texts(text) -> Iterator[tuple[str | None, str | None]]:
     try:
         for key, value in json_members(text):
-            # A name that was not valid UTF-8 is saved with lone surrogates, which Spark cannot hold.
+            # A name that was not UTF-8 is saved with lone surrogates, which Spark cannot hold.
             yield key and _SURROGATE.sub("\ufffd", key), json.dumps(value)
     except ValueError:
         yield None, None

@@ -37,7 +37,8 @@ def test_a_run_takes_its_choice_from_the_environment(call, tmp_path, monkeypatch
 
 
 def test_a_path_in_another_folder_is_not_mistaken_for_its_namesake(spark, call, tmp_path):
-    other = write_files(tmp_path / "other [1] 5%", {"b.csv": order_file({}, {}), "_c.csv": ["x", "1"]})
+    elsewhere = {"b.csv": order_file({}, {}), "_c.csv": ["x", "1"]}
+    other = write_files(tmp_path / "other [1] 5%", elsewhere)
     files = f"b.csv:{other}/b.csv:{other}/../in/../other [1] 5%/_c.csv"
     run_id = call("run", "--files", files, "--no-per-file-folders")["run_id"]
     reports = spark.read.json(f"{tmp_path}/out/reports/duplication_summary/{run_id}")

@@ -101,9 +101,8 @@ def test_an_upsert_rewrites_only_files_in_which_a_row_is_replaced(spark, tmp_pat
     stored = [(n, ["jan", "a/b=c", None][n % 3], 5, "old") for n in range(90)]
     table.overwrite(versions(spark, *stored))
     before = table.snapshot()
-    changes = versions(
-        spark, (0, "jan", 5, "stale"), (99, "jan", 1, "new"), (1, "a/b=c", 6, "x"), (2, None, 6, "y")
-    )
+    updates = (1, "a/b=c", 6, "x"), (2, None, 6, "y")
+    changes = versions(spark, (0, "jan", 5, "stale"), (99, "jan", 1, "new"), *updates)
     notes = {**dict.fromkeys(range(90), "old"), 1: "X", 2: "Y", 99: "new"}
     for _ in range(2):
         upsert(table, changes, ["n"], ["version"], on_update={"note": F.upper("note")})

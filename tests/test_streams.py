@@ -84,7 +84,8 @@ def test_each_order_line_is_passed_on_once(spark, odd_dir, tmp_path):
 
 
 def test_a_hot_key_is_thinned_out_without_being_remembered_twice(spark, tmp_path):
-    data_dir = write_data_dir(tmp_path / "data", order_rows=[order()] * 5000 + [order(order_id="SO-2")])
+    delivered = [order()] * 5000 + [order(order_id="SO-2")]
+    data_dir = write_data_dir(tmp_path / "data", order_rows=delivered)
     stream = emit_first_deliveries(stream_table(spark, data_dir, "order_rows"), f"{tmp_path}/out")
     stream.awaitTermination()
     (state,) = stream.lastProgress["stateOperators"]

@@ -80,7 +80,8 @@ OF_DELIVERIES = [
     ]),
     Example("valid_order_rows", DELIVERIES, "line_no", [(1,), (2,), (5,), (6,)]),
     Example("quarantine_invalid_rows", DELIVERIES, "source_file order_id sales", [
-        ("a.csv", "SO-2", None), ("a.csv", "SO-3", 20), ("b.csv", "SO-1", 20), ("c.csv", "SO-4", 20),
+        ("a.csv", "SO-2", None), ("a.csv", "SO-3", 20), ("b.csv", "SO-1", 20),
+        ("c.csv", "SO-4", 20),
     ]),
     Example("reject_reasons", DELIVERIES, "line_no field reason raw_value", [
         (3, "quantity", "out_of_range", "0"), (3, "sales", "unreadable", "n/a"),
@@ -138,7 +139,8 @@ OF_DELIVERIES = [
     ]),
     Example("load_reconciliation", DELIVERIES, "", [
         ("a.csv", "invalid", 2, 20, 1), ("a.csv", "superseded", 2, 2400, 0),
-        ("b.csv", "current", 2, 30, 1), ("b.csv", "invalid", 1, 20, 0), ("c.csv", "invalid", 1, 20, 0),
+        ("b.csv", "current", 2, 30, 1), ("b.csv", "invalid", 1, 20, 0),
+        ("c.csv", "invalid", 1, 20, 0),
     ]),
     Example("upsert_resent_orders", DELIVERIES, "order_id sales outcome", [
         ("SO-1", 7, "updated"), ("SO-2", NAN, "kept"), ("SO-5", 20, "inserted"),
@@ -344,7 +346,8 @@ OF_THEIR_OWN = [
         ("a", at(1), at(5), 1, 2, 10, 5, 2, True), ("b", at(1), at(4), 1, 1, 5, 3, 1, False),
     ]),
     Example("quality_gate", feed(
-        "source_file order_id", *[("ok", n) for n in ("1", "1", "2", "")], ("bad", "1"), ("bad", ""),
+        "source_file order_id", *[("ok", n) for n in ("1", "1", "2", "")],
+        ("bad", "1"), ("bad", ""),
     ), "", [("bad", 2, 1, 0.5, "held", 0, 2), ("ok", 4, 1, 0.25, "published", 2, 1)]),
     Example("duplicates_by_input", feed(
         "source_file", *[("a b.csv",)] * 2, *[("a_b.csv",)] * 3, ("c",),
@@ -392,7 +395,8 @@ OF_THEIR_OWN = [
         ("4", at(5, month=2)),
     ), "", [("2026-01-05", 4, 1, 1, 1, 1, 3, 31)]),
     Example("feed_freshness", feed(
-        "source_file arrived_at", ("web1", at(1)), ("web2", at(3)), ("pos1", at(1)), ("pos2", at(9)),
+        "source_file arrived_at",
+        ("web1", at(1)), ("web2", at(3)), ("pos1", at(1)), ("pos2", at(9)),
     ), "sender deliveries longest_gap_days silent_days overdue", [
         ("pos", 2, 8, 0, False), ("web", 2, 2, 6, True),
     ]),
@@ -439,7 +443,8 @@ OF_THEIR_OWN = [
     ), "", [("1", "ana", "anna", 1, 2), ("1", "ana", "nana", 1, 1)]),
     Example("customer_identity_clusters", feed(
         "customer_id customer_name postal_code",
-        ("3", "Ada", "1"), ("2", "ADA", "1"), ("2", "Ada", "2"), ("1", "ada", "2"), ("4", "Ada", ""),
+        ("3", "Ada", "1"), ("2", "ADA", "1"), ("2", "Ada", "2"), ("1", "ada", "2"),
+        ("4", "Ada", ""),
     ), "", [("1", "1", 3), ("2", "1", 3), ("3", "1", 3), ("4", "4", 1)]),
 ]
 
