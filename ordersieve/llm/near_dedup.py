@@ -4,8 +4,8 @@ Documents with the same set of shingles are one node. Nodes that share a band ke
 and every two nodes of a bucket must end up either compared or connected. That takes two rounds,
 neither of which lists a bucket's pairs:
 
-1. Each node is compared with the first of its bucket. This connects a group of near copies of any
-   size with linear work.
+1. Each node is compared with the first of its bucket, and with a few dozen others that have the
+   same first. This connects a group of near copies of any size with linear work.
 2. In the buckets that still hold several components, the nodes outside the largest one are compared
    with all others, a pair only in the first band that it shares.
 
@@ -168,10 +168,10 @@ def _tile(group: Column, low: Column, high: Column) -> Column:
 
 def _star_tiles(members: DataFrame) -> DataFrame:
     pairs = members.where("node != hub").selectExpr("hub", "node as member", "weight").distinct()
-    hub_block = F.lit(-1)
+    block = F.col("slice")
     return stars(pairs).select(
-        _tile(F.col("hub"), hub_block, F.col("slice")),
-        F.when(F.col("member") == F.col("hub"), hub_block).otherwise(F.col("slice")).alias("block"),
+        _tile(F.col("hub"), block, block),
+        block.alias("block"),
         F.lit(0).alias("band"),
         F.col("member").alias("node"),
         F.col("member").alias("component"),
