@@ -4,6 +4,7 @@ Built from Spark's own functions. Lines are counted by their hashes, so that the
 in those shuffles.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,39 +91,50 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows within the row, which brings equal ones together without a shuffle."""
+    """Sort the windows within the row: all as numbers, then the few that share a hash as text."""
 
-    def window(at: Column) -> Column:
-        content = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(content.alias("content"), at.alias("at"))
+    def content(at: Column) -> Column:
+        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            indexes(F.size(ordered) - 1),
-            lambda i: ordered[i]["content"] == ordered[i + 1]["content"],
-        )
-        places = F.transform(
-            twins,
-            lambda i: F.array(*[ordered[i + j]["at"] + k for j in range(2) for k in range(3)]),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def hash_and_place(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(content(at)), 32).bitwiseOR(at)
 
-    return bind(F.sort_array(F.transform(indexes(F.size(words) - 2), window)), covered)
+    def text_and_place(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(content(at).alias("content"), at.alias("at"))
+
+    windows = F.transform(indexes(F.size(words) - 2), hash_and_place)
+    suspects = _with_a_twin(windows, lambda number: F.shiftright(number, 32))
+    repeated = _with_a_twin(F.transform(suspects, text_and_place), lambda own: own["content"])
+    covered = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too; the items must sort by that key."""
+
+    def beside_their_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), beside_their_twin)
 
 
 def _hashed_lines() -> Column:
     """The ``number``, normalised ``hash`` and count of ``words`` of each line that is not blank."""
     text = F.regexp_replace(F.lower(whole_text()), "[0-9]+", "0")
-    # Single spaces are left alone, which spares a replacement for nearly every word.
-    text = F.regexp_replace(text, r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    lines = F.split(F.regexp_replace(text, r"[\t\x0B\f\r]", " "), "\n")
 
-    def describe(line: Column, number: Column) -> Column:
-        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-        fields = number.alias("number"), F.xxhash64(line).alias("hash"), (spaces + 1).alias("words")
-        return F.when(line != "", F.struct(*fields))
+    def describe(words: Column, number: Column) -> Column:
+        hashed, count = F.xxhash64(F.array_join(words, " ")), F.size(words)
+        fields = number.alias("number"), hashed.alias("hash"), count.alias("words")
+        return F.when(count > 0, F.struct(*fields))
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
-    return F.array_compact(F.transform(trimmed, describe))
+    as_words = F.transform(lines, lambda line: F.array_remove(F.split(line, " "), ""))
+    return F.array_compact(F.transform(as_words, describe))
 
 
 def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
