@@ -7,7 +7,8 @@ neither of which lists a bucket's pairs:
 1. Each node is compared with the first of its bucket, and with a few dozen others that have the
    same first. This connects a group of near copies of any size with linear work.
 2. In the buckets that still hold several components, the nodes outside the largest one are compared
-   with all others, a pair only in the first band that it shares.
+   with all others, a pair only in the first band that it shares. A group of near copies fills a
+   bucket in every band; these count as one.
 
 Both rounds work in tiles of bounded size. A tile is screened on sketches alone; only its nodes with
 a promising partner then get their text, and it returns no more links than it takes to connect them.
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.functions.values import total
 from ordersieve.llm import odd_sketch
 from ordersieve.llm.arrays import Ragged
 from ordersieve.llm.corpus import doc_key, pack, unpack, whole_text
@@ -50,11 +52,11 @@ class Similarity:
 
 
 def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """A row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and
-    ``is_first``, which marks exactly one row of each component.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
-    A component is all that links reach, and its id the least ``doc_id`` in it. Every link is
-    confirmed on the full sets; one right at the threshold is missed about 4 times in a million.
+    ``is_first`` marks exactly one row of each component. A component is all that links reach, and
+    its id the least ``doc_id`` in it. Every link is confirmed on the full sets; one right at the
+    threshold is missed about 4 times in a million.
 
     A text with fewer words than a shingle is one shingle, and a very long one counts in full. A
     null text or one without words has none and is linked with nothing. Rows are linked by their
@@ -70,8 +72,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     fates = rows.groupBy("key").agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("n"))
     fates = fates.where("not stays or n > 1").drop("n")
     marked = attach(pack(docs, key=doc_key()), fates, "key", "left")
-    any_but_always_the_same = F.min_by("row", F.col("row").cast("string")).alias("row")
-    repeated = marked.where("stays").groupBy("key").agg(any_but_always_the_same)
+    # Rows with the same id and text may differ elsewhere; every run must keep the same one.
+    least = F.min_by("row", F.col("row").cast("string")).alias("row")
+    repeated = marked.where("stays").groupBy("key").agg(least)
     return unpack(marked.where("stays is null").select("row").union(repeated.select("row")))
 
 
@@ -85,7 +88,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = store(_nodes(worded))
         labels = _connect(nodes.select("node", "place.key", *_PROFILE), texts, similarity, store)
 
-        groups = _groups(store(_labelled(nodes.drop(*_PROFILE), labels)))
+        groups = _components_by_set(store(_labelled(nodes.drop(*_PROFILE), labels)))
         marked = pool(attach_to_groups(worded, groups, "set_hash", "row_id", "left"), wordless)
         first = F.coalesce("first", "place")
         return checkpoint(
@@ -94,7 +97,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 "key.doc_id",
                 "n_shingles",
                 first["key"]["doc_id"].alias("component_id"),
-                F.coalesce("size", F.lit(1)).alias("component_size"),
+                F.coalesce("rows", F.lit(1)).alias("component_size"),
                 (first["row_id"] == F.col("row_id")).alias("is_first"),
             )
         )
@@ -132,20 +135,20 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     joined = nodes.join(labels.hint("merge"), "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+    return joined.withColumn("component", F.coalesce("component", "node")).fillna(1, "size")
 
 
-def _groups(nodes: DataFrame) -> DataFrame:
-    """For each set in a component of several rows, that component's ``first`` row and ``size``."""
+def _components_by_set(nodes: DataFrame) -> DataFrame:
+    """For each set in a component of several ``rows``, their number and the ``first`` of them."""
     components = nodes.groupBy("component").agg(
-        F.min("place").alias("first"), F.sum("copies").alias("size"), F.count("*").alias("holders")
+        F.min("place").alias("first"), F.sum("copies").alias("rows"), F.count("*").alias("holders")
     )
-    grouped = attach_to_groups(nodes, components.where("size > 1"), "component", spread_by="node")
-    return grouped.select("set_hash", "first", "size", F.col("copies").alias("holders"))
+    grouped = attach_to_groups(nodes, components.where("rows > 1"), "component", spread_by="node")
+    return grouped.select("set_hash", "first", "rows", F.col("copies").alias("holders"))
 
 
 def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store) -> DataFrame:
-    """The ``component`` of every ``node`` that has a link."""
+    """For every ``node`` that has a link, its ``component`` and that one's ``size`` in nodes."""
     weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
     entries = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(
@@ -154,11 +157,16 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store)
     members = store(attach_to_groups(entries, buckets.where("holders > 1"), "bucket", "node"))
 
     links = store(_links(_star_tiles(members), nodes, texts, similarity))
-    labels = connected_components(links).drop("size")
     # In a bucket of two, the first round has already compared the only pair.
-    members = store(_labelled(members.where("holders > 2").drop("hub", "holders"), labels))
-    more = _links(_leftover_tiles(members), nodes, texts, similarity)
-    return connected_components(links.union(more)).drop("size")
+    members = members.where("holders > 2").drop("hub", "holders")
+    unsettled = _unsettled_groups(store(_labelled(members, connected_components(links))))
+    more = _links(_leftover_tiles(store(unsettled)), nodes, texts, similarity)
+    return connected_components(links.union(more))
+
+
+def _group(name: Column, band: Column) -> Column:
+    """Names nodes to compare with each other, unless they share a band before this one."""
+    return F.struct(name.alias("name"), band.alias("band"))
 
 
 def _tile(group: Column, low: Column, high: Column) -> Column:
@@ -170,40 +178,53 @@ def _star_tiles(members: DataFrame) -> DataFrame:
     pairs = members.where("node != hub").selectExpr("hub", "node as member", "weight").distinct()
     block = F.col("slice")
     return stars(pairs).select(
-        _tile(F.col("hub"), block, block),
+        _tile(_group(F.col("hub"), F.lit(0)), block, block),
         block.alias("block"),
-        F.lit(0).alias("band"),
         F.col("member").alias("node"),
         F.col("member").alias("component"),
     )
 
 
-def _leftover_tiles(members: DataFrame) -> DataFrame:
-    """Pair all blocks of a bucket, except two of its largest component, which come last."""
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("holders")
-    )
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The members of the buckets with several components, marked if they are in its main one.
+
+    Buckets become one ``group`` if the same component has most of each, and each has at least a
+    quarter of that component. So it is not sent once per band, and yet few more pairs are compared.
+    """
+    parts = members.groupBy("bucket", "component", "size").agg(F.count("*").alias("nodes"))
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component")).alias("main"),
-        F.sum("weight").alias("total"),
-        F.sum("holders").alias("holders"),
+        F.max(F.struct("nodes", "component", "size")).alias("main"), F.sum("nodes").alias("holders")
+    )
+    mixed = attach_to_groups(members, buckets.where("main.nodes < holders"), "bucket", "node")
+    main = F.col("main.component")
+    pooled = F.when(
+        F.expr("2 * main.nodes > holders and 4 * main.nodes >= main.size"), _group(main, F.lit(0))
+    )
+    group = pooled.otherwise(_group(F.col("bucket"), F.col("band"))).alias("group")
+    is_main = (F.col("component") == main).alias("is_main")
+    return mixed.select(group, "node", "component", "weight", is_main).distinct()
+
+
+def _leftover_tiles(members: DataFrame) -> DataFrame:
+    """Pair all blocks of a group, except two of its main component, which come last."""
+    groups = members.groupBy("group").agg(
+        total(F.when(F.col("is_main"), F.col("weight"))).alias("main"),
+        total(F.when(~F.col("is_main"), F.col("weight"))).alias("others"),
+        F.count("*").alias("holders"),
     )
-    members = attach_to_groups(members, buckets.where("main.weight < total"), "bucket", "node")
-
-    is_large = F.col("total") > _BLOCK_WEIGHT
-    other_blocks = F.ceil((F.col("total") - F.col("main.weight")) / _BLOCK_WEIGHT)
-    main_blocks = F.when(is_large, F.ceil(F.col("main.weight") / _BLOCK_WEIGHT)).otherwise(0)
-    is_main = is_large & (F.col("component") == F.col("main.component"))
-    lot = F.xxhash64("node")
-    block = F.when(is_main, other_blocks + F.pmod(lot, main_blocks))
-    partners = F.when(is_main, other_blocks).otherwise(other_blocks + main_blocks)
-    placed = members.select(
+    is_large = F.col("main") + F.col("others") > _BLOCK_WEIGHT
+    other_blocks = F.ceil(F.col("others") / _BLOCK_WEIGHT)
+    main_blocks = F.when(is_large, F.ceil(F.col("main") / _BLOCK_WEIGHT)).otherwise(0)
+    is_apart, lot = is_large & F.col("is_main"), F.xxhash64("node")
+    block = F.when(is_apart, other_blocks + F.pmod(lot, main_blocks))
+    partners = F.when(is_apart, other_blocks).otherwise(other_blocks + main_blocks)
+    placed = attach_to_groups(members, groups, "group", spread_by="node").select(
         "*",
         block.otherwise(F.pmod(lot, other_blocks)).alias("block"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
     )
-    tile = _tile(F.col("bucket"), F.least("block", "partner"), F.greatest("block", "partner"))
-    return placed.select(tile, "block", "band", "node", "component")
+    tile = _tile(F.col("group"), F.least("block", "partner"), F.greatest("block", "partner"))
+    return placed.select(tile, "block", "node", "component")
 
 
 def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity):
@@ -240,7 +261,7 @@ def _promising_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
 
     smaller, larger = np.sort(tile["n_shingles"].to_numpy()[np.stack([a, b])], axis=0)
     fit = 100 * smaller >= similarity.percent * larger
-    earlier_bands = matrix("bands")[:, : tile["band"][0].as_py()]
+    earlier_bands = matrix("bands")[:, : name["group"]["band"]]
     met_before = (earlier_bands[a] == earlier_bands[b]).any(axis=1)
     return np.stack([a, b], axis=1)[fit & ~met_before]
 

@@ -82,14 +82,16 @@ def test_groups_equal_those_of_all_pairs_around_the_threshold(spark, monkeypatch
     assert rows_of(groups, "doc_id", "n_shingles", "component_id") == expected
 
 
-def test_the_leftover_tiles_meet_every_pair_of_different_components_once(spark, monkeypatch):
+@pytest.mark.parametrize("bands", [1, 5])
+def test_leftover_tiles_meet_every_pair_of_different_components_once(spark, monkeypatch, bands):
     monkeypatch.setattr(near_dedup, "_BLOCK_WEIGHT", 8)
     components = {node: 0 if node < 60 else node // 2 for node in range(90)}
-    members = [(1, 0, node, 1, component) for node, component in components.items()]
-    settled = [(2, 0, node, 1, 0) for node in range(60)]
-    schema = "bucket long, band int, node long, weight long, component long"
+    nodes = [(node, 1, own, 2 if own else 60) for node, own in components.items()]
+    members = [(100 + band, band, *node) for band in range(bands) for node in nodes]
+    settled = [(200, 9, 1000 + node, 1, 1000, 60) for node in range(60)]
+    schema = "bucket long, band int, node long, weight long, component long, size long"
     tiles, buckets = {}, spark.createDataFrame(members + settled, schema)
-    for row in near_dedup._leftover_tiles(buckets).collect():
+    for row in near_dedup._leftover_tiles(near_dedup._unsettled_groups(buckets)).collect():
         tiles.setdefault(row.tile, []).append(row)
     met = [
         tuple(sorted((a.node, b.node)))
@@ -99,7 +101,7 @@ def test_the_leftover_tiles_meet_every_pair_of_different_components_once(spark,
     ]
     apart = [(a, b) for a, b in combinations(range(90), 2) if components[a] != components[b]]
     assert sorted(met) == apart
-    assert max(map(len, tiles.values())) < 30 and {tile.group for tile in tiles} == {1}
+    assert max(map(len, tiles.values())) < 30 and len({tile.group for tile in tiles}) == 1
 
 
 def test_odd_rows_have_defined_results(spark, large_data_paths):
