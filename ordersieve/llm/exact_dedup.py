@@ -88,8 +88,7 @@ def read_ledger(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_decisions(spark: SparkSession, store: str) -> DataFrame:
-    """For every document so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``
-    and ``locator``.
+    """Per document so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, digest and locator.
 
     Of equal texts exactly one row is kept: that with the most code points before white space is
     deleted, then the least id with null last, then the first in its files. A repeated row is thus a

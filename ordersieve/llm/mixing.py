@@ -89,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
 
 
 def _rates(sources: DataFrame, scale: float, max_repeats: float) -> DataFrame:
-    """Share the budget out in one pass over the sources, in place of round after round.
+    """Share the budget out in one pass over the sources, without sharing again and again.
 
     In the end every source gets ``level`` times its weight, or its limit if that is less. Sources
     fill up in the order of limit over weight. Supposing that just those before a source are full

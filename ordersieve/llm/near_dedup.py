@@ -1,7 +1,7 @@
 """Grouping near copies: MinHash bands propose, odd sketches screen, and the full sets confirm.
 
 Documents with the same set of shingles are one node. Nodes that share a band key share a bucket,
-and every two nodes of a bucket must end up either compared or connected. That takes two rounds,
+and every two nodes of a bucket must end up either compared or connected. That takes two passes,
 neither of which lists a bucket's pairs:
 
 1. Each node is compared with the first of its bucket, and with a few dozen others that have the
@@ -10,7 +10,7 @@ neither of which lists a bucket's pairs:
    with all others, a pair only in the first band that it shares. A group of near copies fills a
    bucket in every band; these count as one.
 
-Both rounds work in tiles of bounded size. A tile is screened on sketches alone; only its nodes with
+Both passes work in tiles of bounded size. A tile is screened on sketches alone; only its nodes with
 a promising partner then get their text, and it returns no more links than it takes to connect them.
 """
 
@@ -157,7 +157,7 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store)
     members = store(attach_to_groups(entries, buckets.where("holders > 1"), "bucket", "node"))
 
     links = store(_links(_star_tiles(members), nodes, texts, similarity))
-    # In a bucket of two, the first round has already compared the only pair.
+    # In a bucket of two, the first pass has already compared the only pair.
     members = members.where("holders > 2").drop("hub", "holders")
     unsettled = _unsettled_groups(store(_labelled(members, connected_components(links))))
     more = _links(_leftover_tiles(store(unsettled)), nodes, texts, similarity)

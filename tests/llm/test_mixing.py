@@ -1,4 +1,4 @@
-"""Source mixing against sharing out round after round."""
+"""Source mixing against sharing the excess out again and again."""
 
 import random
 from collections import Counter
