@@ -18,12 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordersieve.llm.corpus import SPACE, whole_text
 from ordersieve.llm.joins import attach, attach_to_groups, stars
-from ordersieve.session import batched_listing
+from ordersieve.session import batched_listing, settings
 from ordersieve.sources.tables import ANY_FILE_AGE, no_rows
 from ordersieve.storage import Storage, literal_path
 from ordersieve.streaming.runner import start, state_on_disk
 from ordersieve.workspace import checkpoint, new_work_dir
 
+_CLOSE_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
+
 _DOCUMENTS = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
 _LEDGER = (
@@ -72,7 +74,9 @@ def start_deduplication(
         _judge(checkpoint(batch)).write.mode("overwrite").parquet(f"{store}/ledger/batch={number}")
 
     both = arrivals.unionByName(state, allowMissingColumns=True)
-    with state_on_disk(spark):
+    # If no batch follows, the executors need not keep the state open while other jobs run.
+    is_one_batch = not every and not files_per_batch
+    with state_on_disk(spark), settings(spark, {_CLOSE_STATE: str(is_one_batch).lower()}):
         return start(both.writeStream.outputMode("update").foreachBatch(enter), store, every)
 
 

@@ -87,6 +87,12 @@ class WordwiseEncoder:
         self._batches = 0
 
     def __call__(self, texts: pa.Array) -> Ragged:
+        ids = self._encode_batch(texts)
+        # The worker outlives its task, and Arrow would hold on to a hundred megabytes meanwhile.
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _encode_batch(self, texts: pa.Array) -> Ragged:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary

@@ -20,7 +20,7 @@ def prepare_workers(spark: SparkSession) -> None:
     size is lowered unless somebody has set it.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
     ship_library(spark)
 
 
