@@ -1,6 +1,8 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import uuid
 import zipfile
@@ -19,7 +21,7 @@ _FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.leve
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,6 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="ordersieve-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
