@@ -22,7 +22,7 @@ from ordersieve.session import batched_listing, settings
 from ordersieve.sources.tables import ANY_FILE_AGE, no_rows
 from ordersieve.storage import Storage, literal_path
 from ordersieve.streaming.runner import start, state_on_disk
-from ordersieve.workspace import checkpoint, new_work_dir
+from ordersieve.workspace import checkpoint, checkpoint_measured, new_work_dir
 
 _CLOSE_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
 
@@ -34,6 +34,10 @@ _LEDGER = (
 )
 
 
+class SourceChanged(RuntimeError):
+    """A hit cannot be verified, because a locator leads nowhere."""
+
+
 def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -187,7 +191,7 @@ def _judge(batch: DataFrame) -> DataFrame:
 def _collisions(hits: DataFrame) -> DataFrame:
     """Compare the bytes of every hit with those of its hub, and return the hits that differ."""
     spark = hits.sparkSession
-    needed = checkpoint(stars(hits))
+    needed, wanted = checkpoint_measured(stars(hits), count=F.count("*"))
     # The names of files, never more than the stream itself has listed.
     files = [row.file for row in needed.select("member.file").distinct().collect()]
     if not files:
@@ -195,11 +199,14 @@ def _collisions(hits: DataFrame) -> DataFrame:
     with batched_listing(spark):
         stored = spark.read.schema(_DOCUMENTS).parquet(*[literal_path(unquote(f)) for f in files])
     fetched = attach(stored.select(_locator().alias("member"), "text"), needed, "member")
-    is_hub = F.col("member") == F.col("hub")
-    star = Window.partitionBy("hub", "slice")
-    return (
-        fetched.withColumn("text", _normalised())
-        .withColumn("expected", F.first(F.when(is_hub, F.col("text")), True).over(star))
-        .where("not text <=> expected")
-        .selectExpr("member as locator", "text as colliding_text")
+    text, star = F.col("text"), Window.partitionBy("hub", "slice")
+    hub_text = F.first(F.when(F.col("member") == F.col("hub"), text), ignorenulls=True).over(star)
+    compared, found = checkpoint_measured(
+        fetched.withColumn("text", _normalised()).select(
+            F.col("member").alias("locator"), F.when(text != hub_text, text).alias("colliding_text")
+        ),
+        count=F.count("*"),
     )
+    if found != wanted:
+        raise SourceChanged("A document is no longer in the file and row where it was read")
+    return compared.where("colliding_text is not null")

@@ -1,7 +1,8 @@
 """Mixing sources to target weights by repeating and thinning their documents.
 
 Built from Spark's own functions. The texts are read twice and, as long as the table of sources is
-small enough to broadcast, never shuffled.
+small enough to broadcast, never shuffled. Only that table, with a row per source, is put in order
+by a single task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
