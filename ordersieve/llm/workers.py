@@ -12,6 +12,8 @@ from ordersieve.workspace import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_COUNTS_PER_ROW = 64
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the text that a Python worker holds at once, and let the executors import this library.
@@ -27,18 +29,21 @@ def prepare_workers(spark: SparkSession) -> None:
 def count_numbers(rows: DataFrame, encode: Callable[[pa.Array], Ragged], size: int) -> np.ndarray:
     """How often each number below ``size`` occurs when the table's one column is encoded.
 
-    Each task adds up its own counts first, and at most ``size`` rows are fetched.
+    Each task adds up its own counts first, and hands them on as a table of a few wide rows. Only
+    their sum, ``size`` numbers, is fetched.
     """
+    names = [f"n{column}" for column in range(_COUNTS_PER_ROW)]
+    parts = -(-size // _COUNTS_PER_ROW)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+        counts = np.zeros(parts * len(names), np.int64)
         for batch in batches:
-            counts += np.bincount(encode(batch[0]).values, minlength=size)
-        yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
+            counts += np.bincount(encode(batch[0]).values, minlength=len(counts))
+        yield pa.record_batch([np.arange(parts), *counts.reshape(-1, parts)], ["part", *names])
 
     prepare_workers(rows.sparkSession)
-    partial = rows.mapInArrow(count, "number long, count long")
-    found = partial.groupBy("number").agg(F.sum("count").alias("count")).toArrow()
-    totals = np.zeros(size, np.int64)
-    totals[found["number"].to_numpy()] = found["count"].to_numpy()
-    return totals
+    partial = rows.mapInArrow(count, ", ".join(f"{name} long" for name in ["part", *names]))
+    sums = partial.groupBy("part").sum(*names).toArrow().sort_by("part")
+    if not len(sums):
+        return np.zeros(size, np.int64)
+    return np.concatenate([column.to_numpy() for column in sums.columns[1:]])[:size]
