@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.llm.corpus import WORD, bind, indexes, pack, unpack, whole_text, without_lines
+from ordersieve.llm.corpus import WORD, bind, pack, unpack, whole_text, without_lines
 from ordersieve.llm.joins import attach, attach_to_groups
 from ordersieve.operators.frames import pool
 from ordersieve.workspace import checkpoint
@@ -93,34 +93,32 @@ def text_measures(text: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Sort the windows within the row: all as numbers, then the few that share a hash as text."""
 
-    def content(at: Column) -> Column:
-        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-
-    def hash_and_place(at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(content(at)), 32).bitwiseOR(at)
+    def hash_and_place(last: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], last), 32).bitwiseOR(at)
 
     def text_and_place(number: Column) -> Column:
         at = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(content(at).alias("content"), at.alias("at"))
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("text"), at.alias("at"))
 
-    windows = F.transform(indexes(F.size(words) - 2), hash_and_place)
-    suspects = _with_a_twin(windows, lambda number: F.shiftright(number, 32))
-    repeated = _with_a_twin(F.transform(suspects, text_and_place), lambda own: own["content"])
-    covered = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
+    windows = F.transform(F.slice(words, 3, F.size(words)), hash_and_place)
+    suspects = _with_a_twin(windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    spelled = F.transform(suspects, text_and_place)
+    repeated = _with_a_twin(spelled, lambda a, b: a["text"] == b["text"])
+    covered = F.transform(repeated["at"], lambda at: F.sequence(at, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another item has too; the items must sort by that key."""
-
-    def beside_their_twin(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
-            return (key(item) == before) | (key(item) == after)
+def _with_a_twin(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that are ``alike`` another one, given that such items sort side by side."""
 
-        return F.filter(ordered, has_twin)
+    def twins(ordered: Column) -> Column:
+        # Spark interprets a lambda node by node, so the one that sees every item is kept small.
+        successors = F.slice(ordered, 2, F.size(ordered))
+        places = F.transform(successors, lambda item, at: F.when(alike(item, ordered[at]), at))
+        both = F.transform(F.array_compact(places), lambda at: F.sequence(at, at + 1))
+        return F.transform(F.array_distinct(F.flatten(both)), lambda at: ordered[at])
 
-    return bind(F.sort_array(items), beside_their_twin)
+    return bind(F.sort_array(items), twins)
 
 
 def _hashed_lines() -> Column:
