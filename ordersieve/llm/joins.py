@@ -24,12 +24,16 @@ _SLICE_ROWS = 64
 _MAX_SLICES = 50_000
 
 
-def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join wide rows with facts about some of them, on a key that few rows share.
+def attach(
+    rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Join wide rows with facts about some of them.
 
     ``how`` is inner, left_semi, left or left_anti, and the key must have one type on both sides.
     The facts are computed now. Only rows that may have one are shuffled; where the others belong
     to the result, they are read a second time and passed by.
+
+    If many rows may share a key, give ``spread_by`` and ``holders`` as for ``attach_to_groups``.
     """
     facts, found = checkpoint_measured(facts, count=F.count("*"))
     hashed = F.xxhash64(key)
@@ -38,7 +42,11 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> D
     bloom = F.broadcast(facts.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
 
-    joined = rows.join(bloom, may_match, "left_semi").join(facts.hint("merge"), key, how)
+    candidates = rows.join(bloom, may_match, "left_semi")
+    if spread_by is None:
+        joined = candidates.join(facts.hint("merge"), key, how)
+    else:
+        joined = attach_to_groups(candidates, facts, key, spread_by, how)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(rows.join(bloom, may_match, "left_anti"), allowMissingColumns=True)

@@ -44,12 +44,12 @@ def apply_quality_rules(docs: DataFrame, host: Column, limits: Limits = Limits()
     repetitive), ``n_removed_lines``, ``n_removed_words``, ``depleted`` and ``kept`` (neither failed
     nor depleted), replacing input columns of these names. A null or empty text stays as it is,
     measures 0 and fails; a very long one is measured in full. Null is a host like any other, ids
-    play no part, and an empty table stays empty.
+    only spread the copies of a text over tasks, and an empty table stays empty.
     """
     page = F.struct(F.xxhash64(host).alias("host"), F.xxhash64(whole_text()).alias("text"))
     removed = _boilerplate(docs.select(page.alias("page"), _hashed_lines().alias("lines")), limits)
-    measured = pack(docs, page=page, measures=text_measures(whole_text()))
-    marked = attach(measured, removed, "page", "left")
+    measured = pack(docs, page=page, doc_id=F.col("doc_id"), measures=text_measures(whole_text()))
+    marked = attach(measured, removed, "page", "left", spread_by="doc_id")
 
     measures = {name: F.col("measures")[name] for name in marked.schema["measures"].dataType.names}
     n_words, n_removed_words = measures["n_words"], F.coalesce("removed_words", F.lit(0))
@@ -136,10 +136,10 @@ def _hashed_lines() -> Column:
 
 
 def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
-    """For each ``page`` with boilerplate: the line numbers ``removed``, and ``removed_words``."""
-    pages = checkpoint(pages.distinct())
+    """Each ``page`` with boilerplate: lines ``removed``, ``removed_words`` and its ``holders``."""
+    pages = checkpoint(pages.groupBy("page", "lines").agg(F.count("*").alias("copies")))
     in_host = F.struct("page.host", "hash")
-    lines = pages.select("page", F.inline("lines")).withColumn("line", in_host)
+    lines = pages.select("page", "copies", F.inline("lines")).withColumn("line", in_host)
     common = checkpoint(
         pages.select("page.host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash")
@@ -158,6 +158,6 @@ def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
     )
     return (
         attach_to_groups(lines, frequent, "line", spread_by="page")
-        .groupBy("page")
+        .groupBy("page", F.col("copies").alias("holders"))
         .agg(F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words"))
     )

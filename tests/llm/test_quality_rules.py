@@ -86,3 +86,12 @@ def test_odd_rows_and_copies_have_defined_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(apply_quality_rules(documents(spark, []), F.col("source")), "kept") == []
+
+
+def test_copies_that_make_up_a_third_of_all_rows_are_cleaned_by_all_tasks(spark, large_data_paths):
+    bodies = {n: " ".join(random_words(n if n % 3 else "copied", 2)) for n in range(18_000)}
+    docs = documents(spark, [(n, f"{body}\nsubscribe now", "host") for n, body in bodies.items()])
+    judged = apply_quality_rules(docs, F.col("source"))
+    found = judged.select("doc_id", "text", F.spark_partition_id().alias("task")).toArrow()
+    assert dict(rows_of(found, "doc_id", "text")) == bodies and len(found) == len(bodies)
+    assert max(Counter(rows_of(found, "task")).values()) < 1.4 * len(bodies) / 8
