@@ -37,9 +37,14 @@ def table_bytes(rows: DataFrame, columns: Sequence[str]) -> Column:
     return total(sum(sizes, F.lit(32 + 8 * len(columns)).cast("long")))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether a table measured by ``table_bytes`` may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size <= broadcast_limit(spark)
 
 
 class Groups:
