@@ -2,9 +2,9 @@
 
 Each has one plan for all sizes and broadcasts only what has a fixed bound:
 
-- A Bloom filter of at most ``_MAX_FILTER_WORDS`` words tells the rows that cannot have a partner.
-  It is sharp up to some six million keys. With more it lets more rows into the shuffle, which
-  costs time but changes no result.
+- A Bloom filter within the session's ``broadcast_limit`` tells the rows that cannot have a partner.
+  It is sharp up to about 100,000 keys for each megabyte of that limit. With more it lets more rows
+  into the shuffle, which costs time but changes no result.
 - A large group is cut into slices in proportion to its size. A slice has at least ``_SLICE_ROWS``
   rows and one ``_MAX_SLICES``-th of all rows, so fewer than ``_MAX_SLICES`` groups are ever cut.
 """
@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import total
+from ordersieve.operators.skew import broadcast_limit
 from ordersieve.workspace import checkpoint_measured
 
 _KEYS_PER_FILTER_WORD = 6
-_MAX_FILTER_WORDS = 1 << 20
+# A word of the filter is a row of a hash table, where it takes about this much room.
+_BYTES_PER_FILTER_WORD = 64
 
 _SLICE_ROWS = 64
 _MAX_SLICES = 50_000
@@ -36,8 +38,9 @@ def attach(
     If many rows may share a key, give ``spread_by`` and ``holders`` as for ``attach_to_groups``.
     """
     facts, found = checkpoint_measured(facts, count=F.count("*"))
+    most_words = max(broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD, 1)
     hashed = F.xxhash64(key)
-    word = F.pmod(hashed, min(found["count"] // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS))
+    word = F.pmod(hashed, min(found["count"] // _KEYS_PER_FILTER_WORD + 1, most_words))
     mask = reduce(Column.bitwiseOR, [_bit(F.shiftright(hashed, at)) for at in (40, 46, 52, 58)])
     bloom = F.broadcast(facts.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)

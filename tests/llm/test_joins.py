@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersieve.llm.joins import attach, attach_to_groups, stars
+from ordersieve.operators.skew import BROADCAST_LIMIT_SETTING
+from ordersieve.session import settings
 from tests.support import rows_of
 
 
@@ -14,12 +16,12 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("filter_words", [1, 1 << 20], ids=["full-filter", "sharp-filter"])
-def test_the_bloom_filter_changes_no_result(spark, monkeypatch, how, filter_words):
-    monkeypatch.setattr("ordersieve.llm.joins._MAX_FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("limit", [-1, 1 << 26], ids=["full-filter", "sharp-filter"])
+def test_the_bloom_filter_changes_no_result(spark, how, limit):
     rows = spark.range(5000).selectExpr("nullif(id % 4000, 7) as key", "id")
     facts = spark.range(0, 6000, 7).selectExpr("id as key", "explode(array(1, 2)) as fact")
-    assert rows_of(attach(rows, facts, "key", how)) == rows_of(rows.join(facts, "key", how))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        assert rows_of(attach(rows, facts, "key", how)) == rows_of(rows.join(facts, "key", how))
 
 
 def test_a_hot_group_is_shared_among_all_tasks(skewed, large_data_paths):
