@@ -27,8 +27,14 @@ MIX = {"weights": repeating_weights([3, 1, 2]), "scale": 1.5, "max_repeats": 2}
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> ImportanceModel:
-    """The importance model whose target is the documents that have a label of ``quality`` 1."""
+    """The importance model whose target is the documents that have a label of ``quality`` 1.
+
+    A label that also says ``toxic`` 1 does not count; that column may be null or absent. Toxic text
+    thus weighs a little less, but a few abusive words are not enough to reject a document.
+    """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    if "toxic" in labels.columns:
+        labels = labels.where("toxic is distinct from 1")
     good = labels.where("quality = 1").select(doc_id)
     return fit_importance(attach(docs.select(doc_id, "text"), good, "doc_id", "left_semi"), docs)
 

@@ -14,6 +14,7 @@ from ordersieve.llm.importance import (
     resample,
     weigh,
 )
+from ordersieve.llm.queries import fit_to_labels
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import rows_of
 
@@ -52,6 +53,14 @@ def test_as_a_filter_it_keeps_unseen_prose_and_rejects_junk(spark, model):
     assert rows_of(drawn.where("kept"), "doc_id", "text") == GOOD
 
 
+def test_well_written_but_toxic_documents_are_no_part_of_the_target(spark):
+    docs = documents(spark, CORPUS)
+    rows = [(0, 1, 0), (1, 1, None), (2, 1, 1), (3, None, 0), (200, 0, 0)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+    expected = fit_importance(documents(spark, GOOD[:2]), docs)
+    assert np.array_equal(fit_to_labels(docs, labels).log_ratios, expected.log_ratios)
+
+
 def test_exactly_the_k_largest_keys_are_drawn_however_the_rows_are_divided(spark, model):
     docs = documents(spark, CORPUS)
     drawn = rows_of(resample(docs, model, k=25), "gumbel_key", "kept", "doc_id")
