@@ -81,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
     Each result is written as Parquet to the shared folder and read again, so that losing an
-    executor never repeats an earlier stage. Only the last one is left there.
+    executor never repeats an earlier stage. Of these tables only the last is left there, beside the
+    operators' checkpoints and the copy of its input that exact deduplication streams from.
     """
     *earlier, (_, last_stage) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
