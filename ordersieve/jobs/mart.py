@@ -11,12 +11,13 @@ from ordersieve.operators.customers import address_history
 from ordersieve.operators.dedup import current_rows
 from ordersieve.operators.frames import pool
 from ordersieve.operators.sales import PRODUCT_FIELDS, agreed_products
+from ordersieve.operators.sifting import sift
 from ordersieve.operators.skew import lookup
 from ordersieve.operators.validation import valid_rows
 from ordersieve.schema import BUSINESS_KEY
 from ordersieve.sinks.datasets import save_table
 from ordersieve.storage import literal_path
-from ordersieve.workspace import scratch_tables
+from ordersieve.workspace import checkpoint_measured, scratch_tables
 
 MEASURES = ("sales", "quantity", "discount", "profit")
 _ADDRESS = ("city", "state", "postal_code")
@@ -25,11 +26,10 @@ _ADDRESS = ("city", "state", "postal_code")
 def export_mart(raw: DataFrame, path: str) -> None:
     """Replace the three folders under ``path`` by the current rows of these deliveries."""
     with scratch_tables(raw.sparkSession) as store:
-        current = store(current_rows(valid_rows(raw)))
-        save_table(agreed_products(current), f"{path}/products")
-        addresses = save_table(address_history(current), f"{path}/customer_addresses")
-        day = ["customer_id", "order_date"]
-        facts = lookup(current, _address_versions(current.select(*day), addresses), day)
+        current = current_rows(valid_rows(raw), [*MEASURES, *_ADDRESS, *PRODUCT_FIELDS], store)
+        save_table(agreed_products(current, are_current=True), f"{path}/products")
+        addresses = address_history(current, are_current=True)
+        facts = _with_address_version(current, save_table(addresses, f"{path}/customer_addresses"))
         save_table(facts.select(*BUSINESS_KEY, *MEASURES, "address_version"), f"{path}/order_facts")
 
 
@@ -47,6 +47,20 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return joined.select(*facts.columns, *_ADDRESS, *PRODUCT_FIELDS)
 
 
+def _with_address_version(current: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Orders to a customer's first address need no join, so only the other days are looked up."""
+    day = ["customer_id", "order_date"]
+    other_days = _address_versions(current.select(*day), addresses).where(
+        "address_version is distinct from 1"
+    )
+    other_days, found = checkpoint_measured(other_days, count=F.count("*"))
+    hashed = F.xxhash64(*day)
+    unsure, at_first = sift(current, hashed, other_days.select(hashed), found["count"])
+    looked_up = lookup(unsure, other_days.withColumn("is_other", F.lit(True)), day, "left")
+    version = F.when(F.col("is_other"), F.col("address_version")).otherwise(1)
+    return pool(looked_up, at_first).withColumn("address_version", version)
+
+
 def _address_versions(days: DataFrame, addresses: DataFrame) -> DataFrame:
     """The version in force on each day on which a customer ordered; every period starts on one."""
     starts = addresses.select("customer_id", F.col("valid_from").alias("order_date"), "version")

@@ -2,26 +2,18 @@
 
 Each has one plan for all sizes and broadcasts only what has a fixed bound:
 
-- A Bloom filter within the session's ``broadcast_limit`` tells the rows that cannot have a partner.
-  It is sharp up to about 100,000 keys for each megabyte of that limit. With more it lets more rows
-  into the shuffle, which costs time but changes no result.
+- A Bloom filter (``ordersieve.operators.sifting``) tells the rows that cannot have a partner.
 - A large group is cut into slices in proportion to its size. A slice has at least ``_SLICE_ROWS``
   rows and one ``_MAX_SLICES``-th of all rows, so fewer than ``_MAX_SLICES`` groups are ever cut.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.values import total
-from ordersieve.operators.skew import broadcast_limit
+from ordersieve.operators.sifting import sift
 from ordersieve.workspace import checkpoint_measured
 
-_KEYS_PER_FILTER_WORD = 6
-# A word of the filter is a row of a hash table, where it takes about this much room.
-_BYTES_PER_FILTER_WORD = 64
-
 _SLICE_ROWS = 64
 _MAX_SLICES = 50_000
 
@@ -38,21 +30,15 @@ def attach(
     If many rows may share a key, give ``spread_by`` and ``holders`` as for ``attach_to_groups``.
     """
     facts, found = checkpoint_measured(facts, count=F.count("*"))
-    most_words = max(broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD, 1)
     hashed = F.xxhash64(key)
-    word = F.pmod(hashed, min(found["count"] // _KEYS_PER_FILTER_WORD + 1, most_words))
-    mask = reduce(Column.bitwiseOR, [_bit(F.shiftright(hashed, at)) for at in (40, 46, 52, 58)])
-    bloom = F.broadcast(facts.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
-
-    candidates = rows.join(bloom, may_match, "left_semi")
+    candidates, others = sift(rows, hashed, facts.select(hashed), found["count"])
     if spread_by is None:
         joined = candidates.join(facts.hint("merge"), key, how)
     else:
         joined = attach_to_groups(candidates, facts, key, spread_by, how)
     if how in ("inner", "left_semi"):
         return joined
-    return joined.unionByName(rows.join(bloom, may_match, "left_anti"), allowMissingColumns=True)
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def attach_to_groups(
@@ -83,11 +69,6 @@ def stars(pairs: DataFrame) -> DataFrame:
     return _with_slice(pairs, hubs, "hub", "member").select("hub", "slice", both).distinct()
 
 
-def _bit(number: Column) -> Column:
-    """The 64-bit word with one bit set, chosen by the number's last six bits."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-
-
 def _slices(size: Column, all_rows: int) -> Column:
     return F.ceil(size / max(_SLICE_ROWS, all_rows // _MAX_SLICES + 1)).cast("int")
 

@@ -25,11 +25,14 @@ def fill_customer_fields(valid: DataFrame) -> DataFrame:
     return filled.withColumn("filled_fields", F.col("blanks") - blanks).drop("blanks")
 
 
-def address_history(valid: DataFrame) -> DataFrame:
-    """Each customer's addresses as periods without gaps; ``valid_to`` is null for the last one."""
+def address_history(valid: DataFrame, are_current: bool = False) -> DataFrame:
+    """Each customer's addresses as periods without gaps; ``valid_to`` is null for the last one.
+
+    ``are_current`` says that the rows come from ``current_rows`` already.
+    """
     address = [if_filled(field).alias(field) for field in ADDRESS]
     complete = (
-        current_rows(valid, ADDRESS)
+        (valid if are_current else current_rows(valid, ADDRESS))
         .select("customer_id", "order_date", *DELIVERY_ORDER, *address)
         .dropna(subset=ADDRESS)
     )

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.values import if_finite, is_finite, names_where, total
 from ordersieve.operators.frames import hash_first
+from ordersieve.operators.sifting import sift
 from ordersieve.operators.skew import Groups
 from ordersieve.schema import BUSINESS_KEY, DELIVERY_ORDER, DETAIL_FIELDS, FILE_KEY
+from ordersieve.workspace import checkpoint_measured
 
 
 def keep_first(
@@ -53,13 +55,26 @@ def clean_rows(valid: DataFrame) -> DataFrame:
     return keep_first(valid, FILE_KEY, ["line_no"])
 
 
-def current_rows(valid: DataFrame, details: Sequence[str] = DETAIL_FIELDS) -> DataFrame:
+def current_rows(
+    valid: DataFrame,
+    details: Sequence[str] = DETAIL_FIELDS,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Deduplicate across files: the latest delivery of a business key survives.
 
     Only the named ``details`` travel through the shuffle. ``valid_rows`` counts the deliveries.
+    Given the ``store`` of ``scratch_tables``, only rows whose key may be repeated are shuffled,
+    and the result is computed now and can be read many times.
     """
     narrow = valid.select(*BUSINESS_KEY, *details, *DELIVERY_ORDER)
-    return keep_last(narrow, BUSINESS_KEY, DELIVERY_ORDER, count_as="valid_rows")
+    if store is None:
+        return keep_last(narrow, BUSINESS_KEY, DELIVERY_ORDER, count_as="valid_rows")
+    stored, hashed = store(narrow), F.xxhash64(*BUSINESS_KEY)
+    repeated = repeated_keys(stored.select(hashed.alias("hashed")), ["hashed"]).drop("copies")
+    repeated, found = checkpoint_measured(repeated, count=F.count("*"))
+    rivals, alone = sift(stored, hashed, repeated, found["count"])
+    alone = alone.withColumn("valid_rows", F.lit(1))
+    return alone.unionByName(store(current_rows(rivals, details)))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str] = FILE_KEY) -> DataFrame:

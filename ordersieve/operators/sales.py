@@ -13,19 +13,27 @@ from ordersieve.workspace import checkpoint
 PRODUCT_FIELDS = ("product_name", "category", "sub_category")
 
 
-def agreed_products(valid: DataFrame) -> DataFrame:
-    """One record per product, taking for each field the value that most order lines give."""
+def agreed_products(valid: DataFrame, are_current: bool = False) -> DataFrame:
+    """One record per product, taking for each field the value that most order lines give.
+
+    ``are_current`` says that the rows come from ``current_rows`` already.
+    """
     described = [if_filled(field).alias(field) for field in PRODUCT_FIELDS]
     votes = (
-        current_rows(valid, PRODUCT_FIELDS)
-        .select("product_id", "order_date", *described)
-        .unpivot(["product_id", "order_date"], list(PRODUCT_FIELDS), "field", "value")
-        .groupBy("product_id", "field", "value")
+        (valid if are_current else current_rows(valid, PRODUCT_FIELDS))
+        .groupBy("product_id", *described)
         .agg(
             F.count("*").alias("votes"),
             F.min("order_date").alias("first"),
             F.max("order_date").alias("last"),
         )
+        .unpivot(["product_id", "votes", "first", "last"], list(PRODUCT_FIELDS), "field", "value")
+        .groupBy("product_id", "field", "value")
+        .agg(
+            F.sum("votes").alias("votes"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
     )
     value_of = {field: F.when(F.col("field") == field, F.col("value")) for field in PRODUCT_FIELDS}
     category_votes = F.when(value_of["category"].isNotNull(), F.col("votes")).otherwise(0)
