@@ -11,6 +11,7 @@ from ordersieve.schema import BUSINESS_KEY, BY_ORDER_DATE, ORDER_FIELDS
 from ordersieve.sinks.datasets import write_dataset
 from ordersieve.sinks.merging import upsert
 from ordersieve.sinks.table import SnapshotTable
+from ordersieve.workspace import scratch_tables
 
 
 def current_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -20,7 +21,9 @@ def current_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def load_current_orders(table: SnapshotTable, raw: DataFrame) -> None:
     """Replace the table's content by the current rows of first deliveries."""
-    table.overwrite(_as_new_rows(raw, table.version() + 1))
+    with scratch_tables(table.spark) as store:
+        current = current_rows(valid_rows(raw), store=store)
+        table.overwrite(_as_new_rows(current, table.version() + 1))
 
 
 def merge_resends(table: SnapshotTable, resends: DataFrame, run: Run) -> DataFrame:
@@ -32,15 +35,15 @@ def merge_resends(table: SnapshotTable, resends: DataFrame, run: Run) -> DataFra
     """
     write_dataset(invalid_rows(resends).select(*ORDER_FIELDS, "source_file"), run.folder("invalid"))
     version = table.version() + 1
-    changes = _as_new_rows(resends, version)
+    changes = _as_new_rows(current_rows(valid_rows(resends)), version)
     upsert(table, changes, BUSINESS_KEY, ["arrived_at"], on_update={"change": F.lit("updated")})
     outcome = F.when(F.col("changed_in") == version, F.col("change")).otherwise("kept")
     return table.read().withColumn("outcome", outcome)
 
 
-def _as_new_rows(raw: DataFrame, version: int) -> DataFrame:
+def _as_new_rows(current: DataFrame, version: int) -> DataFrame:
     # A stored row records its last change, and the version of the table that made it.
-    return current_rows(valid_rows(raw)).drop("valid_rows").withColumns(
+    return current.drop("valid_rows").withColumns(
         {
             "change": F.lit("inserted"),
             "changed_in": F.lit(version),

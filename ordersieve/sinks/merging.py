@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.merge import effective_changes
+from ordersieve.operators.sifting import sift
 from ordersieve.operators.skew import fits_broadcast, lookup, table_bytes
 from ordersieve.sinks.table import SnapshotTable
-from ordersieve.workspace import checkpoint_measured
+from ordersieve.workspace import checkpoint, checkpoint_measured
 
 
 def replace_files(table: SnapshotTable, gone: DataFrame, new: DataFrame | None = None) -> None:
@@ -33,28 +34,42 @@ def upsert(
     """Apply the ``effective_changes``; a key's partition must follow from the key.
 
     New keys only add files, and changes that are all stale leave the table as it is. While the
-    changed keys are within the broadcast limit, the stored keys are not shuffled.
+    changed keys are within the broadcast limit, the stored keys are not shuffled; beyond it, only
+    the stored rows that may have a changed key are joined.
     """
     before, keys = table.snapshot(), list(keys)
     partition = F.col(table.partition_by) if table.partition_by else F.lit(0)
     changes, found = checkpoint_measured(
-        changes, partitions=F.collect_set(partition), size=table_bytes(changes, keys)
+        changes,
+        partitions=F.collect_set(partition),
+        size=table_bytes(changes, keys),
+        count=F.count("*"),
     )
     if not before.files:
         table.swap_files(before, (), changes)
         return
 
     is_small = fits_broadcast(table.spark, found["size"])
+    hashed = F.xxhash64(*[F.col(key).try_cast(before.schema[key].dataType) for key in keys])
     rivals = table.scan(before, before.files)
     rivals = rivals.where(partition.isin(found["partitions"]) | partition.isNull())
     if is_small:
         rivals = rivals.join(F.broadcast(changes.select(*keys)), keys, "left_semi")
+    else:
+        rivals, _ = sift(rivals, hashed, changes.select(hashed), found["count"])
     effective, found = checkpoint_measured(
-        effective_changes(rivals, changes, keys, order, on_update), count=F.count("*")
+        effective_changes(rivals, changes, keys, order, on_update),
+        count=F.count("*"),
+        updates=F.count("data_file"),
     )
     if found["count"]:
         updates = effective.where(F.col("data_file").isNotNull())
         stale = table.files_holding(updates)
-        gone = updates.select(*keys).hint("broadcast" if is_small else "merge")
-        staying = table.scan(before, stale).join(gone, keys, "left_anti")
-        table.swap_files(before, stale, staying.unionByName(effective))
+        held, gone = table.scan(before, stale).drop("data_file"), updates.select(*keys)
+        if is_small:
+            staying = held.join(F.broadcast(gone), keys, "left_anti")
+        else:
+            unsure, untouched = sift(held, hashed, gone.select(hashed), found["updates"])
+            spared = checkpoint(unsure.join(gone.hint("merge"), keys, "left_anti"))
+            staying = untouched.unionByName(spared)
+        table.swap_files(before, stale, staying.unionByName(effective.drop("data_file")))
