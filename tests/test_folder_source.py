@@ -108,3 +108,12 @@ def test_json_is_read_member_by_member_wherever_its_chunks_end(chunk):
     for broken in ("", "7", '{"a": 1', '{"a": 1,}', "{1: 2}", '{"a" 1}', "[1 2]", "[1] x"):
         with pytest.raises(ValueError):
             list(json_members(io.StringIO(broken), chunk))
+
+
+def test_the_lines_of_a_few_large_files_among_many_are_shared_among_tasks(spark, tmp_path):
+    files = {f"{n}.csv": list(map(str, range(10_000 if n < 8 else 1))) for n in range(200)}
+    folder = CsvFolder(spark, write_files(tmp_path / "in", files))
+    lines = folder.lines(folder.listing())
+    sizes = [size for _, size in rows_of(lines.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 80_192 and max(sizes) < 0.3 * sum(sizes)
+    assert lines.where("line_no != int(line_text) + 1").isEmpty()
