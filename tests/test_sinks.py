@@ -142,3 +142,20 @@ def test_a_writer_removes_its_own_superseded_files_and_only_names_those_of_other
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SnapshotTable(spark, str(tmp_path)).read()
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_mount_gets_the_same_text_as_a_remote_folder_but_no_checksum_files(
+    spark, tmp_path, monkeypatch, awkward, file_format
+):
+    def written(path: Path) -> list[tuple]:
+        write_folders(rows, str(path), "sender", awkward.columns[:-1], file_format)
+        files = path.glob("*/part-*")
+        return sorted((file.parent.name, sorted(file.read_bytes().split(b"\n"))) for file in files)
+
+    senders = F.array(*map(F.lit, ["a", "../b=100% [1]", "", None]))
+    rows = awkward.withColumn("sender", F.explode(senders))
+    on_mount = written(tmp_path / "mounted")
+    monkeypatch.setattr("ordersieve.storage.Storage.mounted_path", lambda storage, path: None)
+    assert on_mount and on_mount == written(tmp_path / "remote")
+    assert not list(tmp_path.glob("mounted/*/.*"))
